@@ -3,8 +3,8 @@
 from dustline.plans.air import critical_hours, regions, series, store, trends, weather
 from dustline.plans.fleet import clocks, health, neighbours, register
 from dustline.plans.forecast import examples, linear, preparation, risk, temperature, workflow
-from dustline.plans.performance import benchmarks, latency, load_tests, runs
-from dustline.plans.topics import audits, dumps, evolution, quality
+from dustline.plans.performance import benchmarks, latency, load_tests, runs, sizing
+from dustline.plans.topics import audits, delivery, dumps, evolution, quality
 from dustline.streaming.air import alerts, levels
 from dustline.streaming.forecast import retraining, scoring
 from dustline.streaming.health import platform, sensors
@@ -88,8 +88,10 @@ BATCH_JOBS = (
     store.enriched_history,
     trends.pollution_trend,
     trends.level_percentiles_approx,
+    trends.daily_limit_exceedances,
     weather.weather_trend,
     weather.readings_with_weather,
+    weather.humidity_effect,
     clocks.sensor_clock_offsets,
     clocks.watermark_delay_tradeoff,
     health.sensor_silence_gaps,
@@ -101,6 +103,7 @@ BATCH_JOBS = (
     neighbours.neighbour_bias,
     register.sensor_register_upsert,
     register.sensor_location_history,
+    register.located_history,
     examples.forecast_examples_split,
     linear.sensor_forecast_models,
     linear.forecast_backtest,
@@ -122,8 +125,12 @@ BATCH_JOBS = (
     runs.run_summary,
     runs.stage_durations,
     runs.processor_backlog_periods,
+    sizing.open_window_counts,
+    sizing.processor_utilization,
     audits.partition_load_balance,
     audits.alert_report_reconciliation,
+    delivery.report_coverage,
+    delivery.report_revision_summary,
     evolution.unknown_field_census,
     evolution.schema_rollout_progress,
     quality.flat_readings_table,

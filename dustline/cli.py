@@ -89,7 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _options(job: Callable) -> dict[str, dict]:
     options = {}
     for name, parameter in inspect.signature(job).parameters.items():
-        if name in ("spark", "run", "after_batch"):
+        if name in ("spark", "run") or parameter.kind is parameter.KEYWORD_ONLY:
             continue
         kind = parameter.annotation
         if type(None) in typing.get_args(kind):

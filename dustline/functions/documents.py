@@ -1,16 +1,27 @@
-"""Strict JSON decoding on Spark's variant type.
+"""Strict decoding of untrusted JSON payloads.
 
-``from_json`` is too forgiving for untrusted payloads: it ignores text after the object, returns part
-of a cut-off message and turns objects in string fields into text. Here a payload is parsed once into
-a variant, and every field is then taken out on its own, so an ill-typed field harms no other.
+On its own ``from_json`` is too forgiving: it ignores text after the object, turns objects and flags in
+string fields into text, and can lose sound fields along with an ill-typed one. So its result is used
+only where it met no trouble. The few other payloads are parsed again, and checked field by field.
 """
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
+
+from dustline.functions.columns import with_column_once
+
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_trouble",
+}
+_WHITE_SPACE = " \t\r\n"
 
-# For each declared type, the variant types that may fill it, by their first three letters:
-# STRING, BIGINT, DECIMAL, DOUBLE and BOOLEAN. Times are taken as text and parsed by the caller.
+# The variant types that may fill a declared type, by their first three letters: STRING, BIGINT, DECIMAL,
+# DOUBLE and BOOLEAN.
 _ACCEPTED_KINDS = {
     "string": "'STR', 'BIG', 'DEC', 'DOU'",
     "double": "'BIG', 'DEC', 'DOU'",
@@ -19,50 +30,67 @@ _ACCEPTED_KINDS = {
 }
 
 
-def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that later filters read its value instead of computing it again.
+def with_document(records: DataFrame, schema: StructType, verbatim: Sequence[str] = ()) -> DataFrame:
+    """Add ``document``: the ``payload`` in the given schema, null unless it is exactly one UTF-8 JSON object.
 
-    Spark pushes a filter below a projection by copying the projected expression into it, but it cannot
-    push a filter below the generator whose output it tests.
+    Numbers in string fields become text. Any other ill-typed field is null and harms no other. The
+    top-level fields named in ``verbatim`` are added as text, whatever their type.
     """
-    return frame.withColumn(name, F.explode_outer(F.array(value)))
-
-
-def with_document(records: DataFrame) -> DataFrame:
-    """Add ``document``: the ``payload`` as a variant, null unless it is exactly one UTF-8 JSON object."""
+    as_text = [StructField(name, StringType()) for name in verbatim]
+    variants = [StructField(member.name, VariantType()) for member in schema]
+    texts = F.concat_ws("\n", F.lit(""), *_text_paths("_quick", schema))
+    trusted = _is_whole("_quick") & ~texts.rlike(r"\n([{\[]|true|false)")
+    parsed = records.withColumn("_quick", _parse([*schema, *as_text]))
+    parsed = parsed.withColumn("_careful", F.when(~trusted, _parse([*variants, *as_text])))
+
+    quick = F.struct(*(f"_quick.{name}" for name in (*schema.fieldNames(), *verbatim)))
+    careful = F.struct(
+        *(F.expr(_checked_sql(f"_careful.{f.name}", "$", f.dataType)).alias(f.name) for f in schema),
+        *(f"_careful.{name}" for name in verbatim),
+    )
+    document = F.when(F.col("_careful").isNull() & _is_whole("_quick"), quick).when(_is_whole("_careful"), careful)
+    return with_column_once(parsed, "document", document).drop("_quick", "_careful")
+
+
+def _parse(members: Sequence[StructField]) -> Column:
+    """Parse the payload with its checksum slipped in as the last field, to learn whether the parser got that far."""
     text = F.col("payload").cast("string")
-    checksum = F.xxhash64("payload")
-    # The parser stops after the first value. Inside "[payload, checksum]" it has to read on to the end.
-    wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    plausible = F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & F.is_valid_utf8(text)
-    parsed = with_column_once(records, "document", F.when(plausible, F.try_parse_json(wrapped)))
-    complete = F.try_variant_get("document", "$[1]", "bigint") == checksum
-    return with_column_once(parsed, "document", F.when(complete, F.try_variant_get("document", "$[0]", "variant")))
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE))).cast("binary")
+    name = F.when(text.rlike(r"^\s*\{\s*\}"), '"_checksum":').otherwise(',"_checksum":')
+    last_field = F.concat(name, F.xxhash64("payload").cast("string")).cast("binary")
+    sealed = F.when(F.is_valid_utf8(text), F.overlay(trimmed, last_field, F.length(trimmed), 0).cast("string"))
+    schema = StructType([*members, StructField("_checksum", LongType()), StructField("_trouble", StringType())])
+    return F.from_json(sealed, schema, _STANDARD_JSON)
 
 
-def field(path: str, data_type: DataType) -> Column:
-    """The ``document``'s field at a path such as ``$.sensor.id``; null if it is absent or ill-typed.
+def _is_whole(parsed: str) -> Column:
+    return F.col(f"{parsed}._trouble").isNull() & F.col(f"{parsed}._checksum").eqNullSafe(F.xxhash64("payload"))
 
-    Numbers in string fields become text. Structs and arrays are decoded member by member.
-    """
-    return F.expr(_field_sql("document", path, data_type))
 
+def _text_paths(path: str, data_type: DataType) -> Iterator[str]:
+    if isinstance(data_type, StructType):
+        for member in data_type:
+            yield from _text_paths(f"{path}.{member.name}", member.dataType)
+    elif isinstance(data_type, ArrayType):
+        yield from _text_paths(path, data_type.elementType)
+    elif isinstance(data_type, StringType):
+        yield path
 
-def field_names(node: Column | str, path: str = "$") -> Column:
-    """The names in the JSON object at a path; empty if there is no object."""
-    return F.coalesce(F.map_keys(F.try_variant_get(node, path, "map<string,variant>")), F.array())
 
+def _checked_sql(variant: str, path: str, data_type: DataType) -> str:
+    """SQL for the part of a variant at a path, which is null wherever it is not of the declared type."""
 
-def _field_sql(node: str, path: str, data_type: DataType) -> str:
     def taken_as(type_name: str) -> str:
-        return f"try_variant_get({node}, '{path}', '{type_name}')"
+        return f"try_variant_get({variant}, '{path}', '{type_name}')"
 
     if isinstance(data_type, StructType):
-        members = ", ".join(f"'{f.name}', {_field_sql(node, f'{path}.{f.name}', f.dataType)}" for f in data_type)
+        members = ", ".join(f"'{f.name}', {_checked_sql(variant, f'{path}.{f.name}', f.dataType)}" for f in data_type)
         return f"if({taken_as('struct<_:variant>')} IS NULL, NULL, named_struct({members}))"
     if isinstance(data_type, ArrayType):
-        item = f"{node}_item"
-        return f"transform({taken_as('array<variant>')}, {item} -> {_field_sql(item, '$', data_type.elementType)})"
+        return f"transform({taken_as('array<variant>')}, item -> {_checked_sql('item', '$', data_type.elementType)})"
     type_name = data_type.simpleString()
-    kind = f"left(schema_of_variant({taken_as('variant')}), 3)"
-    return f"if({kind} IN ({_ACCEPTED_KINDS[type_name]}), {taken_as(type_name)}, NULL)"
+    value, kind = taken_as(type_name), f"left(schema_of_variant({taken_as('variant')}), 3)"
+    if type_name == "string":
+        # A variant would print 48.0 as 48. Only whole numbers beyond 64 bits keep its way of printing.
+        value = f"if({kind} = 'DEC' AND abs({taken_as('double')}) < 9e18, string({taken_as('double')}), {value})"
+    return f"if({kind} IN ({_ACCEPTED_KINDS[type_name]}), {value}, NULL)" if type_name in _ACCEPTED_KINDS else value

@@ -18,6 +18,16 @@ ISO_TIME = _DATE + r"T\d\d:\d\d:\d\d(\.\d+)?"
 ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
+def start_of_time() -> Column:
+    """An instant long before any four-digit year."""
+    return F.timestamp_seconds(F.lit(-(10**12)))
+
+
+def end_of_time() -> Column:
+    """An instant long after any four-digit year."""
+    return F.timestamp_seconds(F.lit(10**12))
+
+
 def micros(span: timedelta) -> int:
     """A span in microseconds, the unit of Spark's timestamps."""
     return span // MICROSECOND

@@ -36,31 +36,35 @@ def find_runs(
         row.alias("last"),
         *(value.alias(name) for name, (_, value) in totals.items()),
     )
-    long_enough = F.col("length") >= min_length
-    pieces = _merge_adjacent(single_rows, keys, continues, totals).where(F.col("_at_edge") | long_enough)
-    runs = _merge_adjacent(
-        pieces.withColumn("_scope", F.when(~F.col("_at_edge"), F.col("_scope"))),
-        keys,
-        lambda previous, current: (previous["_block"] != current["_block"]) & continues(previous, current),
-        totals,
-    )
-    return runs.where(long_enough).drop("_scope", "_at_edge")
+
+    def continues_across_blocks(previous: Column, current: Column) -> Column:
+        return (previous["_block"] != current["_block"]) & continues(previous, current)
+
+    pieces = _merge_adjacent(single_rows, keys, continues, totals, min_length)
+    edges_together = pieces.withColumn("_scope", F.when(~F.col("_at_edge"), F.col("_scope")))
+    runs = _merge_adjacent(edges_together, keys, continues_across_blocks, totals, min_length)
+    return runs.where(F.col("length") >= min_length).drop("_scope", "_run", "_at_edge")
 
 
-def _merge_adjacent(pieces: DataFrame, keys: Sequence[str], continues: Continues, totals: Totals) -> DataFrame:
+def _merge_adjacent(
+    pieces: DataFrame, keys: Sequence[str], continues: Continues, totals: Totals, min_length: int
+) -> DataFrame:
+    """Join the pieces of each ``_scope`` that continue each other, and drop those that will stay too short."""
     in_order = Window.partitionBy(*keys, "_scope").orderBy("first")
-    previous = F.col("_previous")
-    begins = ~F.coalesce(continues(previous, F.col("first")), F.lit(False))
+    previous, following = F.col("_previous"), F.col("_following")
+    joins_previous = F.coalesce(continues(previous, F.col("first")), F.lit(False))
+    worth_keeping = F.col("_at_edge") | (F.col("length") >= min_length)
     return (
-        pieces.withColumns(
-            {"_previous": F.lag("last").over(in_order), "_is_last": F.lead("length").over(in_order).isNull()}
-        )
-        .withColumn("_run", F.count_if(begins).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        pieces.withColumns({"_previous": F.lag("last").over(in_order), "_following": F.lead("first").over(in_order)})
+        .withColumn("_at_edge", previous.isNull() | following.isNull())
+        .where(worth_keeping | joins_previous | continues(F.col("last"), following))
+        .withColumn("_run", F.count_if(~joins_previous).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "_scope", "_run")
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
-            F.max(previous.isNull() | F.col("_is_last")).alias("_at_edge"),
+            F.max("_at_edge").alias("_at_edge"),
             *(combine(name).alias(name) for name, (combine, _) in totals.items()),
         )
+        .where(worth_keeping)
     )

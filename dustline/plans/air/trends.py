@@ -1,15 +1,20 @@
 """The long view: daily figures, trends, and how levels are distributed."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.domain import ALERT_THRESHOLD, SERIES
-from dustline.functions.times import HOUR, floor_time, utc_date
+from dustline.domain import ALERT_THRESHOLD, REPORT_SLIDE, SERIES
+from dustline.functions.times import DAY, HOUR, floor_time, utc_date
 from dustline.plans.history import read_levels
 
 MIN_TREND_DAYS = 3
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# A day's mean is held against a limit only if at least this share of its windows has a level.
+MIN_DAILY_COVERAGE = 0.75
+
 
 def hourly_means(levels: DataFrame) -> DataFrame:
     """Each series' ``mean_level`` per UTC hour."""
@@ -58,6 +63,23 @@ def daily_distribution(levels: DataFrame) -> DataFrame:
     )
 
 
+def count_exceedances(levels: DataFrame, limits: Mapping[str, float]) -> DataFrame:
+    """Per series: its sufficiently covered days, those whose mean is above the pollutant's limit, and the worst."""
+    limit = F.create_map(*(F.lit(part) for entry in limits.items() for part in entry))[F.col("pollution_type")]
+    mean = F.col("mean_level")
+    return (
+        daily_figures(levels.where(F.col("pollution_type").isin(*limits)))
+        .where(F.col("windows") >= MIN_DAILY_COVERAGE * (DAY // REPORT_SLIDE))
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("valid_days"),
+            F.count_if(mean > limit).alias("exceedance_days"),
+            F.max(F.when(mean > limit, F.col("level_date"))).alias("last_exceedance"),
+            F.max(mean).alias("worst_daily_mean"),
+        )
+    )
+
+
 def pollution_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, and how fast, the air at each sensor is getting better or worse."""
     return fit_trends(read_levels(spark, data_dir))
@@ -66,3 +88,10 @@ def pollution_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def level_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's distribution of levels, for judging whether the alert threshold sits right."""
     return daily_distribution(read_levels(spark, data_dir))
+
+
+def daily_limit_exceedances(
+    spark: SparkSession, data_dir: str, p1_limit: float = 50.0, p2_limit: float = 25.0
+) -> DataFrame:
+    """On how many days each sensor's mean broke a daily limit: chronic pollution that never trips an alert."""
+    return count_exceedances(read_levels(spark, data_dir), {"P1": p1_limit, "P2": p2_limit})

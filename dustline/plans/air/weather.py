@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dustline.domain import POLLUTANTS
+from dustline.domain import POLLUTANTS, SERIES
 from dustline.functions.times import utc_date
 from dustline.operators.temporal_joins import asof_join
 from dustline.plans.air.trends import MIN_TREND_DAYS
@@ -16,6 +16,9 @@ from dustline.sources.tables import read_measurements
 
 WEATHER_KINDS = ("temperature", "humidity", "pressure")
 
+# Relative humidity is looked at in bands of this many per cent.
+HUMIDITY_BAND = 10
+
 
 def fit_weather_trends(measurements: DataFrame) -> DataFrame:
     """The slope of each country's daily outdoor weather; within a day, every sensor weighs the same."""
@@ -60,6 +63,35 @@ def attach_weather(measurements: DataFrame, max_age: timedelta = timedelta(minut
     return joined.withColumns({"location_id": F.col("location_id").cast("bigint"), **found})
 
 
+def compare_humidity_bands(readings: DataFrame) -> DataFrame:
+    """Per pollutant and band of humidity: the mean reading, also relative to the same sensors' overall means.
+
+    ``readings`` come from ``attach_weather``. The relative figure keeps a site that is both damp and dirty
+    from passing for an effect of humidity. The last band includes 100%.
+    """
+    band = F.least(F.floor(F.col("humidity") / HUMIDITY_BAND) * HUMIDITY_BAND, F.lit(100 - HUMIDITY_BAND))
+    sensor_bands = (
+        readings.where(F.col("sensor_id").isNotNull() & F.col("humidity").between(0, 100))
+        .withColumn("humidity_from", band.cast("int"))
+        .unpivot(["sensor_id", "humidity_from"], ["p1", "p2"], "column", "reading")
+        .where(F.col("reading").isNotNull())
+        .groupBy("sensor_id", F.upper("column").alias("pollution_type"), "humidity_from")
+        .agg(F.count("*").alias("readings"), F.sum("reading").alias("total"))
+    )
+    its_ten_bands = Window.partitionBy(*SERIES)
+    usual_reading = F.sum("total").over(its_ten_bands) / F.sum("readings").over(its_ten_bands)
+    return (
+        sensor_bands.withColumn("usual_total", usual_reading * F.col("readings"))
+        .groupBy("pollution_type", "humidity_from")
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.count("*").alias("sensors"),
+            (F.sum("total") / F.sum("readings")).alias("mean_reading"),
+            F.try_divide(F.sum("total"), F.sum("usual_total")).alias("relative_reading"),
+        )
+    )
+
+
 def weather_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether temperature, humidity and air pressure are rising or falling in each country."""
     return fit_weather_trends(read_measurements(spark, data_dir))
@@ -68,3 +100,8 @@ def weather_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dust readings beside the weather they were taken in, as input for models."""
     return attach_weather(read_measurements(spark, data_dir))
+
+
+def humidity_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dust readings change with humidity: optical sensors take droplets for dust, and fog can raise alerts."""
+    return compare_humidity_bands(readings_with_weather(spark, data_dir))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.functions.times import HOUR, floor_time
+from dustline.functions.times import HOUR, end_of_time, floor_time, start_of_time
 from dustline.operators.runs import find_runs
+from dustline.operators.temporal_joins import interval_join
 from dustline.operators.timeline import with_next_time
+from dustline.plans.history import stored_levels
 from dustline.session import save, scratch_folder
 from dustline.sources.schemas import TABLES
 from dustline.sources.stores import VersionedTable, new_label
@@ -58,6 +60,28 @@ def derive_stays(measurements: DataFrame) -> DataFrame:
     )
 
 
+def locate_levels(history: DataFrame, stays: DataFrame, register: DataFrame) -> DataFrame:
+    """Every level with the location at which its sensor stood when the window began, and the ``location_source``.
+
+    That is ``observed`` during a stay. Before a sensor's first stay, or without any, it is the ``register``,
+    or else ``unknown``. Those spans are added to the stays, so each level falls into exactly one.
+    """
+    first_stays = stays.groupBy("sensor_id").agg(F.min("valid_from").alias("valid_to"))
+    fallback = F.when(F.col("location_id").isNotNull(), "register").otherwise("unknown")
+    unobserved = (
+        history.select("sensor_id")
+        .distinct()
+        .join(first_stays, "sensor_id", "left")
+        .join(register.select("sensor_id", "location_id"), "sensor_id", "left")
+        .withColumns({"valid_from": start_of_time(), "location_source": fallback})
+    )
+    observed = stays.withColumn("location_source", F.lit("observed")).select(*unobserved.columns)
+    spans = unobserved.union(observed).withColumn("valid_to", F.coalesce("valid_to", end_of_time()))
+    levels = stored_levels(history)
+    placed = interval_join(levels, spans, ["sensor_id"], "window_start", "valid_from", "valid_to", HOUR)
+    return placed.select(*levels.columns, "location_id", "location_source")
+
+
 def _observations(measurements: DataFrame) -> DataFrame:
     return measurements.dropna(subset=["sensor_id", "event_ts", "location_id"])
 
@@ -73,3 +97,9 @@ def sensor_register_upsert(spark: SparkSession, data_dir: str, output: str | Non
 def sensor_location_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store where each sensor stood and when, so that old results can be put in the right place."""
     return save(derive_stays(read_measurements(spark, data_dir)), output)
+
+
+def located_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the levels with the place where they were measured, which for a moved sensor is not where it is now."""
+    history, register = (read_table(spark, data_dir, name) for name in ("report_history", "sensors"))
+    return save(locate_levels(history, sensor_location_history(spark, data_dir), register), output)

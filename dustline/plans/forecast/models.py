@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +21,15 @@ def daily_cycle(time: str) -> dict[str, Column]:
     return dict(zip(DAILY_CYCLE, (wave(angle * per_day) for per_day in (1, 2) for wave in (F.sin, F.cos))))
 
 
-def ridge_regression() -> LinearRegression:
+def ridge_regression() -> GeneralizedLinearRegression:
     """A regression that is solved from one pass over the data, and stays solvable if features coincide."""
-    return LinearRegression(solver="normal", regParam=1e-3)
+    return GeneralizedLinearRegression(family="gaussian", link="identity", regParam=1e-3)
 
 
 def train_and_save(
     estimator: Estimator, training: DataFrame, features: Sequence[str], path: str, prior: Sequence[float] = (0.0,)
 ) -> PipelineModel:
-    """Fit the estimator to ``label``, save it at ``path`` and return the model as it loads from there.
+    """Fit the estimator to ``label``, save the model at ``path`` and return it.
 
     Without training rows the model is fitted to the ``prior`` labels at all-zero features. It then
     answers neutrally, and a new network's jobs can start before it has a history.
@@ -39,8 +39,9 @@ def train_and_save(
         zeros = (F.lit(0.0).alias(name) for name in features)
         training = training.sparkSession.range(1).select(F.explode(F.lit(list(prior))).alias("label"), *zeros)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    Pipeline(stages=[assembler, estimator]).fit(training).save(path)
-    return PipelineModel.load(path)
+    model = Pipeline(stages=[assembler, estimator]).fit(training)
+    model.save(path)
+    return model
 
 
 def evaluate_forecast(scored: DataFrame, baseline: str, training: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dustline.functions.documents import with_column_once
+from dustline.functions.columns import all_present, with_column_once
 from dustline.functions.numbers import parse_decimal, parse_int
 from dustline.operators.groups import join_summary, with_group_totals
 from dustline.plans.performance.runs import KEEP_UP_SHARE
@@ -38,9 +38,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     run_id = F.nullif(F.trim(F.get(texts, len(FIELDS))), F.lit("")).alias("run_id")
     typed = with_column_once(lines.withColumn("texts", F.split("line_text", ",")), "typed", F.struct(*numbers, run_id))
 
-    is_result = count <= len(FIELDS) + 1
-    for name in FIELDS:
-        is_result &= F.col("typed")[name].isNotNull()
+    is_result = (count <= len(FIELDS) + 1) & all_present(*(f"typed.{name}" for name in FIELDS))
     status = (
         F.when(F.trim("line_text") == "", "blank")
         .when(F.trim(texts[0]) == FIELDS[0], "header")

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.domain import POLLUTANTS, REPORT_SLIDE, SERIES
-from dustline.functions.times import HOUR, MILLISECOND, floor_time, micros_between, whole_periods
+from dustline.domain import POLLUTANTS, REPORT_LENGTH, REPORT_SLIDE, SERIES
+from dustline.functions.times import HOUR, MILLISECOND, floor_time, micros_between, shifted, whole_periods
 from dustline.operators.temporal_joins import asof_join, interval_join
 from dustline.session import save
 from dustline.sources.messages import RECORD_KEY, decode_messages
 from dustline.sources.results import REPORT_TOPIC, complete_results
+from dustline.sources.schemas import REQUIRED_FIELDS
 from dustline.sources.tables import read_topic_table
 
 # A report published later than this after a measurement's arrival is no longer taken as its result.
@@ -21,7 +22,7 @@ PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 def latency_inputs(records: DataFrame) -> DataFrame:
     """One row per message with a sensor and a time, and per pollutant that it mentions."""
-    messages = decode_messages(records).where(F.col("sensor_id").isNotNull() & F.col("event_ts").isNotNull())
+    messages = decode_messages(records, REQUIRED_FIELDS).dropna(subset=["sensor_id", "event_ts"])
     mentioned = F.array_intersect(F.lit(list(POLLUTANTS)), "sensordatavalues.value_type")
     return messages.select(*RECORD_KEY, "sensor_id", F.explode(mentioned).alias("pollution_type"), "event_ts", "ingest_ts")
 
@@ -34,31 +35,43 @@ def publications(records: DataFrame) -> DataFrame:
 def match_latencies(inputs: DataFrame, published: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Give each input the first report after its arrival whose window holds it; drop inputs without one.
 
-    A busy sensor has many inputs and many versions of each window. So an input is paired only with the
-    few distinct windows around it, and each pair looks up the next publication. Both frames are read
-    twice and must agree on the columns ``within``.
+    A busy sensor has many inputs and many versions of each window, so the two are never paired. A report
+    answers for the three five-minute steps of its window, and an input looks up the next answer for its
+    own step. Both frames are read more than once and must agree on the columns ``within``.
     """
-    keys = [*within, *SERIES]
-    window = [*keys, "window_start", "window_end"]
-    pairs = interval_join(
-        inputs, published.select(*window).distinct(), keys, "event_ts", "window_start", "window_end", REPORT_SLIDE
-    )
-    answered = asof_join(
-        pairs, published, window, "ingest_ts", "publish_ts", {"publish_ts": F.col("publish_ts")}, MAX_WAIT, forward=True
-    )
-    return (
-        answered.where(F.col("publish_ts").isNotNull())
-        .groupBy(*RECORD_KEY, "pollution_type", "sensor_id", "event_ts", "ingest_ts")
-        .agg(F.min("publish_ts").alias("publish_ts"))
-        .withColumns(
-            {
-                "end_to_end_ms": whole_periods(micros_between("event_ts", "publish_ts"), MILLISECOND),
-                "processing_ms": whole_periods(micros_between("ingest_ts", "publish_ts"), MILLISECOND),
-            }
+    series, start = [*within, *SERIES], F.col("window_start")
+    standard = (start == floor_time(start, REPORT_SLIDE)) & (F.col("window_end") == shifted(start, REPORT_LENGTH))
+    steps = F.array(*(shifted(start, step * REPORT_SLIDE) for step in range(REPORT_LENGTH // REPORT_SLIDE)))
+    answered = _with_next_publication(
+        inputs.withColumn("step", floor_time("event_ts", REPORT_SLIDE)),
+        published.where(standard).withColumn("step", F.explode(steps)),
+        [*series, "step"],
+    ).drop("step")
+
+    # Windows of any other shape, as from a differently configured monitor, are looked up one by one.
+    unusual, window = published.where(~standard), [*series, "window_start", "window_end"]
+    if not unusual.isEmpty():
+        shapes = unusual.select(*window).distinct()
+        covered = interval_join(inputs, shapes, series, "event_ts", "window_start", "window_end", REPORT_SLIDE)
+        answered = (
+            answered.union(_with_next_publication(covered, unusual, window).select(*answered.columns))
+            .groupBy(*inputs.columns)
+            .agg(F.min("publish_ts").alias("publish_ts"))
         )
+    return answered.withColumns(
+        {
+            "end_to_end_ms": whole_periods(micros_between("event_ts", "publish_ts"), MILLISECOND),
+            "processing_ms": whole_periods(micros_between("ingest_ts", "publish_ts"), MILLISECOND),
+        }
     )
 
 
+def _with_next_publication(inputs: DataFrame, published: DataFrame, keys: Sequence[str]) -> DataFrame:
+    its_time = {"publish_ts": F.col("publish_ts")}
+    found = asof_join(inputs, published, keys, "ingest_ts", "publish_ts", its_time, MAX_WAIT, forward=True)
+    return found.where(F.col("publish_ts").isNotNull())
+
+
 def summarize_latencies(latencies: DataFrame) -> DataFrame:
     """Per hour of arrival and kind of latency: exact count, mean and maximum, and sketched percentiles."""
     kinds = latencies.select(

@@ -2,38 +2,49 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
-from dustline.functions.documents import field_names, with_document
+from dustline.functions.documents import with_document
 from dustline.functions.times import HOUR, floor_time
 from dustline.operators.groups import with_group_totals
 from dustline.session import save
-from dustline.sources.messages import RECORD_KEY, decode_messages
-from dustline.sources.schemas import MEASUREMENT
+from dustline.sources.messages import RECORD_KEY, with_version
+from dustline.sources.schemas import MEASUREMENT, json_object
 from dustline.sources.tables import read_topic_table
 
 
-def undeclared_paths(node: Column, declared: StructType | ArrayType, prefix: str = "") -> Column:
+def _nested(declared: StructType) -> dict[str, StructType | ArrayType]:
+    return {f.name: f.dataType for f in declared if isinstance(f.dataType, StructType | ArrayType)}
+
+
+def _undeclared(names: Column, declared: StructType) -> Column:
+    return F.array_except(F.coalesce(names, F.array()), F.lit(declared.fieldNames()))
+
+
+def _undeclared_paths(node: Column, declared: StructType | ArrayType, path: str) -> Column:
     """The array of paths in a JSON variant that a schema does not declare; unknown fields are not entered."""
     if isinstance(declared, ArrayType):
         items = F.coalesce(F.try_variant_get(node, "$", "array<variant>"), F.array())
-        return F.flatten(F.transform(items, lambda item: undeclared_paths(item, declared.elementType, f"{prefix}[]")))
-    prefix = f"{prefix}." if prefix else ""
-    unknown = F.array_except(field_names(node), F.lit(declared.fieldNames()))
-    nested = (
-        undeclared_paths(F.try_variant_get(node, f"$.{member.name}", "variant"), member.dataType, prefix + member.name)
-        for member in declared
-        if isinstance(member.dataType, StructType | ArrayType)
+        return F.flatten(F.transform(items, lambda item: _undeclared_paths(item, declared.elementType, f"{path}[]")))
+    unknown = _undeclared(F.map_keys(F.try_variant_get(node, "$", "map<string,struct<_:variant>>")), declared)
+    deeper = (
+        _undeclared_paths(F.try_variant_get(node, f"$.{name}", "variant"), member, f"{path}.{name}")
+        for name, member in _nested(declared).items()
     )
-    return F.concat(F.transform(unknown, lambda name: F.concat(F.lit(prefix), name)), *nested)
+    return F.concat(F.transform(unknown, lambda name: F.concat(F.lit(f"{path}."), name)), *deeper)
 
 
 def count_unknown_fields(records: DataFrame) -> DataFrame:
     """Per undeclared field: how many messages and senders have it, and when it was first and last seen."""
-    paths = F.array_distinct(undeclared_paths(F.col("document"), MEASUREMENT))
+    nested, document = _nested(MEASUREMENT), F.col("document")
+    paths = F.concat(
+        _undeclared(F.json_object_keys(F.col("payload").cast("string")), MEASUREMENT),
+        *(_undeclared_paths(document[name], member, name) for name, member in nested.items()),
+    )
     return (
-        with_document(records)
-        .select("message_key", "ingest_ts", F.explode(paths).alias("field_path"))
+        with_document(records, json_object(**dict.fromkeys(nested, VariantType())))
+        .where(document.isNotNull())
+        .select("message_key", "ingest_ts", F.explode(F.array_distinct(paths)).alias("field_path"))
         .groupBy("field_path")
         .agg(
             F.count("*").alias("messages"),
@@ -46,7 +57,7 @@ def count_unknown_fields(records: DataFrame) -> DataFrame:
 
 def follow_rollout(records: DataFrame) -> DataFrame:
     """Per hour and schema version: its messages, its senders, and the senders that ended the hour on it."""
-    messages = decode_messages(records.where(F.col("message_key").isNotNull())).where("is_object")
+    messages = with_version(records.where(F.col("message_key").isNotNull())).where("is_object")
     usage = save(
         messages.groupBy(floor_time("ingest_ts", HOUR).alias("hour_start"), "message_key", "schema_version").agg(
             F.count("*").alias("messages"), F.max(F.struct("ingest_ts", *RECORD_KEY)).alias("last_used")

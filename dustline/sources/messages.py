@@ -4,12 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dustline.domain import POLLUTANTS
-from dustline.functions.documents import field, with_column_once, with_document
+from dustline.functions.columns import all_present, with_column_once
+from dustline.functions.documents import with_document
 from dustline.functions.numbers import parse_reading
 from dustline.functions.times import parse_sensor_time
-from dustline.sources.schemas import INTEGER, LOCATION, SENSOR, SENSOR_VALUES, TEXT
+from dustline.sources.schemas import MEASUREMENT
 
 RECORD_KEY = ("topic_partition", "topic_offset")
 RECORD_COLUMNS = ("topic_offset", "topic_partition", "message_key", "payload", "ingest_ts")
@@ -22,28 +24,31 @@ FIRST_SCHEMA_VERSION = "1"
 PARTITION_BITS = 16
 
 
-def decode_messages(records: DataFrame) -> DataFrame:
-    """Add the typed measurement to each topic record, batch or stream. No record is dropped.
+def with_version(records: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Add each topic record's ``schema_version``, and as ``document`` the fields of a schema, if one is given.
 
-    ``is_object`` tells whether the payload is one UTF-8 JSON object; if not, all decoded columns are
-    null. The payload is parsed once, and only the columns that a query uses are taken out of it.
+    ``is_object`` tells whether the payload is one UTF-8 JSON object; if not, the other two are null.
     """
     is_object = F.col("document").isNotNull()
-    version = F.coalesce(field("$.schema_version", TEXT), F.lit(FIRST_SCHEMA_VERSION))
-    return with_document(records).withColumns(
+    version = F.when(is_object, F.coalesce("document.schema_version", F.lit(FIRST_SCHEMA_VERSION)))
+    documents = with_document(records, schema or StructType(), verbatim=["schema_version"])
+    return documents.withColumns({"is_object": is_object, "schema_version": version})
+
+
+def decode_messages(records: DataFrame, schema: StructType = MEASUREMENT) -> DataFrame:
+    """Add the version and the typed measurement to each topic record, batch or stream. No record is dropped."""
+    decoded = with_version(records, schema).withColumns(
         {
-            "is_object": is_object,
-            "schema_version": F.when(is_object, version),
             "record_id": F.shiftleft("topic_offset", PARTITION_BITS).bitwiseOR(F.col("topic_partition")),
-            "measurement_id": field("$.id", TEXT),
-            "event_ts": parse_sensor_time(field("$.timestamp", TEXT)),
-            "location": field("$.location", LOCATION),
-            "location_id": field("$.location.id", INTEGER),
-            "sensor": field("$.sensor", SENSOR),
-            "sensor_id": field("$.sensor.id", TEXT),
-            "sensordatavalues": field("$.sensordatavalues", SENSOR_VALUES),
+            "measurement_id": F.col("document.id"),
+            "location": F.col("document.location"),
+            "location_id": F.col("document.location.id"),
+            "sensor": F.col("document.sensor"),
+            "sensor_id": F.col("document.sensor.id"),
+            "sensordatavalues": F.col("document.sensordatavalues"),
         }
     )
+    return with_column_once(decoded, "event_ts", parse_sensor_time(F.col("document.timestamp"))).drop("document")
 
 
 def is_pollutant(element: Column) -> Column:
@@ -58,21 +63,20 @@ def quality_class() -> Column:
     ``bad_value``: a pollutant's value is no finite number. ``irrelevant``: no pollutant. Else ``valid``.
     """
     values = F.col("sensordatavalues")
-    incomplete = F.exists(values, lambda e: e["id"].isNull() | e["value"].isNull() | e["value_type"].isNull())
-    for required in ("measurement_id", "event_ts", "location_id", "sensor_id", "sensordatavalues"):
-        incomplete = F.col(required).isNull() | incomplete
+    complete = all_present("measurement_id", "event_ts", "location_id", "sensor_id", values)
+    complete &= F.forall(values, lambda e: all_present(e["id"], e["value"], e["value_type"]))
     return (
         F.when(~F.col("is_object"), "malformed")
-        .when(incomplete, "missing_required")
+        .when(~complete, "missing_required")
         .when(F.exists(values, lambda e: is_pollutant(e) & parse_reading(e["value"]).isNull()), "bad_value")
         .when(~F.exists(values, is_pollutant), "irrelevant")
         .otherwise("valid")
     )
 
 
-def classify_messages(records: DataFrame) -> DataFrame:
+def classify_messages(records: DataFrame, schema: StructType = MEASUREMENT) -> DataFrame:
     """Decode topic records and add their ``quality_class``."""
-    return with_column_once(decode_messages(records), "quality_class", quality_class())
+    return with_column_once(decode_messages(records, schema), "quality_class", quality_class())
 
 
 def measured_values(measurements: DataFrame, kinds: Sequence[str]) -> DataFrame:
@@ -80,10 +84,9 @@ def measured_values(measurements: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
     ``reading`` is null where the value is no finite decimal number.
     """
-    # The outer form spares the size check that Spark would otherwise decode the whole list again for.
-    elements = measurements.withColumn("element", F.explode_outer("sensordatavalues"))
     return (
-        elements.where(F.col("element.value_type").isin(*kinds))
+        measurements.withColumn("element", F.explode("sensordatavalues"))
+        .where(F.col("element.value_type").isin(*kinds))
         .withColumns(
             {
                 "value_id": F.col("element.id"),

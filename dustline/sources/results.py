@@ -2,12 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from dustline.functions.documents import field, with_column_once, with_document
+from dustline.functions.columns import all_present, with_column_once
+from dustline.functions.documents import with_document
 from dustline.functions.numbers import finite
 from dustline.functions.times import parse_iso_time
-from dustline.sources.schemas import TEXT
+from dustline.sources.schemas import RESULT
 
 REPORT_TOPIC = "report"
 ALERT_TOPIC = "alert"
@@ -28,25 +28,16 @@ def decode_results(records: DataFrame, topic: str | None = None) -> DataFrame:
     """
     if topic:
         records = records.where(F.col("topic") == topic)
-    texts = F.struct(
-        field("$.sensor_id", TEXT).alias("sensor_id"),
-        field("$.pollution_type", TEXT).alias("pollution_type"),
-        field("$.window.start", TEXT).alias("start"),
-        field("$.window.end", TEXT).alias("end"),
-        field("$.pollution_level", DoubleType()).alias("level"),
-    )
     typed = F.struct(
-        "result.sensor_id",
-        "result.pollution_type",
-        parse_iso_time(F.col("result.start")).alias("window_start"),
-        parse_iso_time(F.col("result.end")).alias("window_end"),
-        finite("result.level").alias("pollution_level"),
+        "document.sensor_id",
+        "document.pollution_type",
+        parse_iso_time(F.col("document.window.start")).alias("window_start"),
+        parse_iso_time(F.col("document.window.end")).alias("window_end"),
+        finite("document.pollution_level").alias("pollution_level"),
     )
-    decoded = with_column_once(with_document(records).withColumn("result", texts), "result", typed)
-    incomplete = F.lit(False)
-    for required in ("sensor_id", "pollution_type", "window_start", "window_end"):
-        incomplete |= F.col(f"result.{required}").isNull()
-    defect = F.when(F.col("document").isNull(), "malformed").when(incomplete, "missing_required")
+    decoded = with_column_once(with_document(records, RESULT), "result", typed)
+    complete = all_present("result.sensor_id", "result.pollution_type", "result.window_start", "result.window_end")
+    defect = F.when(F.col("document").isNull(), "malformed").when(~complete, "missing_required")
     return decoded.select(*records.columns, "result.*", defect.alias("defect"))
 
 

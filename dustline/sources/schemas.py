@@ -1,22 +1,45 @@
 """The declared schemas of messages and tables. Nothing is ever inferred from data."""
 
-from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+)
 
-TEXT, INTEGER, FLAG = StringType(), IntegerType(), BooleanType()
+TEXT, INTEGER, NUMBER, FLAG = StringType(), IntegerType(), DoubleType(), BooleanType()
 
 
-def _object(**members: DataType) -> StructType:
+def json_object(**members: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in members.items()])
 
 
-# The JSON that a sensor sends. Which fields are required is stated in ``messages.quality_class``.
-LOCATION = _object(
+# The JSON that a sensor sends. Times are taken as text here, and parsed strictly afterwards.
+LOCATION = json_object(
     id=INTEGER, latitude=TEXT, longitude=TEXT, altitude=TEXT, country=TEXT, exact_location=FLAG, indoor=FLAG
 )
-SENSOR_TYPE = _object(id=INTEGER, name=TEXT, manufacturer=TEXT)
-SENSOR = _object(id=TEXT, pin=TEXT, sensor_type=SENSOR_TYPE)
-SENSOR_VALUES = ArrayType(_object(id=TEXT, value=TEXT, value_type=TEXT))
-MEASUREMENT = _object(id=TEXT, timestamp=TEXT, location=LOCATION, sensor=SENSOR, sensordatavalues=SENSOR_VALUES)
+SENSOR_TYPE = json_object(id=INTEGER, name=TEXT, manufacturer=TEXT)
+SENSOR = json_object(id=TEXT, pin=TEXT, sensor_type=SENSOR_TYPE)
+SENSOR_VALUES = ArrayType(json_object(id=TEXT, value=TEXT, value_type=TEXT))
+MEASUREMENT = json_object(id=TEXT, timestamp=TEXT, location=LOCATION, sensor=SENSOR, sensordatavalues=SENSOR_VALUES)
+
+# The fields that a valid message must have. Most jobs need no others, and decode faster without them.
+REQUIRED_FIELDS = json_object(
+    id=TEXT,
+    timestamp=TEXT,
+    location=json_object(id=INTEGER),
+    sensor=json_object(id=TEXT),
+    sensordatavalues=SENSOR_VALUES,
+)
+
+# The JSON that the monitor publishes, as a report or as an alert.
+RESULT = json_object(
+    sensor_id=TEXT, pollution_type=TEXT, pollution_level=NUMBER, window=json_object(start=TEXT, end=TEXT)
+)
 
 TABLES = {
     "measurement_topic": """

@@ -6,7 +6,7 @@ Spark's own streaming checkpoints this needs an atomic rename and one writer at
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,9 +74,14 @@ class VersionedTable:
 
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """The current rows of the table, or of some of its days."""
-        folders = self._folders()
-        parts = folders.keys() if days is None else folders.keys() & {f"day={name}" for name in days}
-        return _read_folders(self.spark, [folders[part][-1] for part in parts], self.schema)
+        wanted = {""} if self.day is None else None if days is None else {f"day={name}" for name in days}
+        current: dict[str, str] = {}
+        for part, folder in self._newest_first():
+            if wanted is None or part in wanted:
+                current.setdefault(part, folder)
+            if current.keys() == wanted:
+                break
+        return _read_folders(self.spark, list(current.values()), self.schema)
 
     def replace(self, rows: DataFrame, label: str, days: Sequence[str] = ()) -> None:
         """Make ``rows`` the new content of their days, or of a table without days.
@@ -100,14 +105,15 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The folders whose rows were replaced by a later update."""
-        return sorted(folder for history in self._folders().values() for folder in history[:-1])
+        folders = list(self._newest_first())
+        current = dict(reversed(folders))
+        return sorted(folder for part, folder in folders if folder != current[part])
 
-    def _folders(self) -> dict[str, list[str]]:
-        folders: dict[str, list[str]] = {}
-        for version in self.root.names():
+    def _newest_first(self) -> Iterator[tuple[str, str]]:
+        """Each written part of the table, a day or all of it, with its folder."""
+        for version in reversed(self.root.names()):
             for part in [""] if self.day is None else (self.root / version).names():
-                folders.setdefault(part, []).append(f"{self.root.path}/{version}/{part}")
-        return folders
+                yield part, f"{self.root.path}/{version}/{part}"
 
 
 def _read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:

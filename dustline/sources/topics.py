@@ -6,6 +6,7 @@ the same columns, so a job does not know which it is reading. Folders receive ea
 a broker receives it at least once.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import parse_qsl, urlsplit
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustline.sources.files import Location
+from dustline.sources.results import result_payload
 from dustline.sources.schemas import TABLES
 from dustline.sources.stores import append_once, read_appended
 from dustline.sources.tables import spread_records
@@ -109,19 +111,23 @@ def publish_messages(messages: DataFrame, address: str, label: str) -> None:
     forward_records(messages, address, label)
 
 
-def publish_results(results: DataFrame, address: str, topic: str, label: str) -> None:
-    """Publish reports or alerts, given as ``message_key`` and ``payload``.
+def publish_results(results: DataFrame, address: str, topic: str, label: str, keep: Sequence[str] = ()) -> None:
+    """Publish reports or alerts as JSON. A folder also gets the columns in ``keep``, to be read as a table.
 
-    On a broker the key keeps the revisions of a window in one partition, and so in order.
+    On a broker the sensor is the key, which keeps the revisions of a window in one partition and in order.
     """
-    if not Broker.at(address):
-        results = results.select(
+    payload = result_payload().alias("payload")
+    if Broker.at(address):
+        records = results.select(F.col("sensor_id").cast("binary").alias("message_key"), payload)
+    else:
+        records = results.select(
             _next_offsets(results.sparkSession, address).alias("topic_offset"),
             F.lit(topic).alias("topic"),
-            "payload",
+            payload,
             F.current_timestamp().alias("publish_ts"),
+            *keep,
         )
-    forward_records(results, address, label)
+    forward_records(records, address, label)
 
 
 def _keys_and_values(records: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dustline.functions.columns import all_present
+from dustline.sources.files import Location
 from dustline.sources.messages import (
     FIRST_SCHEMA_VERSION,
     MEASUREMENT_COLUMNS,
@@ -12,6 +14,7 @@ from dustline.sources.messages import (
     RECORD_KEY,
     decode_messages,
     is_pollutant,
+    with_version,
 )
 from dustline.sources.schemas import TABLES
 from dustline.sources.stores import append_once, day_folder, distinct_days, read_appended
@@ -66,18 +69,18 @@ def start_deduplication(run: StreamRun, source: str, table: str, set_aside: str)
     No streaming state grows with time, and a lost checkpoint doubles nothing. Rows without an id, a sensor
     or a time cannot be recognised again and go to ``set_aside``.
     """
-    day = day_folder("event_ts")
-    identifiable = F.col("measurement_id").isNotNull() & F.col("sensor_id").isNotNull() & F.col("event_ts").isNotNull()
+    day, key = day_folder("event_ts"), list(MEASUREMENT_KEY)
+    identifiable = all_present(*key)
 
     def publish(batch: DataFrame, label: str) -> None:
         deliveries = batch.where(identifiable)
-        stored = read_appended(batch.sparkSession, table, TABLES["measurements"], distinct_days(deliveries, day))
         earliest = F.min_by(F.struct(*MEASUREMENT_COLUMNS), F.struct("ingest_ts", "record_id"))
-        unseen = (
-            deliveries.groupBy(*MEASUREMENT_KEY)
-            .agg(earliest.alias("delivery"))
-            .join(with_flat_ids(stored).select(*MEASUREMENT_KEY), list(MEASUREMENT_KEY), "left_anti")
-        )
+        unseen = deliveries.groupBy(*key).agg(earliest.alias("delivery"))
+        if Location(batch.sparkSession, table).exists():
+            stored = read_appended(batch.sparkSession, table, TABLES["measurements"], distinct_days(deliveries, day))
+            # Narrowed first, so that a small batch does not have whole days of stored keys shuffled.
+            seen = with_flat_ids(stored).select(*key).join(deliveries, key, "left_semi")
+            unseen = unseen.join(seen, key, "left_anti")
         append_once(unseen.select("delivery.*"), table, label, day)
         append_once(batch.where(~identifiable).select(*MEASUREMENT_COLUMNS), set_aside, label)
 
@@ -126,7 +129,7 @@ def schema_version_routing_stream(spark: SparkSession, data_dir: str) -> DataFra
         F.coalesce(F.array_size(F.filter("sensordatavalues", is_pollutant)), F.lit(0)).alias("pollution_values"),
     )
     for route in ("deferred", "rejected"):
-        records = decode_messages(replay.read(route, TABLES["measurement_topic"]))
+        records = with_version(replay.read(route, TABLES["measurement_topic"]))
         routed = records.select(*RECORD_KEY, "schema_version", F.lit(route).alias("route"))
         routes = routes.unionByName(routed, allowMissingColumns=True)
     return routes

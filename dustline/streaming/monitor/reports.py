@@ -9,8 +9,8 @@ from dustline.domain import ALERT_THRESHOLD, POLLUTANTS, REPORT_KEY
 from dustline.plans.performance.runs import progress_documents
 from dustline.plans.reports import sliding_averages
 from dustline.sources.messages import decode_messages, measured_values
-from dustline.sources.results import ALERT_TOPIC, REPORT_TOPIC, decode_results, result_payload
-from dustline.sources.schemas import TABLES
+from dustline.sources.results import ALERT_TOPIC, REPORT_TOPIC, decode_results
+from dustline.sources.schemas import REQUIRED_FIELDS, TABLES
 from dustline.sources.stores import append_once
 from dustline.sources.tables import read_table
 from dustline.sources.topics import publish_results
@@ -20,7 +20,7 @@ from dustline.streaming.runner import Mode, StreamRun
 
 def lenient_readings(records: DataFrame) -> DataFrame:
     """Every dust value of every message that has a time, even one without a sensor or a number."""
-    timed = decode_messages(records).where(F.col("event_ts").isNotNull())
+    timed = decode_messages(records, REQUIRED_FIELDS).where(F.col("event_ts").isNotNull())
     readings = measured_values(timed, POLLUTANTS).withColumnRenamed("value_type", "pollution_type")
     return readings.select("sensor_id", "pollution_type", "event_ts", "ingest_ts", "reading")
 
@@ -42,9 +42,8 @@ def start_monitor(
     """
 
     def publish(batch: DataFrame, label: str) -> None:
-        results = batch.withColumns({"message_key": F.col("sensor_id").cast("binary"), "payload": result_payload()})
-        publish_results(results, reports, REPORT_TOPIC, label)
-        publish_results(results.where(F.col("pollution_level") > threshold), alerts, ALERT_TOPIC, label)
+        publish_results(batch, reports, REPORT_TOPIC, label)
+        publish_results(batch.where(F.col("pollution_level") > threshold), alerts, ALERT_TOPIC, label)
 
     readings = run.in_event_time(lenient_readings(run.messages(source)), lateness)
     run.start("monitor", sliding_averages(readings), publish, "complete" if complete else "update")

@@ -9,6 +9,7 @@ from dustline.domain import DEFAULT_LATENESS
 from dustline.functions.times import utc_date
 from dustline.plans.reports import REPORT_SCHEMA, sliding_averages
 from dustline.sources.messages import pollution_readings
+from dustline.sources.tables import read_table
 from dustline.streaming.replay import Replay
 from dustline.streaming.runner import StreamRun, write_to
 
@@ -60,6 +61,12 @@ def start_revisions(
     run.start("revisions", revisions, write_to(output), "complete" if complete else "update")
 
 
+def _slim_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored measurement, with just the fields that the averages read."""
+    sensor = F.struct("sensor.id").alias("sensor")
+    return read_table(spark, data_dir, "measurements").select("event_ts", sensor, "sensordatavalues", "ingest_ts")
+
+
 def event_time_fallback_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding averages of the stored measurements, those without a readable time included."""
     return Replay(spark, data_dir).through(start_fallback_averages, "measurements", FALLBACK_SCHEMA)
@@ -68,7 +75,7 @@ def event_time_fallback_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_reading_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that a five-minute watermark closes when the stored measurements arrive day by day."""
     replay = Replay(spark, data_dir)
-    with replay.day_by_day("measurements", metrics=replay.path("metrics")) as (run, source):
+    with replay.day_by_day(_slim_measurements(spark, data_dir), metrics=replay.path("metrics")) as (run, source):
         start_closing_averages(run, source, replay.path("output"))
     return replay.read("output", REPORT_SCHEMA)
 
@@ -76,6 +83,6 @@ def late_reading_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_revisions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision of every window when the stored measurements arrive day by day."""
     replay = Replay(spark, data_dir)
-    with replay.day_by_day("measurements") as (run, source):
+    with replay.day_by_day(_slim_measurements(spark, data_dir)) as (run, source):
         start_revisions(run, source, replay.path("output"))
     return replay.read("output", REVISION_SCHEMA)

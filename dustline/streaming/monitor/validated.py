@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from dustline.domain import ALERT_THRESHOLD, DEFAULT_LATENESS, REPORT_LENGTH, REPORT_SLIDE, SERIES
 from dustline.functions.times import time_window
-from dustline.plans.reports import flatten_window
+from dustline.plans.reports import REPORT_SCHEMA, flatten_window
 from dustline.sources.messages import RECORD_COLUMNS, classify_messages, pollution_readings
+from dustline.sources.results import ALERT_TOPIC, REPORT_TOPIC
+from dustline.sources.schemas import REQUIRED_FIELDS
 from dustline.sources.stores import append_once
-from dustline.sources.topics import publish_rows
+from dustline.sources.topics import publish_results
 from dustline.streaming.replay import Replay
 from dustline.streaming.runner import Mode, StreamRun
 
-OUTPUT_SCHEMA = """
-    sensor_id string, pollution_type string, window struct<start: timestamp, end: timestamp>,
-    readings bigint, pollution_level double, is_alert boolean"""
+OUTPUT_SCHEMA = f"{REPORT_SCHEMA}, is_alert boolean"
 
 
 def start_validated_monitor(
@@ -35,10 +35,10 @@ def start_validated_monitor(
     """
 
     def publish(batch: DataFrame, label: str) -> None:
-        publish_rows(batch, reports, label)
-        publish_rows(batch.where("is_alert"), alerts, label)
+        publish_results(batch, reports, REPORT_TOPIC, label, keep=batch.columns)
+        publish_results(batch.where("is_alert"), alerts, ALERT_TOPIC, label, keep=batch.columns)
 
-    messages, quality = classify_messages(run.messages(source)), F.col("quality_class")
+    messages, quality = classify_messages(run.messages(source), REQUIRED_FIELDS), F.col("quality_class")
     identity = [*SERIES, "measurement_id", "value_id", "reading"]
     readings = pollution_readings(messages.where(quality == "valid")).select(*identity, "event_ts", "ingest_ts")
     # Grouping, unlike dropDuplicates, combines a flood of resends before the shuffle.
@@ -53,7 +53,7 @@ def start_validated_monitor(
         .withColumn("is_alert", F.col("pollution_level") > threshold)
     )
     rejected = messages.where(~quality.isin("valid", "irrelevant")).select(*RECORD_COLUMNS, quality.alias("reason"))
-    run.start("windows", windows, publish)
+    run.start("windows", flatten_window(windows), publish)
     run.start("quarantine", rejected, lambda batch, label: append_once(batch, quarantine, label))
 
 
@@ -63,4 +63,4 @@ def validated_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     with replay.run(Mode.CATCH_UP) as run:
         outputs = map(replay.path, ("report", "alert", "quarantine"))
         start_validated_monitor(run, replay.source("measurement_topic"), *outputs)
-    return flatten_window(replay.read("report", OUTPUT_SCHEMA))
+    return replay.read("report", OUTPUT_SCHEMA)

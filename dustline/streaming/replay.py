@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dustline.session import scratch_folder
 from dustline.sources.files import Location
-from dustline.sources.stores import append_once, day_folder, read_appended
-from dustline.sources.tables import read_table, table_path
-from dustline.streaming.runner import Mode, StreamRun
+from dustline.sources.stores import day_folder, read_appended
+from dustline.sources.tables import table_path
+from dustline.streaming.runner import STATE_DEFAULTS, Mode, StreamRun
+
+# A replay's checkpoint is thrown away afterwards, so its state files need no checksum files beside them.
+REPLAY_DEFAULTS = STATE_DEFAULTS | {"spark.sql.streaming.checkpoint.fileChecksum.enabled": "false"}
 
 
 class Replay:
@@ -31,7 +34,7 @@ class Replay:
 
     def run(self, mode: Mode = Mode.DRAIN, **settings) -> StreamRun:
         """A run that takes its input as one batch. A table has no order, and this way no row of it is late."""
-        return StreamRun(self.spark, self.path("checkpoint"), mode, **settings)
+        return StreamRun(self.spark, self.path("checkpoint"), mode, defaults=REPLAY_DEFAULTS, **settings)
 
     def through(self, start: Callable[..., None], table: str, schema: str, *arguments, **settings) -> DataFrame:
         """Drain a table through ``start(run, source, output, ...)`` and return the rows of that output."""
@@ -40,13 +43,13 @@ class Replay:
         return self.read("output", schema)
 
     @contextmanager
-    def day_by_day(self, table: str, **settings) -> Iterator[tuple[StreamRun, str]]:
-        """A run of one query, and a source that gives it one batch per UTC day of ``ingest_ts``, in order.
+    def day_by_day(self, rows: DataFrame, **settings) -> Iterator[tuple[StreamRun, str]]:
+        """A run of one query, and a source that gives it the rows in one batch per UTC day of ``ingest_ts``.
 
         A day may be any number of files. Its folder is moved into the source when the batch before is done.
         """
-        append_once(read_table(self.spark, self.data_dir, table), self.folder, "days", day_folder("ingest_ts"))
         days, inbox = Location(self.spark, self.path("days")), Location(self.spark, self.path("inbox")).make_folder()
+        rows.withColumn("day", day_folder("ingest_ts")).write.partitionBy("day").parquet(days.path)
         waiting = iter(days.names())
 
         def deliver_next_day() -> None:

@@ -1,7 +1,7 @@
 """The life cycle that all streaming jobs share: checkpoints, triggers, watermarks and batch hand-over."""
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import KW_ONLY, dataclass, field
 from datetime import timedelta
 from enum import StrEnum
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dustline.functions.times import interval_text, shifted
+from dustline.functions.times import end_of_time, interval_text, shifted
 from dustline.session import session_settings
 from dustline.sources.files import Location
 from dustline.sources.messages import MEASUREMENT_COLUMNS, decode_messages
@@ -18,19 +18,17 @@ from dustline.sources.tables import with_flat_ids
 from dustline.sources.topics import Broker, publish_rows, stream_folder, stream_topic
 from dustline.streaming.listener import ProgressRecorder
 
-# Applied to a query unless the session has its own value. State lives off the heap, and the sessions of a
-# busy sensor are merged before the shuffle.
+# Applied to a query unless the session has its own value. State lives off the heap, its rows are not counted
+# (which would cost a look-up for every write), and the sessions of a busy sensor are merged before the shuffle.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# Seconds since the epoch, far beyond any four-digit year.
-END_OF_TIME_S = 10**12
-
 Publish = Callable[[DataFrame, str], None]
 
 
@@ -68,6 +66,8 @@ class StreamRun:
     max_clock_lead: timedelta | None = None
     metrics: str | None = None
     app_id: int = 0
+    _: KW_ONLY
+    defaults: Mapping[str, str] = field(default_factory=STATE_DEFAULTS.copy)
     after_batch: Callable[[], None] | None = None
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
 
@@ -126,7 +126,7 @@ class StreamRun:
         """
         if lateness is None:
             return stream
-        end = F.timestamp_seconds(F.lit(END_OF_TIME_S))
+        end = end_of_time()
         mark = self.spark.readStream.text(self._end_mark.path).select(end.alias(time))
         marked = stream.unionByName(mark, allowMissingColumns=True)
         return marked.withWatermark(time, interval_text(lateness)).where(F.col(time) < end)
@@ -152,7 +152,7 @@ class StreamRun:
                 if batch.count():
                     # Spark turns adaptive execution off for stateful queries; the joins in publish want it.
                     with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                        publish(batch, f"{writer}-{batch_id:012d}")
+                        publish(batch, f"{writer}-{name}-{batch_id:012d}")
             finally:
                 batch.unpersist()
             if after_batch:
@@ -176,7 +176,7 @@ class StreamRun:
             query.stop()
 
     def _query_settings(self) -> dict[str, str]:
-        context, wanted = self.spark.sparkContext, dict(STATE_DEFAULTS)
+        context, wanted = self.spark.sparkContext, dict(self.defaults)
         if context.master.startswith("local"):
             wanted["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
         return {key: value for key, value in wanted.items() if self.spark.conf.get(key, None) is None}
