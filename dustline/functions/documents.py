@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from dustline.functions.columns import with_column_once
 
@@ -40,7 +40,7 @@ def with_document(records: DataFrame, schema: StructType, verbatim: Sequence[str
     variants = [StructField(member.name, VariantType()) for member in schema]
     texts = F.concat_ws("\n", F.lit(""), *_text_paths("_quick", schema))
     trusted = _is_whole("_quick") & ~texts.rlike(r"\n([{\[]|true|false)")
-    parsed = records.withColumn("_quick", _parse([*schema, *as_text]))
+    parsed = _with_sealed_text(records).withColumn("_quick", _parse([*schema, *as_text]))
     parsed = parsed.withColumn("_careful", F.when(~trusted, _parse([*variants, *as_text])))
 
     quick = F.struct(*(f"_quick.{name}" for name in (*schema.fieldNames(), *verbatim)))
@@ -49,22 +49,29 @@ def with_document(records: DataFrame, schema: StructType, verbatim: Sequence[str
         *(f"_careful.{name}" for name in verbatim),
     )
     document = F.when(F.col("_careful").isNull() & _is_whole("_quick"), quick).when(_is_whole("_careful"), careful)
-    return with_column_once(parsed, "document", document).drop("_quick", "_careful")
+    return with_column_once(parsed, "document", document).select(*records.columns, "document")
 
 
-def _parse(members: Sequence[StructField]) -> Column:
-    """Parse the payload with its checksum slipped in as the last field, to learn whether the parser got that far."""
+def _with_sealed_text(records: DataFrame) -> DataFrame:
+    """Add ``_text``: the payload with its ``_checksum`` slipped in before the last character.
+
+    A parser finds that field only if the first object ends exactly where the payload does.
+    """
     text = F.col("payload").cast("string")
     trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE))).cast("binary")
-    name = F.when(text.rlike(r"^\s*\{\s*\}"), '"_checksum":').otherwise(',"_checksum":')
-    last_field = F.concat(name, F.xxhash64("payload").cast("string")).cast("binary")
+    opening = F.when(text.rlike(r"^\s*\{\s*\}"), '"_checksum":"').otherwise(',"_checksum":"')
+    last_field = F.concat(opening, "_checksum", F.lit('"')).cast("binary")
     sealed = F.when(F.is_valid_utf8(text), F.overlay(trimmed, last_field, F.length(trimmed), 0).cast("string"))
-    schema = StructType([*members, StructField("_checksum", LongType()), StructField("_trouble", StringType())])
-    return F.from_json(sealed, schema, _STANDARD_JSON)
+    return records.withColumn("_checksum", F.xxhash64("payload").cast("string")).withColumn("_text", sealed)
+
+
+def _parse(members: Sequence[StructField]) -> Column:
+    schema = StructType([*members, StructField("_checksum", StringType()), StructField("_trouble", StringType())])
+    return F.from_json("_text", schema, _STANDARD_JSON)
 
 
 def _is_whole(parsed: str) -> Column:
-    return F.col(f"{parsed}._trouble").isNull() & F.col(f"{parsed}._checksum").eqNullSafe(F.xxhash64("payload"))
+    return F.col(f"{parsed}._trouble").isNull() & F.col(f"{parsed}._checksum").eqNullSafe(F.col("_checksum"))
 
 
 def _text_paths(path: str, data_type: DataType) -> Iterator[str]:

@@ -68,7 +68,7 @@ def _seeds(pieces: DataFrame, keys: Sequence[str], time: str, value: str, max_ga
     """For each piece, its segment and the smoothed value just before it: about one step per day."""
     ends = pieces.groupBy(*keys, "_day", "_piece").agg(
         F.max(time).alias("_end"),
-        F.min_by(value, time).alias("_first"),
+        F.min_by(value, time).cast("double").alias("_first"),
         F.max_by("_own", time).alias("_own"),
         F.max_by("_fade", time).alias("_fade"),
     )

@@ -1,11 +1,15 @@
 """Shared fixtures. ``TEST_DATA_DIR`` must name the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from dustline.session import build_session
+from dustline.sources.schemas import TABLES
+from tests.awkward_tables import awkward_tables
+from tests.support import write_tables
 
 
 def pytest_addoption(parser):
@@ -13,15 +17,18 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with a half-hour offset and daylight saving shows up any job that leans on the session's.
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("dustline tests", "local[4]", settings)
+    session = build_session("dustline tests", "local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -30,3 +37,23 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir(request):
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--data-set"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def folders(data_dir, awkward_dir, tmp_path_factory):
+    empty = write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})
+    return {"sample": data_dir, "awkward": awkward_dir, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def side_by_side(spark, request):
+    """Starts ``work(session, **parameters)`` for all selected cases of the module, since small jobs leave cores idle."""
+    cases = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    pool = ThreadPoolExecutor(4)
+    yield lambda work: {case.name: pool.submit(work, spark.newSession(), **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)

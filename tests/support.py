@@ -1,13 +1,17 @@
 """Building small inputs, and comparing results."""
 
 import json
+import uuid
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from dustline.sources.schemas import TABLES
 from dustline.specification import specification
@@ -20,18 +24,19 @@ def at(minutes: float) -> datetime:
     return MIDNIGHT + timedelta(minutes=minutes)
 
 
-def rows(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The frame's rows in order of value, nulls first, with times in UTC."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
-    found = zip(*(column.to_pylist() for column in table.columns))
+def rows(data: DataFrame, *columns: str) -> list[tuple]:
+    """The rows in order of value, nulls first, with times in UTC."""
+    content = (data.select(*columns) if columns else data).toArrow()
+    found = zip(*(column.to_pylist() for column in content.columns))
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
-def as_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
-    """A result with its Arrow types, and times as plain UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    fields = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
-    return table.cast(pa.schema(fields)).to_pandas(types_mapper=pd.ArrowDtype)
+def as_pandas(data: DataFrame | pa.Table) -> pd.DataFrame:
+    """The rows with their Arrow types and times as plain UTC, in order of their exact columns."""
+    content = data.toArrow() if isinstance(data, DataFrame) else data
+    fields = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in content.schema]
+    order = [(f.name, "ascending") for f in sorted(content.schema, key=lambda f: pa.types.is_floating(f.type))]
+    return content.cast(pa.schema(fields)).sort_by(order).to_pandas(types_mapper=pd.ArrowDtype)
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -56,22 +61,40 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected)
     inexact = [name for name, dtype in actual.dtypes.items() if pa.types.is_floating(dtype.pyarrow_dtype)]
     exact = [name for name in actual.columns if name not in inexact]
-    actual, expected = (frame.sort_values([*exact, *inexact], ignore_index=True) for frame in (actual, expected))
     pd.testing.assert_frame_equal(actual.isna(), expected.isna())
     if not actual[exact].equals(expected[exact]):
         pd.testing.assert_frame_equal(actual[exact], expected[exact], check_exact=True)
     pd.testing.assert_frame_equal(actual[inexact].astype(float), expected[inexact].astype(float), rtol=1e-9, atol=1e-9)
 
 
-def table(spark, name: str, records: list[dict]) -> DataFrame:
+def arrow_table(name: str, records: list[dict]) -> pa.Table:
     """A table of the declared schema from dicts; columns that a dict leaves out are null."""
-    return spark.createDataFrame(records, TABLES[name])
+    return pa.Table.from_pylist(records, to_arrow_schema(DataType.fromDDL(TABLES[name])))
+
+
+def table(spark, name: str, records: list[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, records))
+
 
+def deliver(folder: Path, name: str, records: list[dict] | pa.Table) -> str:
+    """Add one file to a table in a data folder, and return the table's path."""
+    path = folder / f"{name}.parquet"
+    path.mkdir(parents=True, exist_ok=True)
+    content = records if isinstance(records, pa.Table) else arrow_table(name, records)
+    pq.write_table(content, path / f"{uuid.uuid4().hex}.parquet")
+    return str(path)
 
-def levels(spark, records: list[tuple]) -> DataFrame:
-    """P1 levels from (sensor, minutes, level)."""
-    data = [(sensor, "P1", at(minutes), None if level is None else float(level)) for sensor, minutes, level in records]
-    return spark.createDataFrame(data, "sensor_id string, pollution_type string, window_start timestamp, pollution_level double")
+
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """Add rows to several tables of a data folder, and return the folder's path."""
+    for name, records in tables.items():
+        deliver(folder, name, records)
+    return str(folder)
+
+
+def frame(spark, **columns: list) -> DataFrame:
+    """A DataFrame from one list per column."""
+    return spark.createDataFrame(pa.table(columns))
 
 
 def message(sensor=5, minutes: float = 7, value="20.5", kind="P1", **changes) -> bytes:
@@ -86,13 +109,16 @@ def message(sensor=5, minutes: float = 7, value="20.5", kind="P1", **changes) ->
     return json.dumps(fields | changes).encode()
 
 
-def topic(spark, payloads: list[bytes | None], first_offset: int = 0) -> DataFrame:
-    """Payloads as the records of one partition of the input topic."""
-    records = [
+def topic_records(payloads: list[bytes | None], first_offset: int = 0) -> list[dict]:
+    """Payloads as the records of one partition of the input topic, which arrive a minute apart."""
+    return [
         {"topic_offset": offset, "topic_partition": 0, "message_key": b"k", "payload": payload, "ingest_ts": at(offset)}
         for offset, payload in enumerate(payloads, first_offset)
     ]
-    return table(spark, "measurement_topic", records)
+
+
+def topic(spark, payloads: list[bytes | None]) -> DataFrame:
+    return table(spark, "measurement_topic", topic_records(payloads))
 
 
 def measurement(record_id: int, sensor, minutes: float | None, location=None, arrived=None, **values) -> dict:
