@@ -5,6 +5,7 @@ from dustline.plans.fleet import clocks, health, neighbours, register
 from dustline.plans.forecast import examples, linear, preparation, risk, temperature, workflow
 from dustline.plans.performance import benchmarks, latency, load_tests, runs, sizing
 from dustline.plans.topics import audits, delivery, dumps, evolution, quality
+from dustline.sources import stores
 from dustline.streaming.air import alerts, levels
 from dustline.streaming.forecast import retraining, scoring
 from dustline.streaming.health import platform, sensors
@@ -137,9 +138,10 @@ BATCH_JOBS = (
     quality.message_quality_classes,
 )
 
-# These take a session and paths of their own, and only write.
+# These take a session and paths of their own.
 TOOLS = (
     benchmarks.import_benchmark_files,
     dumps.publish_dumps,
     scoring.train_live_model,
+    stores.list_superseded,
 )

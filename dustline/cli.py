@@ -48,6 +48,28 @@ _OPTION_FORMS = {
     Mode: {"type": Mode, "choices": list(Mode)},
 }
 
+# What the options that many jobs share stand for. A job's description explains its own.
+_OPTION_HELP = {
+    "data_dir": "folder that holds each table as NAME.parquet",
+    "source": "kafka://host:port/topic, or a folder of Parquet files",
+    "reports": "the report topic: kafka://host:port/topic, or a folder",
+    "alerts": "the alert topic: kafka://host:port/topic, or a folder",
+    "output": "where the result goes",
+    "table": "folder of the table that the job maintains",
+    "quarantine": "folder for rejected messages, with their original bytes",
+    "set_aside": "folder for input that the job cannot use",
+    "threshold": "a level strictly above this is an alert",
+    "lateness": "how long a window waits for stragglers",
+    "checkpoint": "folder for progress and state; use it again to continue",
+    "mode": "run until stopped, until caught up, or a last time with every window closed",
+    "interval": "least time from one batch to the next",
+    "batch_limit": "most files or broker records in a batch",
+    "batch_bytes": "most bytes of files in a batch",
+    "max_clock_lead": "leave out measurements stamped this far after their arrival",
+    "metrics": "folder of the table that gets progress and idle events",
+    "app_id": "this deployment's number in the metrics",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dustline", description="Air-quality analytics on Spark.")
@@ -55,12 +77,15 @@ def build_parser() -> argparse.ArgumentParser:
     for job in (*STREAMING_JOBS, *TOOLS, *BATCH_JOBS, *REPLAYS):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=about.partition("\n")[0].replace("%", "%%"), description=about
+            job.__name__.replace("_", "-"),
+            help=about.partition("\n")[0].replace("%", "%%"),
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         options = _options(job) | (_options(StreamRun) if job in STREAMING_JOBS else {})
         if job in (*BATCH_JOBS, *REPLAYS):
-            options["output"] = {"required": True, "help": "where the result is kept"}
+            options["output"] = {"required": True, "help": _OPTION_HELP["output"]}
         for name, form in options.items():
             command.add_argument(f"--{name.replace('_', '-')}", **form)
     return parser
@@ -76,6 +101,9 @@ def run_job(spark: SparkSession, job: Callable, settings: dict) -> None:
     result = job(spark, **own)
     if isinstance(result, DataFrame) and "output" not in own:
         save(result, settings["output"])
+    elif isinstance(result, list):
+        for line in result:
+            print(line)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -94,7 +122,10 @@ def _options(job: Callable) -> dict[str, dict]:
         kind = parameter.annotation
         if type(None) in typing.get_args(kind):
             kind = typing.get_args(kind)[0]
-        optional = {"default": parameter.default, "help": "default: %(default)s"}
-        need = {"required": True} if parameter.default is parameter.empty else optional
-        options[name] = {**_OPTION_FORMS.get(kind, {"type": kind}), **need}
+        about = _OPTION_HELP.get(name, "")
+        if parameter.default is parameter.empty:
+            usage = {"required": True, "help": about}
+        else:
+            usage = {"default": parameter.default, "help": f"{about} (default: %(default)s)"}
+        options[name] = _OPTION_FORMS.get(kind, {"type": kind}) | usage
     return options

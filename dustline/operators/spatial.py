@@ -56,7 +56,8 @@ def nearest_neighbours(items: DataFrame, item_id: str, count: int, radius_m: int
     order = ["distance_m", "neighbour_id"]
     shortlists = first_rows(pairs, ["position"], order, wanted, "place")
     offers = join_summary(items.select(item_id, "position"), shortlists, ["position"])
-    ranked = first_rows(offers.where(F.col(item_id) != F.col("neighbour_id")), [item_id], order, count, "neighbour_rank")
+    not_itself = F.col(item_id) != F.col("neighbour_id")
+    ranked = first_rows(offers.where(not_itself), [item_id], order, count, "neighbour_rank")
     return ranked.select(item_id, "neighbour_id", "neighbour_rank", "distance_m")
 
 
@@ -148,7 +149,8 @@ def _with_cubes_in_reach(points: DataFrame, reach: Column, side: Column) -> Data
     """One row for each ``cube`` of the given side that a ball around the ``position`` could touch."""
     for axis in AXES:
         at = F.col("position")[axis]
-        points = points.withColumn(axis, F.explode(F.sequence(F.floor((at - reach) / side), F.floor((at + reach) / side))))
+        lowest, highest = F.floor((at - reach) / side), F.floor((at + reach) / side)
+        points = points.withColumn(axis, F.explode(F.sequence(lowest, highest)))
     cube = F.struct(side.alias("side"), *((F.col(axis) * side).alias(axis) for axis in AXES))
     return points.withColumn("cube", cube).drop(*AXES)
 

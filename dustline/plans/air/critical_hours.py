@@ -45,11 +45,12 @@ def history_of_alerting_series(results: DataFrame, history: DataFrame) -> DataFr
         "left_semi",
     )
     known_from = floor_time(shifted("window_end", HOUR - MICROSECOND), HOUR).alias("hour_start")
+    level = F.col("pollution_level")
     hours = (
         stored_levels(history, "window_end")
         .join(alerts.select(*SERIES).distinct(), list(SERIES))
         .groupBy(known_from, *SERIES)
-        .agg(F.count("*").alias("windows"), F.sum("pollution_level").alias("total"), F.max("pollution_level").alias("peak"))
+        .agg(F.count("*").alias("windows"), F.sum(level).alias("total"), F.max(level).alias("peak"))
     )
     so_far = Window.partitionBy(*SERIES).orderBy("hour_start")
     accumulated = alerting.unionByName(hours, allowMissingColumns=True).select(

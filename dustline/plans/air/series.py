@@ -90,5 +90,6 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_levels(spark: SparkSession, data_dir: str, weight: float = 0.2) -> DataFrame:
     """Each series with its noise damped by exponential smoothing, begun afresh after an hour without levels."""
-    smoothed = smooth_exponentially(read_levels(spark, data_dir), SERIES, "window_start", "pollution_level", weight, HOUR)
+    levels = read_levels(spark, data_dir)
+    smoothed = smooth_exponentially(levels, SERIES, "window_start", "pollution_level", weight, HOUR)
     return smoothed.withColumnRenamed("smoothed", "smoothed_level")

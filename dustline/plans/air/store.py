@@ -13,6 +13,7 @@ from dustline.plans.history import newest_versions, read_levels, read_sites, sto
 from dustline.plans.reports import sliding_averages
 from dustline.session import save, scratch_folder
 from dustline.sources.messages import pollution_readings
+from dustline.sources.schemas import TABLES
 from dustline.sources.stores import VersionedTable, day_folder, distinct_days, new_label
 from dustline.sources.tables import read_measurements, read_table
 
@@ -24,14 +25,13 @@ DAILY_SCHEMA = """
 
 
 class HistoryStore:
-    """One row per sensor, pollutant and window, filed by the window's day.
+    """A ``report_history`` table with one row per sensor, pollutant and window, filed by the window's day.
 
     ``origin`` says whether a row came from the appended ``history``, the report ``topic`` or a ``backfill``.
+    ``record_id`` is the offset in the topic, and -1 for the other origins.
     """
 
-    SCHEMA = """
-        sensor_id string, pollution_type string, window_start timestamp, window_end timestamp,
-        pollution_level double, publish_ts timestamp, origin string, topic_offset bigint"""
+    SCHEMA = f"{TABLES['report_history']}, origin string"
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, self.SCHEMA, day_folder("window_start"))
@@ -42,19 +42,20 @@ class HistoryStore:
     def seed(self, history: DataFrame) -> None:
         """Fill a store that is still new with the newest version of every window of the appended history."""
         if not self.table.labels():
-            self.table.replace(self._rows(newest_versions(history), "history", F.lit(None)), "seed")
+            self.table.replace(self._rows(newest_versions(history), "history", F.lit(-1)), "seed")
 
     def merge_published(self, reports: DataFrame, label: str) -> None:
         """Upsert published reports. The greatest offset wins, so order and repetition do not matter."""
-        self.table.upsert(self._rows(reports, "topic", F.col("topic_offset")), label, REPORT_KEY, ["topic_offset"])
+        self.table.upsert(self._rows(reports, "topic", F.col("topic_offset")), label, REPORT_KEY, ["record_id"])
 
     def merge_recomputed(self, reports: DataFrame) -> None:
         """Upsert recomputed reports, one per window, in place of whatever is stored."""
-        self.table.upsert(self._rows(reports, "backfill", F.lit(None)), new_label(), REPORT_KEY)
+        self.table.upsert(self._rows(reports, "backfill", F.lit(-1)), new_label(), REPORT_KEY)
 
     @staticmethod
-    def _rows(reports: DataFrame, origin: str, offset: Column) -> DataFrame:
-        return reports.select(*STORED_REPORT, F.lit(origin).alias("origin"), offset.cast("bigint").alias("topic_offset"))
+    def _rows(reports: DataFrame, origin: str, record_id: Column) -> DataFrame:
+        provenance = (record_id.cast("bigint").alias("record_id"), F.lit(origin).alias("origin"))
+        return reports.select(*STORED_REPORT, *provenance)
 
 
 def backfill(measurements: DataFrame, store: HistoryStore) -> DataFrame:

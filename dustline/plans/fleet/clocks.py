@@ -25,7 +25,7 @@ def estimate_clock_offsets(measurements: DataFrame) -> DataFrame:
     )
     medians = exact_quantiles(skews, ["sensor_id"], "skew", {"median_skew_s": 0.5})
     offsets = medians.withColumn("offset_hours", F.floor(F.col("median_skew_s") / 3600 + 0.5).cast("int"))
-    counted = (
+    return (
         join_summary(skews, offsets, ["sensor_id"])
         .groupBy("sensor_id", "median_skew_s", "offset_hours")
         .agg(
@@ -33,8 +33,8 @@ def estimate_clock_offsets(measurements: DataFrame) -> DataFrame:
             F.count_if(F.col("skew") > 0).alias("future_messages"),
             F.count_if(F.col("skew") - F.col("offset_hours") * 3600.0 < -DELAYED_AFTER_S).alias("delayed_messages"),
         )
+        .select("sensor_id", "messages", "median_skew_s", "offset_hours", "future_messages", "delayed_messages")
     )
-    return counted.select("sensor_id", "messages", "median_skew_s", "offset_hours", "future_messages", "delayed_messages")
 
 
 def lateness_by_delay(measurements: DataFrame, delays_s: Sequence[int] = CANDIDATE_DELAYS_S) -> DataFrame:

@@ -11,6 +11,9 @@ from dustline.operators.spatial import Neighbourhoods, nearest_neighbours
 from dustline.plans.history import located, read_levels, read_sites
 from dustline.session import save
 
+# Taking a level beyond this out of a sum of squares would leave the other levels with too few digits.
+ABSURD_LEVEL = 1e4
+
 # The columns that hold an hour's windows side by side.
 _SLOTS = [f"slot_{number}" for number in range(HOUR // REPORT_SLIDE)]
 
@@ -22,20 +25,27 @@ def find_cell_outliers(levels: DataFrame, sites: DataFrame, min_neighbours: int
     A deviation below 1 counts as 1, or neighbours that happen to agree would make anything abnormal.
     """
     level = F.col("pollution_level")
-    placed = levels.join(located(sites).select("sensor_id", *MAP_CELL), "sensor_id")
+    plausible = F.when(F.abs(level) <= ABSURD_LEVEL, level)
     cells = with_group_totals(
-        placed,
+        levels.join(located(sites).select("sensor_id", *MAP_CELL), "sensor_id"),
         [*MAP_CELL, "pollution_type", "window_start"],
         neighbours=F.count("*") - 1,
         total=F.sum(level),
         variance=F.var_pop(level),
+        plausible_levels=F.count(plausible),
+        plausible_total=F.sum(plausible),
+        plausible_variance=F.var_pop(plausible),
     )
     neighbours, apart = F.col("neighbours"), level - F.col("neighbour_mean")
-    squares = F.col("variance") * (neighbours + 1) - apart * apart * neighbours / (neighbours + 1)
+    alone_absurd = plausible.isNull() & (F.col("plausible_levels") == neighbours)
+    total = F.when(alone_absurd, F.col("plausible_total")).otherwise(F.col("total") - level)
+    squares = F.when(alone_absurd, F.col("plausible_variance") * neighbours).otherwise(
+        F.col("variance") * (neighbours + 1) - apart * apart * neighbours / (neighbours + 1)
+    )
     deviation = F.sqrt(F.greatest(F.try_divide(squares, neighbours - 1), F.lit(1.0)))
     return (
         cells.where(neighbours >= min_neighbours)
-        .withColumn("neighbour_mean", F.try_divide(F.col("total") - level, neighbours))
+        .withColumn("neighbour_mean", F.try_divide(total, neighbours))
         .select(*REPORT_KEY, *MAP_CELL, level, neighbours, "neighbour_mean", (apart / deviation).alias("z_score"))
         .where(F.abs("z_score") > max_z)
     )
@@ -85,9 +95,11 @@ def measure_bias(
 def _hours_side_by_side(levels: DataFrame) -> DataFrame:
     """One row per series and hour with a column per window, which makes every later join twelve times smaller."""
     start = F.unix_micros("window_start")
-    slotted = levels.withColumn("slot", F.pmod(whole_periods(start, REPORT_SLIDE), F.lit(len(_SLOTS))))
-    return slotted.groupBy(*SERIES, (start - F.col("slot") * micros(REPORT_SLIDE)).alias("hour")).agg(
-        *(F.max(F.when(F.col("slot") == number, F.col("pollution_level"))).alias(slot) for number, slot in enumerate(_SLOTS))
+    slot, level = F.col("slot"), F.col("pollution_level")
+    return (
+        levels.withColumn("slot", F.pmod(whole_periods(start, REPORT_SLIDE), F.lit(len(_SLOTS))))
+        .groupBy(*SERIES, (start - slot * micros(REPORT_SLIDE)).alias("hour"))
+        .agg(*(F.max(F.when(slot == number, level)).alias(name) for number, name in enumerate(_SLOTS)))
     )
 
 

@@ -14,5 +14,7 @@ SELECT coalesce(c.sensor_id, s.sensor_id) AS sensor_id, coalesce(c.pin, s.pin) A
        coalesce(c.sensor_type_id, s.sensor_type_id) AS sensor_type_id,
        coalesce(c.location_id, s.location_id) AS location_id,
        coalesce(c.event_ts, make_timestamp(epoch_us(s.updated_at))) AS updated_at,
-       CASE WHEN s.sensor_id IS NULL THEN 'insert' WHEN c.sensor_id IS NULL THEN 'keep' ELSE 'update' END AS merge_action
+       CASE WHEN s.sensor_id IS NULL THEN 'insert'
+            WHEN c.sensor_id IS NULL THEN 'keep'
+            ELSE 'update' END AS merge_action
 FROM sensors AS s FULL JOIN changes AS c ON c.sensor_id = s.sensor_id

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dustline.domain import REPORT_KEY, SERIES
@@ -14,7 +14,7 @@ from dustline.session import save, save_split
 
 HORIZON = HOUR
 LAGS = {f"lag_{minutes}": -minutes * MINUTE for minutes in (15, 30, 60)}
-TRAINING_SHARE = 0.8
+TRAINING_PERCENT = 80
 
 
 def with_values_at(
@@ -41,10 +41,15 @@ def has_target() -> Column:
 def time_cut(examples: DataFrame, time: str = "window_start") -> Column:
     """The earliest time with 80% of the examples at or before it, as a constant; null without examples.
 
-    The aggregate keeps one counter per distinct time, so it grows with the calendar and not with the fleet.
+    Examples are first counted per distinct time, so the rows that get ordered grow with the calendar, by at
+    most one per report window, and not with the fleet.
     """
-    cut = F.expr(f"percentile_disc({TRAINING_SHARE}) WITHIN GROUP (ORDER BY unix_micros({time}))")
-    return F.timestamp_micros(F.lit(examples.agg(cut.cast("bigint")).first()[0]).cast("bigint"))
+    so_far = Window.orderBy(time)
+    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reached = F.sum("count").over(so_far) * 100 >= F.sum("count").over(everything) * TRAINING_PERCENT
+    times = examples.groupBy(time).count().withColumn("reached", reached)
+    cut = times.where("reached").agg(F.unix_micros(F.min(time))).first()[0]
+    return F.timestamp_micros(F.lit(cut).cast("bigint"))
 
 
 def data_set(cut: Column, time: str = "window_start") -> Column:

@@ -45,9 +45,10 @@ def fit_series_models(levels: DataFrame) -> DataFrame:
 def backtest(levels: DataFrame) -> DataFrame:
     """Per pollutant and day: the errors of a line fitted to everything known before that day."""
     examples = save(with_target(levels).where(has_target()).drop("sensor_id"))
+    lines = save(_daily_lines(examples))
     day = ["pollution_type", "test_date"]
     return (
-        join_summary(examples.withColumn("test_date", utc_date("window_start")), _daily_lines(examples), day)
+        join_summary(examples.withColumn("test_date", utc_date("window_start")), lines, day)
         .groupBy(*day, "train_examples")
         .agg(
             F.count("*").alias("test_examples"),

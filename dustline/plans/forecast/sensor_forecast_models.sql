@@ -1,7 +1,8 @@
 -- uses: level_examples
 WITH fits AS (
     SELECT sensor_id, pollution_type, count(*) AS examples,
-           regr_intercept(target_level, pollution_level) AS intercept, regr_slope(target_level, pollution_level) AS slope
+           regr_intercept(target_level, pollution_level) AS intercept,
+           regr_slope(target_level, pollution_level) AS slope
     FROM level_examples
     GROUP BY ALL
     HAVING count(*) >= 24 AND min(pollution_level) < max(pollution_level)

@@ -40,10 +40,10 @@ def train_temperature_forecast(measurements: DataFrame, folder: str) -> DataFram
     training = prepared.where((F.col("data_set") == "train") & (F.abs("label") <= MAX_HOURLY_CHANGE))
     model = train_and_save(ridge_regression(), training, list(features), f"{folder}/model")
 
-    scored = model.transform(prepared.where(F.col("data_set") == "test")).select(
-        "sensor_id", "hour_start", "temperature", "actual", (F.col("temperature") + F.col("prediction")).alias("predicted")
-    )
-    predictions = save(scored, f"{folder}/predictions")
+    predicted = (F.col("temperature") + F.col("prediction")).alias("predicted")
+    scored = model.transform(prepared.where(F.col("data_set") == "test"))
+    columns = ("sensor_id", "hour_start", "temperature", "actual", predicted)
+    predictions = save(scored.select(*columns), f"{folder}/predictions")
     save(evaluate_forecast(predictions, "temperature", training), f"{folder}/evaluation")
     return predictions
 

@@ -79,8 +79,8 @@ def train_forecast(
     training, test = (prepared.where(F.col("data_set") == name) for name in ("train", "test"))
     forecast = LevelForecast(train_and_save(ridge_regression(), training, features, f"{folder}/model"), profiles)
 
-    scored = forecast.score(test).select(*REPORT_KEY, "pollution_level", F.col("target_level").alias("actual"), "predicted")
-    predictions = save(scored, f"{folder}/predictions")
+    scored = forecast.score(test).withColumnRenamed("target_level", "actual")
+    predictions = save(scored.select(*REPORT_KEY, "pollution_level", "actual", "predicted"), f"{folder}/predictions")
     save(evaluate_forecast(predictions, "pollution_level", training), f"{folder}/evaluation")
     return predictions
 
@@ -111,7 +111,8 @@ def _prepare(levels: DataFrame, profiles: DataFrame, lags: Sequence[str]) -> Dat
     return (
         join_summary(levels, profiles, SERIES, "left")
         .fillna({"scale": 1.0, "indoor": False})
-        .withColumns({**features, **daily_cycle("window_start"), "is_indoor": F.col("indoor").cast("double"), "stuck": stuck})
+        .withColumns(features | daily_cycle("window_start"))
+        .withColumns({"is_indoor": F.col("indoor").cast("double"), "stuck": stuck})
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustline.domain import REPORT_KEY
+from dustline.functions.columns import with_column_once
 from dustline.functions.geo import is_located, map_cell, parse_latitude, parse_longitude, position
 from dustline.functions.numbers import finite
 from dustline.sources.tables import read_table
@@ -47,8 +48,14 @@ def read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def located(places: DataFrame, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
     """The rows whose coordinate texts are usable, with their map cell and ``position``."""
-    north, east = parse_latitude(F.col(latitude)), parse_longitude(F.col(longitude))
-    return places.where(is_located(north, east)).withColumns({**map_cell(north, east), "position": position(north, east)})
+    degrees = F.array(parse_latitude(F.col(latitude)), parse_longitude(F.col(longitude)))
+    north, east = F.col("_degrees")[0], F.col("_degrees")[1]
+    return (
+        with_column_once(places, "_degrees", degrees)
+        .where(is_located(north, east))
+        .withColumns({**map_cell(north, east), "position": position(north, east)})
+        .drop("_degrees")
+    )
 
 
 def or_unknown(text: str) -> Column:

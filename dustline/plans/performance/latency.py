@@ -11,7 +11,7 @@ from dustline.operators.temporal_joins import asof_join, interval_join
 from dustline.session import save
 from dustline.sources.messages import RECORD_KEY, decode_messages
 from dustline.sources.results import REPORT_TOPIC, complete_results
-from dustline.sources.schemas import REQUIRED_FIELDS
+from dustline.sources.schemas import READING_FIELDS
 from dustline.sources.tables import read_topic_table
 
 # A report published later than this after a measurement's arrival is no longer taken as its result.
@@ -22,9 +22,9 @@ PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 def latency_inputs(records: DataFrame) -> DataFrame:
     """One row per message with a sensor and a time, and per pollutant that it mentions."""
-    messages = decode_messages(records, REQUIRED_FIELDS).dropna(subset=["sensor_id", "event_ts"])
-    mentioned = F.array_intersect(F.lit(list(POLLUTANTS)), "sensordatavalues.value_type")
-    return messages.select(*RECORD_KEY, "sensor_id", F.explode(mentioned).alias("pollution_type"), "event_ts", "ingest_ts")
+    messages = decode_messages(records, READING_FIELDS).dropna(subset=["sensor_id", "event_ts"])
+    mentioned = F.explode(F.array_intersect(F.lit(list(POLLUTANTS)), "sensordatavalues.value_type"))
+    return messages.select(*RECORD_KEY, "sensor_id", mentioned.alias("pollution_type"), "event_ts", "ingest_ts")
 
 
 def publications(records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dustline.functions.columns import with_column_once
 from dustline.functions.numbers import finite
 from dustline.functions.times import parse_utc_time
 from dustline.operators.groups import with_group_totals
@@ -24,14 +25,12 @@ WHOLE_BATCH_STAGE = "triggerExecution"
 
 def progress_documents(metrics: DataFrame) -> DataFrame:
     """The documents about a batch that have a readable time, ``logged_ts``. Rates are finite or null."""
-    progress = metrics.where(F.col("query_state").isNull()).withColumns(
-        {
-            "logged_ts": parse_utc_time(F.col("logged_at")),
-            "input_rps": finite("input_rps"),
-            "processed_rps": finite("processed_rps"),
-        }
+    progress = metrics.where(F.col("query_state").isNull())
+    return (
+        with_column_once(progress, "logged_ts", parse_utc_time(F.col("logged_at")))
+        .where(F.col("logged_ts").isNotNull())
+        .withColumns({"input_rps": finite("input_rps"), "processed_rps": finite("processed_rps")})
     )
-    return progress.where(F.col("logged_ts").isNotNull())
 
 
 def rated_documents(metrics: DataFrame) -> DataFrame:

@@ -17,6 +17,16 @@ RECORD_KEY = ("topic_partition", "topic_offset")
 RECORD_COLUMNS = ("topic_offset", "topic_partition", "message_key", "payload", "ingest_ts")
 MEASUREMENT_COLUMNS = ("record_id", "measurement_id", "event_ts", "location", "sensor", "sensordatavalues", "ingest_ts")
 
+# The columns of a decoded message, and where in the JSON they come from.
+_JSON_PATHS = {
+    "measurement_id": "id",
+    "location": "location",
+    "location_id": "location.id",
+    "sensor": "sensor",
+    "sensor_id": "sensor.id",
+    "sensordatavalues": "sensordatavalues",
+}
+
 # Messages from before the version field existed count as the first version.
 FIRST_SCHEMA_VERSION = "1"
 
@@ -36,17 +46,15 @@ def with_version(records: DataFrame, schema: StructType | None = None) -> DataFr
 
 
 def decode_messages(records: DataFrame, schema: StructType = MEASUREMENT) -> DataFrame:
-    """Add the version and the typed measurement to each topic record, batch or stream. No record is dropped."""
-    decoded = with_version(records, schema).withColumns(
-        {
-            "record_id": F.shiftleft("topic_offset", PARTITION_BITS).bitwiseOR(F.col("topic_partition")),
-            "measurement_id": F.col("document.id"),
-            "location": F.col("document.location"),
-            "location_id": F.col("document.location.id"),
-            "sensor": F.col("document.sensor"),
-            "sensor_id": F.col("document.sensor.id"),
-            "sensordatavalues": F.col("document.sensordatavalues"),
-        }
+    """Add the version and the typed measurement to each topic record, batch or stream. No record is dropped.
+
+    ``schema`` may be a part of the measurement schema. Columns whose fields it lacks are left out.
+    """
+    paths = {name: path for name, path in _JSON_PATHS.items() if path.partition(".")[0] in schema.fieldNames()}
+    decoded = (
+        with_version(records, schema)
+        .withColumn("record_id", F.shiftleft("topic_offset", PARTITION_BITS).bitwiseOR(F.col("topic_partition")))
+        .withColumns({name: F.col(f"document.{path}") for name, path in paths.items()})
     )
     return with_column_once(decoded, "event_ts", parse_sensor_time(F.col("document.timestamp"))).drop("document")
 
@@ -80,22 +88,13 @@ def classify_messages(records: DataFrame, schema: StructType = MEASUREMENT) -> D
 
 
 def measured_values(measurements: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """One row per element of the given kinds, with ``value_id``, ``value_type`` and ``reading``.
+    """One row per element of the given kinds, with its ``value_type``, ``reading`` and any ``value_id``.
 
     ``reading`` is null where the value is no finite decimal number.
     """
-    return (
-        measurements.withColumn("element", F.explode("sensordatavalues"))
-        .where(F.col("element.value_type").isin(*kinds))
-        .withColumns(
-            {
-                "value_id": F.col("element.id"),
-                "value_type": F.col("element.value_type"),
-                "reading": parse_reading(F.col("element.value")),
-            }
-        )
-        .drop("element", "sensordatavalues")
-    )
+    elements = measurements.select("*", F.inline("sensordatavalues")).where(F.col("value_type").isin(*kinds))
+    parsed = with_column_once(elements, "reading", parse_reading(F.col("value")))
+    return parsed.withColumnRenamed("id", "value_id").drop("sensordatavalues", "value")
 
 
 def usable_readings(measurements: DataFrame, kinds: Sequence[str]) -> DataFrame:

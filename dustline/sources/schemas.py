@@ -27,7 +27,7 @@ SENSOR = json_object(id=TEXT, pin=TEXT, sensor_type=SENSOR_TYPE)
 SENSOR_VALUES = ArrayType(json_object(id=TEXT, value=TEXT, value_type=TEXT))
 MEASUREMENT = json_object(id=TEXT, timestamp=TEXT, location=LOCATION, sensor=SENSOR, sensordatavalues=SENSOR_VALUES)
 
-# The fields that a valid message must have. Most jobs need no others, and decode faster without them.
+# Jobs decode faster if they ask for less: the fields that a valid message must have, or just its readings.
 REQUIRED_FIELDS = json_object(
     id=TEXT,
     timestamp=TEXT,
@@ -35,6 +35,9 @@ REQUIRED_FIELDS = json_object(
     sensor=json_object(id=TEXT),
     sensordatavalues=SENSOR_VALUES,
 )
+READING_FIELDS = json_object(
+    timestamp=TEXT, sensor=json_object(id=TEXT), sensordatavalues=ArrayType(json_object(value=TEXT, value_type=TEXT))
+)
 
 # The JSON that the monitor publishes, as a report or as an alert.
 RESULT = json_object(

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from dustline.functions.times import utc_date
 from dustline.sources.files import Location
 
+# This file marks a folder as a versioned table. Without days, a version of it has just the one part.
+_VERSIONED_MARK = "_versioned"
+_WHOLE_TABLE = "all"
+
 
 def new_label() -> str:
     """A label that no other write has, and that sorts after those made earlier."""
@@ -31,20 +35,9 @@ def distinct_days(frame: DataFrame, day: Column) -> list[str]:
     return [row[0] for row in frame.select(day).distinct().collect()]
 
 
-def append_once(
-    frame: DataFrame, path: str, label: str, day: Column | None = None, empty_days: Sequence[str] = ()
-) -> None:
+def append_once(frame: DataFrame, path: str, label: str, day: Column | None = None) -> None:
     """Add the rows to the table at ``path`` as the folder ``label``, split by ``day`` if given."""
-
-    def write(draft: Location) -> None:
-        if day is None:
-            frame.write.parquet(draft.path)
-        else:
-            frame.withColumn("day", day).hint("rebalance", "day").write.partitionBy("day").parquet(draft.path)
-        for name in empty_days:
-            (draft / f"day={name}").make_folder()
-
-    Location(frame.sparkSession, path).add_once(label, write)
+    Location(frame.sparkSession, path).add_once(label, lambda draft: _write(frame, draft, day))
 
 
 def read_appended(spark: SparkSession, path: str, schema: str, days: Sequence[str] | None = None) -> DataFrame:
@@ -52,16 +45,30 @@ def read_appended(spark: SparkSession, path: str, schema: str, days: Sequence[st
     table = Location(spark, path)
     if days is None:
         return _read_folders(spark, [path] if table.exists() else [], schema)
-    wanted = {f"day={name}" for name in days}
-    folders = [f"{path}/{label}/{name}" for label in table.names() for name in wanted & set((table / label).names())]
+    wanted = _day_parts(days)
+    folders = [f"{path}/{label}/{part}" for label in table.names() for part in wanted & set((table / label).names())]
     return _read_folders(spark, folders, schema)
 
 
+def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a table that must exist: plain Parquet, an appended table or a versioned one."""
+    if _is_versioned(Location(spark, path)):
+        return VersionedTable(spark, path, schema).read()
+    return _read_folders(spark, [path], schema)
+
+
+def list_superseded(spark: SparkSession, table: str) -> list[str]:
+    """List the folders of a versioned table that later updates have replaced, and that retention may remove."""
+    root = Location(spark, table)
+    folders = list(_newest_first(root)) if _is_versioned(root) else []
+    current = dict(reversed(folders))
+    return sorted(folder for part, folder in folders if folder != current[part])
+
+
 class VersionedTable:
     """A table that is updated by writing new versions of it, or of the days that changed.
 
     The table is the newest version of each day, so an update costs as much as the days it touches.
-    Older versions stay readable until whoever manages retention removes ``superseded()``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, day: Column | None = None):
@@ -74,12 +81,12 @@ class VersionedTable:
 
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """The current rows of the table, or of some of its days."""
-        wanted = {""} if self.day is None else None if days is None else {f"day={name}" for name in days}
+        wanted = None if days is None else _day_parts(days)
         current: dict[str, str] = {}
-        for part, folder in self._newest_first():
+        for part, folder in _newest_first(self.root):
             if wanted is None or part in wanted:
                 current.setdefault(part, folder)
-            if current.keys() == wanted:
+            if part == _WHOLE_TABLE or current.keys() == wanted:
                 break
         return _read_folders(self.spark, list(current.values()), self.schema)
 
@@ -88,13 +95,22 @@ class VersionedTable:
 
         Any of ``days`` that has no row among them becomes empty.
         """
+
+        def write(draft: Location) -> None:
+            _write(rows, draft / _WHOLE_TABLE if self.day is None else draft, self.day)
+            for part in _day_parts(days):
+                (draft / part).make_folder()
+
         versions = self.root.names()
+        if versions and not _is_versioned(self.root):
+            raise ValueError(f"{self.root.path} already holds a table that is not versioned.")
         if not any(version.partition("-")[2] == label for version in versions):
             number = int(versions[-1].partition("-")[0]) + 1 if versions else 0
-            append_once(rows, self.root.path, f"{number:012d}-{label}", self.day, days)
+            self.root.add_file(_VERSIONED_MARK)
+            self.root.add_once(f"{number:012d}-{label}", write)
 
     def upsert(self, changes: DataFrame, label: str, key: Sequence[str], recency: Sequence[str] = ()) -> None:
-        """Merge rows in. Per key the greatest ``recency`` wins, null being least; on a tie, the new row."""
+        """Merge rows in. Per key the greatest ``recency`` wins, and on a tie the new row."""
         if label in self.labels():
             return
         stored = self.read(None if self.day is None else distinct_days(changes, self.day))
@@ -103,17 +119,28 @@ class VersionedTable:
         winners = both.groupBy(*key).agg(F.max_by(values, F.struct(*recency, "_is_new")).alias("winner"))
         self.replace(winners.select(*key, "winner.*"), label)
 
-    def superseded(self) -> list[str]:
-        """The folders whose rows were replaced by a later update."""
-        folders = list(self._newest_first())
-        current = dict(reversed(folders))
-        return sorted(folder for part, folder in folders if folder != current[part])
-
-    def _newest_first(self) -> Iterator[tuple[str, str]]:
-        """Each written part of the table, a day or all of it, with its folder."""
-        for version in reversed(self.root.names()):
-            for part in [""] if self.day is None else (self.root / version).names():
-                yield part, f"{self.root.path}/{version}/{part}"
+
+def _is_versioned(table: Location) -> bool:
+    return table.is_folder() and (table / _VERSIONED_MARK).exists()
+
+
+def _newest_first(table: Location) -> Iterator[tuple[str, str]]:
+    """Each written part of a versioned table, a day or all of it, with its folder."""
+    for version in reversed(table.names()):
+        for part in (table / version).names():
+            yield part, f"{table.path}/{version}/{part}"
+
+
+def _day_parts(days: Sequence[str]) -> set[str]:
+    return {f"day={name}" for name in days}
+
+
+def _write(frame: DataFrame, folder: Location, day: Column | None) -> None:
+    """Rebalancing gives each day a few files of good size, and splits a large day over many tasks."""
+    if day is None:
+        frame.write.parquet(folder.path)
+    else:
+        frame.withColumn("day", day).hint("rebalance", "day").write.partitionBy("day").parquet(folder.path)
 
 
 def _read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:

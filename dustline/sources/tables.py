@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dustline.sources.files import Location
 from dustline.sources.schemas import TABLES
+from dustline.sources.stores import read_current
 
 # Parquet's default row group, the smallest part of a file that a task can read by itself.
 ROW_GROUP_BYTES = 128 * 2**20
@@ -15,8 +16,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema. It may be a folder that a streaming job appends to."""
-    return spark.read.schema(TABLES[name]).option("recursiveFileLookup", True).parquet(table_path(data_dir, name))
+    """A table with its declared schema. It may be the output of a job that appends or upserts to it."""
+    return read_current(spark, table_path(data_dir, name), TABLES[name])
 
 
 def read_topic_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

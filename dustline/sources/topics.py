@@ -66,20 +66,26 @@ class Broker:
         records.write.save(format="kafka", mode="append", topic=self.topics, **self.options)
 
 
-def stream_folder(spark: SparkSession, path: str, table: str, batch_limit: int | None = None) -> DataFrame:
-    """Stream the Parquet files below a folder, at most ``batch_limit`` new ones per batch."""
+def stream_folder(
+    spark: SparkSession, path: str, table: str, batch_limit: int | None = None, batch_bytes: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files below a folder: per batch at most ``batch_limit`` files, or else ``batch_bytes``."""
     reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True)
     if batch_limit:
         reader = reader.option("maxFilesPerTrigger", batch_limit)
+    elif batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)
 
 
-def stream_topic(spark: SparkSession, address: str, kind: str, batch_limit: int | None = None) -> DataFrame:
+def stream_topic(
+    spark: SparkSession, address: str, kind: str, batch_limit: int | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """Stream the records of a ``measurement_topic`` or a ``result_topic``."""
     if broker := Broker.at(address):
         columns = (F.col(theirs).alias(ours) for ours, theirs in BROKER_COLUMNS[kind].items())
         return broker.subscribe(spark, batch_limit).select(*columns)
-    return spread_records(stream_folder(spark, address, kind, batch_limit), address)
+    return spread_records(stream_folder(spark, address, kind, batch_limit, batch_bytes), address)
 
 
 def publish_rows(rows: DataFrame, address: str, label: str) -> None:

@@ -21,7 +21,8 @@ SPIKE_SCHEMA = """
     sensor_id string, pollution_type string, event_ts timestamp, reading double,
     baseline_points bigint, baseline_mean double"""
 ALERT_RATE_SCHEMA = """
-    hour_start timestamp, reports bigint, alerts bigint, alerting_sensors bigint, alert_rate double, is_critical boolean"""
+    hour_start timestamp, reports bigint, alerts bigint, alerting_sensors bigint,
+    alert_rate double, is_critical boolean"""
 NOTIFICATION_SCHEMA = """
     sensor_id string, pollution_type string, window_start timestamp, pollution_level double,
     location_id bigint, country string, latitude string, longitude string"""
@@ -41,17 +42,19 @@ def start_reading_spikes(
 ) -> None:
     """Write the readings above both ``factor`` times and ``min_rise`` over their sensor's last 15 minutes.
 
-    Readings of one instant count as one point, with their greatest value. ``every`` sets how often points
-    are judged, and does not change the result.
+    Readings of one instant count as one point, with their greatest value, so even the busiest sensor has
+    only one point per tick of its clock. ``every`` sets how often points are judged, and does not change
+    the result.
     """
 
     def spikes(points: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("slice_start", *SERIES).orderBy("at")
         baseline = in_order.rangeBetween(-micros(SPIKE_BASELINE), -1)
         reading, mean = F.col("reading"), F.col("baseline_mean")
+        recent = {"baseline_points": F.count("*").over(baseline), "baseline_mean": F.avg(reading).over(baseline)}
         return (
             points.withColumn("at", F.unix_micros("event_ts"))
-            .withColumns({"baseline_points": F.count("*").over(baseline), "baseline_mean": F.avg(reading).over(baseline)})
+            .withColumns(recent)
             .where(F.col("in_slice") & (F.col("baseline_points") >= MIN_BASELINE_POINTS))
             .where((reading > mean * factor) & (reading > mean + min_rise))
             .drop("slice_start", "in_slice", "at")

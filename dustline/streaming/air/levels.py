@@ -34,7 +34,8 @@ def start_air_index(
     """Write each sensor's hourly air-quality index: the worse of its two pollutants on a common scale."""
     readings = run.in_event_time(pollution_readings(run.measurements(source)), lateness)
     hours = per_period(readings, "event_ts", HOUR, "hour_start", ["sensor_id"], *_pollutant_means())
-    run.start("air-index", hours.withColumns(air_index(F.col("p1_mean"), F.col("p2_mean"), breakpoints)), write_to(output))
+    indexed = hours.withColumns(air_index(F.col("p1_mean"), F.col("p2_mean"), breakpoints))
+    run.start("air-index", indexed, write_to(output))
 
 
 def start_rolling_hour(

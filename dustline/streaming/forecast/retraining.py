@@ -54,10 +54,8 @@ def start_retraining(
                 workflow.result()
 
     windows = run.watermarked(complete_results(run.results(source)), "window_start", lateness)
-    keys = ["topic", *SERIES, "start"]
-    distinct = per_period(
-        windows.withColumn("start", F.unix_micros("window_start")), "window_start", HOUR, "hour_start", keys, F.count("*")
-    )
+    keyed = windows.withColumn("start", F.unix_micros("window_start"))
+    distinct = per_period(keyed, "window_start", HOUR, "hour_start", ["topic", *SERIES, "start"], F.count("*"))
     run.start("retraining", distinct, publish)
 
 

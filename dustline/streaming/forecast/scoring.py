@@ -78,12 +78,13 @@ def start_live_forecast(run: StreamRun, source: str, output: str, model: str) ->
 
 def forecast_inference_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reports as scored by a stand-in for an outside service, which answers 0.8 × level + 5."""
-    return Replay(spark, data_dir).through(start_inference, "result_topic", INFERENCE_SCHEMA, linear_scorer(0.8, 5.0))
+    replay = Replay(spark, data_dir, any_order=True)
+    return replay.through(start_inference, "result_topic", INFERENCE_SCHEMA, linear_scorer(0.8, 5.0))
 
 
 def live_forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for the stored reports, by a model that knows only the history from before the first of them."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, any_order=True)
     topic_begins = read_table(spark, data_dir, "result_topic").agg(F.min("publish_ts")).scalar()
     history = read_table(spark, data_dir, "report_history").where(F.col("publish_ts") < topic_begins)
     _train_without_lags(history, replay.path("model"))

@@ -2,9 +2,11 @@
 WITH placed AS (
     SELECT *,
            CASE WHEN regexp_full_match(location.latitude, ' *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *')
-                 AND isfinite(try_cast(location.latitude AS DOUBLE)) THEN try_cast(location.latitude AS DOUBLE) END AS north,
+                 AND isfinite(try_cast(location.latitude AS DOUBLE))
+                THEN try_cast(location.latitude AS DOUBLE) END AS north,
            CASE WHEN regexp_full_match(location.longitude, ' *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *')
-                 AND isfinite(try_cast(location.longitude AS DOUBLE)) THEN try_cast(location.longitude AS DOUBLE) END AS east
+                 AND isfinite(try_cast(location.longitude AS DOUBLE))
+                THEN try_cast(location.longitude AS DOUBLE) END AS east
     FROM dust_readings
 ),
 means AS (

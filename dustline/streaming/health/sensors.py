@@ -66,15 +66,16 @@ def start_neighbour_check(
 
     placed = located(run.measurements(source), "location.latitude", "location.longitude")
     readings = run.in_event_time(pollution_readings(placed), lateness)
-    hours = per_period(readings, "event_ts", HOUR, "hour_start", [*SERIES, *MAP_CELL], F.avg("reading").alias("sensor_mean"))
+    mean = F.avg("reading").alias("sensor_mean")
+    hours = per_period(readings, "event_ts", HOUR, "hour_start", [*SERIES, *MAP_CELL], mean)
     run.start("neighbour-check", hours, write_to(output, outliers))
 
 
 def start_activity(run: StreamRun, source: str, output: str, lateness: timedelta = DEFAULT_LATENESS) -> None:
     """Write the messages, and estimates of the active sensors and locations, per hour of arrival and country."""
-    messages = run.measurements(source).dropna(subset=["sensor_id"]).withColumn("country", or_unknown("location.country"))
+    messages = run.measurements(source).withColumn("country", or_unknown("location.country"))
     hours = per_period(
-        run.watermarked(messages, "ingest_ts", lateness),
+        run.watermarked(messages.dropna(subset=["sensor_id"]), "ingest_ts", lateness),
         "ingest_ts",
         HOUR,
         "hour_start",

@@ -99,7 +99,7 @@ def _malformed(batch: DataFrame) -> DataFrame:
 
 def raw_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the stored input topic and return the main fields of each measurement in the table."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, any_order=True)
     stored = replay.through(start_raw_ingest, "measurement_topic", INGESTED_SCHEMA, replay.path("quarantine"))
     return stored.select(
         *RECORD_KEY,
@@ -120,7 +120,7 @@ def raw_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_version_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the stored input topic for a job that knows version 1, and return where each record ended up."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, any_order=True)
     others = (replay.path("deferred"), replay.path("rejected"))
     routes = replay.through(start_version_router, "measurement_topic", INGESTED_SCHEMA, *others).select(
         *RECORD_KEY,

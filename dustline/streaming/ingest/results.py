@@ -7,7 +7,7 @@ from dustline.domain import ALERT_THRESHOLD, SERIES
 from dustline.plans.air.store import STORED_REPORT, HistoryStore
 from dustline.sources.results import REPORT_TOPIC, decode_results, measured_results
 from dustline.sources.schemas import TABLES
-from dustline.sources.stores import VersionedTable, append_once
+from dustline.sources.stores import VersionedTable, append_once, read_current
 from dustline.streaming.replay import Replay
 from dustline.streaming.runner import StreamRun
 
@@ -23,7 +23,7 @@ def start_result_ingest(run: StreamRun, source: str, store: str, set_aside: str,
     decoded or name no window go to ``set_aside`` with a ``reason``.
     """
     if history:
-        HistoryStore(run.spark, store).seed(run.spark.read.schema(TABLES["report_history"]).parquet(history))
+        HistoryStore(run.spark, store).seed(read_current(run.spark, history, TABLES["report_history"]))
     records, defect = run.results(source), F.col("defect")
 
     def publish(batch: DataFrame, label: str) -> None:
@@ -57,7 +57,7 @@ def result_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_levels_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' newest level after the stored result topic has been consumed."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, any_order=True)
     with replay.run() as run:
         start_current_levels(run, replay.source("result_topic"), replay.path("table"))
     return VersionedTable(spark, replay.path("table"), CURRENT_LEVELS_SCHEMA).read().drop("topic_offset")

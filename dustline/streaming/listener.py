@@ -96,7 +96,8 @@ class ProgressRecorder(StreamingQueryListener):
     def onQueryIdle(self, event: QueryIdleEvent) -> None:
         if name := self._running.get(str(event.runId)):
             logger.info("%s is idle", name)
-            self._store(f"{event.id}-{event.timestamp}", run_id=str(event.id), logged_at=event.timestamp, query_state=IDLE)
+            identity = f"{event.id}-{event.timestamp}"
+            self._store(identity, run_id=str(event.id), logged_at=event.timestamp, query_state=IDLE)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         with self._changed:

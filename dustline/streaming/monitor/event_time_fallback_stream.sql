@@ -1,6 +1,7 @@
 -- uses: stored_elements
 WITH windowed AS (
-    SELECT *, time_bucket(INTERVAL 5 MINUTE, coalesce(event_ts, ingest_ts)) - to_minutes(unnest([0, 5, 10])) AS window_start
+    SELECT *, time_bucket(INTERVAL 5 MINUTE, coalesce(event_ts, ingest_ts))
+              - to_minutes(unnest([0, 5, 10])) AS window_start
     FROM stored_elements
     WHERE value_type IN ('P1', 'P2') AND reading IS NOT NULL AND sensor_id IS NOT NULL
 )

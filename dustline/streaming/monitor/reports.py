@@ -10,17 +10,17 @@ from dustline.plans.performance.runs import progress_documents
 from dustline.plans.reports import sliding_averages
 from dustline.sources.messages import decode_messages, measured_values
 from dustline.sources.results import ALERT_TOPIC, REPORT_TOPIC, decode_results
-from dustline.sources.schemas import REQUIRED_FIELDS, TABLES
+from dustline.sources.schemas import READING_FIELDS, TABLES
 from dustline.sources.stores import append_once
 from dustline.sources.tables import read_table
 from dustline.sources.topics import publish_results
 from dustline.streaming.replay import Replay
-from dustline.streaming.runner import Mode, StreamRun
+from dustline.streaming.runner import StreamRun
 
 
 def lenient_readings(records: DataFrame) -> DataFrame:
     """Every dust value of every message that has a time, even one without a sensor or a number."""
-    timed = decode_messages(records, REQUIRED_FIELDS).where(F.col("event_ts").isNotNull())
+    timed = decode_messages(records, READING_FIELDS).where(F.col("event_ts").isNotNull())
     readings = measured_values(timed, POLLUTANTS).withColumnRenamed("value_type", "pollution_type")
     return readings.select("sensor_id", "pollution_type", "event_ts", "ingest_ts", "reading")
 
@@ -60,15 +60,17 @@ def standing_results(records: DataFrame) -> DataFrame:
             F.max_by(level, F.when(F.col("topic") == ALERT_TOPIC, offset)).alias("alerted_level"),
         )
     )
-    topics = F.when(F.col("alerted_level") == level, F.lit([REPORT_TOPIC, ALERT_TOPIC])).otherwise(F.lit([REPORT_TOPIC]))
+    alert_holds = F.col("alerted_level") == level
+    topics = F.when(alert_holds, F.lit([REPORT_TOPIC, ALERT_TOPIC])).otherwise(F.lit([REPORT_TOPIC]))
     return windows.select(F.explode(topics).alias("topic"), *REPORT_KEY, "window_end", "pollution_level")
 
 
 def report_and_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monitor over the stored input topic and return the reports and alerts that stand at the end."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, any_order=True)
     with replay.run() as run:
-        start_monitor(run, replay.source("measurement_topic"), replay.path("results/report"), replay.path("results/alert"))
+        outputs = map(replay.path, ("results/report", "results/alert"))
+        start_monitor(run, replay.source("measurement_topic"), *outputs)
     return standing_results(replay.read("results", TABLES["result_topic"]))
 
 
@@ -77,13 +79,13 @@ def query_metrics_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
     If ``input_rows`` equals the topic's size, the metrics table has missed no batch of either run.
     """
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, any_order=True)
     topic = read_table(spark, data_dir, "measurement_topic")
     arrival = F.unix_micros("ingest_ts")
     early = arrival <= topic.agg(F.min(arrival) / 2 + F.max(arrival) / 2).scalar()
     for label, arrived in (("before-restart", early), ("after-restart", ~early)):
         append_once(topic.where(arrived), replay.path("inbox"), label)
-        with replay.run(Mode.CATCH_UP, metrics=replay.path("metrics")) as run:
+        with replay.run(metrics=replay.path("metrics")) as run:
             start_monitor(run, replay.path("inbox"), replay.path("report"), replay.path("alert"))
     return progress_documents(replay.read("metrics", TABLES["query_metrics"])).agg(
         F.sum("num_input_rows").alias("input_rows"),

@@ -26,7 +26,8 @@ def with_best_time(measurements: DataFrame) -> DataFrame:
         for name in ("event_ts", "ingest_ts")
     )
     source = F.when(event.isNotNull(), "event").when(ingest.isNotNull(), "ingestion").otherwise("processing")
-    return measurements.withColumns({"time_source": source, "event_ts": F.coalesce(event, ingest, F.current_timestamp())})
+    best = F.coalesce(event, ingest, F.current_timestamp())
+    return measurements.withColumns({"time_source": source, "event_ts": best})
 
 
 def start_fallback_averages(run: StreamRun, source: str, output: str, lateness: timedelta = DEFAULT_LATENESS) -> None:
@@ -44,8 +45,9 @@ def start_closing_averages(run: StreamRun, source: str, output: str, lateness: t
     """
     ahead = F.col("event_ts") > F.col("ingest_ts")
     readings = pollution_readings(run.measurements(source))
-    plausible = readings.observe("readings", F.count("*").alias("seen"), F.count_if(ahead).alias("rejected")).where(~ahead)
-    run.start("closing-averages", sliding_averages(run.in_event_time(plausible, lateness)), write_to(output))
+    counted = readings.observe("readings", F.count("*").alias("seen"), F.count_if(ahead).alias("rejected"))
+    plausible = run.in_event_time(counted.where(~ahead), lateness)
+    run.start("closing-averages", sliding_averages(plausible), write_to(output))
 
 
 def start_revisions(

@@ -14,12 +14,18 @@ from dustline.streaming.runner import STATE_DEFAULTS, Mode, StreamRun
 # A replay's checkpoint is thrown away afterwards, so its state files need no checksum files beside them.
 REPLAY_DEFAULTS = STATE_DEFAULTS | {"spark.sql.streaming.checkpoint.fileChecksum.enabled": "false"}
 
+BATCH_BYTES_PER_CORE = 2**30
+
 
 class Replay:
-    """A data folder as the input of a job, with scratch space for the job's checkpoint and outputs."""
+    """A data folder as the input of a job, with scratch space for the job's checkpoint and outputs.
+
+    A table has no order, so a job with a watermark gets it as one batch, in which no row is late. A job that
+    can take rows in ``any_order`` gets batches of a size that suits the cluster, however large the table is.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self.data_dir = spark, data_dir
+    def __init__(self, spark: SparkSession, data_dir: str, any_order: bool = False):
+        self.spark, self.data_dir, self.any_order = spark, data_dir, any_order
         self.folder = scratch_folder(spark)
 
     def source(self, table: str) -> str:
@@ -33,11 +39,14 @@ class Replay:
         return read_appended(self.spark, self.path(name), schema)
 
     def run(self, mode: Mode = Mode.DRAIN, **settings) -> StreamRun:
-        """A run that takes its input as one batch. A table has no order, and this way no row of it is late."""
+        """A run on this replay's checkpoint. Without a watermark there is nothing to drain, so it just catches up."""
+        if self.any_order:
+            mode = Mode.CATCH_UP
+            settings["batch_bytes"] = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         return StreamRun(self.spark, self.path("checkpoint"), mode, defaults=REPLAY_DEFAULTS, **settings)
 
     def through(self, start: Callable[..., None], table: str, schema: str, *arguments, **settings) -> DataFrame:
-        """Drain a table through ``start(run, source, output, ...)`` and return the rows of that output."""
+        """Play a table through ``start(run, source, output, ...)`` and return the rows of that output."""
         with self.run() as run:
             start(run, self.source(table), self.path("output"), *arguments, **settings)
         return self.read("output", schema)

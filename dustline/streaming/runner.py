@@ -53,8 +53,9 @@ class StreamRun:
     """One run of a job's queries. Leaving its ``with`` block waits for them.
 
     A later run on the same ``checkpoint`` continues where this one stopped. ``batch_limit`` caps a batch
-    at that many files or broker records. ``metrics`` is a table that gets a document per progress or idle
-    event. ``max_clock_lead`` keeps measurements that are stamped more than this after their arrival out of
+    at that many files or broker records, and ``batch_bytes`` at that size of files; the rest follows in
+    later batches. ``metrics`` is a table that gets a document per progress or idle event.
+    ``max_clock_lead`` keeps measurements that are stamped more than this after their arrival out of
     event-time jobs, where one fast clock would make all other sensors late.
     """
 
@@ -63,6 +64,7 @@ class StreamRun:
     mode: Mode = Mode.LIVE
     interval: timedelta = timedelta(0)
     batch_limit: int | None = None
+    batch_bytes: int | None = None
     max_clock_lead: timedelta | None = None
     metrics: str | None = None
     app_id: int = 0
@@ -75,7 +77,7 @@ class StreamRun:
         root = Location(self.spark, self.checkpoint)
         self._end_mark = (root / "end").make_folder()
         if self.mode == Mode.DRAIN:
-            self.batch_limit = None
+            self.batch_limit = self.batch_bytes = None
             self._end_mark.add_file("drained", b"drained\n")
         elif self._end_mark.names():
             raise ValueError(f"{self.checkpoint} was drained, so all further input would be late. Use a new one.")
@@ -102,15 +104,15 @@ class StreamRun:
 
     def messages(self, address: str) -> DataFrame:
         """The records of the input topic."""
-        return stream_topic(self.spark, address, "measurement_topic", self.batch_limit)
+        return stream_topic(self.spark, address, "measurement_topic", self.batch_limit, self.batch_bytes)
 
     def results(self, address: str) -> DataFrame:
         """The records of the report topic, the alert topic or both."""
-        return stream_topic(self.spark, address, "result_topic", self.batch_limit)
+        return stream_topic(self.spark, address, "result_topic", self.batch_limit, self.batch_bytes)
 
     def table(self, path: str, name: str) -> DataFrame:
         """The rows that are appended to a stored table."""
-        return stream_folder(self.spark, path, name, self.batch_limit)
+        return stream_folder(self.spark, path, name, self.batch_limit, self.batch_bytes)
 
     def measurements(self, address: str) -> DataFrame:
         """Typed measurements, from a table of them or decoded from a broker's input topic."""

@@ -9,6 +9,7 @@ import math
 from datetime import UTC, datetime, timedelta
 from random import Random
 
+from dustline.functions.times import HOUR
 from tests.support import MIDNIGHT, at, measurement, message, report, result
 
 # Ids that are equal as numbers or after trimming, and two that UTF-8 and UTF-16 order differently.
@@ -29,7 +30,8 @@ PLACES = (
     ("-16.5", "-179.995"),
     ("90", "-180"),
 )
-ODD_VALUES = (None, "", "NaN", "Infinity", "17,40", " 21.5 ", "1.2e1", "-1.00", "12f", "0x10", "1e39", ".5", "5.", "900")
+UNUSABLE_VALUES = (None, "", "NaN", "Infinity", "17,40", "12f", "0x10", "1e39")
+ODD_VALUES = (*UNUSABLE_VALUES, " 21.5 ", "1.2e1", "-1.00", ".5", "5.", "900")
 ODD_KINDS = (None, "p1", "P2 ", "P0", "P1")
 ODD_LEVELS = (None, math.nan, math.inf, -math.inf, 0.0, -3.5, 100.0, 1999.9)
 EPOCH_MINUTES = (datetime(1970, 1, 1, tzinfo=UTC) - MIDNIGHT) / timedelta(minutes=1)
@@ -133,17 +135,18 @@ def _measurements(random: Random) -> list[dict]:
         location = dict(zip(("latitude", "longitude"), PLACES[place]), id=_mostly(random, place, None))
         location |= {"country": ("XA", "unknown", None)[place % 3], "indoor": _mostly(random, False, True, None)}
         model = _mostly(random, {"id": 1, "name": "Model"}, None, {"id": 2})
+        device = {"id": sensor, "pin": _mostly(random, "7", None), "sensor_type": model}
         rows.append(
             measurement(number, sensor, _mostly(random, minutes, None, EPOCH_MINUTES + 1, share=0.03), arrived=arrived)
             | {
                 "measurement_id": _mostly(random, str(number), None, "", "same"),
-                "sensor": _mostly(random, {"id": sensor, "pin": _mostly(random, "7", None), "sensor_type": model}, None),
+                "sensor": _mostly(random, device, None),
                 "location": _mostly(random, location, None),
                 "sensordatavalues": _elements(random),
             }
         )
     resent = [
-        row | {"record_id": -1 - row["record_id"], "ingest_ts": row["ingest_ts"] + timedelta(hours=random.randrange(50))}
+        row | {"record_id": -1 - row["record_id"], "ingest_ts": row["ingest_ts"] + random.randrange(50) * HOUR}
         for row in random.sample(rows, 150)
     ]
     return _with_copies(random, rows + resent)

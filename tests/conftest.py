@@ -52,7 +52,7 @@ def folders(data_dir, awkward_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def side_by_side(spark, request):
-    """Starts ``work(session, **parameters)`` for all selected cases of the module, since small jobs leave cores idle."""
+    """Starts ``work(session, **parameters)`` for all of a module's cases, as one small job leaves cores idle."""
     cases = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
     pool = ThreadPoolExecutor(4)
     yield lambda work: {case.name: pool.submit(work, spark.newSession(), **case.callspec.params) for case in cases}

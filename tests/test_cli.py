@@ -8,7 +8,7 @@ import pytest
 from dustline.catalog import BATCH_JOBS, REPLAYS, STREAMING_JOBS, TOOLS
 from dustline.cli import build_parser, run_job
 from dustline.sources.stores import read_appended
-from tests.support import assert_same_rows, deliver, measurement, rows, specified
+from tests.support import assert_same_rows, at, deliver, measurement, message, rows, specified
 
 
 def command(spark, job: str, **options) -> None:
@@ -51,3 +51,23 @@ def test_streaming_job_takes_its_settings(spark, tmp_path):
         breakpoints='{"P1": [[0, 0], [100, 10]], "P2": [[0, 0], [100, 10]]}',
     )
     assert rows(read_appended(spark, str(tmp_path / "index"), "air_index double")) == [(5.0,)]
+
+
+def test_outputs_form_a_data_folder_for_the_next_job(spark, tmp_path, capsys):
+    """Made-up dumps go through the topic, the monitor and the history store into a batch analysis, twice."""
+    topic, results = tmp_path / "measurement_topic.parquet", tmp_path / "result_topic.parquet"
+    store, unusable = tmp_path / "report_history.parquet", tmp_path / "set_aside"
+    monitor = {"source": topic, "reports": results / "report", "alerts": results / "alert"}
+    ingest = {"source": results, "store": store, "set_aside": unusable}
+    for value in ("110", "190"):
+        (tmp_path / value).write_bytes(b"[%s]" % message(value=value))
+        command(spark, "publish-dumps", dumps=tmp_path / value, topic=topic, set_aside=unusable)
+        command(spark, "start-monitor", **monitor, checkpoint=tmp_path / "monitor", mode="catch-up")
+        command(spark, "start-result-ingest", **ingest, checkpoint=tmp_path / "ingest", mode="catch-up")
+
+    command(spark, "alert-episodes", data_dir=tmp_path, output=tmp_path / "episodes")
+    episodes = spark.read.parquet(str(tmp_path / "episodes"))
+    assert rows(episodes, "episode_start", "episode_end", "windows", "peak_level") == [(at(-5), at(20), 3, 150.0)]
+    command(spark, "list-superseded", table=store)
+    first_version = min(store.glob("0*"))
+    assert capsys.readouterr().out.splitlines() == [f"{first_version}/day=2025-03-{day}" for day in ("08", "09")]

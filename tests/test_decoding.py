@@ -70,8 +70,16 @@ CLASSES = {
         message(sensordatavalues=[7]),
         GOOD.replace(b'"timestamp"', b'"Timestamp"'),
     ],
-    "bad_value": [message(value=value) for value in ("", "NaN", "Infinity", "17,40", "1e39", 1e39, "12f", "true", "{1}")],
-    "irrelevant": [message(kind="p1"), message(kind="P2 "), message(kind="P0", value="x"), message(sensordatavalues=[])],
+    "bad_value": [
+        *(message(value=value) for value in ("", "NaN", "Infinity", "17,40", "12f", "true", "{1}")),
+        *(message(value=too_large) for too_large in ("1e39", 1e39)),
+    ],
+    "irrelevant": [
+        message(kind="p1"),
+        message(kind="P2 "),
+        message(kind="P0", value="x"),
+        message(sensordatavalues=[]),
+    ],
     "valid": [
         GOOD,
         b"\n\t" + GOOD + b" \r\n",
@@ -100,7 +108,8 @@ def test_ill_typed_field_is_null_and_harms_no_other(spark):
     element = {"id": 9, "value": 12.5, "value_type": "P1"}
     sound = message(location=place, sensordatavalues=[None, element])
     flawed = message(location={"indoor": 0, "exact_location": "true"} | place, sensordatavalues=[7, element])
-    one, other = decode_messages(topic(spark, [sound, flawed])).select("location", "sensor", "sensordatavalues").collect()
+    decoded = decode_messages(topic(spark, [sound, flawed]))
+    one, other = decoded.select("location", "sensor", "sensordatavalues").collect()
     assert one == other
     assert one.location == (3, "48.0", "9.25", str(10**20), 'Ø "x"\n', None, None)
     assert one.sensordatavalues == [None, ("9", "12.5", "P1")]
@@ -109,7 +118,8 @@ def test_ill_typed_field_is_null_and_harms_no_other(spark):
 def test_schema_version_is_any_json_as_text(spark):
     versions = [(None, "1"), (1, "1"), ("1", "1"), (" 1", " 1"), (1.0, "1.0"), (True, "true"), ([2], "[2]")]
     decoded = decode_messages(topic(spark, [*(message(schema_version=sent) for sent, _ in versions), GOOD, b"?"]))
-    assert rows(decoded, "topic_offset", "schema_version") == list(enumerate([*(text for _, text in versions), "1", None]))
+    expected = [*(text for _, text in versions), "1", None]
+    assert rows(decoded, "topic_offset", "schema_version") == list(enumerate(expected))
 
 
 def test_unknown_fields_are_found_at_every_declared_level(spark):
@@ -126,7 +136,8 @@ def test_unknown_fields_are_found_at_every_declared_level(spark):
 
 def test_quarantine_keeps_the_original_bytes(spark, tmp_path):
     sort_messages(topic(spark, [GOOD, b"\xff\x00", None]), str(tmp_path / "sorted"))
-    accepted, rejected = (spark.read.parquet(f"{tmp_path}/sorted/destination={to}") for to in ("accepted", "quarantine"))
+    accepted = spark.read.parquet(f"{tmp_path}/sorted/destination=accepted")
+    rejected = spark.read.parquet(f"{tmp_path}/sorted/destination=quarantine")
     assert rows(accepted, "sensor.id", "event_ts") == [("5", at(7))]
     assert rows(rejected, "payload", "quality_class") == [(None, "malformed"), (b"\xff\x00", "malformed")]
 
@@ -134,7 +145,8 @@ def test_quarantine_keeps_the_original_bytes(spark, tmp_path):
 def test_published_json_is_in_utc_and_leaves_nulls_out(spark):
     columns = {"pollution_type": ["P1"] * 2, "window_start": [at(0)] * 2, "window_end": [at(15)] * 2}
     reports = frame(spark, sensor_id=["5", None], pollution_level=[20.5, None], **columns)
-    common = {"pollution_type": "P1", "window": {"start": "2025-03-09T00:00:00.000Z", "end": "2025-03-09T00:15:00.000Z"}}
+    window = {"start": "2025-03-09T00:00:00.000Z", "end": "2025-03-09T00:15:00.000Z"}
+    common = {"pollution_type": "P1", "window": window}
     published = [json.loads(payload) for (payload,) in rows(reports.select(result_payload()))]
     assert published == [common, {"sensor_id": "5", "pollution_level": 20.5, **common}]
 

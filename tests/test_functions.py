@@ -35,7 +35,11 @@ BEFORE_1970 = datetime(1969, 12, 31, 23, 59, 59, 999999, UTC)
         ),
         (parse_utc_time, {"2025-03-09T00:00:00.600Z": at(0.01)}, ["2025-03-09T00:00:00.600", "2025-03-09T00:00"]),
         (utc_date, {at(0): date(2025, 3, 9), BEFORE_1970: date(1969, 12, 31)}, []),
-        (lambda time: floor_time(time, HOUR), {at(59.9): at(0), BEFORE_1970: datetime(1969, 12, 31, 23, tzinfo=UTC)}, []),
+        (
+            lambda time: floor_time(time, HOUR),
+            {at(59.9): at(0), BEFORE_1970: datetime(1969, 12, 31, 23, tzinfo=UTC)},
+            [],
+        ),
         (
             lambda mean: sub_index(mean, DEFAULT_BREAKPOINTS["P1"]),
             {-4.0: 0.0, 25.0: 25.0, 70.0: 62.5, 180.0: 100.0, 999.0: 100.0},

@@ -53,7 +53,8 @@ def test_filters_do_not_parse_the_payload_again(spark, data_dir, plan):
 
 
 def test_scans_read_only_what_is_needed(spark, data_dir, plan):
-    assert "ReadSchema: struct<event_ts:timestamp,sensor:struct<id:string>>" in plan(sensor_silence_gaps(spark, data_dir))
+    two_fields = "ReadSchema: struct<event_ts:timestamp,sensor:struct<id:string>>"
+    assert two_fields in plan(sensor_silence_gaps(spark, data_dir))
     assert "EqualTo(suite,speed)" in plan(benchmark_speed_curve(spark, data_dir))
 
 

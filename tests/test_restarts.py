@@ -18,7 +18,7 @@ from dustline.sources.tables import with_flat_ids
 from dustline.streaming.air import alerts, levels
 from dustline.streaming.health import platform, sensors
 from dustline.streaming.ingest import measurements, results
-from dustline.streaming.monitor import reports, validated
+from dustline.streaming.monitor import reports
 from dustline.streaming.runner import Mode, StreamRun
 from tests.support import assert_same_rows, at, deliver, specified
 

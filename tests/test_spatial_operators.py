@@ -3,13 +3,14 @@
 from collections import defaultdict
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from dustline.functions.geo import EARTH_RADIUS_M, position
 from dustline.operators.components import connected_components
 from dustline.operators.spatial import Neighbourhoods, nearest_neighbours
-from tests.support import frame, rows
+from dustline.plans.fleet.neighbours import find_cell_outliers
+from dustline.plans.history import stored_levels
+from tests.support import frame, report, rows, table
 
 
 def made_up_places() -> np.ndarray:
@@ -83,3 +84,11 @@ def test_components_of_a_long_path_a_star_and_a_loop(spark):
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(300, 400)), (500, 500), (999, 300)]
     expected = [(node, 0) for node in range(1, 200)] + [(node, 300) for node in (*range(301, 400), 999)]
     assert rows(connected_components(spark.createDataFrame(links, "a int, b int"))) == expected
+
+
+def test_an_absurd_level_does_not_blur_its_neighbours(spark):
+    levels = {"a": 10, "b": 20, "c": 30, "d": 1e30}
+    history = table(spark, "report_history", [report(1, sensor, 0, level) for sensor, level in levels.items()])
+    sites = frame(spark, sensor_id=list(levels), latitude=["48.1"] * 4, longitude=["9.2"] * 4)
+    found = find_cell_outliers(stored_levels(history), sites)
+    assert rows(found, "sensor_id", "neighbour_mean", "z_score") == [("d", 20.0, 1e30 / 10)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dustline.plans.air.store import DailyLevels, HistoryStore, daily_levels_incremental, sliding_average_backfill
 from dustline.plans.fleet.register import sensor_register_upsert
 from dustline.session import save, scratch_folder
-from dustline.sources.stores import VersionedTable, append_once, day_folder, read_appended
+from dustline.sources.stores import VersionedTable, append_once, day_folder, list_superseded, read_appended
 from tests.support import at, frame, measurement, report, rows, write_tables
 
 
@@ -43,7 +43,16 @@ def test_upsert_rewrites_only_the_days_it_touches(spark, tmp_path):
     assert rows(stored.read()) == [(at(-1), 5), (at(0), 5), (at(1), 6), (at(2), 2)]
     assert rows(stored.read(["2025-03-08", "1999-01-01"])) == [(at(-1), 5)]
     assert stored.read([]).isEmpty()
-    assert [Path(folder).name for folder in stored.superseded()] == ["day=2025-03-09"]
+    assert [Path(folder).name for folder in list_superseded(spark, str(tmp_path))] == ["day=2025-03-09"]
+
+
+def test_an_appended_table_is_never_taken_for_a_versioned_one(spark, tmp_path):
+    times, day = frame(spark, time=[at(0)]), day_folder("time")
+    for label in ("1-a", "2-b"):
+        append_once(times, str(tmp_path), label, day)
+    assert list_superseded(spark, str(tmp_path)) == []
+    with pytest.raises(ValueError, match="not versioned"):
+        VersionedTable(spark, str(tmp_path), "time timestamp", day).replace(times, "c")
 
 
 def test_backfill_replaces_recomputed_windows_and_can_be_rerun(spark, tmp_path):
@@ -68,9 +77,9 @@ def test_daily_levels_follow_late_corrections(spark, tmp_path):
     write_tables(tmp_path, report_history=[report(5, "a", -60, None, 3000), report(6, "a", 0, 30, 3000)])
     expected = [("a", 1, 1.0), ("a", 1, 30.0), ("b", 1, 4.0)]
     assert rows(daily_levels_incremental(spark, data, output), *figures) == expected
-    stored = DailyLevels(spark, output).table
-    assert {Path(folder).name for folder in stored.superseded()} == {"day=2025-03-08", "day=2025-03-09"}
+    assert {Path(folder).name for folder in list_superseded(spark, output)} == {"day=2025-03-08", "day=2025-03-09"}
 
+    stored = DailyLevels(spark, output).table
     updates = stored.labels()
     assert rows(daily_levels_incremental(spark, data, output), *figures) == expected
     assert stored.labels() == updates

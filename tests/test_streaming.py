@@ -17,7 +17,7 @@ from dustline.streaming.forecast.scoring import INFERENCE_SCHEMA, start_inferenc
 from dustline.streaming.health.platform import DELAY_SCHEMA, start_processing_delay
 from dustline.streaming.ingest.measurements import INGESTED_SCHEMA, start_version_router
 from dustline.streaming.ingest.results import start_result_ingest
-from dustline.streaming.monitor.reports import start_monitor
+from dustline.streaming.monitor.reports import standing_results, start_monitor
 from dustline.streaming.monitor.timing import REVISION_SCHEMA, start_closing_averages, start_revisions, with_best_time
 from dustline.streaming.monitor.validated import OUTPUT_SCHEMA, start_validated_monitor
 from dustline.streaming.runner import Mode, StreamRun
@@ -51,7 +51,8 @@ def test_closed_windows_leave_the_state_and_take_no_more_readings(spark, tmp_pat
     for part in (first, second):
         with session_settings(spark, COUNT_STATE_ROWS), catch_up(metrics=path("metrics")) as run:
             start_closing_averages(run, deliver(tmp_path, "measurements", part), path("output"))
-    assert rows(read("output", REPORT_SCHEMA), "window_start", "pollution_level") == [(at(m), 10.0) for m in (-10, -5, 0)]
+    closed = [(at(start), 10.0) for start in (-10, -5, 0)]
+    assert rows(read("output", REPORT_SCHEMA), "window_start", "pollution_level") == closed
     assert sum(late for (late,) in rows(read("metrics", "late_rows bigint"))) == 3
     assert state_rows(run.queries[0]) == 3
 
@@ -141,6 +142,16 @@ def test_idle_events_are_stored_under_the_query_id(spark, tmp_path, path, read):
     assert rows(read("output", DELAY_SCHEMA), "messages", "is_behind") == [(1, False)]
 
 
+def test_a_large_backlog_is_taken_in_several_batches(tmp_path, path, read, catch_up):
+    for offset, value in enumerate(("150", "10", "20")):
+        source = deliver(tmp_path, "measurement_topic", topic_records([message(value=value)], offset))
+    with catch_up(batch_bytes=1) as run:
+        start_monitor(run, source, path("topics/report"), path("topics/alert"))
+    assert [progress.numInputRows for progress in run.queries[0].recentProgress] == [1, 1, 1]
+    standing = standing_results(read("topics", TABLES["result_topic"]))
+    assert rows(standing, "topic", "pollution_level") == [("report", 60.0)] * 3
+
+
 def test_a_drained_checkpoint_cannot_be_continued(spark, path, catch_up):
     with StreamRun(spark, path("checkpoint"), Mode.DRAIN):
         pass

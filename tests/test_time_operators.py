@@ -105,8 +105,8 @@ def test_asof_join_takes_the_nearest_fact_within_the_tolerance(points, facts, fo
 
 
 def test_interval_join_handles_empty_short_and_endless_intervals(spark, points):
-    lengths = (-5, 0, 1, 15, 10**7)
-    spans = [(key, at(start), at(start + length)) for key in ("busy", "calm") for start in (-7, 0) for length in lengths]
+    keys, starts, lengths = ("busy", "calm"), (-7, 0), (-5, 0, 1, 15, 10**7)
+    spans = [(key, at(start), at(start + length)) for key in keys for start in starts for length in lengths]
     intervals = spark.createDataFrame(spans, "key string, start timestamp, end timestamp")
     assert rows(interval_join(points, intervals, ["key"], "time", "start", "end", 5 * MINUTE)) == sorted(
         (key, time, value, start, end)
