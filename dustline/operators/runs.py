@@ -50,7 +50,8 @@ def _merge_adjacent(
     pieces: DataFrame, keys: Sequence[str], continues: Continues, totals: Totals, min_length: int
 ) -> DataFrame:
     """Join the pieces of each ``_scope`` that continue each other, and drop those that will stay too short."""
-    in_order = Window.partitionBy(*keys, "_scope").orderBy("first")
+    order = (f"first.{name}" for name in pieces.schema["first"].dataType.fieldNames())
+    in_order = Window.partitionBy(*keys, "_scope").orderBy(*order)
     previous, following = F.col("_previous"), F.col("_following")
     joins_previous = F.coalesce(continues(previous, F.col("first")), F.lit(False))
     worth_keeping = F.col("_at_edge") | (F.col("length") >= min_length)

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dustline.functions.columns import all_present
 from dustline.functions.times import micros, whole_periods
 from dustline.operators.groups import join_summary
 from dustline.operators.timeline import with_surroundings
@@ -14,6 +15,9 @@ from dustline.operators.timeline import with_surroundings
 MAX_SLOTS = 288
 _ANY_SLOT = -(2**62)
 
+# An as-of join lends one tolerance of each block to the next, so longer blocks copy fewer rows.
+_TOLERANCES_PER_BLOCK = 8
+
 
 def asof_join(
     rows: DataFrame,
@@ -35,18 +39,15 @@ def asof_join(
     work is bounded by the clock's resolution, not by the number of rows that share a key.
     """
     direction = -1 if forward else 1
-    asked = rows.select(*keys, F.col(row_time).alias("_time"), F.lit(True).alias("_asked"))
-    given = facts.select(*keys, F.col(fact_time).alias("_time"), *(value.alias(name) for name, value in values.items()))
-    instants = (
-        asked.unionByName(given, allowMissingColumns=True)
-        .dropna(subset=[*keys, "_time"])
-        .groupBy(*keys, "_time")
-        .agg(*(F.max(name).alias(name) for name in ("_asked", *values)))
+    asked = rows.select(*keys, F.col(row_time).alias("_time")).distinct().withColumn("_asked", F.lit(True))
+    given = facts.groupBy(*keys, F.col(fact_time).alias("_time")).agg(
+        *(F.max(value).alias(name) for name, value in values.items())
     )
+    instants = asked.unionByName(given, allowMissingColumns=True).where(all_present(*keys, "_time"))
     along = F.unix_micros("_time") * direction
 
     def nearest(window: WindowSpec) -> dict[str, Column]:
-        passed = window.rowsBetween(Window.unboundedPreceding, 0)
+        passed = window.rangeBetween(Window.unboundedPreceding, 0)
         return {
             name: F.when(
                 along - F.max(F.when(F.col(name).isNotNull(), along)).over(passed) <= micros(tolerance),
@@ -55,7 +56,7 @@ def asof_join(
             for name in values
         }
 
-    block = max(2 * tolerance, timedelta(seconds=1))
+    block = max(_TOLERANCES_PER_BLOCK * tolerance, timedelta(seconds=1))
     found = with_surroundings(instants, keys, F.timestamp_micros(along), nearest, before=tolerance, block=block)
     answers = found.where("_asked").select(*keys, F.col("_time").alias(row_time), *values)
     return join_summary(rows, answers, [*keys, row_time], "left")

@@ -4,8 +4,9 @@ Dust varies by factors, not by amounts, so the model works on asinh(level): a lo
 defined at and below zero. It predicts the coming hour's change from how far the series is off its
 typical level, its recent course, the time of day and whether the sensor is indoors.
 
-A run's folder holds ``profiles`` (fences, typical level and scale of each series), ``prepared`` (the
-cleaned and normalized examples by data set), ``model``, ``predictions`` and ``evaluation``.
+A run's folder holds ``levels`` (its input, with lags and targets), ``profiles`` (fences, typical level and
+scale of each series), ``prepared`` (the cleaned and normalized examples by data set), ``model``,
+``predictions`` and ``evaluation``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -61,7 +62,7 @@ def train_forecast(
     Fences, scales and the model are learned from levels up to the cut only. Outliers are removed from
     the training set but stay in the test set, as they will in production.
     """
-    lagged = save(with_target(levels, lags))
+    lagged = save(with_target(levels, lags), f"{folder}/levels")
     examples = lagged.where(has_target())
     cut = time_cut(examples)
     profiles = save(_profiles(lagged.where(F.col("window_start") <= cut), sites), f"{folder}/profiles")

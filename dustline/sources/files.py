@@ -33,9 +33,17 @@ class Location:
         """The folder's entries in order, without the hidden ones that Spark skips too."""
         if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # A table may have thousands of batches, so their paths come over from the JVM as one text: {a,b,c}.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listing = "," + apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        found = listing.split(f",{paths[0].getParent()}/")[1:] if paths else []
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def matches_anything(self) -> bool:
+        """Whether the path, read as a glob pattern, names any file or folder."""
+        return bool(self._fs.globStatus(self._path))
+
     def make_folder(self) -> "Location":
         self._fs.mkdirs(self._path)
         return self

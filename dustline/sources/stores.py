@@ -6,7 +6,7 @@ Spark's own streaming checkpoints this needs an atomic rename and one writer at
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,12 +42,8 @@ def append_once(frame: DataFrame, path: str, label: str, day: Column | None = No
 
 def read_appended(spark: SparkSession, path: str, schema: str, days: Sequence[str] | None = None) -> DataFrame:
     """Everything appended at ``path``, or only some days of it; no rows if nothing was written yet."""
-    table = Location(spark, path)
-    if days is None:
-        return _read_folders(spark, [path] if table.exists() else [], schema)
-    wanted = _day_parts(days)
-    folders = [f"{path}/{label}/{part}" for label in table.names() for part in wanted & set((table / label).names())]
-    return _read_folders(spark, folders, schema)
+    patterns = [path] if days is None else [f"{path}/[^_]*/{part}" for part in _day_parts(days)]
+    return _read_folders(spark, [each for each in patterns if Location(spark, each).matches_anything()], schema)
 
 
 def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -59,10 +55,16 @@ def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def list_superseded(spark: SparkSession, table: str) -> list[str]:
     """List the folders of a versioned table that later updates have replaced, and that retention may remove."""
-    root = Location(spark, table)
-    folders = list(_newest_first(root)) if _is_versioned(root) else []
-    current = dict(reversed(folders))
-    return sorted(folder for part, folder in folders if folder != current[part])
+    root, later, superseded = Location(spark, table), set(), []
+    versions = root.names() if _is_versioned(root) else []
+    for name in reversed(versions):
+        parts = set((root / name).names())
+        if parts <= later and name != versions[-1]:
+            superseded.append((root / name).path)
+        else:
+            superseded += [(root / name / part).path for part in parts & later]
+        later |= parts
+    return sorted(superseded)
 
 
 class VersionedTable:
@@ -83,10 +85,11 @@ class VersionedTable:
         """The current rows of the table, or of some of its days."""
         wanted = None if days is None else _day_parts(days)
         current: dict[str, str] = {}
-        for part, folder in _newest_first(self.root):
-            if wanted is None or part in wanted:
-                current.setdefault(part, folder)
-            if part == _WHOLE_TABLE or current.keys() == wanted:
+        for version in reversed(self.root.names()):
+            for part in (self.root / version).names():
+                if wanted is None or part in wanted:
+                    current.setdefault(part, f"{self.root.path}/{version}/{part}")
+            if _WHOLE_TABLE in current or current.keys() == wanted:
                 break
         return _read_folders(self.spark, list(current.values()), self.schema)
 
@@ -124,13 +127,6 @@ def _is_versioned(table: Location) -> bool:
     return table.is_folder() and (table / _VERSIONED_MARK).exists()
 
 
-def _newest_first(table: Location) -> Iterator[tuple[str, str]]:
-    """Each written part of a versioned table, a day or all of it, with its folder."""
-    for version in reversed(table.names()):
-        for part in (table / version).names():
-            yield part, f"{table.path}/{version}/{part}"
-
-
 def _day_parts(days: Sequence[str]) -> set[str]:
     return {f"day={name}" for name in days}
 

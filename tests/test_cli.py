@@ -69,5 +69,5 @@ def test_outputs_form_a_data_folder_for_the_next_job(spark, tmp_path, capsys):
     episodes = spark.read.parquet(str(tmp_path / "episodes"))
     assert rows(episodes, "episode_start", "episode_end", "windows", "peak_level") == [(at(-5), at(20), 3, 150.0)]
     command(spark, "list-superseded", table=store)
-    first_version = min(store.glob("0*"))
-    assert capsys.readouterr().out.splitlines() == [f"{first_version}/day=2025-03-{day}" for day in ("08", "09")]
+    first_version, _ = sorted(store.glob("0*"))
+    assert capsys.readouterr().out.splitlines() == [str(first_version)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dustline.plans.air.store import DailyLevels, HistoryStore, daily_levels_incremental, sliding_average_backfill
 from dustline.plans.fleet.register import sensor_register_upsert
 from dustline.session import save, scratch_folder
+from dustline.sources.files import Location
 from dustline.sources.stores import VersionedTable, append_once, day_folder, list_superseded, read_appended
 from tests.support import at, frame, measurement, report, rows, write_tables
 
@@ -17,6 +18,22 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_listing_takes_any_name_and_skips_hidden_ones(spark, tmp_path):
+    folder = tmp_path / "a, {b} ü"
+    folder.mkdir()
+    assert Location(spark, str(folder)).names() == Location(spark, str(folder / "absent")).names() == []
+    for name in ("x,y", "day=1", "{é} %20", "_draft", ".hidden"):
+        (folder / name).mkdir()
+    assert Location(spark, f"file://{folder}/").names() == ["day=1", "x,y", "{é} %20"]
+
+
+def test_days_of_an_appended_table_can_be_read_alone(spark, tmp_path):
+    for label, minutes in (("a", -1), ("b", 0), ("c", 1), ("_unfinished", 2)):
+        append_once(frame(spark, time=[at(minutes)]), str(tmp_path), label, day_folder("time"))
+    found = read_appended(spark, str(tmp_path), "time timestamp", ["2025-03-09", "1999-01-01"])
+    assert rows(found) == [(at(0),), (at(1),)]
+
+
 def test_save_never_overwrites(spark, tmp_path):
     stored = save(spark.range(2), str(tmp_path / "rows"))
     with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
@@ -73,11 +90,13 @@ def test_daily_levels_follow_late_corrections(spark, tmp_path):
     first = [report(1, "a", -3000, 1), report(2, "a", -60, 2), report(3, "a", 0, 3), report(4, "b", 0, 4)]
     data = write_tables(tmp_path, report_history=first)
     assert daily_levels_incremental(spark, data, output).count() == 4
+    written = set(Path(output).glob("*/day=*"))
 
     write_tables(tmp_path, report_history=[report(5, "a", -60, None, 3000), report(6, "a", 0, 30, 3000)])
     expected = [("a", 1, 1.0), ("a", 1, 30.0), ("b", 1, 4.0)]
     assert rows(daily_levels_incremental(spark, data, output), *figures) == expected
-    assert {Path(folder).name for folder in list_superseded(spark, output)} == {"day=2025-03-08", "day=2025-03-09"}
+    rewritten = {day.name for day in set(Path(output).glob("*/day=*")) - written}
+    assert rewritten == {"day=2025-03-08", "day=2025-03-09"}
 
     stored = DailyLevels(spark, output).table
     updates = stored.labels()
