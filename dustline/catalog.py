@@ -8,7 +8,7 @@ from dustline.plans.topics import audits, delivery, dumps, evolution, quality
 from dustline.sources import stores
 from dustline.streaming.air import alerts, levels
 from dustline.streaming.forecast import retraining, scoring
-from dustline.streaming.health import platform, sensors
+from dustline.streaming.health import platform, schema, sensors
 from dustline.streaming.ingest import measurements, results
 from dustline.streaming.monitor import reports, timing, validated
 
@@ -27,6 +27,7 @@ STREAMING_JOBS = (
     platform.start_throughput,
     platform.start_processing_delay,
     platform.start_latency_monitor,
+    schema.start_schema_watch,
     sensors.start_sessions,
     sensors.start_neighbour_check,
     sensors.start_activity,
@@ -57,6 +58,7 @@ REPLAYS = (
     platform.total_throughput_stream,
     platform.processing_delay_stream,
     platform.latency_monitor_stream,
+    schema.new_field_notices_stream,
     sensors.sensor_sessions_stream,
     sensors.neighbour_outliers_stream,
     sensors.active_sensors_approx_stream,

@@ -38,8 +38,7 @@ def with_document(records: DataFrame, schema: StructType, verbatim: Sequence[str
     """
     as_text = [StructField(name, StringType()) for name in verbatim]
     variants = [StructField(member.name, VariantType()) for member in schema]
-    texts = F.concat_ws("\n", F.lit(""), *_text_paths("_quick", schema))
-    trusted = _is_whole("_quick") & ~texts.rlike(r"\n([{\[]|true|false)")
+    trusted = _is_whole("_quick") & ~_may_hide_other_types("_quick", schema)
     parsed = _with_sealed_text(records).withColumn("_quick", _parse([*schema, *as_text]))
     parsed = parsed.withColumn("_careful", F.when(~trusted, _parse([*variants, *as_text])))
 
@@ -74,6 +73,11 @@ def _is_whole(parsed: str) -> Column:
     return F.col(f"{parsed}._trouble").isNull() & F.col(f"{parsed}._checksum").eqNullSafe(F.col("_checksum"))
 
 
+def _may_hide_other_types(parsed: str, schema: StructType) -> Column:
+    """Whether any text begins like an object, a list or a flag, and so may have been one."""
+    return F.concat_ws("\n", F.lit(""), *_text_paths(parsed, schema)).rlike(r"\n([{\[]|true|false)")
+
+
 def _text_paths(path: str, data_type: DataType) -> Iterator[str]:
     if isinstance(data_type, StructType):
         for member in data_type:

@@ -86,7 +86,7 @@ def pollution_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's distribution of levels, for judging whether the alert threshold sits right."""
+    """Each day's distribution of levels, to see whether the alert threshold sits right."""
     return daily_distribution(read_levels(spark, data_dir))
 
 

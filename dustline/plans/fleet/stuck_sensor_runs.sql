@@ -5,8 +5,8 @@ WITH anchored AS (
            )) AS anchor
     FROM levels
 )
-SELECT sensor_id, pollution_type, min(window_start) AS run_start, max(window_end) AS run_end, count(*) AS windows,
-       pollution_level AS stuck_level
+SELECT sensor_id, pollution_type, min(window_start) AS run_start, arg_max(window_end, window_start) AS run_end,
+       count(*) AS windows, pollution_level AS stuck_level
 FROM anchored
 GROUP BY sensor_id, pollution_type, pollution_level, anchor
 HAVING count(*) >= 12

@@ -60,9 +60,9 @@ def train_forecast(
     """Run the whole workflow into ``folder`` and return the predictions for the test set.
 
     Fences, scales and the model are learned from levels up to the cut only. Outliers are removed from
-    the training set but stay in the test set, as they will in production.
+    the training set but stay in the test set, as they will in production. Null levels are skipped.
     """
-    lagged = save(with_target(levels, lags), f"{folder}/levels")
+    lagged = save(with_target(levels, lags), f"{folder}/levels").where(F.col("pollution_level").isNotNull())
     examples = lagged.where(has_target())
     cut = time_cut(examples)
     profiles = save(_profiles(lagged.where(F.col("window_start") <= cut), sites), f"{folder}/profiles")

@@ -26,6 +26,7 @@ def _undeclared_paths(node: Column, declared: StructType | ArrayType, path: str)
     if isinstance(declared, ArrayType):
         items = F.coalesce(F.try_variant_get(node, "$", "array<variant>"), F.array())
         return F.flatten(F.transform(items, lambda item: _undeclared_paths(item, declared.elementType, f"{path}[]")))
+    # Only the keys matter, and a struct without real members is the cheapest type to take the values as.
     unknown = _undeclared(F.map_keys(F.try_variant_get(node, "$", "map<string,struct<_:variant>>")), declared)
     deeper = (
         _undeclared_paths(F.try_variant_get(node, f"$.{name}", "variant"), member, f"{path}.{name}")
@@ -34,8 +35,8 @@ def _undeclared_paths(node: Column, declared: StructType | ArrayType, path: str)
     return F.concat(F.transform(unknown, lambda name: F.concat(F.lit(f"{path}."), name)), *deeper)
 
 
-def count_unknown_fields(records: DataFrame) -> DataFrame:
-    """Per undeclared field: how many messages and senders have it, and when it was first and last seen."""
+def unknown_fields(records: DataFrame) -> DataFrame:
+    """One row per message and ``field_path`` that the measurement schema does not declare, batch or stream."""
     nested, document = _nested(MEASUREMENT), F.col("document")
     paths = F.concat(
         _undeclared(F.json_object_keys(F.col("payload").cast("string")), MEASUREMENT),
@@ -44,7 +45,14 @@ def count_unknown_fields(records: DataFrame) -> DataFrame:
     return (
         with_document(records, json_object(**dict.fromkeys(nested, VariantType())))
         .where(document.isNotNull())
-        .select("message_key", "ingest_ts", F.explode(F.array_distinct(paths)).alias("field_path"))
+        .select(*RECORD_KEY, "message_key", "ingest_ts", F.explode(F.array_distinct(paths)).alias("field_path"))
+    )
+
+
+def count_unknown_fields(records: DataFrame) -> DataFrame:
+    """Per undeclared field: how many messages and senders have it, and when it was first and last seen."""
+    return (
+        unknown_fields(records)
         .groupBy("field_path")
         .agg(
             F.count("*").alias("messages"),

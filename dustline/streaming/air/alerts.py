@@ -43,7 +43,7 @@ def start_reading_spikes(
     """Write the readings above both ``factor`` times and ``min_rise`` over their sensor's last 15 minutes.
 
     Readings of one instant count as one point, with their greatest value, so even the busiest sensor has
-    only one point per tick of its clock. ``every`` sets how often points are judged, and does not change
+    only one point per tick of its clock. ``every`` sets how often points are checked, and does not change
     the result.
     """
 
@@ -130,7 +130,7 @@ def start_notifications(
 
 
 def reading_spikes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spikes among the stored measurements. A replay is in no hurry, so it judges an hour at a time."""
+    """The spikes among the stored measurements. A replay is in no hurry, so it checks an hour at a time."""
     return Replay(spark, data_dir).through(start_reading_spikes, "measurements", SPIKE_SCHEMA, every=HOUR)
 
 

@@ -7,11 +7,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.domain import DEFAULT_LATENESS, REPORT_LENGTH, SERIES
+from dustline.domain import DEFAULT_LATENESS, REPORT_KEY, REPORT_LENGTH, SERIES
 from dustline.functions.times import HOUR, shifted
 from dustline.plans.air.critical_hours import critical_hours
 from dustline.plans.forecast.workflow import train_forecast
-from dustline.plans.history import newest_versions, read_sites, stored_levels
+from dustline.plans.history import newest_versions, read_sites
 from dustline.plans.reports import per_period
 from dustline.sources.files import Location
 from dustline.sources.results import complete_results
@@ -64,14 +64,15 @@ def _retrain(spark: SparkSession, hour: Row, data_dir: str, results: str, notice
     name = f"{datetime.fromtimestamp(hour.hour_start, UTC):%Y-%m-%dT%H}"
     hour_start = F.timestamp_seconds(F.lit(hour.hour_start))
     history = read_table(spark, data_dir, "report_history").where(F.col("publish_ts") < shifted(hour_start, HOUR))
+    windows = newest_versions(history).select(*REPORT_KEY, "pollution_level")
     folder = Location(spark, results).add_once(
-        name, lambda draft: train_forecast(stored_levels(history), read_sites(spark, data_dir), draft.path)
+        name, lambda draft: train_forecast(windows, read_sites(spark, data_dir), draft.path)
     )
     notice = spark.read.parquet((folder / "evaluation").path).select(
         hour_start.alias("hour_start"),
         F.lit(hour.alerts).cast("bigint").alias("alerts"),
         F.lit(hour.reports).cast("bigint").alias("reports"),
-        newest_versions(history).agg(F.count("*")).scalar().alias("history_windows"),
+        spark.read.parquet((folder / "levels").path).agg(F.count("*")).scalar().alias("history_windows"),
         F.when(F.col("training_rows") > 0, F.col("rows")).otherwise(0).alias("test_examples"),
         F.when(F.col("training_rows") > 0, F.col("rmse")).alias("rmse"),
         F.lit(folder.path).alias("result_folder"),

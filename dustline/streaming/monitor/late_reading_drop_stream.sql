@@ -1,4 +1,4 @@
--- Spark judges lateness by the watermark that the batch before began with, which is that of two days back.
+-- Spark drops late rows by the watermark that the batch before began with, which is that of two days back.
 -- uses: windowed_readings
 WITH plausible AS (SELECT *, ingest_ts::DATE AS batch_date FROM windowed_readings WHERE event_ts <= ingest_ts),
 marks AS (

@@ -22,7 +22,7 @@ def settled_slices(
     """Release a watermarked stream in slices of time, each with the rows ``before`` and ``after`` it.
 
     Streams have no window functions, and out-of-order input defeats row-by-row state. Here a slice and its
-    surroundings leave the state together, once and complete, so batch code can judge the slice's rows.
+    surroundings leave the state together, once and complete, so batch code can work on the slice's rows.
 
     Rows equal in keys and time are combined by ``aggregates``. Each is a state entry of its own, so a busy
     key spreads over all partitions. The result adds ``slice_start``, and ``in_slice``, which is false for

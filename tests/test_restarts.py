@@ -17,6 +17,7 @@ from dustline.sources.stores import VersionedTable, read_appended
 from dustline.sources.tables import with_flat_ids
 from dustline.streaming.air import alerts, levels
 from dustline.streaming.health import platform, sensors
+from dustline.streaming.health.schema import NEW_FIELD_SCHEMA, start_schema_watch
 from dustline.streaming.ingest import measurements, results
 from dustline.streaming.monitor import reports
 from dustline.streaming.runner import Mode, StreamRun
@@ -106,6 +107,10 @@ def quality_share_stream(trial):
     return trial.output(platform.start_quality_shares, BY_ARRIVAL, platform.QUALITY_SCHEMA)
 
 
+def new_field_notices_stream(trial):
+    return trial.output(start_schema_watch, BY_ARRIVAL, NEW_FIELD_SCHEMA)
+
+
 def latency_monitor_stream(trial):
     parts = BY_ARRIVAL | {"result_topic": before("publish_ts", at(30))}
     published = trial.path("result_topic.parquet")
@@ -152,6 +157,7 @@ def outcomes(side_by_side, awkward_dir, tmp_path_factory):
         sensor_sessions_stream,
         neighbour_outliers_stream,
         quality_share_stream,
+        new_field_notices_stream,
         latency_monitor_stream,
         raw_ingest_stream,
         measurement_dedup_stream,

@@ -66,6 +66,16 @@ def test_revisions_continue_after_a_restart(tmp_path, path, read, catch_up, comp
     assert rows(read("output", REVISION_SCHEMA), "sensor_id", "readings", "pollution_level") == expected
 
 
+def test_complete_monitor_publishes_every_window_again(tmp_path, path, read, catch_up):
+    first = [message(minutes=0, value="1"), message(minutes=1, value="3"), message(minutes=120, value="5")]
+    for offset, payloads in ((0, first), (10, [message(minutes=2, value="200")])):
+        source = deliver(tmp_path, "measurement_topic", topic_records(payloads, offset))
+        with catch_up() as run:
+            start_monitor(run, source, path("report"), path("alert"), lateness=5 * MINUTE, complete=True)
+    published = decode_results(read("report", TABLES["result_topic"])).groupBy("pollution_level").count()
+    assert rows(published) == [(2.0, 3), (5.0, 6), (68.0, 3)]
+
+
 def test_one_fast_clock_need_not_make_the_others_late(tmp_path, path, read, catch_up):
     for offset, payloads in ((10, [message(5, 7), message(6, 600)]), (20, [message(7, 8)])):
         source = deliver(tmp_path, "measurement_topic", topic_records(payloads, offset))
@@ -116,6 +126,14 @@ def test_a_failing_output_stops_the_monitor_and_the_retry_doubles_nothing(tmp_pa
     assert [read(name, TABLES["result_topic"]).count() for name in ("report", "alert")] == [3, 3]
 
 
+def test_one_failing_query_stops_the_others_of_its_job(spark, tmp_path, path):
+    source = deliver(tmp_path, "measurement_topic", topic_records([message(), b"made-up junk"]))
+    (tmp_path / "a file").touch()
+    with pytest.raises(StreamingQueryException), StreamRun(spark, path("checkpoint"), Mode.LIVE) as run:
+        start_validated_monitor(run, source, path("report"), path("alert"), path("a file/quarantine"))
+    assert [query.isActive for query in run.queries] == [False, False]
+
+
 def test_a_failing_scorer_loses_no_record(tmp_path, path, read, catch_up):
     source = deliver(tmp_path, "result_topic", [result(offset, "a", offset, offset) for offset in range(200)])
     with pytest.raises(StreamingQueryException, match="0 answers"), catch_up() as run:
