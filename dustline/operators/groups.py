@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows of a few keys and numbers each, so some tens of megabytes at most.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_few(summary: DataFrame) -> DataFrame:
+    """Have a saved summary broadcast if it has few rows, so that its large groups need not be shuffled.
+
+    With more rows than that, it is left to be joined by a shuffle.
+    """
+    return F.broadcast(summary) if summary.count() <= MAX_BROADCAST_ROWS else summary
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with a summary of their groups; null is a key like any other.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustline.functions.numbers import clamp
-from dustline.operators.groups import join_summary
+from dustline.operators.groups import broadcast_if_few, join_summary
 from dustline.session import save
 
 MAX_VALUES_IN_MEMORY = 200_000
@@ -42,12 +42,12 @@ def exact_quantiles(
     inputs = {name: F.col(value) for name in fractions}
     joined = rows
     if largest > max_values:
-        large = save(sizes.where(F.col("_size") > max_values))
+        large = broadcast_if_few(save(sizes.where(F.col("_size") > max_values)))
         passes = math.ceil(math.log(largest / max_values, _STEPS / 4))
         for name, fraction in fractions.items():
             ranges = large.withColumns({"_low": F.lit(-math.inf), "_high": F.lit(math.inf)})
             for _ in range(passes):
-                ranges = save(_narrow(rows, ranges, keys, F.col(value), fraction, max_values))
+                ranges = broadcast_if_few(save(_narrow(rows, ranges, keys, F.col(value), fraction, max_values)))
             low, high = f"_low_{name}", f"_high_{name}"
             joined = join_summary(joined, ranges.drop("_size").toDF(*keys, low, high), keys, "left")
             inputs[name] = clamp(F.col(value), F.col(low), F.col(high))

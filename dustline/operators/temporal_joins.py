@@ -16,7 +16,7 @@ MAX_SLOTS = 288
 _ANY_SLOT = -(2**62)
 
 # An as-of join lends one tolerance of each block to the next, so longer blocks copy fewer rows.
-_TOLERANCES_PER_BLOCK = 8
+_TOLERANCES_PER_BLOCK = 4
 
 
 def asof_join(

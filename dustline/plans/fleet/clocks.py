@@ -5,33 +5,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.functions.times import DAY, MINUTE, micros_between
+from dustline.functions.times import DAY, HOUR, MINUTE, micros, micros_between, whole_periods
 from dustline.operators.groups import join_summary
 from dustline.operators.quantiles import exact_quantiles
 from dustline.operators.timeline import earlier_maximum
 from dustline.sources.tables import read_measurements
 
 CANDIDATE_DELAYS_S = (0, 60, 120, 300, 900, 3600, 86400)
-DELAYED_AFTER_S = 300
+DELAYED_AFTER = 5 * MINUTE
 
 
 def estimate_clock_offsets(measurements: DataFrame) -> DataFrame:
     """Per sensor: the median of event time minus arrival time, and the whole hours that this points to.
 
-    A message counts as delayed if it took over five minutes once those hours are allowed for.
+    A message counts as delayed if it took over five minutes once those hours are allowed for. Messages are
+    counted by the greatest offset under which they would be on time, so only counts are joined by sensor.
     """
+    skew = micros_between("ingest_ts", "event_ts")
     skews = measurements.dropna(subset=["sensor_id", "event_ts"]).select(
-        "sensor_id", (micros_between("ingest_ts", "event_ts") / 1e6).alias("skew")
+        "sensor_id",
+        (skew / 1e6).alias("skew_s"),
+        whole_periods(skew + micros(DELAYED_AFTER), HOUR).alias("on_time_up_to"),
     )
-    medians = exact_quantiles(skews, ["sensor_id"], "skew", {"median_skew_s": 0.5})
-    offsets = medians.withColumn("offset_hours", F.floor(F.col("median_skew_s") / 3600 + 0.5).cast("int"))
+    counts = skews.groupBy("sensor_id", "on_time_up_to").agg(
+        F.count("*").alias("messages"), F.count_if(F.col("skew_s") > 0).alias("future_messages")
+    )
+    medians = exact_quantiles(skews, ["sensor_id"], "skew_s", {"median_skew_s": 0.5})
+    delayed = F.when(F.col("offset_hours") > F.col("on_time_up_to"), F.col("messages")).otherwise(0)
     return (
-        join_summary(skews, offsets, ["sensor_id"])
+        medians.withColumn("offset_hours", F.floor(F.col("median_skew_s") / 3600 + 0.5).cast("int"))
+        .join(counts, "sensor_id")
         .groupBy("sensor_id", "median_skew_s", "offset_hours")
         .agg(
-            F.count("*").alias("messages"),
-            F.count_if(F.col("skew") > 0).alias("future_messages"),
-            F.count_if(F.col("skew") - F.col("offset_hours") * 3600.0 < -DELAYED_AFTER_S).alias("delayed_messages"),
+            F.sum("messages").alias("messages"),
+            F.sum("future_messages").alias("future_messages"),
+            F.sum(delayed).alias("delayed_messages"),
         )
         .select("sensor_id", "messages", "median_skew_s", "offset_hours", "future_messages", "delayed_messages")
     )

@@ -10,7 +10,7 @@ from dustline.functions.numbers import parse_reading
 from dustline.functions.times import DAY, floor_time, micros, micros_between, whole_periods
 from dustline.operators.runs import find_runs
 from dustline.operators.timeline import with_next_time
-from dustline.plans.fleet.clocks import DELAYED_AFTER_S
+from dustline.plans.fleet.clocks import DELAYED_AFTER
 from dustline.plans.history import or_unknown, read_levels
 from dustline.sources.tables import read_measurements, read_table
 
@@ -63,7 +63,7 @@ def assess_health(measurements: DataFrame, sensors: DataFrame) -> DataFrame:
         "sensor_id",
         "measurement_id",
         "ingest_ts",
-        (micros_between("event_ts", "ingest_ts") > DELAYED_AFTER_S * 10**6).alias("delayed"),
+        (micros_between("event_ts", "ingest_ts") > micros(DELAYED_AFTER)).alias("delayed"),
         (F.col("event_ts").isNull() | unusable).alias("faulty"),
     )
     heard = (

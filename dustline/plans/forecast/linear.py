@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dustline.domain import SERIES
 from dustline.functions.numbers import root_mean_square
 from dustline.functions.times import HOUR, shifted, utc_date
-from dustline.operators.groups import join_summary
+from dustline.operators.groups import broadcast_if_few, join_summary
 from dustline.plans.air.trends import hourly_means
 from dustline.plans.forecast.examples import HORIZON, has_target, with_target, with_values_at
 from dustline.plans.history import read_levels
@@ -45,7 +45,7 @@ def fit_series_models(levels: DataFrame) -> DataFrame:
 def backtest(levels: DataFrame) -> DataFrame:
     """Per pollutant and day: the errors of a line fitted to everything known before that day."""
     examples = save(with_target(levels).where(has_target()).drop("sensor_id"))
-    lines = save(_daily_lines(examples))
+    lines = broadcast_if_few(save(_daily_lines(examples)))
     day = ["pollution_type", "test_date"]
     return (
         join_summary(examples.withColumn("test_date", utc_date("window_start")), lines, day)
@@ -139,7 +139,7 @@ def forecast_ahead(hours: DataFrame, coefficients: DataFrame, steps: int) -> Dat
         F.max_by("one_back", "hour_start").alias("ahead_-1"),
         F.max_by("mean_level", "hour_start").alias("ahead_0"),
     )
-    course = join_summary(latest.dropna(subset=["ahead_-1"]), coefficients, ["pollution_type"])
+    course = join_summary(latest.dropna(subset=["ahead_-1"]), broadcast_if_few(coefficients), ["pollution_type"])
     forecasts = []
     for step in range(1, steps + 1):
         predicted = F.col("a") + F.col("b") * F.col(f"ahead_{step - 1}") + F.col("c") * F.col(f"ahead_{step - 2}")

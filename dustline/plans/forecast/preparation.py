@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dustline.domain import REPORT_KEY, REPORT_SLIDE, SERIES
 from dustline.functions.times import HOUR, micros
-from dustline.operators.groups import join_summary
+from dustline.operators.groups import broadcast_if_few, join_summary
 from dustline.operators.quantiles import exact_quantiles
 from dustline.operators.timeline import with_surroundings
 from dustline.plans.history import newest_versions, read_levels
@@ -81,7 +81,7 @@ def normalize(levels: DataFrame, parameters: DataFrame) -> DataFrame:
     """Add ``z_score`` and the min-max ``scaled_level``; both are 0 for a pollutant that never varied."""
     level, spread = F.col("pollution_level"), F.col("max_level") - F.col("min_level")
     varies = (spread > 0) & (F.col("deviation") > 0)
-    return join_summary(levels, parameters, ["pollution_type"]).select(
+    return join_summary(levels, broadcast_if_few(parameters), ["pollution_type"]).select(
         *levels.columns,
         F.when(varies, (level - F.col("mean_level")) / F.col("deviation")).otherwise(0.0).alias("z_score"),
         F.when(varies, (level - F.col("min_level")) / spread).otherwise(0.0).alias("scaled_level"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dustline.domain import REPORT_KEY, SERIES
 from dustline.functions.numbers import clamp, finite
-from dustline.operators.groups import join_summary
+from dustline.operators.groups import broadcast_if_few, join_summary
 from dustline.plans.forecast.examples import LAGS, data_set, has_target, time_cut, with_target
 from dustline.plans.forecast.models import DAILY_CYCLE, daily_cycle, evaluate_forecast, ridge_regression, train_and_save
 from dustline.plans.forecast.preparation import outlier_bounds, scaling_parameters, within_bounds
@@ -87,8 +87,8 @@ def train_forecast(
 
 
 def _profiles(known: DataFrame, sites: DataFrame | None) -> DataFrame:
-    scales = scaling_parameters(known.withColumn("pollution_level", F.asinh("pollution_level")))
-    profiles = join_summary(outlier_bounds(known), scales, ["pollution_type"]).select(
+    scales = save(scaling_parameters(known.withColumn("pollution_level", F.asinh("pollution_level"))))
+    profiles = join_summary(outlier_bounds(known), broadcast_if_few(scales), ["pollution_type"]).select(
         *SERIES,
         "lower_bound",
         "upper_bound",

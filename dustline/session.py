@@ -9,19 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dustline.sources.files import Location
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Split the partition of a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default encoding, this one has the statistics that let a filter on time skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python line behind every column operation takes about as long as building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "dustline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for these jobs. They run on any other too: none needs a time zone or ANSI mode."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

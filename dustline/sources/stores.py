@@ -9,8 +9,10 @@ import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DataType
 
 from dustline.functions.times import utc_date
 from dustline.sources.files import Location
@@ -47,10 +49,22 @@ def read_appended(spark: SparkSession, path: str, schema: str, days: Sequence[st
 
 
 def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of a table that must exist: plain Parquet, an appended table or a versioned one."""
-    if _is_versioned(Location(spark, path)):
+    """The rows of a table that must exist: plain or partitioned Parquet, an appended table or a versioned one."""
+    table = Location(spark, path)
+    if _is_versioned(table):
         return VersionedTable(spark, path, schema).read()
-    return _read_folders(spark, [path], schema)
+    return load_parquet(spark.read, table, schema)
+
+
+def load_parquet(reader: DataFrameReader | DataStreamReader, table: Location, schema: str) -> DataFrame:
+    """Read or stream all files of a table, in the declared columns.
+
+    Spark takes columns from folder names such as ``topic=alert`` only when it is not searching subfolders of
+    any name, so that search is used just for tables without such folders.
+    """
+    is_partitioned = table.is_folder() and (table / "*=*").matches_anything()
+    rows = reader.schema(schema).option("recursiveFileLookup", not is_partitioned).parquet(table.path)
+    return rows.select(*DataType.fromDDL(schema).fieldNames()) if is_partitioned else rows
 
 
 def list_superseded(spark: SparkSession, table: str) -> list[str]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dustline.sources.files import Location
 from dustline.sources.results import result_payload
 from dustline.sources.schemas import TABLES
-from dustline.sources.stores import append_once, read_appended
+from dustline.sources.stores import append_once, load_parquet, read_appended
 from dustline.sources.tables import spread_records
 
 FOLDER_TOPIC_PARTITIONS = 64
@@ -70,12 +70,12 @@ def stream_folder(
     spark: SparkSession, path: str, table: str, batch_limit: int | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files below a folder: per batch at most ``batch_limit`` files, or else ``batch_bytes``."""
-    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True)
+    reader = spark.readStream
     if batch_limit:
         reader = reader.option("maxFilesPerTrigger", batch_limit)
     elif batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
+    return load_parquet(reader, Location(spark, path), TABLES[table])
 
 
 def stream_topic(

@@ -4,6 +4,7 @@ import json
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
 from dustline.plans.performance.benchmarks import benchmark_csv_load, import_benchmark_files
 from dustline.plans.performance.load_tests import load_test_summary
@@ -12,11 +13,12 @@ from dustline.session import session_settings
 from dustline.sources.messages import classify_messages
 from dustline.sources.schemas import TABLES
 from dustline.sources.stores import read_appended
-from dustline.sources.tables import read_numbered_lines
+from dustline.sources.tables import read_numbered_lines, read_table
 from dustline.sources.topics import Broker
+from dustline.streaming.ingest.results import current_levels_stream
 from dustline.streaming.monitor.reports import start_monitor
 from dustline.streaming.runner import Mode, StreamRun
-from tests.support import at, frame, message, rows
+from tests.support import at, frame, message, result, rows, table
 
 
 def test_dumps_become_keyed_messages(spark, tmp_path):
@@ -58,6 +60,13 @@ def test_load_test_results_are_appended_and_load_again(spark, data_dir, tmp_path
     assert rows(loaded, *columns) == sorted(rows(summary.dropna(), *columns) * 2)
 
 
+def test_partitioned_tables_keep_their_partition_columns(spark, tmp_path):
+    records = table(spark, "result_topic", [result(1, "a", 0, 150), result(2, "a", 5, 160, "alert")])
+    records.withColumn("day", F.lit(1)).write.partitionBy("day", "topic").parquet(f"{tmp_path}/result_topic.parquet")
+    assert rows(read_table(spark, str(tmp_path), "result_topic")) == rows(records)
+    assert rows(current_levels_stream(spark, str(tmp_path)), "pollution_level") == [(150.0,)]
+
+
 def test_broker_addresses():
     assert Broker.at("hdfs://store/topic") is None
     with pytest.raises(ValueError, match="kafka://host:port/topic"):

@@ -1,7 +1,9 @@
 """Properties of physical plans that small data would not reveal, but large data depends on."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from dustline.operators.groups import MAX_BROADCAST_ROWS, broadcast_if_few, join_summary, with_group_totals
 from dustline.plans.air.regions import most_polluted_sensors
 from dustline.plans.air.series import alert_episodes, level_spikes, rolling_hour_average, smoothed_levels
 from dustline.plans.fleet.health import sensor_silence_gaps, stuck_sensor_runs
@@ -46,6 +48,29 @@ def test_nothing_has_to_fit_one_machine(spark, data_dir, plan, job):
     assert [step for step in ("SinglePartition", "Broadcast", "CartesianProduct", "EvalPython") if step in text] == []
 
 
+@pytest.mark.parametrize(("size", "is_broadcast"), [(MAX_BROADCAST_ROWS, True), (MAX_BROADCAST_ROWS + 1, False)])
+def test_a_summary_is_broadcast_only_up_to_the_limit(spark, plan, size, is_broadcast):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = plan(join_summary(spark.range(9), broadcast_if_few(spark.range(size)), ["id"]))
+    assert ("BroadcastHashJoin" in text) == is_broadcast
+
+
+def test_a_hot_group_is_split_when_it_meets_its_totals(spark, plan):
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    key = F.when(F.col("id") >= 20_000, F.col("id"))
+    values = spark.range(60_000, numPartitions=24).select(key.alias("key"), F.xxhash64("id").alias("value"))
+    with session_settings(spark, scaled_down):
+        joined = with_group_totals(values, ["key"], peak=F.max("value"))
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in plan(joined)
+
+
 def test_filters_do_not_parse_the_payload_again(spark, data_dir, plan):
     """One parse is for all payloads, and one for the doubtful ones."""
     reports = sliding_averages(lenient_readings(read_table(spark, data_dir, "measurement_topic")))
