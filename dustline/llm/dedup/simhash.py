@@ -110,28 +110,31 @@ def link_fingerprints(nodes: DataFrame, radius: int, bucket_size: int) -> DataFr
 
     ship_library(nodes.sparkSession)
     masks = F.lit(_wider_masks(0, radius)).cast("array<long>")
-    entries = _deal(nodes.withColumn("masks", masks), radius, max(bucket_size, 2 ** (radius + 1)))
+    entries = _deal(nodes.withColumn("mask", F.explode(masks)), radius, max(bucket_size, 2 ** (radius + 1)))
     node = nodes.schema["node"].dataType
     ordered = entries.repartition(*BUCKET).sortWithinPartitions(*BUCKET, "node")
     return map_partitions(ordered, search, StructType().add("one", node).add("other", node))
 
 
 def _deal(entries: DataFrame, radius: int, bucket_size: int) -> DataFrame:
-    """Put entries in the buckets of their ``masks``, and those of crowded buckets in ones that agree in more bits."""
+    """Bucket entries by the bits of their ``mask``, and those of crowded buckets by more bits.
+
+    A bucket holds each fingerprint once, so it cannot stay crowded as its free bits run out.
+    """
 
     def widen(masks: pa.Array) -> pa.Array:
         distinct = masks.dictionary_encode()
         wider = [_wider_masks(mask, radius) for mask in distinct.dictionary.to_pylist()]
         return pa.array(wider, pa.list_(pa.int64())).take(distinct.indices)
 
-    dealt = entries.select("fingerprint", "node", F.explode_outer("masks").alias("mask"))
-    dealt = dealt.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    dealt = entries.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
     crowded = settle(dealt.groupBy(*BUCKET).count().where(F.col("count") > bucket_size).select(*BUCKET))
     if crowded.isEmpty():
         return dealt
     crowded = broadcast_if_few(crowded)
     wider = dealt.join(crowded, BUCKET, "semi").withColumn("masks", F.arrow_udf(widen, "array<long>")("mask"))
-    return dealt.join(crowded, BUCKET, "anti").unionByName(_deal(settle(wider), radius, bucket_size))
+    wider = settle(wider.select("fingerprint", "node", F.explode_outer("masks").alias("mask")).distinct())
+    return dealt.join(crowded, BUCKET, "anti").unionByName(_deal(wider, radius, bucket_size))
 
 
 def _wider_masks(mask: int, radius: int) -> list[int]:

@@ -5,28 +5,40 @@ After Panigrahy, Talwar, Uyeda and Wieder, "Heuristics for Vector Bin Packing" (
 
 import numpy as np
 
+# A packing with at most this many times the bins that the tightest limit calls for is not worth another try.
+CLOSE_ENOUGH = 1.01
+
 
 def pack_bins(demands: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Items, one per row of ``demands``, in the order in which they are placed, and the bin of each from 0.
 
     Bins are filled one after the other. Of the items that still fit, the one goes in whose demand has the
-    greatest dot product with the room left. Each dimension is scaled to its limit and weighted by the mean
+    greatest dot product with the room left. Each dimension is scaled to its limit and weighted by the total
     demand for it, so that the scarcest counts most. Ties go to the first item.
+
+    That favours large items, and can leave too many small ones for the last bins. If it does, demands of
+    unit length are tried too, for which only the shape of an item counts.
     """
     if (demands > limits).any():
         raise ValueError(f"An example needs {demands.max(axis=0).tolist()}, but the limits are {limits.tolist()}.")
     shares = demands / limits
-    weighted = (shares * shares.sum(axis=0) / limits).T.copy()
-    needs = demands.T.copy()
+    scarcity = shares.sum(axis=0)
+    weighted = shares * scarcity / limits
+    packings = [_fill(demands, weighted, limits)]
+    if packings[0][1][-1] + 1 > np.ceil(CLOSE_ENOUGH * scarcity.max()):
+        packings.append(_fill(demands, weighted / np.sqrt(shares**2 @ scarcity)[:, None], limits))
+    return min(packings, key=lambda packing: packing[1][-1])
+
+
+def _fill(demands: np.ndarray, weighted: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    needs, weighted = demands.T.copy(), weighted.T.copy()
     order, bins = np.empty(len(demands), np.int64), np.empty(len(demands), np.int64)
-    room, current = limits.copy(), 0
+    waiting, room, current = np.ones(len(demands), bool), limits.copy(), 0
     for step in range(len(demands)):
-        fitting = (needs <= room[:, None]).all(axis=0)
+        fitting = waiting & (needs <= room[:, None]).all(axis=0)
         if not fitting.any():
-            room, current = limits.copy(), current + 1
-            fitting = needs[0] <= limits[0]
+            fitting, room, current = waiting, limits.copy(), current + 1
         chosen = np.where(fitting, room @ weighted, -1).argmax()
-        order[step], bins[step] = chosen, current
+        order[step], bins[step], waiting[chosen] = chosen, current, False
         room -= demands[chosen]
-        needs[0, chosen] = limits[0] + 1
     return order, bins

@@ -72,7 +72,7 @@ def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int =
     with null ids are all packed. Pieces of equal demand are taken in the order of their hash. An empty table gives
     an empty one. Other columns pass through, except that those named like a result are replaced.
     """
-    pieces = save(pieces.drop(*PLACEMENT))
+    pieces = save(pieces.drop(*PLACEMENT)).select(F.struct("*").alias("piece"))
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,18 +88,18 @@ def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int =
                 unfinished = [placed[finished:]]
         yield from unfinished
 
-    dealt, draw = pieces.repartition(pieces.count() // (POOLS_PER_TASK * pool_size) + 1), spare_name(pieces, "draw")
-    mixed = dealt.withColumn(draw, F.xxhash64(F.struct("*").cast("string"))).sortWithinPartitions(draw).drop(draw)
-    return map_partitions(mixed, pack, schema)
+    dealt = pieces.repartition(pieces.count() // (POOLS_PER_TASK * pool_size) + 1)
+    mixed = dealt.sortWithinPartitions(F.xxhash64(F.col("piece").cast("string")))
+    return map_partitions(mixed, pack, schema).select("piece.*", *PLACEMENT)
 
 
 def _pack_pool(pool: pa.RecordBatch, limits: Limits, first_id: int) -> pa.RecordBatch:
-    lengths = pool["length"].to_numpy()
-    demands = np.column_stack([lengths, np.ones_like(lengths), pool["loss_tokens"].to_numpy()])
-    order, bins = pack_bins(demands, np.array(astuple(limits)))
+    lengths, losses = (pool["piece"].field(name).to_numpy() for name in ("length", "loss_tokens"))
+    order, bins = pack_bins(np.column_stack([lengths, np.ones_like(lengths), losses]), np.array(astuple(limits)))
     before = np.cumsum(lengths[order]) - lengths[order]
     offsets = before - before[changes(bins)][bins]
-    return pool.take(order).append_column("sequence_id", pa.array(first_id + bins)).append_column("offset", pa.array(offsets))
+    numbered = pool.take(order).append_column("sequence_id", pa.array(first_id + bins))
+    return numbered.append_column("offset", pa.array(offsets))
 
 
 def assemble_sequences(placed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:

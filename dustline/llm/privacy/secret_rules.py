@@ -13,7 +13,7 @@ from dustline.llm.privacy.spans import matches
 
 @dataclass(frozen=True)
 class SecretRule:
-    """Every match of a Java ``pattern`` is a secret of this ``kind``.
+    """A match of a Java ``pattern`` is a secret of this ``kind``, provided that it also matches ``accept``.
 
     If there are ``markers``, each match contains one of them, and texts with none are not searched.
     """
@@ -21,6 +21,7 @@ class SecretRule:
     kind: str
     pattern: str
     markers: tuple[str, ...] = ()
+    accept: str = ""
 
     @property
     def version(self) -> str:
@@ -29,12 +30,18 @@ class SecretRule:
 
     def find(self, text: Column) -> Column:
         marked = reduce(or_, map(text.contains, self.markers), F.lit(not self.markers))
-        return F.when(marked, matches(text, self.pattern)).otherwise(F.array())
+        accepted = F.filter(matches(text, self.pattern), lambda match: match.value.rlike(self.accept))
+        return F.when(marked, accepted).otherwise(F.array())
 
 
 # Assignments to credential names, cloud access key ids and long hexadecimal strings.
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(?=[apst])(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?[a-z0-9+/_.=-]{6,}+""", (":", "=")),
+    SecretRule(
+        "assign",
+        r"""(?i)(?=[apst])(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?[a-z0-9+/_.=-]++""",
+        (":", "="),
+        accept=r"""^[^:=]*+[:=] *+["']?+.{6}""",
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}+", ("AKIA",)),
     SecretRule("hex", r"[0-9a-f]{24,}+"),
 )
