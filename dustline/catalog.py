@@ -4,13 +4,13 @@ from dustline.plans.air import critical_hours, regions, series, store, trends, w
 from dustline.plans.fleet import clocks, health, neighbours, register
 from dustline.plans.forecast import examples, linear, preparation, risk, temperature, workflow
 from dustline.plans.performance import benchmarks, latency, load_tests, runs, sizing
-from dustline.plans.topics import audits, delivery, dumps, evolution, quality
+from dustline.plans.topics import audits, consumers, delivery, dumps, evolution, quality
 from dustline.sources import stores
 from dustline.streaming.air import alerts, levels
 from dustline.streaming.forecast import retraining, scoring
 from dustline.streaming.health import platform, schema, sensors
 from dustline.streaming.ingest import measurements, results
-from dustline.streaming.monitor import reports, timing, validated
+from dustline.streaming.monitor import reports, time_zones, timing, validated
 
 # These take a StreamRun and the addresses of their input and outputs.
 STREAMING_JOBS = (
@@ -37,6 +37,7 @@ STREAMING_JOBS = (
     results.start_result_ingest,
     results.start_current_levels,
     reports.start_monitor,
+    time_zones.start_time_zone_monitor,
     timing.start_fallback_averages,
     timing.start_closing_averages,
     timing.start_revisions,
@@ -69,6 +70,7 @@ REPLAYS = (
     results.current_levels_stream,
     reports.report_and_alert_stream,
     reports.query_metrics_capture,
+    time_zones.time_zone_monitor_stream,
     timing.event_time_fallback_stream,
     timing.late_reading_drop_stream,
     timing.report_revisions_stream,
@@ -132,6 +134,7 @@ BATCH_JOBS = (
     sizing.processor_utilization,
     audits.partition_load_balance,
     audits.alert_report_reconciliation,
+    consumers.consumer_group_audit,
     delivery.report_coverage,
     delivery.report_revision_summary,
     evolution.unknown_field_census,

@@ -65,7 +65,8 @@ _OPTION_HELP = {
     "interval": "least time from one batch to the next",
     "batch_limit": "most files or broker records in a batch",
     "batch_bytes": "most bytes of files in a batch",
-    "max_clock_lead": "leave out measurements stamped this far after their arrival",
+    "max_clock_lead": "set aside measurements stamped this far after their arrival",
+    "fast_clocks": "where those go, if not to the folder fast_clocks in the checkpoint",
     "metrics": "folder of the table that gets progress and idle events",
     "app_id": "this deployment's number in the metrics",
 }

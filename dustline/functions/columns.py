@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def all_present(*columns: Column | str) -> Column:
@@ -18,4 +19,7 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expression into it, but it cannot
     push a filter below the generator whose output it tests.
     """
-    return frame.withColumn(name, F.explode_outer(F.array(value)))
+    # Where Spark 4.1 splits a struct into fields below stacked generators, it loses track of the columns after it.
+    structs_last = sorted(frame.schema, key=lambda column: isinstance(column.dataType, StructType))
+    added = frame.select(*(column.name for column in structs_last)).withColumn(name, F.explode_outer(F.array(value)))
+    return added.select(*dict.fromkeys([*frame.columns, name]))

@@ -3,9 +3,12 @@
 On its own ``from_json`` is too forgiving: it ignores text after the object, turns objects and flags in
 string fields into text, and can lose sound fields along with an ill-typed one. So its result is used
 only where it met no trouble. The few other payloads are parsed again, and checked field by field.
+That second parse refuses a repeated key, so the rare payload with one is taken apart down to its declared fields.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +44,8 @@ def with_document(records: DataFrame, schema: StructType, verbatim: Sequence[str
     trusted = _is_whole("_quick") & ~_may_hide_other_types("_quick", schema)
     parsed = _with_sealed_text(records).withColumn("_quick", _parse([*schema, *as_text]))
     parsed = parsed.withColumn("_careful", F.when(~trusted, _parse([*variants, *as_text])))
+    is_refused = F.col("_careful").isNotNull() & ~_is_whole("_careful")
+    parsed = parsed.withColumn("_careful", F.when(is_refused, _by_leaves(schema, as_text)).otherwise(F.col("_careful")))
 
     quick = F.struct(*(f"_quick.{name}" for name in (*schema.fieldNames(), *verbatim)))
     careful = F.struct(
@@ -51,6 +56,17 @@ def with_document(records: DataFrame, schema: StructType, verbatim: Sequence[str
     return with_column_once(parsed, "document", document).select(*records.columns, "document")
 
 
+def text_or_integer(json: Column, *path: str) -> Column:
+    """The value at a path of keys in a JSON object as text, if it is a string or a whole number; otherwise null."""
+
+    def taken_as(leaf: DataType) -> Column:
+        schema = reduce(lambda inner, name: StructType([StructField(name, inner)]), reversed(path), leaf)
+        return reduce(getitem, path, F.from_json(json, schema))
+
+    text = taken_as(StringType())
+    return F.when(text.rlike(r"^-?[0-9]+\z") | (F.schema_of_variant(taken_as(VariantType())) == "STRING"), text)
+
+
 def _with_sealed_text(records: DataFrame) -> DataFrame:
     """Add ``_text``: the payload with its ``_checksum`` slipped in before the last character.
 
@@ -69,6 +85,22 @@ def _parse(members: Sequence[StructField]) -> Column:
     return F.from_json("_text", schema, _STANDARD_JSON)
 
 
+def _by_leaves(schema: StructType, as_text: Sequence[StructField]) -> Column:
+    """The same as a parse into variants, but these are put together from their declared leaves alone."""
+
+    def with_variant_leaves(data_type: DataType) -> DataType:
+        if isinstance(data_type, StructType):
+            return StructType([StructField(member.name, with_variant_leaves(member.dataType)) for member in data_type])
+        return ArrayType(with_variant_leaves(data_type.elementType)) if isinstance(data_type, ArrayType) else VariantType()
+
+    def assemble(texts: Column, leaves: Column) -> Column:
+        members = (F.variant_get(leaves, f"$.{name}", "variant").alias(name) for name in schema.fieldNames())
+        return F.struct(*members, *(texts[name].alias(name) for name in (*(f.name for f in as_text), "_checksum", "_trouble")))
+
+    leaves = F.to_variant_object(_parse(with_variant_leaves(schema).fields))
+    return F.zip_with(F.array(_parse(as_text)), F.array(leaves), assemble)[0]
+
+
 def _is_whole(parsed: str) -> Column:
     return F.col(f"{parsed}._trouble").isNull() & F.col(f"{parsed}._checksum").eqNullSafe(F.col("_checksum"))
 

@@ -80,6 +80,10 @@ class Neighbourhoods:
         """One row for each ``cube`` that holds an item's ``position``."""
         return _with_cubes(items, self.sides)
 
+    def home(self) -> Column:
+        """The cube of a ``position``'s cover that holds the position itself."""
+        return _cube(self.top_side)
+
     def cover(self) -> DataFrame:
         """Rows of ``position`` and ``cube``; each neighbour, the position itself too, is in exactly one."""
         return self._descend(self._top_pairs())
@@ -90,7 +94,7 @@ class Neighbourhoods:
         A top cube is linked in itself, so components are sought among cubes. Two cubes are looked into
         only if their boxes leave the question open.
         """
-        home = _cube(self.top_side)
+        home = self.home()
         pairs = self._top_pairs().withColumn("home", home).where(F.col("home") < F.col("cube"))
         link = [*self.by, "home", "cube"]
         evident = pairs.where("inside").select(*link).distinct()

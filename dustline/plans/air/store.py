@@ -19,6 +19,9 @@ from dustline.sources.tables import read_measurements, read_table
 
 STORED_REPORT = (*REPORT_KEY, "window_end", "pollution_level", "publish_ts")
 
+# A day of the history takes this many batches of published reports as deltas before it is rewritten.
+MAX_DELTAS = 30
+
 DAILY_SCHEMA = """
     sensor_id string, pollution_type string, level_date date, windows bigint,
     mean_level double, min_level double, max_level double, alert_windows bigint"""
@@ -46,7 +49,8 @@ class HistoryStore:
 
     def merge_published(self, reports: DataFrame, label: str) -> None:
         """Upsert published reports. The greatest offset wins, so order and repetition do not matter."""
-        self.table.upsert(self._rows(reports, "topic", F.col("topic_offset")), label, REPORT_KEY, ["record_id"])
+        rows = self._rows(reports, "topic", F.col("topic_offset"))
+        self.table.upsert(rows, label, REPORT_KEY, ["record_id"], MAX_DELTAS)
 
     def merge_recomputed(self, reports: DataFrame) -> None:
         """Upsert recomputed reports, one per window, in place of whatever is stored."""

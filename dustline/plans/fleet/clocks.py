@@ -15,6 +15,14 @@ CANDIDATE_DELAYS_S = (0, 60, 120, 300, 900, 3600, 86400)
 DELAYED_AFTER = 5 * MINUTE
 
 
+def clock_offsets(measurements: DataFrame) -> DataFrame:
+    """Per sensor: ``median_skew_s`` of event time minus arrival time, and the nearest whole ``offset_hours``."""
+    skew = (micros_between("ingest_ts", "event_ts") / 1e6).alias("skew_s")
+    skews = measurements.dropna(subset=["sensor_id", "event_ts"]).select("sensor_id", skew)
+    medians = exact_quantiles(skews, ["sensor_id"], "skew_s", {"median_skew_s": 0.5})
+    return medians.withColumn("offset_hours", F.floor(F.col("median_skew_s") / 3600 + 0.5).cast("int"))
+
+
 def estimate_clock_offsets(measurements: DataFrame) -> DataFrame:
     """Per sensor: the median of event time minus arrival time, and the whole hours that this points to.
 
@@ -24,16 +32,15 @@ def estimate_clock_offsets(measurements: DataFrame) -> DataFrame:
     skew = micros_between("ingest_ts", "event_ts")
     skews = measurements.dropna(subset=["sensor_id", "event_ts"]).select(
         "sensor_id",
-        (skew / 1e6).alias("skew_s"),
+        skew.alias("skew"),
         whole_periods(skew + micros(DELAYED_AFTER), HOUR).alias("on_time_up_to"),
     )
     counts = skews.groupBy("sensor_id", "on_time_up_to").agg(
-        F.count("*").alias("messages"), F.count_if(F.col("skew_s") > 0).alias("future_messages")
+        F.count("*").alias("messages"), F.count_if(F.col("skew") > 0).alias("future_messages")
     )
-    medians = exact_quantiles(skews, ["sensor_id"], "skew_s", {"median_skew_s": 0.5})
     delayed = F.when(F.col("offset_hours") > F.col("on_time_up_to"), F.col("messages")).otherwise(0)
     return (
-        medians.withColumn("offset_hours", F.floor(F.col("median_skew_s") / 3600 + 0.5).cast("int"))
+        clock_offsets(measurements)
         .join(counts, "sensor_id")
         .groupBy("sensor_id", "median_skew_s", "offset_hours")
         .agg(

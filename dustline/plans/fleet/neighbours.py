@@ -11,9 +11,6 @@ from dustline.operators.spatial import Neighbourhoods, nearest_neighbours
 from dustline.plans.history import located, read_levels, read_sites
 from dustline.session import save
 
-# Taking a level beyond this out of a sum of squares would leave the other levels with too few digits.
-ABSURD_LEVEL = 1e4
-
 # The columns that hold an hour's windows side by side.
 _SLOTS = [f"slot_{number}" for number in range(HOUR // REPORT_SLIDE)]
 
@@ -21,25 +18,32 @@ _SLOTS = [f"slot_{number}" for number in range(HOUR // REPORT_SLIDE)]
 def find_cell_outliers(levels: DataFrame, sites: DataFrame, min_neighbours: int = 3, max_z: float = 3.0) -> DataFrame:
     """Levels over ``max_z`` standard deviations from the other sensors of their map cell and window.
 
-    The neighbours' figures are the cell's with the level itself taken out, so sensors are never paired.
+    The neighbours' figures are the cell's with the level itself taken out, so sensors are never paired. Taking
+    out the most extreme level could leave the others with too few digits, so the rest are summed apart from it too.
     A deviation below 1 counts as 1, or neighbours that happen to agree would make anything abnormal.
     """
-    level = F.col("pollution_level")
-    plausible = F.when(F.abs(level) <= ABSURD_LEVEL, level)
-    cells = with_group_totals(
-        levels.join(located(sites).select("sensor_id", *MAP_CELL), "sensor_id"),
-        [*MAP_CELL, "pollution_type", "window_start"],
-        neighbours=F.count("*") - 1,
-        total=F.sum(level),
-        variance=F.var_pop(level),
-        plausible_levels=F.count(plausible),
-        plausible_total=F.sum(plausible),
-        plausible_variance=F.var_pop(plausible),
+    level, cell = F.col("pollution_level"), [*MAP_CELL, "pollution_type", "window_start"]
+    placed = save(levels.select(*REPORT_KEY, level).join(located(sites).select("sensor_id", *MAP_CELL), "sensor_id"))
+    reaches_higher = F.max(level) - F.avg(level) >= F.avg(level) - F.min(level)
+    is_extreme = level == F.col("extreme")
+    rest = F.when(~is_extreme, level)
+    figures = (
+        with_group_totals(placed, cell, extreme=F.when(reaches_higher, F.max(level)).otherwise(F.min(level)))
+        .groupBy(*cell, "extreme")
+        .agg(
+            (F.count("*") - 1).alias("neighbours"),
+            F.sum(level).alias("total"),
+            F.var_pop(level).alias("variance"),
+            F.count(rest).alias("rest_levels"),
+            F.sum(rest).alias("rest_total"),
+            F.var_pop(rest).alias("rest_variance"),
+        )
     )
+    cells = join_summary(placed, figures, cell)
     neighbours, apart = F.col("neighbours"), level - F.col("neighbour_mean")
-    alone_absurd = plausible.isNull() & (F.col("plausible_levels") == neighbours)
-    total = F.when(alone_absurd, F.col("plausible_total")).otherwise(F.col("total") - level)
-    squares = F.when(alone_absurd, F.col("plausible_variance") * neighbours).otherwise(
+    alone_extreme = is_extreme & (F.col("rest_levels") == neighbours)
+    total = F.when(alone_extreme, F.col("rest_total")).otherwise(F.col("total") - level)
+    squares = F.when(alone_extreme, F.col("rest_variance") * neighbours).otherwise(
         F.col("variance") * (neighbours + 1) - apart * apart * neighbours / (neighbours + 1)
     )
     deviation = F.sqrt(F.greatest(F.try_divide(squares, neighbours - 1), F.lit(1.0)))
@@ -56,7 +60,8 @@ def measure_bias(
 ) -> DataFrame:
     """Each series' mean against the mean of the sensors within a radius, over the windows they share.
 
-    Levels are summed once per cube of space, and a neighbourhood adds up the few cubes that cover it.
+    Levels are summed once per cube of space, and a neighbourhood adds up the few cubes that cover it. Only
+    its home cube holds the sensor's own level, and there the largest level is summed apart from the rest.
     A sensor is biased if it reads more than twice, or less than half, of what its neighbours do.
     """
     places = located(sites).select("sensor_id", "position")
@@ -68,20 +73,26 @@ def measure_bias(
         .groupBy("cube", *when)
         .agg(*(F.expr(f"{total}({slot})").alias(f"{total}_{slot}") for slot in _SLOTS for total in ("sum", "count")))
     )
-    asked = hours.select("position", *when).distinct().join(neighbourhoods.cover(), "position")
+    away = neighbourhoods.cover().where(F.col("cube") != neighbourhoods.home())
+    asked = hours.select("position", *when).distinct().join(away, "position")
     around = (
         join_summary(asked, cubes, ["cube", *when])
         .groupBy("position", *when)
         .agg(*(F.sum(name).alias(name) for name in cubes.columns if name not in ("cube", *when)))
     )
+    at_home = hours.withColumn("home", neighbourhoods.home())
+    at_home = join_summary(at_home, _sums_with_and_without_largest(at_home, ["home", *when]), ["home", *when])
 
     def comparison(slot: str) -> Column:
-        others = F.col(f"count_{slot}") - 1
-        mean = F.when(others >= min_neighbours, (F.col(f"sum_{slot}") - F.col(slot)) / others)
-        return F.struct(F.col(slot).alias("own"), mean.alias("others"))
+        own, housemates = F.col(slot), F.col(f"count_all_{slot}") - 1
+        alone_largest = (F.abs(own) == F.col(f"largest_{slot}")) & (F.col(f"count_rest_{slot}") == housemates)
+        nearest = F.when(alone_largest, F.zeroifnull(f"sum_rest_{slot}")).otherwise(F.col(f"sum_all_{slot}") - own)
+        others = housemates + F.zeroifnull(f"count_{slot}")
+        mean = F.when(others >= min_neighbours, (nearest + F.zeroifnull(f"sum_{slot}")) / others)
+        return F.struct(own.alias("own"), mean.alias("others"))
 
     series = (
-        join_summary(hours, around, ["position", *when])
+        join_summary(at_home, around, ["position", *when], "left")
         .select(*SERIES, F.inline(F.array(*map(comparison, _SLOTS))))
         .where(F.col("others").isNotNull())
         .groupBy(*SERIES)
@@ -92,6 +103,18 @@ def measure_bias(
     return series.where(F.col("windows") >= min_windows).withColumns(verdict)
 
 
+def _sums_with_and_without_largest(hours: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group and slot: the ``largest`` size of a level, and the sum and count of ``all`` and of the ``rest``."""
+    largest = {f"largest_{slot}": F.max(F.abs(slot)) for slot in _SLOTS}
+    figures = (
+        F.expr(f"{total}({levels})").alias(f"{total}_{part}_{slot}")
+        for slot in _SLOTS
+        for part, levels in (("all", slot), ("rest", f"if(abs({slot}) < largest_{slot}, {slot}, NULL)"))
+        for total in ("sum", "count")
+    )
+    return with_group_totals(hours, keys, **largest).groupBy(*keys, *largest).agg(*figures)
+
+
 def _hours_side_by_side(levels: DataFrame) -> DataFrame:
     """One row per series and hour with a column per window, which makes every later join twelve times smaller."""
     start = F.unix_micros("window_start")

@@ -63,17 +63,28 @@ def derive_stays(measurements: DataFrame) -> DataFrame:
 def locate_levels(history: DataFrame, stays: DataFrame, register: DataFrame) -> DataFrame:
     """Every level with the location at which its sensor stood when the window began, and the ``location_source``.
 
-    That is ``observed`` during a stay. Before a sensor's first stay, or without any, it is the ``register``,
-    or else ``unknown``. Those spans are added to the stays, so each level falls into exactly one.
+    That is ``observed`` during a stay. Before the first stay it is that stay's location, as ``first_observed``.
+    The ``register`` tells where a sensor is now, so it counts only for one that was never observed, or if its entry
+    is older than the first stay. Failing all these it is ``unknown``. Each level falls into exactly one such span.
     """
-    first_stays = stays.groupBy("sensor_id").agg(F.min("valid_from").alias("valid_to"))
-    fallback = F.when(F.col("location_id").isNotNull(), "register").otherwise("unknown")
+    first_stays = stays.groupBy("sensor_id").agg(
+        F.min("valid_from").alias("valid_to"), F.min_by("location_id", "valid_from").alias("first_location")
+    )
+    first_seen = F.col("valid_to")
+    by_register = F.col("location_id").isNotNull() & (first_seen.isNull() | (F.col("updated_at") < first_seen))
+    source = F.when(by_register, "register").when(first_seen.isNotNull(), "first_observed").otherwise("unknown")
     unobserved = (
         history.select("sensor_id")
         .distinct()
         .join(first_stays, "sensor_id", "left")
-        .join(register.select("sensor_id", "location_id"), "sensor_id", "left")
-        .withColumns({"valid_from": start_of_time(), "location_source": fallback})
+        .join(register, "sensor_id", "left")
+        .select(
+            "sensor_id",
+            start_of_time().alias("valid_from"),
+            "valid_to",
+            F.when(by_register, F.col("location_id")).otherwise(F.col("first_location")).alias("location_id"),
+            source.alias("location_source"),
+        )
     )
     observed = stays.withColumn("location_source", F.lit("observed")).select(*unobserved.columns)
     spans = unobserved.union(observed).withColumn("valid_to", F.coalesce("valid_to", end_of_time()))

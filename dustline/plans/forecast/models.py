@@ -1,10 +1,11 @@
 """What the Spark ML jobs share: time-of-day features, and training a model into a folder."""
 
+import logging
 import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from dustline.functions.numbers import root_mean_square
 from dustline.functions.times import DAY, micros
 
+logger = logging.getLogger(__name__)
+
 DAILY_CYCLE = tuple(f"{wave}_{per_day}" for per_day in (1, 2) for wave in ("sin", "cos"))
 
 
@@ -26,24 +29,27 @@ def ridge_regression() -> GeneralizedLinearRegression:
     return GeneralizedLinearRegression(family="gaussian", link="identity", regParam=1e-3)
 
 
-def train_and_save(
-    estimator: Estimator, training: DataFrame, features: Sequence[str], path: str, prior: Sequence[float] = (0.0,)
-) -> PipelineModel:
+def train_and_save(estimator: Estimator, training: DataFrame, features: Sequence[str], path: str) -> PipelineModel:
     """Fit the estimator to ``label``, save the model at ``path`` and return it.
 
-    Without training rows the model is fitted to the ``prior`` labels at all-zero features. It then
-    answers neutrally, and a new network's jobs can start before it has a history.
+    Without training rows nothing is fitted. A stand-in that always predicts 0 is saved instead, with a warning,
+    so that a new network's jobs can start before it has a history. ``is_trained`` tells the two apart.
     """
     training = training.select("label", *features)
-    if training.isEmpty():
-        zeros = (F.lit(0.0).alias(name) for name in features)
-        training = training.sparkSession.range(1).select(F.explode(F.lit(list(prior))).alias("label"), *zeros)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = Pipeline(stages=[assembler, estimator]).fit(training)
+    if training.isEmpty():
+        logger.warning("There are no training rows, so the model at %s is untrained.", path)
+        model = PipelineModel([assembler, SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
+    else:
+        model = Pipeline(stages=[assembler, estimator]).fit(training)
     model.save(path)
     return model
 
 
+def is_trained(model: PipelineModel) -> bool:
+    return not isinstance(model.stages[-1], SQLTransformer)
+
+
 def evaluate_forecast(scored: DataFrame, baseline: str, training: DataFrame) -> DataFrame:
     """One row with the errors of ``predicted`` against ``actual``, and those of repeating ``baseline``."""
     error, baseline_error = F.col("predicted") - F.col("actual"), F.col(baseline) - F.col("actual")

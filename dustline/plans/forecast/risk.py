@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from dustline.domain import ALERT_THRESHOLD, REPORT_KEY
 from dustline.plans.forecast.examples import LAGS, data_set, has_target, time_cut, with_target
-from dustline.plans.forecast.models import daily_cycle, train_and_save
+from dustline.plans.forecast.models import daily_cycle, is_trained, train_and_save
 from dustline.plans.history import read_levels
 from dustline.session import save, scratch_folder
 
 # The area under the ROC curve is taken over this many bands of risk.
 RISK_BANDS = 10_000
+UNTRAINED_RISK = 0.5
 
 
 def train_alert_risk(levels: DataFrame, folder: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
@@ -36,9 +37,9 @@ def train_alert_risk(levels: DataFrame, folder: str, threshold: float = ALERT_TH
     )
     training, test = (prepared.where(F.col("data_set") == name) for name in ("train", "test"))
     estimator = LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-4)
-    model = train_and_save(estimator, training, list(features), f"{folder}/model", prior=(0.0, 1.0))
+    model = train_and_save(estimator, training, list(features), f"{folder}/model")
 
-    risk = vector_to_array("probability")[1]
+    risk = vector_to_array("probability")[1] if is_trained(model) else F.lit(UNTRAINED_RISK)
     scored = model.transform(test).select(*REPORT_KEY, became_alert.alias("became_alert"), risk.alias("risk"))
     predictions = save(scored, f"{folder}/predictions")
     save(evaluate_risk(predictions), f"{folder}/evaluation")

@@ -4,11 +4,11 @@ Dust varies by factors, not by amounts, so the model works on asinh(level): a lo
 defined at and below zero. It predicts the coming hour's change from how far the series is off its
 typical level, its recent course, the time of day and whether the sensor is indoors.
 
-A run's folder holds ``levels`` (its input, with lags and targets), ``profiles`` (fences, typical level and
-scale of each series), ``prepared`` (the cleaned and normalized examples by data set), ``model``,
-``predictions`` and ``evaluation``.
+A run's folder holds ``profiles`` (fences, typical level and scale of each series), ``prepared`` (the cleaned
+and normalized examples by data set), ``model``, ``predictions`` and ``evaluation``.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -21,10 +21,19 @@ from dustline.domain import REPORT_KEY, SERIES
 from dustline.functions.numbers import clamp, finite
 from dustline.operators.groups import broadcast_if_few, join_summary
 from dustline.plans.forecast.examples import LAGS, data_set, has_target, time_cut, with_target
-from dustline.plans.forecast.models import DAILY_CYCLE, daily_cycle, evaluate_forecast, ridge_regression, train_and_save
+from dustline.plans.forecast.models import (
+    DAILY_CYCLE,
+    daily_cycle,
+    evaluate_forecast,
+    is_trained,
+    ridge_regression,
+    train_and_save,
+)
 from dustline.plans.forecast.preparation import outlier_bounds, scaling_parameters, within_bounds
 from dustline.plans.history import read_levels, read_sites
-from dustline.session import save, save_split, scratch_folder
+from dustline.session import save, save_split, scratch_folder, scratch_scope
+
+logger = logging.getLogger(__name__)
 
 # A forecast stays within about a factor of twenty of the current level.
 MAX_CHANGE = 3.0
@@ -39,7 +48,10 @@ class LevelForecast:
 
     @staticmethod
     def load(spark: SparkSession, folder: str) -> "LevelForecast":
-        return LevelForecast(PipelineModel.load(f"{folder}/model"), spark.read.parquet(f"{folder}/profiles"))
+        model = PipelineModel.load(f"{folder}/model")
+        if not is_trained(model):
+            logger.warning("The forecast in %s is untrained, and will only repeat each level.", folder)
+        return LevelForecast(model, spark.read.parquet(f"{folder}/profiles"))
 
     def predict(self, levels: DataFrame) -> DataFrame:
         """Add ``predicted`` to levels, batch or stream. They need lag columns if the model was trained with lags."""
@@ -54,6 +66,7 @@ class LevelForecast:
         return self.model.transform(prepared).withColumn("predicted", F.coalesce(moved, level))
 
 
+@scratch_scope()
 def train_forecast(
     levels: DataFrame, sites: DataFrame | None, folder: str, lags: Mapping[str, timedelta] = LAGS
 ) -> DataFrame:
@@ -62,7 +75,8 @@ def train_forecast(
     Fences, scales and the model are learned from levels up to the cut only. Outliers are removed from
     the training set but stay in the test set, as they will in production. Null levels are skipped.
     """
-    lagged = save(with_target(levels, lags), f"{folder}/levels").where(F.col("pollution_level").isNotNull())
+    history = save(with_target(levels, lags))
+    lagged = history.where(F.col("pollution_level").isNotNull())
     examples = lagged.where(has_target())
     cut = time_cut(examples)
     profiles = save(_profiles(lagged.where(F.col("window_start") <= cut), sites), f"{folder}/profiles")
@@ -82,7 +96,8 @@ def train_forecast(
 
     scored = forecast.score(test).withColumnRenamed("target_level", "actual")
     predictions = save(scored.select(*REPORT_KEY, "pollution_level", "actual", "predicted"), f"{folder}/predictions")
-    save(evaluate_forecast(predictions, "pollution_level", training), f"{folder}/evaluation")
+    evaluation = evaluate_forecast(predictions, "pollution_level", training)
+    save(evaluation.withColumn("history_windows", history.agg(F.count("*")).scalar()), f"{folder}/evaluation")
     return predictions
 
 

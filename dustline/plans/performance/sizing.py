@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustline.domain import DEFAULT_LATENESS, SERIES
-from dustline.functions.times import HOUR, MINUTE, floor_time, micros, shifted
+from dustline.functions.times import HOUR, MILLISECOND, MINUTE, floor_time, micros, shifted
 from dustline.plans.performance.runs import RUN, progress_documents
 from dustline.plans.reports import report_window
 from dustline.sources.messages import pollution_readings
@@ -41,26 +41,38 @@ def count_open_windows(measurements: DataFrame, lateness: timedelta) -> DataFram
 
 
 def measure_utilization(metrics: DataFrame) -> DataFrame:
-    """Per run and hour: the time spent in batches, as a share of that from the first one's start to the last one's end.
+    """Per run and hour: the time spent in batches, as a share of the part of the hour in which the run was alive.
 
-    A batch belongs to the hour in which it starts, and counts once however often it was logged.
+    A run lives from the start of its first batch to the end of its last, and gets 0 for an idle hour in between.
+    A batch is counted where it starts, once however often it was logged, and its time is split at the hour's edges.
     """
-    start, duration = F.unix_millis("logged_ts"), F.col("batch_duration")
-    return (
+    began, hour = F.unix_millis("logged_ts"), [*RUN, "hour_start"]
+    batches = (
         progress_documents(metrics)
-        .where(duration > 0)
-        .groupBy(*RUN, "logged_ts")
-        .agg(F.max(duration).alias("batch_duration"))
-        .groupBy(*RUN, floor_time("logged_ts", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("batches"),
-            F.sum(duration).alias("busy_ms"),
-            (F.max(start + duration) - F.min(start)).alias("elapsed_ms"),
-        )
+        .groupBy(*RUN, began.alias("began"))
+        .agg(F.max(began + F.greatest("batch_duration", F.lit(0))).alias("ended"))
+    )
+    alive = _by_hour(batches.groupBy(*RUN).agg(F.min("began").alias("began"), F.max("ended").alias("ended")))
+    starts_here = F.col("began") >= F.unix_millis("hour_start")
+    busy = _by_hour(batches).groupBy(*hour).agg(F.count_if(starts_here).alias("batches"), F.sum("ms").alias("busy_ms"))
+    return (
+        alive.join(busy, hour, "left")
+        .fillna(0, ["batches", "busy_ms"])
+        .select(*hour, "batches", "busy_ms", F.col("ms").alias("elapsed_ms"))
         .withColumn("utilization", F.col("busy_ms") / F.col("elapsed_ms"))
     )
 
 
+def _by_hour(spans: DataFrame) -> DataFrame:
+    """One row for each hour that a span from ``began`` to ``ended`` has some ``ms`` in."""
+    length = HOUR // MILLISECOND
+    first, last = (F.floor(F.col(edge) / length) for edge in ("began", "ended"))
+    start = F.col("hour") * length
+    overlap = F.least("ended", start + length) - F.greatest("began", start)
+    hours = spans.withColumn("hour", F.explode(F.sequence(first, last)))
+    return hours.withColumns({"hour_start": F.timestamp_millis(start), "ms": overlap}).where(F.col("ms") > 0)
+
+
 def open_window_counts(spark: SparkSession, data_dir: str, lateness: timedelta = DEFAULT_LATENESS) -> DataFrame:
     """The size of the monitor's state under a given lateness, and how fast it would grow without one."""
     return count_open_windows(read_measurements(spark, data_dir), lateness)

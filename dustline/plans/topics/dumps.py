@@ -1,36 +1,84 @@
-"""Replay or backfill: publish dumped measurements to the input topic."""
+"""Replay or backfill: publish dumped measurements to the input topic, and account for everything else in the dumps."""
 
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dustline.functions.documents import text_or_integer, with_document
 from dustline.session import save
 from dustline.sources.schemas import MEASUREMENT
-from dustline.sources.stores import append_once, new_label
-from dustline.sources.topics import publish_messages
+from dustline.sources.stores import append_once, new_label, read_appended
+from dustline.sources.topics import Broker, publish_messages
+
+# Why an entry is set aside, and why all or the rest of a file is.
+NOT_OBJECT, NO_SENSOR = "not_object", "no_sensor"
+UNREADABLE_FILE, CUT_OFF_FILE = "unreadable_file", "cut_off_file"
 
 
 def read_dumps(spark: SparkSession, path: str) -> DataFrame:
-    """The entries of JSON files that each hold one array of measurements.
+    """The entries of files that each hold one JSON array: ``dump_file``, ``payload`` byte for byte, null ``damage``.
 
-    A JSON array cannot be split, so each file is read by one task: dump into many files of moderate size.
+    What follows the last complete entry of a broken file is one more row, with its ``damage``. Spark's own reader
+    would lose the whole file over one bad entry. An array cannot be split, so each file is read by one task: dump
+    into many files of moderate size.
     """
-    return spark.read.schema(MEASUREMENT).option("multiLine", True).json(path)
+
+    def split(text: str) -> Iterator[tuple[str, str | None]]:
+        decoder, between = json.JSONDecoder(parse_int=str, strict=False), re.compile(r"[ \t\r\n]*([\[\],]?)[ \t\r\n]*")
+        mark = between.match(text, text.startswith("﻿"))
+        if mark[1] != "[":
+            yield text, UNREADABLE_FILE
+            return
+        if text.startswith("]", mark.end()):
+            mark = between.match(text, mark.end())
+        while mark[1] in ("[", ","):
+            try:
+                end = decoder.raw_decode(text, mark.end())[1]
+            except (ValueError, RecursionError):
+                break
+            yield text[mark.end() : end], None
+            mark = between.match(text, end)
+        if mark[1] != "]" or mark.end() < len(text):
+            yield text[mark.end() :], UNREADABLE_FILE if mark[1] == "]" else CUT_OFF_FILE
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"dump_file": pa.string(), "payload": pa.binary(), "damage": pa.string()})
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            parts = list(split(file["content"].decode(errors="surrogateescape")))
+            payloads = [text.encode(errors="surrogateescape") for text, _ in parts]
+            yield pa.record_batch([[file["path"]] * len(parts), payloads, [damage for _, damage in parts]], schema=schema)
+
+    files = spark.read.load(path, "binaryFile").select("path", "content")
+    return files.mapInArrow(entries, "dump_file string, payload binary, damage string")
 
 
 def publish_dumps(spark: SparkSession, dumps: str, topic: str, set_aside: str, label: str | None = None) -> None:
-    """Publish every entry of a folder of JSON dumps as a message keyed by its sensor.
+    """Publish every sound entry of a folder of JSON dumps, unchanged, as a message keyed by its sensor.
 
-    Entries without a sensor id go to ``set_aside`` with the name of their file. Running again with the
-    same ``label`` adds nothing to a folder that already has it.
+    Undeclared fields and the schema version stay, so the version router can read the topic. An entry that is no
+    object or has no sensor id goes to ``set_aside`` with its file and a ``reason``, as does the unreadable part of
+    a file. The outputs are counted against the input. Running again with the same ``label`` adds nothing to a folder
+    that already has it.
     """
     label = label or new_label()
-    messages = save(
-        read_dumps(spark, dumps).select(
-            F.col("sensor.id").cast("binary").alias("message_key"),
-            F.to_json(F.struct(*MEASUREMENT.fieldNames())).cast("binary").alias("payload"),
-            F.col("_metadata.file_path").alias("dump_file"),
-        )
+    sensor = text_or_integer(F.col("payload").cast("string"), "sensor", "id")
+    reason = F.when(F.col("document").isNull(), NOT_OBJECT).when(F.col("message_key").isNull(), NO_SENSOR)
+    entries = save(
+        with_document(read_dumps(spark, dumps), MEASUREMENT)
+        .withColumn("message_key", F.when(F.col("document.sensor.id").isNotNull(), sensor).cast("binary"))
+        .select("message_key", "payload", "dump_file", F.coalesce("damage", reason).alias("reason"))
     )
-    has_key = F.col("message_key").isNotNull()
-    append_once(messages.where(~has_key).drop("message_key"), set_aside, label)
-    publish_messages(messages.where(has_key), topic, label)
+    sound = entries.where(F.col("reason").isNull())
+    append_once(entries.where(F.col("reason").isNotNull()).drop("message_key"), set_aside, label)
+    publish_messages(sound, topic, label)
+
+    def written(folder: str) -> int:
+        return read_appended(spark, f"{folder}/{label}", "payload binary").count()
+
+    published, kept_back, read = sound.count() if Broker.at(topic) else written(topic), written(set_aside), entries.count()
+    if published + kept_back != read:
+        raise RuntimeError(f"{read} entries were read, but {label} has {published} published and {kept_back} set aside.")

@@ -35,13 +35,30 @@ def _undeclared_paths(node: Column, declared: StructType | ArrayType, path: str)
     return F.concat(F.transform(unknown, lambda name: F.concat(F.lit(f"{path}."), name)), *deeper)
 
 
+def _undeclared_paths_in_text(text: Column, declared: StructType | ArrayType, path: str) -> Column:
+    """The same from JSON text. That takes a parse at each level, but unlike a variant it may repeat a key."""
+    if isinstance(declared, ArrayType):
+        items = F.coalesce(F.from_json(text, "array<string>"), F.array())
+        inside = declared.elementType
+        return F.flatten(F.transform(items, lambda item: _undeclared_paths_in_text(item, inside, f"{path}[]")))
+    unknown = _undeclared(F.json_object_keys(text), declared)
+    deeper = (
+        _undeclared_paths_in_text(F.get_json_object(text, f"$.{name}"), member, f"{path}.{name}")
+        for name, member in _nested(declared).items()
+    )
+    return F.concat(F.transform(unknown, lambda name: F.concat(F.lit(f"{path}."), name)), *deeper)
+
+
 def unknown_fields(records: DataFrame) -> DataFrame:
     """One row per message and ``field_path`` that the measurement schema does not declare, batch or stream."""
-    nested, document = _nested(MEASUREMENT), F.col("document")
-    paths = F.concat(
-        _undeclared(F.json_object_keys(F.col("payload").cast("string")), MEASUREMENT),
-        *(_undeclared_paths(document[name], member, name) for name, member in nested.items()),
-    )
+    nested, document, text = _nested(MEASUREMENT), F.col("document"), F.col("payload").cast("string")
+
+    def inside(name: str) -> Column:
+        from_text = _undeclared_paths_in_text(F.get_json_object(text, f"$.{name}"), nested[name], name)
+        from_variant = _undeclared_paths(document[name], nested[name], name)
+        return F.when(F.is_variant_null(document[name]), from_text).otherwise(from_variant)
+
+    paths = F.concat(_undeclared(F.json_object_keys(text), MEASUREMENT), *map(inside, nested))
     return (
         with_document(records, json_object(**dict.fromkeys(nested, VariantType())))
         .where(document.isNotNull())

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_of_scope: ContextVar[list[Location]] = ContextVar("scratch_of_scope")
+
 
 def build_session(
     app_name: str = "dustline", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -58,8 +61,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder inside the shared one. It lasts as long as the application."""
-    return Location(spark, shared_folder(spark)).make_temporary_child(f"dustline-{uuid.uuid4().hex}").path
+    """Make a new, empty folder inside the shared one. It lasts as long as the application or the ``scratch_scope``."""
+    folder = Location(spark, shared_folder(spark)).make_temporary_child(f"dustline-{uuid.uuid4().hex}")
+    _scratch_of_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within a block, so that a long-lived job piles none up."""
+    made: list[Location] = []
+    token = _scratch_of_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_of_scope.reset(token)
+        for folder in made:
+            folder.remove_if_temporary()
 
 
 def save(frame: DataFrame, path: str | None = None) -> DataFrame:

@@ -33,12 +33,24 @@ class Location:
         """The folder's entries in order, without the hidden ones that Spark skips too."""
         if not self.exists():
             return []
+        return [name for name in self._relative(self._fs.listStatus(self._path)) if not name.startswith(("_", "."))]
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a pattern such as ``*/*``, relative to it and in order."""
+        return self._relative(self._fs.globStatus((self / pattern)._path))
+
+    def _relative(self, statuses) -> list[str]:
+        if not statuses:
+            return []
         # A table may have thousands of batches, so their paths come over from the JVM as one text: {a,b,c}.
         apache = self.spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
-        listing = "," + apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
-        found = listing.split(f",{paths[0].getParent()}/")[1:] if paths else []
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        listing = "," + apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(statuses))[1:-1]
+        return sorted(listing.split(f",{self._fs.makeQualified(self._path)}/")[1:])
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
 
     def matches_anything(self) -> bool:
         """Whether the path, read as a glob pattern, names any file or folder."""
@@ -57,6 +69,11 @@ class Location:
         self._fs.deleteOnExit(child._path)
         return child
 
+    def remove_if_temporary(self) -> None:
+        """Remove a folder from ``make_temporary_child`` before the application ends. Any other is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
     def rename_to(self, target: "Location") -> None:
         """Give this file or folder a name that is still free."""
         if target.exists():

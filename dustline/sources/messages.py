@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dustline.domain import POLLUTANTS
+from dustline.domain import POLLUTANTS, SERIES
 from dustline.functions.columns import all_present, with_column_once
 from dustline.functions.documents import with_document
 from dustline.functions.numbers import parse_reading
@@ -16,6 +16,7 @@ from dustline.sources.schemas import MEASUREMENT
 RECORD_KEY = ("topic_partition", "topic_offset")
 RECORD_COLUMNS = ("topic_offset", "topic_partition", "message_key", "payload", "ingest_ts")
 MEASUREMENT_COLUMNS = ("record_id", "measurement_id", "event_ts", "location", "sensor", "sensordatavalues", "ingest_ts")
+READING_COLUMNS = (*SERIES, "event_ts", "ingest_ts", "reading")
 
 # The columns of a decoded message, and where in the JSON they come from.
 _JSON_PATHS = {
@@ -53,12 +54,19 @@ def decode_messages(records: DataFrame, schema: StructType = MEASUREMENT) -> Dat
     paths = {name: path for name, path in _JSON_PATHS.items() if path.partition(".")[0] in schema.fieldNames()}
     decoded = (
         with_version(records, schema)
-        .withColumn("record_id", F.shiftleft("topic_offset", PARTITION_BITS).bitwiseOR(F.col("topic_partition")))
+        .withColumn("record_id", _record_id())
         .withColumns({name: F.col(f"document.{path}") for name, path in paths.items()})
     )
     return with_column_once(decoded, "event_ts", parse_sensor_time(F.col("document.timestamp"))).drop("document")
 
 
+def _record_id() -> Column:
+    offset, partition = F.col("topic_offset"), F.col("topic_partition")
+    fits = offset.between(0, 2 ** (63 - PARTITION_BITS) - 1) & partition.between(0, 2**PARTITION_BITS - 1)
+    complaint = F.format_string("Partition %d and offset %d do not fit into a record id.", partition, offset)
+    return F.when(~fits, F.raise_error(complaint)).otherwise(F.shiftleft(offset, PARTITION_BITS).bitwiseOR(partition))
+
+
 def is_pollutant(element: Column) -> Column:
     """Whether an element of ``sensordatavalues`` is typed exactly as one of the pollutants."""
     return element["value_type"].isin(*POLLUTANTS)

@@ -67,4 +67,7 @@ TABLES = {
         test_id bigint, app_id bigint, started_at timestamp, n_sensors int, msg_p_s int,
         p_extra double, p_missing double, p_wrong double""",
     "benchmark_lines": "file_name string, line_no bigint, suite string, line_text string",
+    "consumer_log": """
+        log_id bigint, consumer_id string, batch_no bigint, topic_partition int, topic_offset bigint,
+        processed_ts timestamp""",
 }

@@ -5,9 +5,11 @@ one rename; a write whose label is already there is skipped. Nothing is overwrit
 Spark's own streaming checkpoints this needs an atomic rename and one writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ from dustline.sources.files import Location
 _VERSIONED_MARK = "_versioned"
 _WHOLE_TABLE = "all"
 
+# A part with this ending holds changes to its day. The file names the key and recency that they are merged by.
+_DELTA = "-delta"
+_MERGE_RULE = "_merge_rule"
+
 
 def new_label() -> str:
     """A label that no other write has, and that sorts after those made earlier."""
@@ -69,22 +75,15 @@ def load_parquet(reader: DataFrameReader | DataStreamReader, table: Location, sc
 
 def list_superseded(spark: SparkSession, table: str) -> list[str]:
     """List the folders of a versioned table that later updates have replaced, and that retention may remove."""
-    root, later, superseded = Location(spark, table), set(), []
-    versions = root.names() if _is_versioned(root) else []
-    for name in reversed(versions):
-        parts = set((root / name).names())
-        if parts <= later and name != versions[-1]:
-            superseded.append((root / name).path)
-        else:
-            superseded += [(root / name / part).path for part in parts & later]
-        later |= parts
-    return sorted(superseded)
+    stored = VersionedTable(spark, table, "")
+    return stored.superseded() if _is_versioned(stored.root) else []
 
 
 class VersionedTable:
-    """A table that is updated by writing new versions of it, or of the days that changed.
+    """A table that is updated by writing new versions of it, of the days that changed, or deltas to those days.
 
-    The table is the newest version of each day, so an update costs as much as the days it touches.
+    The table is the newest version of each day with the deltas after it. Its folders are listed once per object,
+    so the one writer should keep its object, and a reader should take a new one to see later updates.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, day: Column | None = None):
@@ -93,48 +92,102 @@ class VersionedTable:
 
     def labels(self) -> list[str]:
         """The labels of all updates so far, oldest first."""
-        return [version.partition("-")[2] for version in self.root.names()]
+        return [version.partition("-")[2] for version in self._versions]
 
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
-        """The current rows of the table, or of some of its days."""
-        wanted = None if days is None else _day_parts(days)
-        current: dict[str, str] = {}
-        for version in reversed(self.root.names()):
-            for part in (self.root / version).names():
-                if wanted is None or part in wanted:
-                    current.setdefault(part, f"{self.root.path}/{version}/{part}")
-            if _WHOLE_TABLE in current or current.keys() == wanted:
-                break
-        return _read_folders(self.spark, list(current.values()), self.schema)
+        """The current rows of the table, or of some of its days. Only days with deltas are shuffled."""
+        parts = [layers for part, layers in self._layers.items() if days is None or part in _day_parts(days)]
+        settled = self._read([layers[0] for layers in parts if len(layers) == 1])
+        layered = [folder for layers in parts if len(layers) > 1 for folder in layers]
+        if not layered:
+            return settled
+        version = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -3)
+        rule = json.loads((self.root / _MERGE_RULE).read_bytes())
+        return settled.unionByName(_winners(self._read(layered).withColumn("_layer", version), **rule))
+
+    def superseded(self) -> list[str]:
+        """The folders that no read needs any more. The last version stays, since it numbers the next."""
+        needed = {folder for layers in self._layers.values() for folder in layers}
+        in_use = {folder.partition("/")[0] for folder in needed} | set(self._versions[-1:])
+        replaced = [part for part in self._parts() if part not in needed and part.partition("/")[0] in in_use]
+        return sorted(f"{self.root.path}/{name}" for name in (*replaced, *(set(self._versions) - in_use)))
 
     def replace(self, rows: DataFrame, label: str, days: Sequence[str] = ()) -> None:
         """Make ``rows`` the new content of their days, or of a table without days.
 
         Any of ``days`` that has no row among them becomes empty.
         """
+        self._add_version(rows, label, self.day, days)
+
+    def upsert(
+        self, changes: DataFrame, label: str, key: Sequence[str], recency: Sequence[str] = (), max_deltas: int = 0
+    ) -> None:
+        """Merge rows in. Per key the greatest ``recency`` wins, and on a tie the new row.
 
+        A day that is already stored gets just its changes, until it has ``max_deltas`` of them; then it is rewritten.
+        All deltas of a table must have the same key and recency.
+        """
+        if label in self.labels():
+            return
+        days, part, deferred = None, self.day, []
+        if self.day is not None:
+            days = distinct_days(changes, self.day)
+            deferred = [day for day in days if 0 < len(self._layers.get(f"day={day}", ())) <= max_deltas]
+        if deferred:
+            self._agree_on({"key": list(key), "recency": list(recency)})
+            days = [day for day in days if day not in deferred]
+            part = F.concat(self.day, F.when(self.day.isin(deferred), _DELTA).otherwise(""))
+        both = changes.withColumn("_layer", F.lit(1)).unionByName(self.read(days).withColumn("_layer", F.lit(0)))
+        self._add_version(_winners(both, key, recency), label, part)
+
+    @cached_property
+    def _versions(self) -> list[str]:
+        return self.root.names()
+
+    @cached_property
+    def _layers(self) -> dict[str, list[str]]:
+        """For each part, the folders of its newest full version and of the deltas since."""
+        return _stack({}, self._parts())
+
+    def _parts(self) -> list[str]:
+        return self.root.glob("[0-9]*/[^_.]*")
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return _read_folders(self.spark, [f"{self.root.path}/{folder}" for folder in folders], self.schema)
+
+    def _agree_on(self, rule: dict[str, list[str]]) -> None:
+        self.root.add_file(_MERGE_RULE, json.dumps(rule).encode())
+        if json.loads((self.root / _MERGE_RULE).read_bytes()) != rule:
+            raise ValueError(f"The deltas of {self.root.path} are merged by another key or recency.")
+
+    def _add_version(self, rows: DataFrame, label: str, part: Column | None, days: Sequence[str] = ()) -> None:
         def write(draft: Location) -> None:
-            _write(rows, draft / _WHOLE_TABLE if self.day is None else draft, self.day)
-            for part in _day_parts(days):
-                (draft / part).make_folder()
+            _write(rows, draft / _WHOLE_TABLE if part is None else draft, part)
+            for name in _day_parts(days):
+                (draft / name).make_folder()
 
-        versions = self.root.names()
+        versions, layers = self._versions, self._layers
         if versions and not _is_versioned(self.root):
             raise ValueError(f"{self.root.path} already holds a table that is not versioned.")
-        if not any(version.partition("-")[2] == label for version in versions):
-            number = int(versions[-1].partition("-")[0]) + 1 if versions else 0
+        if label not in self.labels():
+            version = f"{int(versions[-1].partition('-')[0]) + 1 if versions else 0:012d}-{label}"
             self.root.add_file(_VERSIONED_MARK)
-            self.root.add_once(f"{number:012d}-{label}", write)
+            _stack(layers, [f"{version}/{name}" for name in self.root.add_once(version, write).names()])
+            versions.append(version)
 
-    def upsert(self, changes: DataFrame, label: str, key: Sequence[str], recency: Sequence[str] = ()) -> None:
-        """Merge rows in. Per key the greatest ``recency`` wins, and on a tie the new row."""
-        if label in self.labels():
-            return
-        stored = self.read(None if self.day is None else distinct_days(changes, self.day))
-        values = F.struct(*(name for name in stored.columns if name not in key))
-        both = stored.withColumn("_is_new", F.lit(False)).unionByName(changes.withColumn("_is_new", F.lit(True)))
-        winners = both.groupBy(*key).agg(F.max_by(values, F.struct(*recency, "_is_new")).alias("winner"))
-        self.replace(winners.select(*key, "winner.*"), label)
+
+def _stack(layers: dict[str, list[str]], folders: Sequence[str]) -> dict[str, list[str]]:
+    """Put ``version/part`` folders, oldest first, on the layers of their parts."""
+    for folder in folders:
+        part = folder.partition("/")[2].removesuffix(_DELTA)
+        layers[part] = [*layers.get(part, ()), folder] if folder.endswith(_DELTA) else [folder]
+    return layers
+
+
+def _winners(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """Per key, the row of the greatest recency and then of the greatest ``_layer``."""
+    values = F.struct(*(name for name in rows.columns if name not in (*key, "_layer")))
+    return rows.groupBy(*key).agg(F.max_by(values, F.struct(*recency, "_layer")).alias("winner")).select(*key, "winner.*")
 
 
 def _is_versioned(table: Location) -> bool:

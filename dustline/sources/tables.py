@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dustline.sources.files import Location
 from dustline.sources.schemas import TABLES
 from dustline.sources.stores import read_current
 
-# Parquet's default row group, the smallest part of a file that a task can read by itself.
-ROW_GROUP_BYTES = 128 * 2**20
+SPREAD_RECORDS = "spark.dustline.spreadRecords"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,7 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_topic_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored topic whose payloads are about to be decoded."""
-    return spread_records(read_table(spark, data_dir, name), table_path(data_dir, name))
+    return spread_records(read_table(spark, data_dir, name))
 
 
 def read_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +50,12 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(offsets, split).select("file_name", line_no.alias("line_no"), "line_text")
 
 
-def spread_records(records: DataFrame, path: str) -> DataFrame:
-    """Deal topic records out to all cores if their files are too small to keep each core busy.
+def spread_records(records: DataFrame) -> DataFrame:
+    """Deal topic records out to all cores before they are decoded, if the session sets ``SPREAD_RECORDS``.
 
-    Decoding a payload costs far more than moving it. A large topic has splits enough and is not shuffled.
+    That pays for input with fewer splits than there are cores, since decoding a payload costs more than moving it.
     """
     spark = records.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if cores == 1 or Location(spark, path).size() >= cores * ROW_GROUP_BYTES:
+    if spark.conf.get(SPREAD_RECORDS, "false").lower() != "true":
         return records
-    return records.repartition(cores, "topic_offset")
+    return records.repartition(spark.sparkContext.defaultParallelism, "topic_offset")

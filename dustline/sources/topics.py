@@ -8,6 +8,7 @@ a broker receives it at least once.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,9 +34,9 @@ BROKER_COLUMNS = {
     "result_topic": {"topic_offset": "offset", "topic": "topic", "payload": "value", "publish_ts": "timestamp"},
 }
 
-# Spark's row ids hold the row's place in its task in the low 33 bits. Offsets make room for 2^20 tasks.
+# Spark's row ids hold the row's place in its task in the low 33 bits.
 _ROW_IN_TASK = 2**33 - 1
-_MAX_TASKS = 2**20
+_MAX_OFFSET = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,7 @@ def stream_topic(
     if broker := Broker.at(address):
         columns = (F.col(theirs).alias(ours) for ours, theirs in BROKER_COLUMNS[kind].items())
         return broker.subscribe(spark, batch_limit).select(*columns)
-    return spread_records(stream_folder(spark, address, kind, batch_limit, batch_bytes), address)
+    return spread_records(stream_folder(spark, address, kind, batch_limit, batch_bytes))
 
 
 def publish_rows(rows: DataFrame, address: str, label: str) -> None:
@@ -108,7 +109,7 @@ def publish_messages(messages: DataFrame, address: str, label: str) -> None:
     """Publish new sensor messages, given as ``message_key`` and ``payload``."""
     if not Broker.at(address):
         messages = messages.select(
-            _next_offsets(messages.sparkSession, address).alias("topic_offset"),
+            _next_offsets(messages, address).alias("topic_offset"),
             F.pmod(F.hash("message_key"), F.lit(FOLDER_TOPIC_PARTITIONS)).alias("topic_partition"),
             "message_key",
             "payload",
@@ -127,7 +128,7 @@ def publish_results(results: DataFrame, address: str, topic: str, label: str, ke
         records = results.select(F.col("sensor_id").cast("binary").alias("message_key"), payload)
     else:
         records = results.select(
-            _next_offsets(results.sparkSession, address).alias("topic_offset"),
+            _next_offsets(results, address).alias("topic_offset"),
             F.lit(topic).alias("topic"),
             payload,
             F.current_timestamp().alias("publish_ts"),
@@ -140,13 +141,25 @@ def _keys_and_values(records: DataFrame) -> DataFrame:
     return records.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
 
 
-def _next_offsets(spark: SparkSession, path: str) -> Column:
-    """Distinct offsets, with gaps, above all that the folder holds. Labels rise with time."""
-    first = 0
+def _next_offsets(rows: DataFrame, path: str) -> Column:
+    """Consecutive offsets for the rows, after the last that the folder holds.
+
+    Each task numbers its own rows from the count of the tasks before it, so the rows must be saved or cached.
+    """
+    counts = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+    sizes = [counts.get(task, 0) for task in range(max(counts, default=0) + 1)]
+    firsts = list(accumulate(sizes, initial=_last_offset(rows.sparkSession, path) + 1))
+    if firsts[-1] > _MAX_OFFSET:
+        raise OverflowError(f"{path} has no offsets left.")
+    bounds, task = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>"), F.spark_partition_id()
+    offset = F.get(bounds, task) + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+    return F.when(offset < F.get(bounds, task + 1), offset).otherwise(F.raise_error("The rows changed after counting."))
+
+
+def _last_offset(spark: SparkSession, path: str) -> int:
+    """The greatest offset in the newest batch that has any, or -1. Labels rise with time."""
     for label in reversed(Location(spark, path).names()):
         last = read_appended(spark, f"{path}/{label}", "topic_offset bigint").agg(F.max("topic_offset")).first()[0]
         if last is not None:
-            first = last + 1
-            break
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-    return row_in_task * _MAX_TASKS + F.spark_partition_id() + first
+            return last
+    return -1

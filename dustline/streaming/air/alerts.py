@@ -10,7 +10,6 @@ from dustline.functions.times import HOUR, micros, micros_between
 from dustline.plans.air.critical_hours import is_critical
 from dustline.plans.history import read_sites
 from dustline.plans.reports import per_period, report_window
-from dustline.sources.messages import pollution_readings
 from dustline.sources.results import ALERT_TOPIC, measured_results
 from dustline.sources.topics import publish_rows
 from dustline.streaming.replay import Replay
@@ -60,10 +59,10 @@ def start_reading_spikes(
             .drop("slice_start", "in_slice", "at")
         )
 
-    readings = run.in_event_time(pollution_readings(run.measurements(source)), lateness)
+    readings = run.in_event_time(run.readings(source), lateness, every)
     greatest = {"reading": F.max("reading").cast("double")}
     points = settled_slices(readings, "event_ts", SERIES, greatest, every, before=SPIKE_BASELINE)
-    run.start("reading-spikes", points, write_to(output, spikes))
+    run.start_windows("reading-spikes", points, write_to(output, spikes))
 
 
 def start_alert_rate(
@@ -92,10 +91,10 @@ def start_alert_rate(
         publish_rows(hours, output, label)
         publish_rows(hours.where("is_critical"), critical, label)
 
-    readings = run.in_event_time(pollution_readings(run.measurements(source)), lateness)
+    readings = run.in_event_time(run.readings(source), lateness)
     reports = readings.groupBy(*SERIES, report_window().alias("span")).agg(F.avg("reading").alias("level"))
     counts = (F.count("*").alias("reports"), F.count_if(F.col("level") > threshold).alias("alerts"))
-    run.start("alert-rate", per_period(reports, "span", HOUR, "hour_start", ["sensor_id"], *counts), publish)
+    run.start_windows("alert-rate", per_period(reports, "span", HOUR, "hour_start", ["sensor_id"], *counts), publish)
 
 
 def start_notifications(
@@ -123,10 +122,11 @@ def start_notifications(
             .select(*REPORT_KEY, "pollution_level", "location_id", "country", "latitude", "longitude")
         )
 
-    published = run.watermarked(measured_results(run.results(source), ALERT_TOPIC), "window_start", lateness)
+    raised = measured_results(run.results(source), ALERT_TOPIC).select(*REPORT_KEY, "pollution_level", "topic_offset")
+    published = run.watermarked(raised, "window_start", lateness, every)
     first_level = {"pollution_level": F.min_by("pollution_level", "topic_offset")}
     alerts = settled_slices(published, "window_start", SERIES, first_level, every, before=quiet_period)
-    run.start("notifications", alerts, write_to(outbox, onsets))
+    run.start_windows("notifications", alerts, write_to(outbox, onsets))
 
 
 def reading_spikes_stream(spark: SparkSession, data_dir: str) -> DataFrame:

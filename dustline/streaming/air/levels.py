@@ -10,7 +10,6 @@ from dustline.functions.air_index import DEFAULT_BREAKPOINTS, Breakpoints, air_i
 from dustline.functions.times import HOUR, time_window
 from dustline.plans.history import read_sites, with_country
 from dustline.plans.reports import flatten_window, per_period
-from dustline.sources.messages import pollution_readings
 from dustline.streaming.replay import Replay
 from dustline.streaming.runner import StreamRun, write_to
 
@@ -32,10 +31,10 @@ def start_air_index(
     lateness: timedelta = DEFAULT_LATENESS,
 ) -> None:
     """Write each sensor's hourly air-quality index: the worse of its two pollutants on a common scale."""
-    readings = run.in_event_time(pollution_readings(run.measurements(source)), lateness)
+    readings = run.in_event_time(run.readings(source), lateness, HOUR)
     hours = per_period(readings, "event_ts", HOUR, "hour_start", ["sensor_id"], *_pollutant_means())
     indexed = hours.withColumns(air_index(F.col("p1_mean"), F.col("p2_mean"), breakpoints))
-    run.start("air-index", indexed, write_to(output))
+    run.start_windows("air-index", indexed, write_to(output))
 
 
 def start_rolling_hour(
@@ -43,12 +42,12 @@ def start_rolling_hour(
 ) -> None:
     """Every five minutes, write each sensor's means over the last hour and whether either is above the threshold."""
     hours = (
-        run.in_event_time(pollution_readings(run.measurements(source)), lateness)
+        run.in_event_time(run.readings(source), lateness)
         .groupBy("sensor_id", time_window("event_ts", HOUR, REPORT_SLIDE))
         .agg(F.count("*").alias("readings"), *_pollutant_means())
         .withColumn("is_alert", F.greatest("p1_mean", "p2_mean") > threshold)
     )
-    run.start("rolling-hour", flatten_window(hours), write_to(output))
+    run.start_windows("rolling-hour", flatten_window(hours), write_to(output))
 
 
 def start_country_levels(
@@ -79,9 +78,9 @@ def start_country_levels(
             )
         )
 
-    readings = run.in_event_time(pollution_readings(run.measurements(source)), lateness)
+    readings = run.in_event_time(run.readings(source), lateness, HOUR)
     hours = per_period(readings, "event_ts", HOUR, "hour_start", SERIES, F.avg("reading").alias("level"))
-    run.start("country-levels", hours, write_to(output, roll_up))
+    run.start_windows("country-levels", hours, write_to(output, roll_up))
 
 
 def _pollutant_means() -> list[Column]:

@@ -53,10 +53,11 @@ def start_retraining(
             for workflow in workflows:
                 workflow.result()
 
-    windows = run.watermarked(complete_results(run.results(source)), "window_start", lateness)
+    published = complete_results(run.results(source)).select("topic", *REPORT_KEY)
+    windows = run.watermarked(published, "window_start", lateness, HOUR)
     keyed = windows.withColumn("start", F.unix_micros("window_start"))
     distinct = per_period(keyed, "window_start", HOUR, "hour_start", ["topic", *SERIES, "start"], F.count("*"))
-    run.start("retraining", distinct, publish)
+    run.start_windows("retraining", distinct, publish)
 
 
 def _retrain(spark: SparkSession, hour: Row, data_dir: str, results: str, notices: str) -> None:
@@ -72,7 +73,7 @@ def _retrain(spark: SparkSession, hour: Row, data_dir: str, results: str, notice
         hour_start.alias("hour_start"),
         F.lit(hour.alerts).cast("bigint").alias("alerts"),
         F.lit(hour.reports).cast("bigint").alias("reports"),
-        spark.read.parquet((folder / "levels").path).agg(F.count("*")).scalar().alias("history_windows"),
+        "history_windows",
         F.when(F.col("training_rows") > 0, F.col("rows")).otherwise(0).alias("test_examples"),
         F.when(F.col("training_rows") > 0, F.col("rmse")).alias("rmse"),
         F.lit(folder.path).alias("result_folder"),

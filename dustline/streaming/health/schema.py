@@ -27,7 +27,7 @@ def start_schema_watch(run: StreamRun, source: str, notices: str) -> None:
         if not news.isEmpty():
             append_once(news, notices, label)
 
-    run.start("schema-watch", unknown_fields(run.messages(source)), publish)
+    run.start("schema-watch", run.ordered(unknown_fields(run.messages(source)), "ingest_ts"), publish)
 
 
 def new_field_notices_stream(spark: SparkSession, data_dir: str) -> DataFrame:

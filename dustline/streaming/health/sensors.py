@@ -12,7 +12,7 @@ from dustline.operators.groups import join_summary
 from dustline.operators.quantiles import exact_quantiles
 from dustline.plans.history import located, or_unknown
 from dustline.plans.reports import per_period
-from dustline.sources.messages import pollution_readings
+from dustline.sources.messages import READING_COLUMNS, pollution_readings
 from dustline.streaming.replay import Replay
 from dustline.streaming.runner import Mode, StreamRun, write_to
 
@@ -34,7 +34,7 @@ def start_sessions(
     """When a sensor has sent nothing for longer than ``silence``, write the stretch of activity that ended."""
     messages = run.measurements(source).dropna(subset=["sensor_id", "event_ts"])
     sessions = (
-        run.in_event_time(messages, lateness)
+        run.in_event_time(messages.select("sensor_id", "event_ts", "ingest_ts"), lateness, silence)
         .groupBy("sensor_id", F.session_window("event_ts", interval_text(silence)))
         .agg(F.max("event_ts").alias("last_event_ts"), F.count("*").alias("messages"))
         .select(
@@ -45,7 +45,7 @@ def start_sessions(
             "messages",
         )
     )
-    run.start("sessions", sessions, write_to(output))
+    run.start_windows("sessions", sessions, write_to(output))
 
 
 def start_neighbour_check(
@@ -65,17 +65,18 @@ def start_neighbour_check(
         return compared.where((distance > min_distance) & (distance > F.col("cell_median") / 2))
 
     placed = located(run.measurements(source), "location.latitude", "location.longitude")
-    readings = run.in_event_time(pollution_readings(placed), lateness)
+    readings = run.in_event_time(pollution_readings(placed).select(*READING_COLUMNS, *MAP_CELL), lateness, HOUR)
     mean = F.avg("reading").alias("sensor_mean")
     hours = per_period(readings, "event_ts", HOUR, "hour_start", [*SERIES, *MAP_CELL], mean)
-    run.start("neighbour-check", hours, write_to(output, outliers))
+    run.start_windows("neighbour-check", hours, write_to(output, outliers))
 
 
 def start_activity(run: StreamRun, source: str, output: str, lateness: timedelta = DEFAULT_LATENESS) -> None:
     """Write the messages, and estimates of the active sensors and locations, per hour of arrival and country."""
-    messages = run.measurements(source).withColumn("country", or_unknown("location.country"))
+    country = or_unknown("location.country").alias("country")
+    messages = run.measurements(source).select("ingest_ts", "sensor_id", "location_id", country)
     hours = per_period(
-        run.watermarked(messages.dropna(subset=["sensor_id"]), "ingest_ts", lateness),
+        run.watermarked(messages.dropna(subset=["sensor_id"]), "ingest_ts", lateness, HOUR),
         "ingest_ts",
         HOUR,
         "hour_start",
@@ -84,7 +85,7 @@ def start_activity(run: StreamRun, source: str, output: str, lateness: timedelta
         F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", SKETCH_BITS)).alias("active_sensors"),
         F.hll_sketch_estimate(F.hll_sketch_agg("location_id", SKETCH_BITS)).alias("active_locations"),
     )
-    run.start("activity", hours, write_to(output))
+    run.start_windows("activity", hours, write_to(output))
 
 
 def sensor_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def start_deduplication(run: StreamRun, source: str, table: str, set_aside: str)
         append_once(unseen.select("delivery.*"), table, label, day)
         append_once(batch.where(~identifiable).select(*MEASUREMENT_COLUMNS), set_aside, label)
 
-    run.start("deduplication", run.measurements(source), publish)
+    run.start("deduplication", run.ordered(run.measurements(source), "ingest_ts"), publish)
 
 
 def _decoded(records: DataFrame, needs_payload: Column) -> DataFrame:

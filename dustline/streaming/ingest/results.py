@@ -17,17 +17,18 @@ CURRENT_LEVELS_SCHEMA = """
 
 
 def start_result_ingest(run: StreamRun, source: str, store: str, set_aside: str, history: str | None = None) -> None:
-    """Upsert published reports into the history store, rewriting only the days that a batch touches.
+    """Upsert published reports into the history store, at the cost of the batch; a day is compacted now and then.
 
     A new store is first filled from the appended ``history`` table, if one is given. Records that cannot be
     decoded or name no window go to ``set_aside`` with a ``reason``.
     """
+    stored = HistoryStore(run.spark, store)
     if history:
-        HistoryStore(run.spark, store).seed(read_current(run.spark, history, TABLES["report_history"]))
+        stored.seed(read_current(run.spark, history, TABLES["report_history"]))
     records, defect = run.results(source), F.col("defect")
 
     def publish(batch: DataFrame, label: str) -> None:
-        HistoryStore(batch.sparkSession, store).merge_published(batch.where(defect.isNull()), label)
+        stored.merge_published(batch.where(defect.isNull()), label)
         append_once(batch.where(defect.isNotNull()).select(*records.columns, defect.alias("reason")), set_aside, label)
 
     reports = decode_results(records, REPORT_TOPIC).withColumn("payload", F.when(defect.isNotNull(), F.col("payload")))
@@ -48,7 +49,7 @@ def start_current_levels(run: StreamRun, source: str, table: str, threshold: flo
 
 def result_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history store after the stored result topic has been merged into the stored history."""
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, any_order=True)
     with replay.run() as run:
         store, set_aside = replay.path("store"), replay.path("set_aside")
         start_result_ingest(run, replay.source("result_topic"), store, set_aside, replay.source("report_history"))

@@ -3,6 +3,7 @@
 import hashlib
 import logging
 import threading
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ from pyspark.sql.streaming.listener import (
 
 from dustline.plans.performance.runs import IDLE
 from dustline.sources.files import Location
+from dustline.streaming.event_time import late_rows, watermark_ms
 
 logger = logging.getLogger(__name__)
 
@@ -39,24 +41,23 @@ DOCUMENT_SCHEMA = pa.schema(
 )
 
 EVENT_DELIVERY_TIMEOUT_S = 120
-
-
-def late_rows(progress: StreamingQueryProgress) -> int:
-    """How many rows a batch dropped as late. Spark counts them per window, after each task has combined its own."""
-    return sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+WRITE_EVERY_S = 60
 
 
 class ProgressRecorder(StreamingQueryListener):
     """Logs the events of the queries whose name ends in ``suffix``, and stores them if given a table.
 
-    A document is written as it comes and without a Spark job, so recording neither competes with the
-    query for executors nor has a buffer to lose.
+    Documents are written without a Spark job, so recording does not compete with the query for executors. They
+    are filed by day. While a query is busy, those of a minute share a file; when it idles or ends, none waits.
     """
 
     def __init__(self, spark: SparkSession, suffix: str, table: str | None = None, app_id: int = 0):
         self._suffix, self._app_id = suffix, app_id
         self._table = Location(spark, table) if table else None
         self._running: dict[str, str] = {}
+        self._watermarks: dict[str, int] = {}
+        self._unwritten: list[dict] = []
+        self._next_write = time.monotonic()
         self._changed = threading.Condition()
         self._failure: Exception | None = None
 
@@ -70,16 +71,18 @@ class ProgressRecorder(StreamingQueryListener):
         progress = event.progress
         if str(progress.runId) not in self._running:
             return
-        dropped = late_rows(progress)
+        # A batch drops what the batch before it has closed.
+        dropped = late_rows(progress, self._watermarks.get(progress.name, watermark_ms(progress)))
+        self._watermarks[progress.name] = watermark_ms(progress)
         logger.log(
             logging.WARNING if dropped else logging.INFO,
-            "%s batch %d: %d rows in %d ms, %d dropped as late, observed %s",
+            "%s batch %d: %d rows in %d ms, %d too late, observed %s",
             progress.name,
             progress.batchId,
             progress.numInputRows,
             progress.batchDuration,
             dropped,
-            progress.observedMetrics,
+            {name: row for name, row in progress.observedMetrics.items() if "counts" not in row},
         )
         self._store(
             f"{progress.runId}-{progress.batchId}-{progress.timestamp}",
@@ -98,8 +101,10 @@ class ProgressRecorder(StreamingQueryListener):
             logger.info("%s is idle", name)
             identity = f"{event.id}-{event.timestamp}"
             self._store(identity, run_id=str(event.id), logged_at=event.timestamp, query_state=IDLE)
+            self._write()
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        self._write()
         with self._changed:
             name = self._running.pop(str(event.runId), None)
             if name and event.exception:
@@ -119,11 +124,19 @@ class ProgressRecorder(StreamingQueryListener):
         if not self._table:
             return
         metric_id = int.from_bytes(hashlib.sha256(identity.encode()).digest()[:8]) >> 1
-        rows = pa.Table.from_pylist([{"metric_id": metric_id, "app_id": self._app_id, **document}], DOCUMENT_SCHEMA)
+        self._unwritten.append({"metric_id": metric_id, "app_id": self._app_id, **document})
+        if time.monotonic() >= self._next_write:
+            self._write()
+
+    def _write(self) -> None:
+        if not self._unwritten:
+            return
+        documents, self._unwritten, self._next_write = self._unwritten, [], time.monotonic() + WRITE_EVERY_S
         content = pa.BufferOutputStream()
-        pq.write_table(rows, content)
+        pq.write_table(pa.Table.from_pylist(documents, DOCUMENT_SCHEMA), content)
+        day, name = documents[0]["logged_at"].partition("T")[0], f"{documents[0]['metric_id']}.parquet"
         try:
-            self._table.add_file(f"{metric_id}.parquet", content.getvalue().to_pybytes())
+            (self._table / day).add_file(name, content.getvalue().to_pybytes())
         except Exception as failure:
-            logger.exception("Could not store a metric document")
+            logger.exception("Could not store metric documents")
             self._failure = failure

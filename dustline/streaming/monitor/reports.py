@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dustline.domain import ALERT_THRESHOLD, POLLUTANTS, REPORT_KEY
 from dustline.plans.performance.runs import progress_documents
 from dustline.plans.reports import sliding_averages
-from dustline.sources.messages import decode_messages, measured_values
+from dustline.sources.messages import READING_COLUMNS, decode_messages, measured_values
 from dustline.sources.results import ALERT_TOPIC, REPORT_TOPIC, decode_results
 from dustline.sources.schemas import READING_FIELDS, TABLES
 from dustline.sources.stores import append_once
@@ -22,7 +22,7 @@ def lenient_readings(records: DataFrame) -> DataFrame:
     """Every dust value of every message that has a time, even one without a sensor or a number."""
     timed = decode_messages(records, READING_FIELDS).where(F.col("event_ts").isNotNull())
     readings = measured_values(timed, POLLUTANTS).withColumnRenamed("value_type", "pollution_type")
-    return readings.select("sensor_id", "pollution_type", "event_ts", "ingest_ts", "reading")
+    return readings.select(*READING_COLUMNS)
 
 
 def start_monitor(
@@ -45,8 +45,8 @@ def start_monitor(
         publish_results(batch, reports, REPORT_TOPIC, label)
         publish_results(batch.where(F.col("pollution_level") > threshold), alerts, ALERT_TOPIC, label)
 
-    readings = run.in_event_time(lenient_readings(run.messages(source)), lateness)
-    run.start("monitor", sliding_averages(readings), publish, "complete" if complete else "update")
+    readings = run.in_event_time(lenient_readings(run.messages(source)), None if complete else lateness)
+    run.start_windows("monitor", sliding_averages(readings), publish, "complete" if complete else "update")
 
 
 def standing_results(records: DataFrame) -> DataFrame:

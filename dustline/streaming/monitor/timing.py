@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dustline.domain import DEFAULT_LATENESS
 from dustline.functions.times import utc_date
 from dustline.plans.reports import REPORT_SCHEMA, sliding_averages
-from dustline.sources.messages import pollution_readings
+from dustline.sources.messages import READING_COLUMNS, pollution_readings
 from dustline.sources.tables import read_table
 from dustline.streaming.replay import Replay
 from dustline.streaming.runner import StreamRun, write_to
@@ -32,22 +32,21 @@ def with_best_time(measurements: DataFrame) -> DataFrame:
 
 def start_fallback_averages(run: StreamRun, source: str, output: str, lateness: timedelta = DEFAULT_LATENESS) -> None:
     """Write sliding averages that keep untimed measurements, and say how many readings were timed by proxy."""
-    readings = run.in_event_time(pollution_readings(with_best_time(run.measurements(source))), lateness)
+    timed = pollution_readings(with_best_time(run.measurements(source))).select(*READING_COLUMNS, "time_source")
+    readings = run.in_event_time(timed, lateness)
     by_proxy = F.count_if(F.col("time_source") != "event").alias("fallback_readings")
-    run.start("fallback-averages", sliding_averages(readings, by_proxy), write_to(output))
+    run.start_windows("fallback-averages", sliding_averages(readings, by_proxy), write_to(output))
 
 
 def start_closing_averages(run: StreamRun, source: str, output: str, lateness: timedelta = DEFAULT_LATENESS) -> None:
     """Write each sliding average once, ``lateness`` after its window, and drop the readings that come later.
 
-    Readings stamped after their own arrival are rejected first, or they would close windows too soon. Each
-    batch logs both losses; the metrics table keeps the late ones as ``late_rows``.
+    Readings stamped after their own arrival are set aside first, or they would close windows too soon. The
+    number of readings that missed a window is logged, and kept in the metrics table as ``late_rows``.
     """
-    ahead = F.col("event_ts") > F.col("ingest_ts")
-    readings = pollution_readings(run.measurements(source))
-    counted = readings.observe("readings", F.count("*").alias("seen"), F.count_if(ahead).alias("rejected"))
-    plausible = run.in_event_time(counted.where(~ahead), lateness)
-    run.start("closing-averages", sliding_averages(plausible), write_to(output))
+    arrived = run.without_fast_clocks(run.readings(source), F.col("event_ts") > F.col("ingest_ts"))
+    plausible = run.watermarked(arrived, "event_ts", lateness)
+    run.start_windows("closing-averages", sliding_averages(plausible), write_to(output))
 
 
 def start_revisions(
@@ -58,9 +57,9 @@ def start_revisions(
     ``batch_date`` is the day on which the window's newest reading arrived. Without a ``lateness`` a window
     can be revised for ever, and so stays in the state for ever.
     """
-    readings = run.in_event_time(pollution_readings(run.measurements(source)), lateness)
+    readings = run.in_event_time(run.readings(source), None if complete else lateness)
     revisions = sliding_averages(readings, utc_date(F.max("ingest_ts")).alias("batch_date"))
-    run.start("revisions", revisions, write_to(output), "complete" if complete else "update")
+    run.start_windows("revisions", revisions, write_to(output), "complete" if complete else "update")
 
 
 def _slim_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

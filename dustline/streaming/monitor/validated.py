@@ -31,19 +31,31 @@ def start_validated_monitor(
     """Average valid messages only, count a resent reading once, and write each window once when it closes.
 
     Messages that break the schema go to ``quarantine`` unchanged, with a ``reason``. Those that merely hold
-    no pollutant are sound, and are skipped. All state is released as the watermark passes it.
+    no pollutant are sound, and are skipped. Each message is decoded once, by a first query that passes the valid
+    readings on to the windows. All state is released as the watermark passes it.
     """
+    identity = [*SERIES, "measurement_id", "value_id", "reading"]
+    quality, ahead = F.col("quality_class"), run.is_ahead()
+    rejected = ~quality.isin("valid", "irrelevant")
 
     def publish(batch: DataFrame, label: str) -> None:
         publish_results(batch, reports, REPORT_TOPIC, label, keep=batch.columns)
         publish_results(batch.where("is_alert"), alerts, ALERT_TOPIC, label, keep=batch.columns)
 
-    messages, quality = classify_messages(run.messages(source), REQUIRED_FIELDS), F.col("quality_class")
-    identity = [*SERIES, "measurement_id", "value_id", "reading"]
-    readings = pollution_readings(messages.where(quality == "valid")).select(*identity, "event_ts", "ingest_ts")
+    def valid_readings(messages: DataFrame) -> DataFrame:
+        return pollution_readings(messages.where(quality == "valid")).select(*identity, "event_ts", "ingest_ts")
+
+    def set_aside(batch: DataFrame, label: str) -> None:
+        append_once(batch.where(rejected).select(*RECORD_COLUMNS, quality.alias("reason")), quarantine, label)
+        if run.max_clock_lead is not None:
+            run.set_aside_ahead(valid_readings(batch.where(ahead)), label)
+
+    messages = classify_messages(run.messages(source), REQUIRED_FIELDS).drop("location", "sensor")
+    messages = messages.withColumn("payload", F.when(rejected, F.col("payload")))
+    readings = run.relay("checks", messages, "event_ts", lambda rows: valid_readings(rows.where(~ahead)), set_aside)
     # Grouping, unlike dropDuplicates, combines a flood of resends before the shuffle.
     distinct = (
-        run.in_event_time(readings, lateness)
+        run.watermarked(readings, "event_ts", lateness)
         .groupBy(time_window("event_ts", REPORT_SLIDE).alias("step"), F.unix_micros("event_ts"), *identity)
         .count()
     )
@@ -52,9 +64,7 @@ def start_validated_monitor(
         .agg(F.count("*").alias("readings"), F.avg("reading").alias("pollution_level"))
         .withColumn("is_alert", F.col("pollution_level") > threshold)
     )
-    rejected = messages.where(~quality.isin("valid", "irrelevant")).select(*RECORD_COLUMNS, quality.alias("reason"))
-    run.start("windows", flatten_window(windows), publish)
-    run.start("quarantine", rejected, lambda batch, label: append_once(batch, quarantine, label))
+    run.start_windows("windows", flatten_window(windows), publish)
 
 
 def validated_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from dustline.session import scratch_folder
 from dustline.sources.files import Location
 from dustline.sources.stores import day_folder, read_appended
 from dustline.sources.tables import table_path
+from dustline.streaming.feeding import Slicing
 from dustline.streaming.runner import STATE_DEFAULTS, Mode, StreamRun
 
 # A replay's checkpoint is thrown away afterwards, so its state files need no checksum files beside them.
@@ -20,12 +21,13 @@ BATCH_BYTES_PER_CORE = 2**30
 class Replay:
     """A data folder as the input of a job, with scratch space for the job's checkpoint and outputs.
 
-    A table has no order, so a job with a watermark gets it as one batch, in which no row is late. A job that
-    can take rows in ``any_order`` gets batches of a size that suits the cluster, however large the table is.
+    A table has no order. A job that needs one gets its rows sorted into slices of its own time first, so nothing
+    is late, fast clocks do no harm and the state holds two batches at most. A job that can take rows in
+    ``any_order`` reads the table directly. Either way batches suit the cluster, however large the table is.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, any_order: bool = False):
-        self.spark, self.data_dir, self.any_order = spark, data_dir, any_order
+    def __init__(self, spark: SparkSession, data_dir: str, any_order: bool = False, slicing: Slicing = Slicing()):
+        self.spark, self.data_dir, self.any_order, self.slicing = spark, data_dir, any_order, slicing
         self.folder = scratch_folder(spark)
 
     def source(self, table: str) -> str:
@@ -40,6 +42,7 @@ class Replay:
 
     def run(self, mode: Mode = Mode.DRAIN, **settings) -> StreamRun:
         """A run on this replay's checkpoint. Without a watermark there is nothing to drain, so it just catches up."""
+        settings = {"max_clock_lead": None, "in_time_order": not self.any_order, "slicing": self.slicing, **settings}
         if self.any_order:
             mode = Mode.CATCH_UP
             settings["batch_bytes"] = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
@@ -66,7 +69,7 @@ class Replay:
                 (days / day).rename_to(inbox / day)
 
         deliver_next_day()
-        with self.run(Mode.LIVE, after_batch=deliver_next_day, **settings) as run:
+        with self.run(Mode.LIVE, in_time_order=False, after_batch=deliver_next_day, **settings) as run:
             yield run, inbox.path
             (query,) = run.queries
             query.processAllAvailable()

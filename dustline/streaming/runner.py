@@ -1,21 +1,25 @@
 """The life cycle that all streaming jobs share: checkpoints, triggers, watermarks and batch hand-over."""
 
+import itertools
 from collections.abc import Callable, Mapping
 from dataclasses import KW_ONLY, dataclass, field
 from datetime import timedelta
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dustline.functions.times import end_of_time, interval_text, shifted
-from dustline.session import session_settings
+from dustline.domain import REPORT_SLIDE
+from dustline.functions.times import MINUTE, end_of_time, interval_text, shifted
+from dustline.session import scratch_scope, session_settings
 from dustline.sources.files import Location
-from dustline.sources.messages import MEASUREMENT_COLUMNS, decode_messages
-from dustline.sources.stores import new_label
+from dustline.sources.messages import MEASUREMENT_COLUMNS, READING_COLUMNS, decode_messages, pollution_readings
+from dustline.sources.stores import append_once, new_label
 from dustline.sources.tables import with_flat_ids
 from dustline.sources.topics import Broker, publish_rows, stream_folder, stream_topic
+from dustline.streaming.event_time import HEAD_START, counting_closing_times, moved
+from dustline.streaming.feeding import SliceFeeder, Slicing
 from dustline.streaming.listener import ProgressRecorder
 
 # Applied to a query unless the session has its own value. State lives off the heap, its rows are not counted
@@ -29,6 +33,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+AHEAD_OF_ARRIVAL = "ahead_of_arrival"
+
 Publish = Callable[[DataFrame, str], None]
 
 
@@ -45,7 +51,7 @@ class Mode(StrEnum):
     CATCH_UP = "catch-up"
     """Until it has read what was there when it began. Open windows wait for the next run."""
     DRAIN = "drain"
-    """Once more, for a source that has ended: the rest is read as one batch and every window closes."""
+    """Once more, for a source that has ended: the rest is read and every window closes."""
 
 
 @dataclass
@@ -55,8 +61,11 @@ class StreamRun:
     A later run on the same ``checkpoint`` continues where this one stopped. ``batch_limit`` caps a batch
     at that many files or broker records, and ``batch_bytes`` at that size of files; the rest follows in
     later batches. ``metrics`` is a table that gets a document per progress or idle event.
-    ``max_clock_lead`` keeps measurements that are stamped more than this after their arrival out of
-    event-time jobs, where one fast clock would make all other sensors late.
+
+    One fast clock would move the watermark and make all other sensors late. So rows stamped more than
+    ``max_clock_lead`` after their arrival stay out of jobs with a watermark, and are written with a ``reason`` to
+    ``fast_clocks``, by default a folder of that name in the checkpoint. With ``in_time_order``, a backlog is
+    sorted into slices of time first, so that none of it is late however it is ordered.
     """
 
     spark: SparkSession
@@ -65,10 +74,13 @@ class StreamRun:
     interval: timedelta = timedelta(0)
     batch_limit: int | None = None
     batch_bytes: int | None = None
-    max_clock_lead: timedelta | None = None
+    max_clock_lead: timedelta | None = MINUTE
+    fast_clocks: str | None = None
     metrics: str | None = None
     app_id: int = 0
     _: KW_ONLY
+    in_time_order: bool = False
+    slicing: Slicing = Slicing()
     defaults: Mapping[str, str] = field(default_factory=STATE_DEFAULTS.copy)
     after_batch: Callable[[], None] | None = None
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
@@ -78,10 +90,15 @@ class StreamRun:
         self._end_mark = (root / "end").make_folder()
         if self.mode == Mode.DRAIN:
             self.batch_limit = self.batch_bytes = None
-            self._end_mark.add_file("drained", b"drained\n")
         elif self._end_mark.names():
             raise ValueError(f"{self.checkpoint} was drained, so all further input would be late. Use a new one.")
 
+        self._feeder = SliceFeeder(self.slicing, self.spark.sparkContext.defaultParallelism)
+        self._sources: list[str] = []
+        self._relayed: list[DataFrame] = []
+        self._fed_queries: list[StreamingQuery] = []
+        self._watermarks = itertools.count()
+
         # Batch numbers start at 0 for every checkpoint. The writer's name keeps their labels apart.
         writers = root / "writer"
         if not writers.names():
@@ -95,6 +112,7 @@ class StreamRun:
         try:
             if error_type is None:
                 self._await_queries()
+                self._deliver()
         finally:
             self.stop()
             try:
@@ -104,14 +122,17 @@ class StreamRun:
 
     def messages(self, address: str) -> DataFrame:
         """The records of the input topic."""
+        self._sources.append(address)
         return stream_topic(self.spark, address, "measurement_topic", self.batch_limit, self.batch_bytes)
 
     def results(self, address: str) -> DataFrame:
         """The records of the report topic, the alert topic or both."""
+        self._sources.append(address)
         return stream_topic(self.spark, address, "result_topic", self.batch_limit, self.batch_bytes)
 
     def table(self, path: str, name: str) -> DataFrame:
         """The rows that are appended to a stored table."""
+        self._sources.append(path)
         return stream_folder(self.spark, path, name, self.batch_limit, self.batch_bytes)
 
     def measurements(self, address: str) -> DataFrame:
@@ -121,49 +142,138 @@ class StreamRun:
             return decoded.select(*MEASUREMENT_COLUMNS, "sensor_id", "location_id")
         return with_flat_ids(self.table(address, "measurements"))
 
-    def watermarked(self, stream: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
+    def readings(self, address: str) -> DataFrame:
+        """The usable dust readings of ``measurements``."""
+        return pollution_readings(self.measurements(address)).select(*READING_COLUMNS)
+
+    def relay(
+        self,
+        name: str,
+        stream: DataFrame,
+        time: str,
+        pass_on: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        publish: Publish | None = None,
+    ) -> DataFrame:
+        """Run a first query that may ``publish`` side outputs, and return the stream of what it passes on.
+
+        The input is decoded only once that way. Rows travel through a folder in the checkpoint. Unless the run
+        is live, the first query finishes here, and the next gets the rows in bounded batches in order of ``time``.
+        """
+        root = Location(self.spark, f"{self.checkpoint}/relays/{name}")
+        staged, inbox = (root / "staged").make_folder(), (root / "inbox").make_folder()
+        folders = [] if self.mode == Mode.LIVE else [each for each in self._sources if not Broker.at(each)]
+        source_bytes = sum(Location(self.spark, folder).size() for folder in folders)
+
+        def forward(batch: DataFrame, label: str) -> None:
+            if publish:
+                publish(batch, label)
+            if self.mode == Mode.LIVE:
+                append_once(pass_on(batch), inbox.path, label)
+            else:
+                self._feeder.stage(pass_on(batch), time, staged, label, source_bytes)
+
+        query = self._launch(name, stream, _computed_once(forward) if publish else forward)
+        if self.mode != Mode.LIVE:
+            query.awaitTermination()
+        self._feeder.enqueue(staged, inbox)
+        reader = self.spark.readStream.schema(pass_on(stream).schema).option("recursiveFileLookup", True)
+        self._relayed.append(reader.parquet(inbox.path))
+        return self._relayed[-1]
+
+    def ordered(self, stream: DataFrame, time: str) -> DataFrame:
+        """The stream as it comes, or in batches by ``time`` if the run is ``in_time_order``. Keep it narrow."""
+        if not self.in_time_order or any(stream is each for each in self._relayed):
+            return stream
+        return self.relay(f"sorting-{len(self._relayed)}", stream, time)
+
+    def watermarked(
+        self, stream: DataFrame, time: str, lateness: timedelta | None, step: timedelta = REPORT_SLIDE
+    ) -> DataFrame:
         """Let windows over ``time`` close once it is ``lateness`` past them; with None they never do.
 
-        A drained run's end mark moves the watermark past everything, and is removed right after.
+        Windows end every ``step``, which the count of late rows needs to know. A drained run's end mark moves the
+        watermark past everything. All times get a ``HEAD_START`` here, which ``start_windows`` takes off again.
         """
+        stream = moved(self.ordered(stream, time), HEAD_START)
         if lateness is None:
             return stream
+        if not self.in_time_order:
+            stream = counting_closing_times(stream, time, step, next(self._watermarks))
         end = end_of_time()
         mark = self.spark.readStream.text(self._end_mark.path).select(end.alias(time))
         marked = stream.unionByName(mark, allowMissingColumns=True)
         return marked.withWatermark(time, interval_text(lateness)).where(F.col(time) < end)
 
-    def in_event_time(self, measurements: DataFrame, lateness: timedelta | None) -> DataFrame:
-        """Like ``watermarked``, for rows timed by their sensor's clock. Rows left out are counted in the progress."""
+    def in_event_time(self, rows: DataFrame, lateness: timedelta | None, step: timedelta = REPORT_SLIDE) -> DataFrame:
+        """Like ``watermarked``, for rows timed by their sensor's clock. Those of fast clocks are set aside."""
+        if lateness is not None:
+            rows = self.without_fast_clocks(rows, self.is_ahead())
+        return self.watermarked(rows, "event_ts", lateness, step)
+
+    def is_ahead(self) -> Column:
+        """Whether a row is stamped too far after its arrival."""
+        if self.max_clock_lead is None:
+            return F.lit(False)
+        return F.coalesce(F.col("event_ts") > shifted("ingest_ts", self.max_clock_lead), F.lit(False))
+
+    def without_fast_clocks(self, stream: DataFrame, ahead: Column) -> DataFrame:
+        """The rows that are not ``ahead``. If the run watches clocks, a small second query sets the others aside."""
         if self.max_clock_lead is not None:
-            ahead = F.coalesce(F.col("event_ts") > shifted("ingest_ts", self.max_clock_lead), F.lit(False))
-            measurements = measurements.observe("clocks", F.count_if(ahead).alias("rows_ahead")).where(~ahead)
-        return self.watermarked(measurements, "event_ts", lateness)
+            self._launch("fast-clocks", stream.where(ahead), _computed_once(self.set_aside_ahead))
+        return stream.where(~ahead)
+
+    def set_aside_ahead(self, rows: DataFrame, label: str) -> None:
+        address = self.fast_clocks or f"{self.checkpoint}/fast_clocks"
+        publish_rows(rows.withColumn("reason", F.lit(AHEAD_OF_ARRIVAL)), address, label)
 
     def start(self, name: str, stream: DataFrame, publish: Publish, output_mode: str = "append") -> StreamingQuery:
-        """Start a query that hands each batch with rows to ``publish(batch, label)``.
+        """Start a job's main query, which hands each batch with rows to ``publish(batch, label)``.
 
         The batch is computed once, however many outputs it is written to. After a failure it comes again
         under the same label, which is what lets the outputs skip what they already have.
         """
-        writer, after_batch = self._writer, self.after_batch
 
+        def publish_and_go_on(batch: DataFrame, label: str) -> None:
+            _computed_once(publish)(batch, label)
+            self._deliver()
+            if self.after_batch:
+                self.after_batch()
+
+        self._deliver()
+        is_fed = bool(self._relayed) and self.mode != Mode.LIVE
+        query = self._launch(name, stream, publish_and_go_on, output_mode, is_fed)
+        if is_fed:
+            self._fed_queries.append(query)
+        return query
+
+    def start_windows(self, name: str, stream: DataFrame, publish: Publish, output_mode: str = "append") -> None:
+        """Like ``start``, for a query over ``watermarked`` rows."""
+        self.start(name, moved(stream, -HEAD_START), publish, output_mode)
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+    def _deliver(self) -> None:
+        """Release the next slices of a backlog, and with the last of them a drained run's end mark."""
+        more = self._feeder.deliver_batch()
+        while more and self.mode == Mode.LIVE:
+            more = self._feeder.deliver_batch()
+        if not more and self.mode == Mode.DRAIN:
+            self._end_mark.add_file("drained", b"drained\n")
+
+    def _launch(
+        self, name: str, stream: DataFrame, publish: Publish, output_mode: str = "append", is_fed: bool = False
+    ) -> StreamingQuery:
         def hand_over(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                if batch.count():
-                    # Spark turns adaptive execution off for stateful queries; the joins in publish want it.
-                    with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                        publish(batch, f"{writer}-{name}-{batch_id:012d}")
-            finally:
-                batch.unpersist()
-            if after_batch:
-                after_batch()
+            with scratch_scope():
+                publish(batch, f"{self._writer}-{name}-{batch_id:012d}")
 
-        trigger = {"processingTime": interval_text(self.interval)} if self.mode == Mode.LIVE else {"availableNow": True}
+        keeps_looking = is_fed or self.mode == Mode.LIVE
+        trigger = {"processingTime": interval_text(self.interval)} if keeps_looking else {"availableNow": True}
         with session_settings(self.spark, self._query_settings()):
             query = (
-                stream.writeStream.queryName(f"{name}@{writer}")
+                stream.writeStream.queryName(f"{name}@{self._writer}")
                 .outputMode(output_mode)
                 .option("checkpointLocation", f"{self.checkpoint}/queries/{name}")
                 .trigger(**trigger)
@@ -173,10 +283,6 @@ class StreamRun:
         self.queries.append(query)
         return query
 
-    def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
-
     def _query_settings(self) -> dict[str, str]:
         context, wanted = self.spark.sparkContext, dict(self.defaults)
         if context.master.startswith("local"):
@@ -185,6 +291,25 @@ class StreamRun:
 
     def _await_queries(self) -> None:
         """Return when all queries have ended; raise as soon as one has failed."""
+        for query in self._fed_queries:
+            query.processAllAvailable()
+            query.stop()
         running = self.queries
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+
+
+def _computed_once(publish: Publish) -> Publish:
+    """Keep a batch for as long as ``publish`` uses it, and skip one without rows."""
+
+    def publish_kept(batch: DataFrame, label: str) -> None:
+        batch.persist()
+        try:
+            if batch.count():
+                # Spark turns adaptive execution off for stateful queries; the joins in publish want it.
+                with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                    publish(batch, label)
+        finally:
+            batch.unpersist()
+
+    return publish_kept

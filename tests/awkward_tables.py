@@ -51,6 +51,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "query_metrics": _metrics(random),
         "load_tests": _load_tests(random),
         "benchmark_lines": _benchmark_lines(random),
+        "consumer_log": _consumer_log(random),
     }
 
 
@@ -249,3 +250,14 @@ def _benchmark_lines(random: Random) -> list[dict]:
         suite = ("speed", "faults", "parallelism")[number % 3]
         rows.append({"file_name": f"{suite}{number % 2}.csv", "line_no": number + 1, "suite": suite, "line_text": text})
     return rows
+
+
+def _consumer_log(random: Random) -> list[dict]:
+    entries = [
+        {"consumer_id": _mostly(random, "a", "A", ""), "batch_no": _mostly(random, 0, 1, share=0.4)}
+        | {"topic_partition": partition, "topic_offset": offset, "processed_ts": _mostly(random, at(0), None)}
+        for partition, reached in ((1, 4000), (2, 9000), (4, 500), (77, 30))
+        for offset in range(0, reached, 3)
+        for _ in range(_mostly(random, 1, 0, 2, 3, share=0.3))
+    ]
+    return [entry | {"log_id": number} for number, entry in enumerate(entries)]

@@ -13,12 +13,12 @@ from dustline.session import session_settings
 from dustline.sources.messages import classify_messages
 from dustline.sources.schemas import TABLES
 from dustline.sources.stores import read_appended
-from dustline.sources.tables import read_numbered_lines, read_table
+from dustline.sources.tables import SPREAD_RECORDS, read_numbered_lines, read_table, read_topic_table
 from dustline.sources.topics import Broker
 from dustline.streaming.ingest.results import current_levels_stream
 from dustline.streaming.monitor.reports import start_monitor
 from dustline.streaming.runner import Mode, StreamRun
-from tests.support import at, frame, message, result, rows, table
+from tests.support import at, frame, message, result, rows, table, topic_records
 
 
 def test_dumps_become_keyed_messages(spark, tmp_path):
@@ -35,11 +35,51 @@ def test_dumps_become_keyed_messages(spark, tmp_path):
     messages = classify_messages(read_appended(spark, published, TABLES["measurement_topic"]))
     expected = [(sensor.encode(), sensor, "valid") for sensor in "6677éé"]
     assert rows(messages, "message_key", "sensor_id", "quality_class") == expected
-    assert len(set(rows(messages, "topic_offset"))) == 6
+    assert rows(messages, "topic_offset") == [(offset,) for offset in range(6)]
     files = rows(read_appended(spark, f"{set_aside}/monday", "dump_file string"))
     assert [path.rpartition("/")[2] for (path,) in files] == ["cut.json", "whole.json"]
 
 
+def test_no_entry_of_a_dump_harms_another(spark, tmp_path):
+    # All damage is made up for the test.
+    a, b, c, d = message("a"), message("b", schema_version=2, firmware="4.2"), message(3), message("d")
+    files = {
+        "mixed": b"[%s, %s,null , %s, [],%s]" % (a, b, c, message(1.5)),
+        "cut": b'[%s, {"x": "\xff"},\n{"id": 1, "sen' % d,
+        "prose": b"not a dump",
+    }
+    dumps, published, set_aside = (tmp_path / name for name in ("dumps", "topic", "set_aside"))
+    dumps.mkdir()
+    for name, content in files.items():
+        (dumps / name).write_bytes(content)
+    publish_dumps(spark, str(dumps), str(published), str(set_aside))
+
+    messages = classify_messages(read_appended(spark, str(published), TABLES["measurement_topic"]))
+    expected = [(b"3", c, "1"), (b"a", a, "1"), (b"b", b, "2"), (b"d", d, "1")]
+    assert rows(messages, "message_key", "payload", "schema_version") == expected
+    aside = rows(read_appended(spark, str(set_aside), "dump_file string, reason string, payload binary"))
+    assert [(path.rpartition("/")[2], *rest) for path, *rest in aside] == [
+        ("cut", "cut_off_file", b'{"id": 1, "sen'),
+        ("cut", "not_object", b'{"x": "\xff"}'),
+        ("mixed", "no_sensor", message(1.5)),
+        ("mixed", "not_object", b"[]"),
+        ("mixed", "not_object", b"null"),
+        ("prose", "unreadable_file", b"not a dump"),
+    ]
+
+
+def test_an_offset_that_does_not_fit_a_record_id_is_refused(spark):
+    records = table(spark, "measurement_topic", topic_records([message()], 0)).withColumn("topic_offset", F.lit(2**47))
+    with pytest.raises(Exception, match="do not fit into a record id"):
+        classify_messages(records).select("record_id").collect()
+
+
+@pytest.mark.parametrize(("setting", "partitions"), [("true", 8), ("false", 1)])
+def test_records_are_spread_only_if_the_session_asks(spark, data_dir, setting, partitions):
+    with session_settings(spark, {SPREAD_RECORDS: setting}):
+        assert read_topic_table(spark, data_dir, "measurement_topic").rdd.getNumPartitions() == partitions
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 2000)]
     (tmp_path / "long.csv").write_text("\n".join(lines))

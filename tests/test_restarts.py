@@ -19,7 +19,7 @@ from dustline.streaming.air import alerts, levels
 from dustline.streaming.health import platform, sensors
 from dustline.streaming.health.schema import NEW_FIELD_SCHEMA, start_schema_watch
 from dustline.streaming.ingest import measurements, results
-from dustline.streaming.monitor import reports
+from dustline.streaming.monitor import reports, time_zones
 from dustline.streaming.runner import Mode, StreamRun
 from tests.support import assert_same_rows, at, deliver, specified
 
@@ -45,7 +45,8 @@ class Trial:
                 deliver(self.folder, name, pq.read_table(f"{self.tables}/{name}.parquet").filter(part == is_first))
                 for name, part in first_parts.items()
             ]
-            with StreamRun(self.spark, self.path("checkpoint"), mode) as run:
+            # The SQL counts the readings of fast clocks too.
+            with StreamRun(self.spark, self.path("checkpoint"), mode, max_clock_lead=None) as run:
                 start(run, sources[0], *arguments, **settings)
             for commits in self.folder.glob("checkpoint/queries/*/commits"):
                 last = max(int(path.name) for path in commits.glob("[0-9]*"))
@@ -72,6 +73,14 @@ def report_and_alert_stream(trial):
     return reports.standing_results(trial.read("topics", TABLES["result_topic"]))
 
 
+def time_zone_monitor_stream(trial):
+    others = trial.path("alert"), trial.path("set_aside"), trial.tables
+    windows = trial.output(time_zones.start_time_zone_monitor, BY_ARRIVAL, time_zones.OUTPUT_SCHEMA, *others)
+    assert_same_rows(trial.read("alert", time_zones.OUTPUT_SCHEMA), windows.where("is_alert"))
+    assert {row.reason for row in trial.read("set_aside", "reason string").collect()} == {"ahead_of_arrival", "too_late"}
+    return windows
+
+
 def hourly_air_quality_index_stream(trial):
     return trial.output(levels.start_air_index, BY_EVENT_TIME, levels.AIR_INDEX_SCHEMA)
 
@@ -149,6 +158,7 @@ def outcomes(side_by_side, awkward_dir, tmp_path_factory):
     "story",
     [
         report_and_alert_stream,
+        time_zone_monitor_stream,
         hourly_air_quality_index_stream,
         country_air_quality_stream,
         reading_spikes_stream,

@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 
 from dustline.plans.air.store import DailyLevels, HistoryStore, daily_levels_incremental, sliding_average_backfill
 from dustline.plans.fleet.register import sensor_register_upsert
-from dustline.session import save, scratch_folder
+from dustline.session import save, scratch_folder, scratch_scope
 from dustline.sources.files import Location
-from dustline.sources.stores import VersionedTable, append_once, day_folder, list_superseded, read_appended
+from dustline.sources.stores import (
+    VersionedTable,
+    append_once,
+    day_folder,
+    list_superseded,
+    read_appended,
+    read_current,
+)
 from tests.support import at, frame, measurement, report, rows, write_tables
 
 
@@ -63,6 +70,32 @@ def test_upsert_rewrites_only_the_days_it_touches(spark, tmp_path):
     assert [Path(folder).name for folder in list_superseded(spark, str(tmp_path))] == ["day=2025-03-09"]
 
 
+def test_small_upserts_cost_their_own_rows_until_a_day_is_compacted(spark, tmp_path, monkeypatch):
+    schema = "time timestamp, version bigint"
+    stored = VersionedTable(spark, str(tmp_path), schema, day_folder("time"))
+    expected = {at(minutes): 0 for minutes in range(-2, 100)}
+    stored.replace(frame(spark, time=list(expected), version=list(expected.values())), "seed")
+    with monkeypatch.context() as patched:
+        patched.setattr(Location, "glob", lambda *_: pytest.fail("The writer listed its versions again."))
+        for step in range(1, 7):
+            changes = frame(spark, time=[at(step), at(50)], version=[step, 10 - step])
+            stored.upsert(changes, str(step), ["time"], ["version"], max_deltas=3)
+            expected |= {at(step): step, at(50): 9}
+    written = [read_appended(spark, str(version), schema).count() for version in sorted(tmp_path.glob("0*"))]
+    assert written == [102, 2, 2, 2, 100, 2, 2]
+    assert rows(stored.read()) == rows(read_current(spark, str(tmp_path), schema)) == list(expected.items())
+    assert len(list_superseded(spark, str(tmp_path))) == 4
+    with pytest.raises(ValueError, match="another key or recency"):
+        stored.upsert(changes, "other", ["time"], max_deltas=3)
+
+
+def test_a_scope_frees_only_the_scratch_tables_made_in_it(spark, tmp_path):
+    earlier = save(spark.range(2))
+    with scratch_scope():
+        inner, named = scratch_folder(spark), save(spark.range(3), str(tmp_path / "rows"))
+    assert (earlier.count(), named.count(), Location(spark, inner).exists()) == (2, 3, False)
+
+
 def test_an_appended_table_is_never_taken_for_a_versioned_one(spark, tmp_path):
     times, day = frame(spark, time=[at(0)]), day_folder("time")
     for label in ("1-a", "2-b"):

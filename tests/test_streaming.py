@@ -47,14 +47,15 @@ def state_rows(query) -> int:
 
 def test_closed_windows_leave_the_state_and_take_no_more_readings(spark, tmp_path, path, read, catch_up):
     first = [measurement(1, "a", 1, P1=10), measurement(2, "a", 61, P1=20), measurement(3, "a", 900, arrived=62, P1=1)]
-    second = [measurement(4, "a", 2, arrived=63, P1=1000), measurement(5, "a", 62, P1=40)]
+    second = [*(measurement(4, "a", 2, arrived=63, P1=1000) for _ in range(7)), measurement(5, "a", 62, P1=40)]
     for part in (first, second):
         with session_settings(spark, COUNT_STATE_ROWS), catch_up(metrics=path("metrics")) as run:
             start_closing_averages(run, deliver(tmp_path, "measurements", part), path("output"))
     closed = [(at(start), 10.0) for start in (-10, -5, 0)]
     assert rows(read("output", REPORT_SCHEMA), "window_start", "pollution_level") == closed
-    assert sum(late for (late,) in rows(read("metrics", "late_rows bigint"))) == 3
-    assert state_rows(run.queries[0]) == 3
+    assert sum(late for (late,) in rows(read("metrics", "late_rows bigint"))) == 7
+    assert rows(read("checkpoint/fast_clocks", "event_ts timestamp, reason string")) == [(at(900), "ahead_of_arrival")]
+    assert state_rows(run.queries[-1]) == 3
 
 
 @pytest.mark.parametrize(("complete", "untouched"), [(False, 3), (True, 6)])
@@ -79,7 +80,7 @@ def test_complete_monitor_publishes_every_window_again(tmp_path, path, read, cat
 def test_one_fast_clock_need_not_make_the_others_late(tmp_path, path, read, catch_up):
     for offset, payloads in ((10, [message(5, 7), message(6, 600)]), (20, [message(7, 8)])):
         source = deliver(tmp_path, "measurement_topic", topic_records(payloads, offset))
-        with catch_up(max_clock_lead=MINUTE) as run:
+        with catch_up() as run:
             start_monitor(run, source, path("report"), path("alert"), lateness=5 * MINUTE)
     assert rows(decode_results(read("report", TABLES["result_topic"])), "sensor_id") == [("5",)] * 3 + [("7",)] * 3
 
@@ -88,7 +89,7 @@ def test_strict_monitor_feeds_the_history_store(spark, tmp_path, path, read, cat
     # The broken payloads are made up for the test.
     first = [message(value="100"), b"\xff", message(value="NaN"), message(id=None), message(kind="pressure")]
     second = [message(value="100.0"), message(id=2, value="120"), message(minutes=60)]
-    for offset, payloads in ((0, first), (10, second)):
+    for offset, payloads in ((10, first), (60, second)):
         source = deliver(tmp_path, "measurement_topic", topic_records(payloads, offset))
         with session_settings(spark, COUNT_STATE_ROWS), catch_up() as run:
             start_validated_monitor(run, source, path("report"), path("alert"), path("quarantine"))
@@ -97,7 +98,7 @@ def test_strict_monitor_feeds_the_history_store(spark, tmp_path, path, read, cat
     assert rows(read("report", OUTPUT_SCHEMA)) == rows(read("alert", OUTPUT_SCHEMA)) == closed
     reasons = dict(zip(first[1:], ("malformed", "bad_value", "missing_required")))
     assert rows(read("quarantine", "payload binary, reason string")) == sorted(reasons.items())
-    assert state_rows(run.queries[0]) == 1
+    assert state_rows(run.queries[-1]) == 1
 
     with catch_up() as run:
         start_result_ingest(run, path("report"), path("store"), path("set_aside"))
@@ -151,7 +152,7 @@ def test_idle_events_are_stored_under_the_query_id(spark, tmp_path, path, read):
     with session_settings(spark, often), StreamRun(spark, path("checkpoint"), metrics=path("metrics"), app_id=7) as run:
         start_processing_delay(run, source, path("output"), tolerated=timedelta(days=10**5))
         deadline = time.monotonic() + 120
-        while len(list((tmp_path / "metrics").glob("*.parquet"))) < 2 and time.monotonic() < deadline:
+        while len(list((tmp_path / "metrics").rglob("*.parquet"))) < 2 and time.monotonic() < deadline:
             time.sleep(0.1)
         run.stop()
     (query,) = run.queries

@@ -2,7 +2,9 @@
 
 import math
 
-from dustline.plans.forecast.workflow import train_forecast
+import pytest
+
+from dustline.plans.forecast.workflow import LevelForecast, train_forecast
 from dustline.plans.history import stored_levels
 from dustline.sources.stores import read_appended
 from dustline.streaming.forecast.retraining import NOTICE_SCHEMA, start_retraining
@@ -27,6 +29,14 @@ def test_later_levels_change_neither_the_model_nor_earlier_predictions(spark, tm
     assert_same_rows(*early)
 
 
+def test_a_forecast_without_history_says_that_it_is_untrained(spark, tmp_path, caplog):
+    levels = stored_levels(table(spark, "report_history", wavy_history(3)))
+    train_forecast(levels, None, str(tmp_path), lags={})
+    predicted = LevelForecast.load(spark, str(tmp_path)).predict(levels)
+    assert caplog.text.count("untrained") == 2
+    assert [row.predicted / row.pollution_level for row in predicted.collect()] == pytest.approx([1, 1, 1])
+
+
 def test_each_critical_hour_is_trained_and_announced_once(spark, tmp_path):
     reports = {0: 10, 10: 11, 12: 10}
     published = [(hour * 60 + 5 * step, "report") for hour, count in reports.items() for step in range(count)]
@@ -47,3 +57,4 @@ def test_each_critical_hour_is_trained_and_announced_once(spark, tmp_path):
     assert trained[:5] == (at(12 * 60), 1, 10, 153, 28)
     assert trained[5] == spark.read.parquet(f"{trained[6]}/evaluation").first().rmse
     assert sorted(path.parent.name for path in results.glob("*/model")) == ["2025-03-09T00", "2025-03-09T12"]
+    assert not list(results.glob("*/levels"))
