@@ -1,6 +1,7 @@
 """Two fixed rules, and an isolation forest over rule statistics for the junk that passes them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,10 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 # Thresholds are multiples of one over this.
 SCORE_STEPS = 1000
+# Trees isolate only what is rare, so they are grown on at most one bad row for this many good ones.
+GOOD_ROWS_PER_BAD = 40
+# The trees split on a statistic if it can by itself find this share of the bad rows, net of the good ones it takes.
+LEAST_YIELD = 0.01
 
 
 def fails_base_rules() -> Column:
@@ -23,24 +28,35 @@ def fails_base_rules() -> Column:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A document is anomalous if its score reaches ``threshold``."""
+    """A document is anomalous if the forest over the marked ``statistics`` gives it a score of ``threshold`` or more."""
 
+    statistics: np.ndarray
     forest: IsolationForest
-    threshold: float
+    threshold: float = np.inf
 
     @classmethod
-    def fit(cls, counts: DataFrame, labels: DataFrame, sample_size: int, n_trees: int, tree_rows: int) -> "QualityRules":
+    def fit(cls, counts: DataFrame, labels: DataFrame, sample_size: int, n_trees: int, tree_rows: int) -> Self:
         """Learn from the labelled rows that pass the base rules, since only such rows need a verdict."""
         passing = counts.select("doc_id", *COUNTS).where(~fails_base_rules())
         labelled = settle(passing.join(quality_labels(labels), "doc_id"))
         sample = hash_sample(labelled, "doc_id", sample_size).toArrow()
-        forest = IsolationForest.fit(ratios({name: sample[name].to_numpy() for name in COUNTS}), n_trees, tree_rows)
-        return cls(forest, _calibrate(_with_anomaly(labelled, forest)))
+        rows, good = ratios({name: sample[name].to_numpy() for name in COUNTS}), sample["good"].to_numpy()
+        statistics = _telling_statistics(rows, good)
+        thinned = rows[good | (np.cumsum(~good) <= 1 + good.sum() // GOOD_ROWS_PER_BAD)]
+        rules = cls(statistics, IsolationForest.fit(thinned[:, statistics], n_trees, tree_rows))
+        return replace(rules, threshold=_calibrate(rules.judge(labelled)))
 
     def judge(self, counts: DataFrame) -> DataFrame:
         """Add ``anomaly``, ``base_failed`` and ``kept`` to rows from ``with_text_counts``, without a shuffle."""
+
+        def anomaly(*columns: pa.Array) -> pa.Array:
+            rows = ratios({name: column.to_numpy() for name, column in zip(COUNTS, columns)})
+            return pa.array(self.forest.anomaly(rows[:, self.statistics]))
+
+        ship_library(counts.sparkSession)
+        scored = counts.withColumn("anomaly", F.arrow_udf(anomaly, "double").asNondeterministic()(*COUNTS))
         kept = ~fails_base_rules() & (F.col("anomaly") < self.threshold)
-        return _with_anomaly(counts, self.forest).withColumns({"base_failed": fails_base_rules(), "kept": kept})
+        return scored.withColumns({"base_failed": fails_base_rules(), "kept": kept})
 
 
 def judge_by_rules(
@@ -49,8 +65,9 @@ def judge_by_rules(
     """One row per input row: ``doc_id``, its text's counts, ``anomaly``, ``base_failed`` and ``kept``.
 
     The base rules fail a text of under ten words, or with over a fifth of them in repeated windows. The forest is
-    grown on at most ``sample_size`` labelled rows. Its threshold is the one that misjudges the fewest of all
-    labelled rows; among equally good ones it keeps the most. If none is labelled bad, only the base rules reject.
+    grown on at most ``sample_size`` labelled rows, over the statistics that their labels show to matter. Its
+    threshold is the one that misjudges the fewest of all labelled rows; among equally good ones it keeps the most.
+    If none is labelled bad, only the base rules reject.
 
     Null and blank texts count 0 everywhere and fail. Texts of any length are read whole. Repeated rows get the
     same result, and rows without an id are judged like others. Labels with nulls are ignored. Either table may
@@ -60,12 +77,13 @@ def judge_by_rules(
     return QualityRules.fit(counts, labels, sample_size, n_trees, tree_rows).judge(counts)
 
 
-def _with_anomaly(counts: DataFrame, forest: IsolationForest) -> DataFrame:
-    def anomaly(*columns: pa.Array) -> pa.Array:
-        return pa.array(forest.anomaly(ratios({name: column.to_numpy() for name, column in zip(COUNTS, columns)})))
-
-    ship_library(counts.sparkSession)
-    return counts.withColumn("anomaly", F.arrow_udf(anomaly, "double")(*COUNTS))
+def _telling_statistics(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Marks the columns whose extremes are mostly bad, or all if none is. A rare but harmless trait is no anomaly."""
+    if good.all():
+        return np.ones(rows.shape[1], bool)
+    extremes_first = np.argsort(-np.abs(rows - np.median(rows, axis=0)), axis=0, kind="stable")
+    telling = np.where(good, -1, 1)[extremes_first].cumsum(axis=0).max(axis=0) > LEAST_YIELD * (~good).sum()
+    return telling | ~telling.any()
 
 
 def _calibrate(scored: DataFrame) -> float:

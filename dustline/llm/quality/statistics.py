@@ -23,12 +23,14 @@ CHARACTER_CLASSES = {
     "n_capitals": byte_class(string.ascii_uppercase),
     "n_digits": byte_class(string.digits),
 }
-COUNTS = ("n_words", "word_chars", "n_short_words", "n_repeat_words", "n_lines", "n_dup_lines", *CHARACTER_CLASSES)
+WORD_COUNTS = ("n_words", "word_chars", "n_short_words", "n_doubled_words", "n_repeat_words")
+COUNTS = (*WORD_COUNTS, "n_lines", "n_dup_lines", *CHARACTER_CLASSES)
 
 # Each ratio's numerator and denominator, and what is added to the denominator so that short texts are not extreme.
 RATIOS = {
     "word_length": ("word_chars", "n_words", 1),
     "short_words": ("n_short_words", "n_words", 1),
+    "doubled_words": ("n_doubled_words", "n_words", 10),
     "repeated_words": ("n_repeat_words", "n_words", 10),
     "duplicate_lines": ("n_dup_lines", "n_lines", 5),
     "symbols": ("n_symbols", "n_words", 10),
@@ -59,6 +61,7 @@ def text_counts(texts: Ragged, words: Words, hashes: Ragged) -> dict[str, np.nda
         "n_words": hashes.lengths,
         "word_chars": hashes.sums(sizes) - texts.counts(in_class(texts.values, CONTINUATION_BYTE)),
         "n_short_words": hashes.sums(sizes <= SHORT_WORD_BYTES),
+        "n_doubled_words": hashes.counts(np.roll(~changes(hashes.values), -1) & hashes.window_starts(2)),
         "n_repeat_words": _repeated_words(hashes),
         "n_lines": lines.lengths,
         "n_dup_lines": np.bincount(lines.rows()[_equal_pairs(lines.values, lines.rows())[1]], minlength=len(lines)),
