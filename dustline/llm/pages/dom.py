@@ -14,6 +14,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as "with-sidebar" or "tag-cookies" does not say what an element is.
+MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category|margin|padding|border|align)[-_]\S*+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements without content, those that run on within a line, and those whose content is not prose.
@@ -23,6 +25,7 @@ INLINE = set(
     "rt ruby s samp select small source span strike strong sub sup svg time tt u var wbr".split()
 )
 UNREAD = set("audio canvas datalist object select svg template video".split())
+WHOLE_PAGE = {"html", "body"}
 # The open elements that a new one ends if only inline elements lie between them. Any block ends a paragraph.
 ENDS = {
     "body": {"head"},
@@ -66,6 +69,9 @@ TOKEN_CUES = {
     "named_comment": "comment commentlist comments discussion feedback replies reply respond responses",
 }
 CUES = {name: 1 << bit for bit, name in enumerate([*TAG_CUES, *TOKEN_CUES])}
+LANDMARKS = CUES["article"] | CUES["main"]
+FURNITURE = sum(CUES[name] for name in ("navigation", "header", "footer", "aside", "form", "control", *TOKEN_CUES))
+FURNITURE -= CUES["named_content"]
 # Two further bits are no features: content that is not shown, and the attribute that labels main content.
 HIDDEN, LABELLED = 1 << len(CUES), 2 << len(CUES)
 LABEL_ATTRIBUTE = "data-main-text"
@@ -140,8 +146,10 @@ class _TreeBuilder:
         if tag in VOID or (tag in UNREAD and attributes.endswith("/")):
             return
         _, node, nearest_block = self.stack[-1]
-        cues = _CUE_OF_TAG.get(tag, 0) | (_attribute_cues(attributes) if attributes else 0)
-        if not inline or cues & ~(CUES["link"] | CUES["named_content"]):
+        cues = _CUE_OF_TAG.get(tag, 0) | (_attribute_cues(attributes) if attributes and tag not in WHOLE_PAGE else 0)
+        # Within code, class names such as "comment" are those of a syntax highlighter.
+        notable = HIDDEN if self.n_open.get("pre") or self.n_open.get("code") else ~(CUES["link"] | CUES["named_content"])
+        if not inline or cues & notable:
             node = self.nodes.add(node, cues)
         self.stack.append((tag, node, nearest_block if inline else len(self.stack)))
         self.n_open[tag] = self.n_open.get(tag, 0) + 1
@@ -195,4 +203,4 @@ def _attribute_cues(attributes: str) -> int:
 
 @lru_cache(maxsize=4096)
 def _token_cues(value: str) -> int:
-    return sum({_CUE_OF_TOKEN.get(token.lower(), 0) for token in TOKEN.findall(value)})
+    return sum({_CUE_OF_TOKEN.get(token.lower(), 0) for token in TOKEN.findall(MODIFIER.sub("", value))})

@@ -9,15 +9,11 @@ from pyspark.sql import functions as F
 
 from dustline.llm.frames import hash_sample, measure_texts, text_or_empty
 from dustline.llm.pages.boosting import boost
-from dustline.llm.pages.dom import CUES, LABELLED, TOKEN_CUES
+from dustline.llm.pages.dom import CUES, FURNITURE, LABELLED, LANDMARKS
 from dustline.llm.pages.forest import Forest
 from dustline.llm.pages.layouts import labelled_layouts
 from dustline.llm.trees import Tree, sum_of_trees
 
-LANDMARKS = CUES["article"] | CUES["main"]
-FURNITURE = sum(CUES[name] for name in ("navigation", "header", "footer", "aside", "form", "control", *TOKEN_CUES))
-FURNITURE -= CUES["named_content"]
-
 
 @dataclass(frozen=True)
 class Extractor:
@@ -31,8 +27,8 @@ class Extractor:
         pages: DataFrame,
         sample_size: int = 128,
         page_bytes: int = 2**17,
-        n_layouts: int = 1000,
-        n_trees: int = 80,
+        n_layouts: int = 1500,
+        n_trees: int = 100,
         depth: int = 6,
     ) -> "Extractor":
         """Learn from at most ``sample_size`` of the pages, of at most ``page_bytes`` each, and from stock layouts.

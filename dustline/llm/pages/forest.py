@@ -6,7 +6,7 @@ from itertools import groupby
 
 import numpy as np
 
-from dustline.llm.pages.dom import CUES, parse_pages
+from dustline.llm.pages.dom import CUES, FURNITURE, LANDMARKS, parse_pages
 from dustline.llm.ragged import changes
 
 
@@ -61,7 +61,7 @@ class Forest:
         chars, links = self.subtree_sums(own), self.subtree_sums(np.minimum(self.link_chars, own))
         stops = self.subtree_sums(np.array([text.count(".") + text.count(",") for text in self.text]))
         paragraphs, titles, landmarks = (
-            self.subtree_sums(self.cues & cue > 0) for cue in (CUES["paragraph"], CUES["title"], CUES["article"] | CUES["main"])
+            self.subtree_sums(self.cues & cue > 0) for cue in (CUES["paragraph"], CUES["title"], LANDMARKS)
         )
         link_density, share = links / (chars + 1), (chars - links) / (chars - links + 1)[root]
         chars_before, titles_before = (np.cumsum(each) - each for each in (own, self.cues & CUES["title"] > 0))
@@ -81,9 +81,10 @@ class Forest:
         ]
         beside = [np.append(each, -1)[sibling] for sibling in (previous, following) for each in (chars, link_density)]
         among = [place, n_siblings, share / (greatest[parent] + 1e-9), (links[parent] - links) / (chars[parent] - chars + 1)]
-        # A cue on a wrapper of the title, as in <body class="with-sidebar">, says nothing about what is inside.
+        # A cue on a wrapper of the title, as in <div class="sidebar-left">, says nothing about what is inside.
         apart = self.inherited(np.where(titles > 0, 0, self.cues))
-        cues = [each & cue > 0 for each in (self.cues, self.context, apart) for cue in CUES.values()]
+        kinds = *CUES.values(), FURNITURE, LANDMARKS, LANDMARKS | CUES["named_content"]
+        cues = [each & kind > 0 for each in (self.cues, self.context, apart) for kind in kinds]
         return np.array([*subtree, *above, *in_page, *beside, *among, *cues], np.float32).T
 
     def inherited(self, cues: np.ndarray) -> np.ndarray:

@@ -5,9 +5,12 @@ layouts, furniture inside the article, comments longer than it, and misleading n
 """
 
 import random
+from collections.abc import Callable
 
 from dustline.llm.pages.dom import LABEL_ATTRIBUTE, TOKEN_CUES
 
+Make = Callable[[], str]
+
 PLAIN_NAMES = ("box", "column", "container", "inner", "row", "wrapper")
 
 
@@ -22,8 +25,12 @@ class _Layout:
     def __init__(self, chance: random.Random):
         self.chance = chance
         self.semantic, self.named = chance.choice([(0.9, 0.9), (0.9, 0.3), (0.5, 0.7), (0, 1), (0, 0.8), (0, 0)])
+        self.is_marked = bool(self.semantic or self.named)
 
     def page(self) -> str:
+        if self.often(0.06):
+            bare = [_main(self.chance.choice(["div", "p", "p"]), self.words(1, 80)) for _ in range(self.chance.randint(1, 4))]
+            return _tag("html", _tag("body", *bare)) if self.often(0.5) else self.wrapped(*bare)
         middle = [self.article(), *self.some(self.comments, self.advert, self.form, self.links)]
         if self.often(0.5):
             middle = [self.part("main", "named_content", *middle)]
@@ -35,12 +42,14 @@ class _Layout:
         body += "".join(self.some(self.footer, odds=0.8) + self.some(self.notice, odds=0.2))
         if self.often(0.05):
             body = _tag("form", body)
-        misleading = self.name(self.chance.choice(list(TOKEN_CUES))) if "<h1" in body and self.often(0.2) else ""
-        return _tag("html", _tag("head"), _tag(f'body class="{misleading}"', self.wrapped(body))) if self.often(0.9) else body
+        if "<h1" in body and self.often(0.2):
+            misleading = self.name(self.chance.choice(list(TOKEN_CUES)))
+            body = _tag(f'div class="{misleading}"', body)
+        return _tag("html", _tag("head"), _tag("body", self.wrapped(body))) if self.often(0.9) else body
 
     def article(self) -> str:
         blocks = [self.content() for _ in range(self.chance.choice([1, 1, 2, 3, 5, 8, 14]))]
-        if not self.semantic and not self.named:
+        if not self.is_marked:
             blocks += [_main("p", self.words(40, 150)) for _ in range(3)]
         for make in (self.advert, self.links, self.form, self.notice, self.sidebar, self.menu):
             if self.often(0.1):
@@ -64,10 +73,22 @@ class _Layout:
             lambda: _main("h2", self.words(1, 7)) + _main("p", self.words(10, 90)): 2,
             lambda: _main("ul", *self.several(lambda: _tag("li", self.words(1, 18)))): 1,
             lambda: _main("blockquote", _tag(self.chance.choice(["p", "i"]), self.words(3, 50))): 1,
-            lambda: _main("table", *(_tag("tr", *self.several(lambda: _tag("td", self.words(1, 4)))) for _ in "12")): 0.5,
+            lambda: _main("table", self.cells("td"), self.cells("td")): 0.5,
+            lambda: _main("table", _tag("thead", self.cells("th")), _tag("tbody", self.cells("td"))): 0.5,
+            lambda: _main("figure", "<img>", _tag("figcaption", self.words(1, 20))): 0.5,
+            lambda: _main("pre", _tag("code", self.words(1, 40))): 0.5,
         }
+        if self.is_marked:
+            kinds |= {
+                lambda: _main("h3", self.link() if self.often(0.4) else self.words(1, 7)): 1,
+                lambda: _main("p", self.link(12)): 0.7,
+                lambda: _main("ol", *self.several(lambda: _tag("li", f"{self.link()} {self.words(1, 12)}"))): 0.7,
+            }
         return self.chance.choices(list(kinds), list(kinds.values()))[0]()
 
+    def cells(self, tag: str) -> str:
+        return _tag("tr", *self.several(lambda: _tag(tag, self.words(1, 4)), 1))
+
     def header(self) -> str:
         brand = _tag(self.chance.choice(["div", "div", "p", "h1"]), self.link() if self.often(0.6) else self.words(1, 4))
         return self.part("header", "named_header", brand, *self.some(self.menu, self.form, self.line))
@@ -104,7 +125,7 @@ class _Layout:
         name = self.name("named_comment") if self.named else ""
         return _tag(f'section id="{name}"', *self.some(self.caption, odds=0.7), self.wrapped(*self.several(comment, 1)))
 
-    def marked(self, make) -> str:
+    def marked(self, make: Make) -> str:
         """Furniture amid the article, which can only be told by its name."""
         named, self.named = self.named, 1
         furniture, self.named = make(), named
@@ -140,10 +161,10 @@ class _Layout:
         name = self.chance.choice(TOKEN_CUES[cue].split())
         return f"{name}-{self.name('named_content')}" if self.often(0.15) else name
 
-    def several(self, make, least: int = 2) -> list[str]:
+    def several(self, make: Make, least: int = 2) -> list[str]:
         return [make() for _ in range(self.chance.randint(least, 6))]
 
-    def some(self, *makers, odds: float = 0.35) -> list[str]:
+    def some(self, *makers: Make, odds: float = 0.35) -> list[str]:
         return [make() for make in makers if self.often(odds)]
 
     def often(self, odds: float) -> bool:

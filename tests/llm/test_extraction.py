@@ -55,6 +55,14 @@ def test_blocks_references_and_white_space(extractor):
     assert extractor.main_texts([f"<nav>{LINKS}</nav><article>{STORY}{body}"]) == ["\n".join([STORY_TEXT, *lines])]
 
 
+def test_tables_code_and_links_inside_an_article_stay(extractor):
+    body = """<pre><code>go() <span class="comment"># now</span></code></pre><p><a href=x>The full timetable</a></p>
+        <table><thead><tr><th>Day<th>Trips</thead><tbody><tr><td>Monday<td>12</table>"""
+    page = f'<nav>{LINKS}</nav><div class="with-sidebar"><main>{STORY}{body}</main><aside>{OPINION}</aside></div>'
+    lines = ["go() # now", "The full timetable", "Day", "Trips", "Monday", "12"]
+    assert extractor.main_texts([page, "<p>Hello</p>", "Just text"]) == ["\n".join([STORY_TEXT, *lines]), "Hello", "Just text"]
+
+
 def test_awkward_pages(spark):
     expected = {
         None: "",
