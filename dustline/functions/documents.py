@@ -91,11 +91,14 @@ def _by_leaves(schema: StructType, as_text: Sequence[StructField]) -> Column:
     def with_variant_leaves(data_type: DataType) -> DataType:
         if isinstance(data_type, StructType):
             return StructType([StructField(member.name, with_variant_leaves(member.dataType)) for member in data_type])
-        return ArrayType(with_variant_leaves(data_type.elementType)) if isinstance(data_type, ArrayType) else VariantType()
+        if isinstance(data_type, ArrayType):
+            return ArrayType(with_variant_leaves(data_type.elementType))
+        return VariantType()
 
     def assemble(texts: Column, leaves: Column) -> Column:
         members = (F.variant_get(leaves, f"$.{name}", "variant").alias(name) for name in schema.fieldNames())
-        return F.struct(*members, *(texts[name].alias(name) for name in (*(f.name for f in as_text), "_checksum", "_trouble")))
+        others = [*(member.name for member in as_text), "_checksum", "_trouble"]
+        return F.struct(*members, *(texts[name].alias(name) for name in others))
 
     leaves = F.to_variant_object(_parse(with_variant_leaves(schema).fields))
     return F.zip_with(F.array(_parse(as_text)), F.array(leaves), assemble)[0]

@@ -29,7 +29,7 @@ def read_dumps(spark: SparkSession, path: str) -> DataFrame:
 
     def split(text: str) -> Iterator[tuple[str, str | None]]:
         decoder, between = json.JSONDecoder(parse_int=str, strict=False), re.compile(r"[ \t\r\n]*([\[\],]?)[ \t\r\n]*")
-        mark = between.match(text, text.startswith("﻿"))
+        mark = between.match(text, text.startswith("\ufeff"))
         if mark[1] != "[":
             yield text, UNREADABLE_FILE
             return
@@ -50,7 +50,8 @@ def read_dumps(spark: SparkSession, path: str) -> DataFrame:
         for file in (row for batch in batches for row in batch.to_pylist()):
             parts = list(split(file["content"].decode(errors="surrogateescape")))
             payloads = [text.encode(errors="surrogateescape") for text, _ in parts]
-            yield pa.record_batch([[file["path"]] * len(parts), payloads, [damage for _, damage in parts]], schema=schema)
+            damages = [damage for _, damage in parts]
+            yield pa.record_batch([[file["path"]] * len(parts), payloads, damages], schema=schema)
 
     files = spark.read.load(path, "binaryFile").select("path", "content")
     return files.mapInArrow(entries, "dump_file string, payload binary, damage string")
@@ -79,6 +80,7 @@ def publish_dumps(spark: SparkSession, dumps: str, topic: str, set_aside: str, l
     def written(folder: str) -> int:
         return read_appended(spark, f"{folder}/{label}", "payload binary").count()
 
-    published, kept_back, read = sound.count() if Broker.at(topic) else written(topic), written(set_aside), entries.count()
+    read, kept_back = entries.count(), written(set_aside)
+    published = sound.count() if Broker.at(topic) else written(topic)
     if published + kept_back != read:
-        raise RuntimeError(f"{read} entries were read, but {label} has {published} published and {kept_back} set aside.")
+        raise RuntimeError(f"Of {read} entries, {label} has {published} published and {kept_back} set aside.")

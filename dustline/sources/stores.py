@@ -187,7 +187,8 @@ def _stack(layers: dict[str, list[str]], folders: Sequence[str]) -> dict[str, li
 def _winners(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Per key, the row of the greatest recency and then of the greatest ``_layer``."""
     values = F.struct(*(name for name in rows.columns if name not in (*key, "_layer")))
-    return rows.groupBy(*key).agg(F.max_by(values, F.struct(*recency, "_layer")).alias("winner")).select(*key, "winner.*")
+    winner = F.max_by(values, F.struct(*recency, "_layer")).alias("winner")
+    return rows.groupBy(*key).agg(winner).select(*key, "winner.*")
 
 
 def _is_versioned(table: Location) -> bool:

@@ -63,7 +63,7 @@ def start_time_zone_monitor(
     def counted(readings: DataFrame) -> DataFrame:
         """A window is open to a reading if it holds both its time and ``open_at``, which only arrivals move on."""
         open_at = F.greatest("event_ts", shifted("ingest_ts", -lateness)).alias("open_at")
-        return readings.where(F.col("reason").isNull()).select(*SERIES, "offset_hours", "event_ts", "reading", "ingest_ts", open_at)
+        return readings.where(F.col("reason").isNull()).select(*READING_COLUMNS, "offset_hours", open_at)
 
     def publish(batch: DataFrame, label: str) -> None:
         publish_results(batch, reports, REPORT_TOPIC, label, keep=batch.columns)

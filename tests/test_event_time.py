@@ -60,7 +60,9 @@ def test_a_live_job_at_default_settings_accounts_for_every_reading(spark, data_d
     windows = rows(read_appended(spark, output, levels.ROLLING_HOUR_SCHEMA), "sensor_id", "window_start", "readings")
     counted = Counter({(sensor, start.timestamp() // 300): count for sensor, start, count in windows})
     on_time = [reading for reading in readings if -60 <= (reading[2] - reading[1]).total_seconds() <= 240]
-    assert Counter((sensor, time.timestamp() // 300 - back) for sensor, time, _ in on_time for back in range(12)) <= counted
+    assert Counter(
+        (sensor, time.timestamp() // 300 - back) for sensor, time, _ in on_time for back in range(12)
+    ) <= counted
     late = sum(count or 0 for (count,) in rows(read_appended(spark, metrics, "late_rows bigint")))
     assert 0 < late <= 12 * (len(readings) - len(ahead)) - counted.total() <= 12 * late
 
@@ -68,7 +70,9 @@ def test_a_live_job_at_default_settings_accounts_for_every_reading(spark, data_d
 def test_the_state_of_a_replay_does_not_grow_with_its_days(spark, tmp_path):
     peaks = []
     for days in (3, 6):
-        data = write_tables(tmp_path / str(days), measurements=[measurement(n, "a", 60 * n, P1=1) for n in range(24 * days)])
+        data = write_tables(
+            tmp_path / str(days), measurements=[measurement(n, "a", 60 * n, P1=1) for n in range(24 * days)]
+        )
         replay = Replay(spark, data, slicing=Slicing(min_batches=100))
         counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
         with session_settings(spark, counting), replay.run() as run:

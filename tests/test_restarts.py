@@ -77,7 +77,9 @@ def time_zone_monitor_stream(trial):
     others = trial.path("alert"), trial.path("set_aside"), trial.tables
     windows = trial.output(time_zones.start_time_zone_monitor, BY_ARRIVAL, time_zones.OUTPUT_SCHEMA, *others)
     assert_same_rows(trial.read("alert", time_zones.OUTPUT_SCHEMA), windows.where("is_alert"))
-    assert {row.reason for row in trial.read("set_aside", "reason string").collect()} == {"ahead_of_arrival", "too_late"}
+    assert {
+        row.reason for row in trial.read("set_aside", "reason string").collect()
+    } == {"ahead_of_arrival", "too_late"}
     return windows
 
 

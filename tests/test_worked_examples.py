@@ -19,7 +19,7 @@ from tests.support import at, measurement, message, report, result, rows, table,
 
 def progress(minutes: float, batch_ms: int, **figures) -> dict:
     logged = f"{at(minutes):%Y-%m-%dT%H:%M:%S}.000Z"
-    return {"metric_id": round(minutes * 60), "app_id": 1, "run_id": "r", "logged_at": logged, "batch_duration": batch_ms} | figures
+    return {"metric_id": 0, "app_id": 1, "run_id": "r", "logged_at": logged, "batch_duration": batch_ms} | figures
 
 
 def test_early_levels_of_a_moved_sensor_stay_where_it_first_stood(spark, tmp_path):
@@ -73,7 +73,9 @@ def test_report_coverage(spark, tmp_path):
 
 def test_report_revisions(spark, tmp_path):
     versions = [("a", 150, 15), ("a", 90, 25), ("b", 90, 15), ("b", 150, 20), ("c", 20, 15)]
-    history = [report(number, sensor, 0, level, published) for number, (sensor, level, published) in enumerate(versions)]
+    history = [
+        report(number, sensor, 0, level, published) for number, (sensor, level, published) in enumerate(versions)
+    ]
     found = report_revision_summary(spark, write_tables(tmp_path, report_history=history))
     assert rows(found) == [("P1", at(0).date(), 3, 2, 1, 1, 300.0, 600.0)]
 
@@ -87,7 +89,9 @@ def test_humidity_effect(spark, tmp_path):
 
 def test_only_well_covered_days_can_exceed_a_limit(spark, tmp_path):
     days = [(216, 80), (288, 10), (215, 500)]
-    history = [report(0, "a", 1440 * day + 5 * step, level) for day, (steps, level) in enumerate(days) for step in range(steps)]
+    history = [
+        report(0, "a", 1440 * day + 5 * step, level) for day, (steps, level) in enumerate(days) for step in range(steps)
+    ]
     found = daily_limit_exceedances(spark, write_tables(tmp_path, report_history=history))
     assert rows(found) == [("a", "P1", 2, 1, at(0).date(), 80.0)]
 
@@ -106,7 +110,9 @@ def test_a_huge_level_stays_out_of_its_own_comparison(spark, tmp_path):
     levels = dict(zip("abcde", (1e18, 20_000, 10, 12, 14)))
     data = write_tables(
         tmp_path,
-        report_history=[report(step, sensor, 5 * step, level) for sensor, level in levels.items() for step in range(12)],
+        report_history=[
+            report(step, sensor, 5 * step, level) for sensor, level in levels.items() for step in range(12)
+        ],
         sensors=[{"sensor_id": sensor, "location_id": 1} for sensor in levels],
         locations=[{"location_id": 1, "latitude": "48.15", "longitude": "9.25"}],
     )
@@ -116,8 +122,21 @@ def test_a_huge_level_stays_out_of_its_own_comparison(spark, tmp_path):
 
 
 def test_consumer_audit_across_blocks(spark):
-    entries = [(0, "a", 0), (1, "a", 0), (1, "a", 0), (2, "a", 0), (5, "a", 0), (5, "a", 1), (6, "a", 1), (6, "b", 9), (99, "a", 2)]
-    log = [{"topic_partition": 0, "topic_offset": offset, "consumer_id": name, "batch_no": batch} for offset, name, batch in entries]
+    entries = [
+        (0, "a", 0),
+        (1, "a", 0),
+        (1, "a", 0),
+        (2, "a", 0),
+        (5, "a", 0),
+        (5, "a", 1),
+        (6, "a", 1),
+        (6, "b", 9),
+        (99, "a", 2),
+    ]
+    log = [
+        {"topic_partition": 0, "topic_offset": offset, "consumer_id": name, "batch_no": batch}
+        for offset, name, batch in entries
+    ]
     found = audit_consumers(topic(spark, [None] * 10), table(spark, "consumer_log", log), block_bits=1)
     assert rows(found, "first_offset", "last_offset", "status", "records", "last_ingest_ts") == [
         (0, 2, "once", 3, at(2)),
@@ -129,11 +148,15 @@ def test_consumer_audit_across_blocks(spark):
 
 
 def test_nested_fields_can_be_selected_from_classified_messages(spark, tmp_path):
-    records = spark.read.parquet(f"{write_tables(tmp_path, measurement_topic=topic_records([message()]))}/measurement_topic.parquet")
+    records = spark.read.parquet(
+        f"{write_tables(tmp_path, measurement_topic=topic_records([message()]))}/measurement_topic.parquet"
+    )
     found = classify_messages(records).select("quality_class", "location.latitude", "location.longitude")
     assert rows(found) == [("valid", "48.1", "9.2")]
     several = "event_ts", "sensor.pin", "sensor.id", "location.id", "location.country"
-    listed = classify_messages(records).select("quality_class", *several, "sensordatavalues.id", "sensordatavalues.value")
+    listed = classify_messages(records).select(
+        "quality_class", *several, "sensordatavalues.id", "sensordatavalues.value"
+    )
     assert rows(listed.toDF(*"abcdefgh")) == [("valid", at(7), "1", "5", 3, "XA", ["9"], ["20.5"])]
     readings = pollution_readings(classify_messages(records)).select("reading", "quality_class", *several)
     assert rows(readings.toDF(*"abcdefg")) == [(20.5, "valid", at(7), "1", "5", 3, "XA")]
