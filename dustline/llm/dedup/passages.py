@@ -5,7 +5,7 @@ A text is a row of *units*, words or bytes, and a *window* is a fixed number of
 the text under consecutive windows that share one occurrence of an anchor. The steps are:
 
 1. ``find_suspects`` shuffles only anchors. A window whose anchor occurs once cannot be a repeat.
-2. ``cut_passages`` takes the text of the other windows, and ``shard_passages`` groups it by anchor.
+2. ``cut_stretches`` takes the text of the other windows. ``split_passages`` and ``shard_passages`` deal it by anchor.
 3. An index of each shard, which the caller brings, tells the first occurrence of every window in it.
 4. ``remove_repeats`` removes all suspect windows but those.
 
@@ -15,7 +15,6 @@ passage that a third of the corpus shares is no hot key.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,23 +34,28 @@ from dustline.llm.frames import (
     text_or_empty,
 )
 from dustline.llm.hashing import gram_hashes, mix, winnow
-from dustline.llm.ragged import CHUNK_BYTES, Ragged, chunk_bounds, covered, cut, list_array, runs, slabs
+from dustline.llm.ragged import Ragged, chunk_bounds, covered, list_array, runs, slabs
 from dustline.operators.groups import broadcast_if_few
 
 PLACE = (*KEY, "start")
 SPAN_SCHEMA = "rank long, version long, start long, stop long"
-PASSAGE_SCHEMA = "anchor long, units binary, rank long, version long, start long"
+STRETCH_SCHEMA = "rank long, version long, start long, text binary"
+PASSAGE_SCHEMA = f"{STRETCH_SCHEMA}, anchor long"
 
 # Each time the passages of a crowded anchor are dealt again, a window has this many times fewer grams.
 NARROWING = 4
+UNITS_AT_ONCE = 2**18
+
+Cutter = Callable[[np.ndarray, np.ndarray], Ragged]
+"""Gives the bytes of runs of units, by their starts and stops among all units of some texts."""
 
 
 @dataclass(frozen=True)
 class Windows:
-    """How texts become units of ``dtype``, and the lengths of a window and of the gram that anchors it."""
+    """How texts become units and units text again, and the lengths of a window and of the gram that anchors it."""
 
     units_of: Callable[[pa.Array], Ragged]
-    dtype: type
+    cutter_of: Callable[[pa.Array], Cutter]
     length: int
     gram: int
 
@@ -115,34 +119,47 @@ def _one_row_per_anchor(
     yield spans(first, beyond - 1, scattered, np.zeros_like(first))
 
 
-def cut_passages(documents: DataFrame, spans: DataFrame, windows: Windows) -> DataFrame:
-    """The passages that hold the given runs of windows."""
+def cut_stretches(documents: DataFrame, spans: DataFrame, windows: Windows) -> DataFrame:
+    """The text under the given runs of windows, adjacent ones joined, and where it starts."""
 
-    def passages(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        batch = in_corpus_order(batch, KEY)
+    def stretches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for first, last in chunk_bounds(batch["text"]):
             chunk = batch[first:last]
             units = windows.units_of(chunk["text"])
             starts, stops = runs(_marked(units, chunk["spans"]), units.bounds)
             rows = units.row_of(starts)
-            places = chunk.select(KEY).take(rows).append_column("start", pa.array(starts - units.starts[rows]))
-            yield from _split(cut(units.values, starts, stops + windows.length - 1), places, windows)
+            text = windows.cutter_of(chunk["text"])(starts, stops + windows.length - 1).to_binary()
+            keys = chunk.select(KEY).take(rows).columns
+            yield pa.record_batch([*keys, starts - units.starts[rows], text], [*PLACE, "text"])
 
     wanted = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    return map_batches(keyed_texts(documents).join(wanted, list(KEY)), passages, PASSAGE_SCHEMA)
+    return settle(map_batches(keyed_texts(documents).join(wanted, list(KEY)), stretches, STRETCH_SCHEMA))
+
 
+def split_passages(
+    stretches: DataFrame, windows: Windows, screen: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch
+) -> DataFrame:
+    """The passages of the stretches that ``screen`` lets through, less later copies of nearby ones."""
 
-def _split(stretches: Ragged, places: pa.RecordBatch, windows: Windows) -> Iterator[pa.RecordBatch]:
-    """Passages of stretches of text that begin at ``places``, in corpus order, less nearby copies."""
-    anchors, starts, stops = windows.anchored(stretches)
+    def passages(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        batch = in_corpus_order(batch)
+        for first, last in chunk_bounds(batch["text"]):
+            yield from map(screen, _split(batch[first:last], windows))
+
+    return map_batches(stretches.select(*PLACE, "text"), passages, PASSAGE_SCHEMA)
+
+
+def _split(stretches: pa.RecordBatch, windows: Windows) -> Iterator[pa.RecordBatch]:
+    units, cutter = windows.units_of(stretches["text"]), windows.cutter_of(stretches["text"])
+    anchors, starts, stops = windows.anchored(units)
     stops = stops + windows.length - 1
-    for first, last in slabs(stops - starts, CHUNK_BYTES):
-        encoded = cut(stretches.values, starts[first:last], stops[first:last]).to_binary().dictionary_encode()
+    for first, last in slabs(stops - starts, UNITS_AT_ONCE):
+        encoded = cutter(starts[first:last], stops[first:last]).to_binary().dictionary_encode()
         kept = first + np.unique(encoded.indices.to_numpy(), return_index=True)[1]
-        rows = stretches.row_of(starts[kept])
-        rank, version, origin = places.take(rows).columns
-        start = origin.to_numpy() + starts[kept] - stretches.starts[rows]
-        yield pa.record_batch([anchors[kept], encoded.dictionary, rank, version, start], ["anchor", "units", *PLACE])
+        rows = units.row_of(starts[kept])
+        rank, version, origin = stretches.select(PLACE).take(rows).columns
+        start = origin.to_numpy() + starts[kept] - units.starts[rows]
+        yield pa.record_batch([rank, version, start, encoded.dictionary, anchors[kept]], [*PLACE, "text", "anchor"])
 
 
 def shard_passages(passages: DataFrame, windows: Windows, shard_size: int) -> DataFrame:
@@ -152,21 +169,14 @@ def shard_passages(passages: DataFrame, windows: Windows, shard_size: int) -> Da
     again by longer grams. That ends at the latest when the gram is the whole window.
     """
     first = F.min(F.struct(*PLACE)).alias("place")
-    distinct = settle(passages.groupBy("anchor", "units").agg(first).select("anchor", "units", "place.*"))
+    distinct = settle(passages.groupBy("anchor", "text").agg(first).select("anchor", "text", "place.*"))
     crowded = settle(distinct.groupBy("anchor").count().where(F.col("count") > shard_size).select("anchor"))
     number = F.pmod(F.xxhash64("anchor"), F.lit(distinct.count() // shard_size + 1))
     sharded = distinct.withColumns({"gram": F.lit(windows.gram), "shard": number})
     if windows.width == 1 or crowded.isEmpty():
         return sharded
-
-    narrower = windows.narrower()
-
-    def split_again(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        batch = in_corpus_order(batch)
-        return _split(Ragged.from_binary(batch["units"], windows.dtype), batch.select(PLACE), narrower)
-
-    crowded = broadcast_if_few(crowded)
-    shorter = map_batches(distinct.join(crowded, "anchor", "semi"), split_again, PASSAGE_SCHEMA)
+    narrower, crowded = windows.narrower(), broadcast_if_few(crowded)
+    shorter = split_passages(distinct.join(crowded, "anchor", "semi"), narrower)
     return sharded.join(crowded, "anchor", "anti").unionByName(shard_passages(shorter, narrower, shard_size))
 
 
@@ -179,14 +189,14 @@ def find_originals(shards: DataFrame, windows: Windows, seen_before: Callable[[R
 
     def originals(shard: pa.Table) -> pa.Table:
         shard = in_corpus_order(shard)
-        units = Ragged.from_binary(shard["units"], windows.dtype)
+        units = windows.units_of(shard["text"])
         starts, stops = runs(units.window_starts(windows.length) & ~seen_before(units, windows.length), units.bounds)
         rows = units.row_of(starts)
         rank, version, origin = shard.select(PLACE).take(rows).columns
         shift = origin.to_numpy() - units.starts[rows]
         return pa.table([rank, version, starts + shift, stops + shift], names=[*PLACE, "stop"])
 
-    return shards.drop("anchor").groupBy("gram", "shard").applyInArrow(originals, SPAN_SCHEMA)
+    return settle(shards.drop("anchor").groupBy("gram", "shard").applyInArrow(originals, SPAN_SCHEMA))
 
 
 def remove_repeats(
@@ -210,9 +220,9 @@ def remove_repeats(
         pairs = pa.StructArray.from_arrays([starts - origin, stops - origin], names=["start", "stop"])
         return units.lengths, spans.sums(spans.values), list_array(spans.lengths, pairs), keep(texts, ~removed)
 
-    kinds = {"suspect": suspects, "original": originals}
-    tagged = [spans.select(*KEY, F.struct("start", "stop").alias(kind)) for kind, spans in kinds.items()]
-    both = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
+    kinds, span = ("suspect", "original"), F.struct("start", "stop")
+    suspect, original = (spans.select(*KEY, span.alias(kind)) for spans, kind in zip((suspects, originals), kinds))
+    both = suspect.unionByName(original, allowMissingColumns=True)
     name = spare_name(documents, "verdicts")
     verdicts = both.groupBy(*KEY).agg(F.struct(*(F.collect_set(kind).alias(kind) for kind in kinds)).alias(name))
     judged = look_up(documents, document_key(), verdicts)

@@ -1,7 +1,6 @@
 """Removal of repeated word sequences by matching statistics against suffix automata."""
 
 import pickle
-from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -11,19 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustline.llm.dedup.passages import (
-    PASSAGE_SCHEMA,
     PLACE,
+    Cutter,
     Windows,
-    cut_passages,
+    cut_stretches,
     find_originals,
     find_suspects,
     in_corpus_order,
     remove_repeats,
     shard_passages,
+    split_passages,
 )
 from dustline.llm.dedup.suffix_automaton import SuffixAutomaton
-from dustline.llm.frames import map_batches, settle
-from dustline.llm.ragged import Ragged
+from dustline.llm.frames import settle
+from dustline.llm.ragged import Ragged, cut
 from dustline.llm.words import Words
 
 FIELDS = "n_words long, n_removed long, removed_spans array<struct<start: long, stop: long>>, kept_text string"
@@ -48,11 +48,13 @@ def remove_repeated_words(
     whole. Repeated rows are one document and get the same result. Different texts under one id are ordered by
     their hash, and null ids come last. An empty table gives an empty one; columns named like a result are replaced.
     """
-    windows = Windows(_word_hashes, np.uint64, window, gram=max(1, 2 * window // 5))
+    windows = Windows(_word_hashes, _word_cutter, window, gram=max(1, 2 * window // 5))
     suspects = find_suspects(documents, windows)
     common = _broadcast_common(documents, suspects, windows, shard_size, broadcast_passages)
-    passages = _without_known(cut_passages(documents, suspects, windows), common, window)
+    stretches = cut_stretches(documents, suspects, windows)
+    passages = split_passages(stretches, windows, lambda batch: _without_known(batch, common.value, window))
     originals = find_originals(shard_passages(passages, windows, shard_size), windows, _seen_before)
+    common.unpersist()
     return remove_repeats(documents, suspects, originals, windows, _join_words, FIELDS)
 
 
@@ -63,13 +65,14 @@ def _broadcast_common(
 
     def index(shard: pa.Table) -> pa.Table:
         shard = in_corpus_order(shard)
-        automaton = SuffixAutomaton.build(Ragged.from_binary(shard["units"], np.uint64))
+        automaton = SuffixAutomaton.build(_word_hashes(shard["text"]))
         return pa.table({"shard": [pickle.dumps((automaton, shard["anchor"].to_numpy(), shard["rank"].to_numpy()))]})
 
     spans = _most_used(suspects, most)
     owners = documents.select("doc_id", "text").join(F.broadcast(spans), F.col("doc_id") == F.col("rank"), "semi")
     number = F.pmod(F.xxhash64("anchor"), F.lit(max(1, most // shard_size)))
-    shards = cut_passages(owners, spans, windows).distinct().withColumn("number", number).groupBy("number")
+    passages = split_passages(cut_stretches(owners, spans, windows), windows).distinct()
+    shards = passages.withColumn("number", number).groupBy("number")
     indexed = [pickle.loads(row.shard) for row in shards.applyInArrow(index, "shard binary").collect()]
     return documents.sparkSession.sparkContext.broadcast(indexed)
 
@@ -83,26 +86,26 @@ def _most_used(suspects: DataFrame, most: int) -> DataFrame:
     return anchors.where(F.col("power").isin(powers)).select("first.*")
 
 
-def _without_known(passages: DataFrame, shards: Broadcast, window: int) -> DataFrame:
+def _without_known(passages: pa.RecordBatch, shards: list[tuple], window: int) -> pa.RecordBatch:
     """Leave out the passages whose every window is in a broadcast passage of an earlier document."""
-
-    def stream(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = Ragged.from_binary(batch["units"], np.uint64)
-        undecided = np.ones(len(batch), bool)
-        for automaton, anchors, ranks in shards.value:
-            rows = np.flatnonzero(np.isin(batch["anchor"].to_numpy(), anchors))
-            streamed = words.take(rows)
-            known = automaton.known_windows(streamed, np.searchsorted(ranks, batch["rank"].to_numpy()[rows]), window)
-            undecided[rows] = streamed.counts(known) < streamed.lengths - window + 1
-        yield batch.filter(undecided)
-
-    return map_batches(passages, stream, PASSAGE_SCHEMA)
+    undecided = np.ones(len(passages), bool)
+    for automaton, anchors, ranks in shards:
+        rows = np.flatnonzero(np.isin(passages["anchor"].to_numpy(), anchors))
+        words = _word_hashes(passages["text"].take(rows))
+        known = automaton.known_windows(words, np.searchsorted(ranks, passages["rank"].to_numpy()[rows]), window)
+        undecided[rows] = words.counts(known) < words.lengths - window + 1
+    return passages.filter(undecided)
 
 
 def _word_hashes(texts: pa.Array) -> Ragged:
     return Words.split(Ragged.from_binary(texts)).hashes()
 
 
+def _word_cutter(texts: pa.Array) -> Cutter:
+    words = Words.split(Ragged.from_binary(texts)).single_spaced()
+    return lambda starts, stops: cut(words.data, words.starts[starts], words.stops[stops - 1])
+
+
 def _seen_before(passages: Ragged, window: int) -> np.ndarray:
     return SuffixAutomaton.build(passages).known_windows(passages, np.arange(len(passages)), window)
 

@@ -1,19 +1,23 @@
 """Removal of repeated byte strings with a suffix array of each shard of the corpus."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dustline.llm.dedup.induced_sorting import permuted_common_prefixes, suffix_array
 from dustline.llm.dedup.passages import (
+    Cutter,
     Windows,
-    cut_passages,
+    cut_stretches,
     find_originals,
     find_suspects,
     remove_repeats,
     shard_passages,
+    split_passages,
 )
-from dustline.llm.ragged import Ragged, changes
+from dustline.llm.ragged import Ragged, changes, cut
 
 FIELDS = "n_bytes long, n_removed long, removed_spans array<struct<start: long, stop: long>>, kept_bytes binary"
 
@@ -32,13 +36,17 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100, shard_size: i
     Repeated rows are one document and get the same result. Different texts under one id are ordered by their
     hash, and null ids come last. An empty table gives an empty one; columns named like a result are replaced.
     """
-    windows = Windows(Ragged.from_binary, np.uint8, length, gram=max(1, length // 3 - 1))
+    windows = Windows(Ragged.from_binary, _byte_cutter, length, gram=max(1, length // 3 - 1))
     suspects = find_suspects(documents, windows)
-    shards = shard_passages(cut_passages(documents, suspects, windows), windows, shard_size)
-    originals = find_originals(shards, windows, _seen_before)
+    passages = split_passages(cut_stretches(documents, suspects, windows), windows)
+    originals = find_originals(shard_passages(passages, windows, shard_size), windows, _seen_before)
     return remove_repeats(documents, suspects, originals, windows, _join_bytes, FIELDS)
 
 
+def _byte_cutter(texts: pa.Array) -> Cutter:
+    return partial(cut, Ragged.from_binary(texts).values)
+
+
 def _seen_before(passages: Ragged, length: int) -> np.ndarray:
     """Marks all but the leftmost of each run of suffixes that share ``length`` bytes within their passages."""
     order = suffix_array(passages.values)

@@ -2,17 +2,18 @@
 
 import os
 import random
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from dustline.llm.dedup.induced_sorting import permuted_common_prefixes, suffix_array
-from dustline.llm.dedup.passages import Windows, cut_passages, find_suspects, shard_passages
+from dustline.llm.dedup.passages import Windows, cut_stretches, find_suspects, shard_passages, split_passages
 from dustline.llm.dedup.substrings import remove_repeated_words
 from dustline.llm.dedup.suffix_arrays import remove_repeated_bytes
 from dustline.llm.dedup.suffix_automaton import SuffixAutomaton
-from dustline.llm.ragged import Ragged
+from dustline.llm.ragged import Ragged, cut
 from tests.llm.brute_force import marked_spans, without_repeats
 from tests.llm.support import assert_inner_names_survive, awkward_rows, in_any_order, prose, texts_frame, words_of
 
@@ -73,8 +74,9 @@ def test_the_size_of_the_broadcast_changes_no_result(spark, broadcast_passages):
 
 def test_a_phrase_in_ever_new_surroundings_is_spread_over_shards(spark):
     documents = texts_frame(spark, [(at, f"{prose(at, 20)}{prose('common', 20)[:95]}{prose(f'{at}', 20)}") for at in range(900)])
-    windows = Windows(Ragged.from_binary, np.uint8, 100, 32)
-    shards = shard_passages(cut_passages(documents, find_suspects(documents, windows), windows), windows, 100)
+    windows = Windows(Ragged.from_binary, lambda texts: partial(cut, Ragged.from_binary(texts).values), 100, 32)
+    passages = split_passages(cut_stretches(documents, find_suspects(documents, windows), windows), windows)
+    shards = shard_passages(passages, windows, 100)
     assert shards.groupBy("gram", "shard").count().agg(F.max("count")).first()[0] < 400
 
 
