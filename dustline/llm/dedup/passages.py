@@ -68,10 +68,14 @@ class Windows:
         return self.length - self.gram + 1
 
     def anchored(self, units: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each passage's anchor, and the start and stop of its run of windows."""
-        grams = gram_hashes(units.values, self.gram)
-        picks, starts, stops = winnow(units, grams, self.width, self.length)
-        return grams[picks].view(np.int64), starts, stops
+        """Each passage's anchor, and the start and stop of its run of windows. A long text is hashed in blocks."""
+        found = [np.empty((3, 0), np.int64)]
+        for at in range(0, len(units.values), UNITS_AT_ONCE):
+            values = units.values[at : at + UNITS_AT_ONCE + self.length - 1]
+            block, grams = Ragged(values, (units.bounds - at).clip(0, len(values))), gram_hashes(values, self.gram)
+            picks, starts, stops = winnow(block, grams, self.width, self.length)
+            found.append(np.stack([grams[picks].view(np.int64), at + starts, at + stops]))
+        return tuple(np.concatenate(found, axis=1))
 
     def narrower(self) -> "Windows":
         return replace(self, gram=self.length - max(1, self.width // NARROWING) + 1)

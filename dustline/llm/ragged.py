@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2**19
+LONG_SPAN = 256
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,11 @@ def ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
 
 
 def cut(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Ragged:
-    return Ragged.of_lengths(values[ranges(starts, stops)], stops - starts)
+    """The spans as rows. Short ones are gathered by index, and long ones, whose index would be large, are copied."""
+    lengths = stops - starts
+    if lengths.sum() > LONG_SPAN * len(lengths):
+        return Ragged.of_lengths(np.concatenate([values[start:stop] for start, stop in zip(starts, stops)]), lengths)
+    return Ragged.of_lengths(values[ranges(starts, stops)], lengths)
 
 
 def covered(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
