@@ -88,8 +88,24 @@ BASE_RECOGNIZERS = (
     ),
 )
 
-# All but the first are too ambiguous to pass the default threshold without a supporting word.
+# The first two find what the base patterns lose when another number follows or precedes it. The last three are
+# too ambiguous to pass the default threshold without a supporting word.
 FURTHER_RECOGNIZERS = (
+    Recognizer(
+        "listed_card",
+        r"(?<=[0-9][ -])[0-9]{16}(?![0-9])|(?<![0-9])[0-9]{16}(?=[ -][0-9])",
+        score=0.6,
+        confirm=lambda value: passes_luhn(value, 16, 16),
+        supporting=CARD_WORDS,
+        opposing=CATALOGUE_WORDS,
+    ),
+    Recognizer(
+        "listed_phone",
+        r"\+[0-9]{1,3} ?\([0-9]{2,4}\) ?[0-9]{3}[ -]?[0-9]{4}(?=[ .]{1,2}[0-9])",
+        score=0.6,
+        supporting=PHONE_WORDS,
+        marker="+",
+    ),
     Recognizer(
         "iban",
         r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
@@ -129,7 +145,7 @@ DEFAULT_RECOGNIZERS = BASE_RECOGNIZERS + FURTHER_RECOGNIZERS
 def find_personal_data(
     documents: DataFrame, recognizers: Sequence[Recognizer] = DEFAULT_RECOGNIZERS, threshold: float = 0.5
 ) -> DataFrame:
-    """Add ``personal_data``: the confirmed spans ``kind, start, stop, score`` that are mandatory or reach ``threshold``.
+    """Add ``personal_data``: the spans ``kind, start, stop, score`` that are mandatory or reach ``threshold``.
 
     They are ordered as the recognizers are, then by start, and spans of different kinds may overlap. Each row is
     judged alone, without a shuffle. ``spans.redact`` masks them.
@@ -173,7 +189,8 @@ def _scored(recognizer: Recognizer, found: Column, points: Column, threshold: fl
         before = excerpt(points, match.start - CONTEXT_BEFORE, match.start)
         after = excerpt(points, match.stop, match.stop + CONTEXT_AFTER)
         score = let(F.concat_ws(" ", before, after), adjust).alias("score")
-        return F.struct(F.lit(recognizer.kind).alias("kind"), match.start.alias("start"), match.stop.alias("stop"), score)
+        kind = F.lit(recognizer.kind).alias("kind")
+        return F.struct(kind, match.start.alias("start"), match.stop.alias("stop"), score)
 
     spans = F.transform(found, span)
     return spans if recognizer.mandatory else F.filter(spans, lambda each: each.score >= threshold)

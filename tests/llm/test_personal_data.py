@@ -12,14 +12,46 @@ CARD = "4111 1111 1111 1111"
 
 def findings(spark, texts):
     found = find_personal_data(texts_frame(spark, list(enumerate(texts)))).collect()
-    return {row.text: [(each.kind, row.text[each.start : each.stop], each.score) for each in row.personal_data] for row in found}
+    return {
+        row.text: [(each.kind, row.text[each.start : each.stop], each.score) for each in row.personal_data]
+        for row in found
+    }
 
 
 def test_base_kinds_on_awkward_and_random_rows(spark):
     chance = random.Random(0)
-    parts = [CARD, "1.2", "25", "6", "000", "7", ".", ".", ".9", " ", "-", "+", "+49 30", "(", ")", "a", "@", "b@c.d", "_", "😀", "٣", "\n"]
+    parts = [
+        CARD,
+        "1.2",
+        "25",
+        "6",
+        "000",
+        "7",
+        ".",
+        ".",
+        ".9",
+        " ",
+        "-",
+        "+",
+        "+49 30",
+        "(",
+        ")",
+        "a",
+        "@",
+        "b@c.d",
+        "_",
+        "😀",
+        "٣",
+        "\n",
+    ]
     rows = [(at, "".join(chance.choices(parts, k=60))) for at in range(500)]
-    rows += [(500, "é a@b.c " * 20_000), (501, "1 " * 200_000), (502, "a@b.c_d@e.f"), (503, "a@b" + ".c" * 50_000), *awkward_rows()]
+    rows += [
+        (500, "é a@b.c " * 20_000),
+        (501, "1 " * 200_000),
+        (502, "a@b.c_d@e.f"),
+        (503, "a@b" + ".c" * 50_000),
+        *awkward_rows(),
+    ]
     found = find_personal_data(texts_frame(spark, rows, "personal_data"), BASE_RECOGNIZERS, threshold=1).collect()
     assert in_any_order(row[:2] for row in found) == in_any_order(rows)
     assert all([span[:3] for span in row.personal_data] == base_personal_data(row.text) for row in found)
@@ -34,6 +66,8 @@ def test_checksums_confirm_and_context_adjusts(spark):
         f"tracking code {CARD}": [("card", CARD, 0.4)],
         f"the card, as was said so very much earlier in this text: {CARD}": [("card", CARD, 0.7)],
         "card 4111 1111 1111 1112": [],
+        "4111111111111111 2031": [("listed_card", "4111111111111111", 0.6)],
+        "+1 (202) 555-0100 20500": [("listed_phone", "+1 (202) 555-0100", 0.6)],
         "version 1.2.3.4": [("ip", "1.2.3.4", 0.3)],
         "192.0.2.7 (server)": [("ip", "192.0.2.7", 0.9)],
         "pay GB82 WEST 1234 5698 7654 32.": [("iban", "GB82 WEST 1234 5698 7654 32", 0.8)],
