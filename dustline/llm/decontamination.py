@@ -181,5 +181,5 @@ def _join(ours: Fingerprints, theirs: Fingerprints) -> Iterator[tuple[np.ndarray
     ours, first = ours.take(known), first[known]
     stop = np.searchsorted(theirs.hashes, ours.hashes, "right")
     for low, high in slabs(stop - first, HITS_AT_ONCE):
-        part = slice(low, high)
-        yield np.repeat(ours.positions[part], stop[part] - first[part]), theirs.positions[ranges(first[part], stop[part])]
+        starts, stops = first[low:high], stop[low:high]
+        yield np.repeat(ours.positions[low:high], stops - starts), theirs.positions[ranges(starts, stops)]

@@ -14,7 +14,7 @@ COMPARISONS_AT_ONCE = 2**16
 
 
 def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
-    """Turn fingerprints on their side: lane ``j`` of ``planes[bit, block]`` is that bit of number ``64 * block + j``."""
+    """Lane ``j`` of ``planes[bit, block]`` is that bit of fingerprint ``64 * block + j``."""
     padded = np.append(fingerprints, np.zeros(-len(fingerprints) % 64, np.uint64))
     return np.ascontiguousarray(np.packbits(_bits(padded).T, axis=1, bitorder="little")).view("<u8")
 

@@ -53,7 +53,8 @@ def _fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
     rows = by_text.rows()[first]
     last = np.minimum(first + shingle, words.bounds[rows + 1]) - 1
 
-    shingles = map(words.data.tobytes().__getitem__, map(slice, words.starts[first].tolist(), words.stops[last].tolist()))
+    data = words.data.tobytes()
+    shingles = (data[start:stop] for start, stop in zip(words.starts[first].tolist(), words.stops[last].tolist()))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8", len(first))
     votes = [
         np.bincount(256 * rows + byte, minlength=256 * len(texts)).reshape(-1, 256) @ BITS_OF_BYTES

@@ -78,7 +78,7 @@ def _broadcast_common(
 
 
 def _most_used(suspects: DataFrame, most: int) -> DataFrame:
-    """The first runs of windows of all anchors used at least 2 ** n times, for the least n that gives ``most`` or fewer."""
+    """The first run of each anchor used 2 ** n times or more, for the least n that gives at most ``most``."""
     totals = F.floor(F.log2(F.sum("uses"))).alias("power"), F.min(F.struct(*PLACE, "stop")).alias("first")
     anchors = settle(suspects.where(F.col("uses") > 0).groupBy("anchor").agg(*totals).drop("anchor"))
     counts = sorted(anchors.groupBy("power").count().collect(), reverse=True)

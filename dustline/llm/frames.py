@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from dustline.llm.ragged import CHUNK_BYTES, chunk_bounds
 from dustline.session import save, scratch_folder, session_settings
 from dustline.sources.files import Location
-from dustline.sources.tables import table_path
+from dustline.sources.tables import spread_records, table_path
 
 LAST_RANK = 2**63 - 1
 KEY = ("rank", "version")
@@ -27,7 +27,8 @@ _shipping = Lock()
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    table = spark.read.parquet(table_path(data_dir, name))
+    return spread_records(table, "doc_id") if name == "documents" else table
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -124,7 +125,9 @@ def map_partitions(
     return frame.mapInArrow(convert, schema)
 
 
-def map_batches(frame: DataFrame, convert: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(
+    frame: DataFrame, convert: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
     return map_partitions(frame, lambda batches: (part for batch in batches for part in convert(batch)), schema)
 
 

@@ -21,6 +21,7 @@ from dustline.llm.frames import measure_texts, text_or_empty
 from dustline.llm.ragged import Ragged, cut
 from dustline.llm.words import Words
 
+FIELDS = "ids binary, prompt_tokens long"
 ID = np.dtype("<u4")
 BYTES_AT_ONCE = 2**22
 WORDS_AT_ONCE = 1024
@@ -39,7 +40,7 @@ def tokenize_documents(documents: DataFrame, tokenizer_path: str, end_id: int) -
     def encode(texts: pa.Array) -> tuple:
         return encoder.value.encode(texts).to_binary(), np.zeros(len(texts), np.int64)
 
-    examples = measure_texts(documents, encode, "ids binary, prompt_tokens long", text_or_empty(), chunk_bytes=BYTES_AT_ONCE)
+    examples = measure_texts(documents, encode, FIELDS, text_or_empty(), chunk_bytes=BYTES_AT_ONCE)
     return _ended(examples, end_id)
 
 
@@ -52,7 +53,7 @@ def tokenize_instructions(instructions: DataFrame, tokenizer_path: str, end_id:
         return pc.binary_join_element_wise(asked.to_binary(), answered.to_binary(), b""), asked.lengths
 
     texts = text_or_empty("response"), text_or_empty("prompt")
-    examples = measure_texts(instructions, encode, "ids binary, prompt_tokens long", *texts, chunk_bytes=BYTES_AT_ONCE)
+    examples = measure_texts(instructions, encode, FIELDS, *texts, chunk_bytes=BYTES_AT_ONCE)
     return _ended(examples, end_id)
 
 

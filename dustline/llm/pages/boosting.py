@@ -46,7 +46,8 @@ def _grow(binned: np.ndarray, edges: np.ndarray, residual: np.ndarray, curvature
             np.bincount(index, each, width * n_features * BINS).reshape(width, n_features, BINS).cumsum(axis=2)
             for each in amounts
         )
-        merit = pull**2 / (mass + REGULARISATION) + (pull[..., -1:] - pull) ** 2 / (mass[..., -1:] - mass + REGULARISATION)
+        right_pull, right_mass = pull[..., -1:] - pull, mass[..., -1:] - mass
+        merit = pull**2 / (mass + REGULARISATION) + right_pull**2 / (right_mass + REGULARISATION)
         gain = (merit - merit[..., -1:]).reshape(width, -1)
         feature, last_bin = np.divmod(np.where(gain.max(axis=1) > 1e-6, gain.argmax(axis=1), BINS - 1), BINS)
         splits = np.flatnonzero(last_bin < BINS - 1)

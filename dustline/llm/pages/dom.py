@@ -76,7 +76,8 @@ FURNITURE -= CUES["named_content"]
 HIDDEN, LABELLED = 1 << len(CUES), 2 << len(CUES)
 LABEL_ATTRIBUTE = "data-main-text"
 
-_CUE_OF_TAG = {tag: CUES[name] for name, tags in TAG_CUES.items() for tag in tags.split()} | dict.fromkeys(UNREAD, HIDDEN)
+_CUE_OF_TAG = {tag: CUES[name] for name, tags in TAG_CUES.items() for tag in tags.split()}
+_CUE_OF_TAG |= dict.fromkeys(UNREAD, HIDDEN)
 _CUE_OF_TOKEN = {token: CUES[name] for name, tokens in TOKEN_CUES.items() for token in tokens.split()}
 
 
@@ -148,7 +149,8 @@ class _TreeBuilder:
         _, node, nearest_block = self.stack[-1]
         cues = _CUE_OF_TAG.get(tag, 0) | (_attribute_cues(attributes) if attributes and tag not in WHOLE_PAGE else 0)
         # Within code, class names such as "comment" are those of a syntax highlighter.
-        notable = HIDDEN if self.n_open.get("pre") or self.n_open.get("code") else ~(CUES["link"] | CUES["named_content"])
+        in_code = self.n_open.get("pre") or self.n_open.get("code")
+        notable = HIDDEN if in_code else ~(CUES["link"] | CUES["named_content"])
         if not inline or cues & notable:
             node = self.nodes.add(node, cues)
         self.stack.append((tag, node, nearest_block if inline else len(self.stack)))

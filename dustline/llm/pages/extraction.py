@@ -63,7 +63,8 @@ class Extractor:
         whole, and broken markup is closed where its parent ends. Repeated rows get the same text, and nulls in other
         columns do not matter. An empty table gives an empty one, and a column named ``text`` is replaced.
         """
-        return measure_texts(pages, lambda html: [self.main_texts(_decoded(html))], "text string", text_or_empty("html"))
+        html = text_or_empty("html")
+        return measure_texts(pages, lambda batch: [self.main_texts(_decoded(batch))], "text string", html)
 
 
 def _holds_main_text(forest: Forest) -> np.ndarray:

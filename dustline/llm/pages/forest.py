@@ -55,37 +55,19 @@ class Forest:
         return before[np.arange(len(amounts)) + self.sizes] - before[:-1]
 
     def features(self) -> np.ndarray:
-        """One row per node: its subtree's densities, its depth and place, its siblings, and the cues at and above it."""
-        parent, root = self.parent, self.root
-        own = np.array([len(text.strip()) - text.count("  ") * 2 for text in self.text]).clip(min=self.block >= 0)
-        chars, links = self.subtree_sums(own), self.subtree_sums(np.minimum(self.link_chars, own))
+        """One row per node, about its subtree, its ancestors, its place in the page, its siblings and its cues."""
+        own_chars = np.array([len(text.strip()) - 2 * text.count("  ") for text in self.text]).clip(min=self.block >= 0)
+        chars, links = self.subtree_sums(own_chars), self.subtree_sums(np.minimum(self.link_chars, own_chars))
         stops = self.subtree_sums(np.array([text.count(".") + text.count(",") for text in self.text]))
-        paragraphs, titles, landmarks = (
-            self.subtree_sums(self.cues & cue > 0) for cue in (CUES["paragraph"], CUES["title"], LANDMARKS)
-        )
-        link_density, share = links / (chars + 1), (chars - links) / (chars - links + 1)[root]
-        chars_before, titles_before = (np.cumsum(each) - each for each in (own, self.cues & CUES["title"] > 0))
-        previous, following, place, n_siblings = self._siblings()
-        greatest = np.zeros(len(parent))
-        np.maximum.at(greatest, parent[self.depth > 0], share[self.depth > 0])
-
-        subtree = [self.block >= 0, chars, chars / self.sizes, link_density, stops / (chars + 1), share, paragraphs, titles]
-        above = [each[up] for up in (parent, parent[parent], parent[parent[parent]]) for each in (share, link_density, paragraphs, titles)]
-        in_page = [
-            self.depth,
-            landmarks,
-            landmarks[root],
-            (chars_before - chars_before[root]) / (chars[root] + 1),
-            titles_before > titles_before[root],
-            titles[root],
-        ]
-        beside = [np.append(each, -1)[sibling] for sibling in (previous, following) for each in (chars, link_density)]
-        among = [place, n_siblings, share / (greatest[parent] + 1e-9), (links[parent] - links) / (chars[parent] - chars + 1)]
-        # A cue on a wrapper of the title, as in <div class="sidebar-left">, says nothing about what is inside.
-        apart = self.inherited(np.where(titles > 0, 0, self.cues))
-        kinds = *CUES.values(), FURNITURE, LANDMARKS, LANDMARKS | CUES["named_content"]
-        cues = [each & kind > 0 for each in (self.cues, self.context, apart) for kind in kinds]
-        return np.array([*subtree, *above, *in_page, *beside, *among, *cues], np.float32).T
+        paragraphs, titles = self._count(CUES["paragraph"]), self._count(CUES["title"])
+        share = (chars - links) / (chars - links + 1)[self.root]
+
+        content = [share, links / (chars + 1), paragraphs, titles]
+        subtree = [self.block >= 0, chars, chars / self.sizes, stops / (chars + 1), *content]
+        ancestors = self.parent, self.parent[self.parent], self.parent[self.parent[self.parent]]
+        above = [each[ancestor] for ancestor in ancestors for each in content]
+        others = *self._place(own_chars, chars), *self._among_siblings(chars, links, share), *self._cue_flags(titles)
+        return np.array([*subtree, *above, *others], np.float32).T
 
     def inherited(self, cues: np.ndarray) -> np.ndarray:
         """Each node's cues together with those of its ancestors."""
@@ -108,6 +90,33 @@ class Forest:
             pages[self.page[block]].append(" ".join("".join(self.text[node] for node in nodes).split()))
         return ["\n".join(blocks) for blocks in pages]
 
+    def _count(self, cues: int) -> np.ndarray:
+        return self.subtree_sums(self.cues & cues > 0)
+
+    def _place(self, own_chars: np.ndarray, chars: np.ndarray) -> list[np.ndarray]:
+        def earlier_in_page(amounts: np.ndarray) -> np.ndarray:
+            earlier = np.cumsum(amounts) - amounts
+            return earlier - earlier[self.root]
+
+        landmarks, page_titles = self._count(LANDMARKS), self._count(CUES["title"])[self.root]
+        progress = earlier_in_page(own_chars) / (chars[self.root] + 1)
+        after_title = earlier_in_page(self.cues & CUES["title"] > 0) > 0
+        return [self.depth, landmarks, landmarks[self.root], page_titles, progress, after_title]
+
+    def _among_siblings(self, chars: np.ndarray, links: np.ndarray, share: np.ndarray) -> list[np.ndarray]:
+        previous, following, place, n_siblings = self._siblings()
+        greatest = np.zeros(len(share))
+        np.maximum.at(greatest, self.parent[self.depth > 0], share[self.depth > 0])
+        their_links = (links[self.parent] - links) / (chars[self.parent] - chars + 1)
+        beside = [np.append(each, -1)[one] for one in (previous, following) for each in (chars, links / (chars + 1))]
+        return [place, n_siblings, share / (greatest[self.parent] + 1e-9), their_links, *beside]
+
+    def _cue_flags(self, titles: np.ndarray) -> list[np.ndarray]:
+        # A cue on a wrapper of the title, as in <div class="sidebar-left">, says nothing about what is inside.
+        apart_from_title = self.inherited(np.where(titles > 0, 0, self.cues))
+        kinds = *CUES.values(), FURNITURE, LANDMARKS, LANDMARKS | CUES["named_content"]
+        return [each & kind > 0 for each in (self.cues, self.context, apart_from_title) for kind in kinds]
+
     def _siblings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Each node's previous and next sibling or -1, its place among its parent's children, and their number."""
         family = np.where(self.depth > 0, self.parent, -1 - self.page)

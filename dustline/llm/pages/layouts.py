@@ -29,7 +29,7 @@ class _Layout:
 
     def page(self) -> str:
         if self.often(0.06):
-            bare = [_main(self.chance.choice(["div", "p", "p"]), self.words(1, 80)) for _ in range(self.chance.randint(1, 4))]
+            bare = self.several(lambda: _main(self.chance.choice(["div", "p", "p"]), self.words(1, 80)), 1)
             return _tag("html", _tag("body", *bare)) if self.often(0.5) else self.wrapped(*bare)
         middle = [self.article(), *self.some(self.comments, self.advert, self.form, self.links)]
         if self.often(0.5):
@@ -90,7 +90,8 @@ class _Layout:
         return _tag("tr", *self.several(lambda: _tag(tag, self.words(1, 4)), 1))
 
     def header(self) -> str:
-        brand = _tag(self.chance.choice(["div", "div", "p", "h1"]), self.link() if self.often(0.6) else self.words(1, 4))
+        name = self.link() if self.often(0.6) else self.words(1, 4)
+        brand = _tag(self.chance.choice(["div", "div", "p", "h1"]), name)
         return self.part("header", "named_header", brand, *self.some(self.menu, self.form, self.line))
 
     def menu(self) -> str:
@@ -100,7 +101,8 @@ class _Layout:
         return self.part("aside", "named_sidebar", *self.some(self.caption, odds=0.7), self.link_list(9))
 
     def sidebar(self) -> str:
-        return self.part("aside", "named_sidebar", *self.some(self.caption), self.line(70), *self.some(self.links, self.advert))
+        inside = *self.some(self.caption), self.line(70), *self.some(self.links, self.advert)
+        return self.part("aside", "named_sidebar", *inside)
 
     def footer(self) -> str:
         return self.part("footer", "named_footer", *self.some(self.link_list), self.line(40))
@@ -109,7 +111,8 @@ class _Layout:
         return self.part("div", "named_notice", self.line(45), *self.some(self.link, lambda: _tag("button", "xx")))
 
     def advert(self) -> str:
-        return self.part(self.chance.choice(["div", "div", "aside", "span"]), "named_advert", self.line(), *self.some(self.link))
+        tag = self.chance.choice(["div", "div", "aside", "span"])
+        return self.part(tag, "named_advert", self.line(), *self.some(self.link))
 
     def form(self) -> str:
         fields = self.some(self.line, lambda: _tag("label", self.words(1, 4)), odds=0.7)

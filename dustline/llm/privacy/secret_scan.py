@@ -52,7 +52,8 @@ class BlobLedger:
         if n_pairs:
             blobs = versions.select(blob_id().alias("blob_id"), text_or_empty().alias("text"))
             # With few unseen blobs Spark filters before it shuffles; with many it first merges the copies.
-            wanted = blobs.dropDuplicates(["blob_id"]).join(broadcast_if_few(unseen.select("blob_id")), "blob_id", "semi")
+            ids = broadcast_if_few(unseen.select("blob_id"))
+            wanted = blobs.dropDuplicates(["blob_id"]).join(ids, "blob_id", "semi")
             findings = F.concat(*(_findings(rule) for rule in rules)).alias("findings")
             scanned = wanted.join(unseen, "blob_id").select("blob_id", "rule_versions", findings)
             self.folder.add_once(f"scan-{uuid.uuid4().hex}", lambda draft: scanned.write.parquet(draft.path))
@@ -61,13 +62,14 @@ class BlobLedger:
     def secrets(self, rules: Sequence[SecretRule]) -> DataFrame:
         """The blobs in which these rules found something, with ``secrets`` by start and then in the rules' order."""
         versions, kinds = F.lit([rule.version for rule in rules]), F.lit([rule.kind for rule in rules])
+
+        def named(span: Column) -> Column:
+            return F.struct(kinds[span.rule - 1].alias("kind"), span.start.alias("start"), span.stop.alias("stop"))
+
         found = self.entries().select("blob_id", F.inline("findings"))
         current = found.withColumn("rule", F.array_position(versions, F.col("rule_version"))).where(F.col("rule") > 0)
-        spans = F.transform(
-            F.sort_array(F.collect_set(F.struct("start", "rule", "stop"))),
-            lambda span: F.struct(kinds[span.rule - 1].alias("kind"), span.start.alias("start"), span.stop.alias("stop")),
-        )
-        return current.groupBy("blob_id").agg(spans.alias("secrets"))
+        spans = F.sort_array(F.collect_set(F.struct("start", "rule", "stop")))
+        return current.groupBy("blob_id").agg(F.transform(spans, named).alias("secrets"))
 
 
 def _findings(rule: SecretRule) -> Column:
@@ -78,7 +80,9 @@ def _findings(rule: SecretRule) -> Column:
     return F.when(due, F.transform(rule.find(F.col("text")), finding)).otherwise(F.array())
 
 
-def scan_secrets(versions: DataFrame, ledger: str | None = None, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:
+def scan_secrets(
+    versions: DataFrame, ledger: str | None = None, rules: Sequence[SecretRule] = DEFAULT_RULES
+) -> DataFrame:
     """Add ``secrets``, the spans ``kind, start, stop`` that the rules find in each row's ``text``.
 
     A row is one version of one file or document; its path, commit or id just pass through. Each distinct text is

@@ -16,14 +16,16 @@ LEAST_BLOCK = 16
 def running_totals(numbers: Column) -> Column:
     """0, the first number, the sum of the first two, and so on, in blocks so that no long array is copied often."""
 
-    def from_base(base: Column, amounts: Column) -> Column:
-        grow = lambda totals, amount: F.concat(totals, F.array(F.element_at(totals, -1) + amount))
-        return F.aggregate(amounts, F.array(base), grow)
+    def grow(totals: Column, amount: Column) -> Column:
+        return F.concat(totals, F.array(F.element_at(totals, -1) + amount))
+
+    def within(block: Column, base: Column) -> Column:
+        return F.slice(F.aggregate(block, F.array(base), grow), 2, F.size(block))
 
     def add_up(blocks: Column) -> Column:
         sums = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, amount: total + amount))
-        within = lambda bases: F.transform(blocks, lambda block, at: F.slice(from_base(bases[at], block), 2, F.size(block)))
-        return F.concat(F.array(F.lit(0)), F.flatten(let(from_base(F.lit(0), sums), within)))
+        bases = F.slice(F.aggregate(sums, F.array(F.lit(0)), grow), 1, F.size(blocks))
+        return F.concat(F.array(F.lit(0)), F.flatten(F.zip_with(blocks, bases, within)))
 
     def in_blocks(amounts: Column) -> Column:
         size = F.greatest(F.sqrt(F.size(amounts)).cast("int"), F.lit(LEAST_BLOCK))
@@ -37,7 +39,7 @@ def matches(text: Column, pattern: str) -> Column:
 
     def place(values: Column) -> Column:
         steps = F.zip_with(F.split(text, pattern), values, lambda gap, value: F.length(F.concat_ws("", gap, value)))
-        return let(running_totals(steps), lambda stops: F.transform(values, lambda value, at: span(value, stops[at + 1])))
+        return F.zip_with(values, F.slice(running_totals(steps), 2, F.size(values)), span)
 
     def span(value: Column, stop: Column) -> Column:
         return F.struct((stop - F.length(value)).alias("start"), stop.alias("stop"), value.alias("value"))

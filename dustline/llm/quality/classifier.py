@@ -51,12 +51,16 @@ class QualityClassifier:
         ``metadata`` columns are inputs. Labels with nulls are ignored, and repeated rows count once. If no label
         belongs to a document, a warning is logged and every score is 1, since nothing is known to be bad.
         """
+
+        def encode(texts: pa.Array, hashes: pa.Array) -> list[pa.Array]:
+            return [document_features(texts, hashes).to_binary()]
+
         known = settle(quality_labels(labels).join(documents.select("doc_id"), "doc_id", "semi"))
-        inputs = documents.select("doc_id", text_or_empty().alias("text"), _hashed(documents, metadata).alias("metadata"))
+        inputs = documents.select("doc_id", "text", _hashed(documents, metadata).alias("metadata"))
         chosen = inputs.join(F.broadcast(hash_sample(known, "doc_id", sample_size)), "doc_id")
-        encode = lambda texts, hashes: [document_features(texts, hashes).to_binary()]
-        encoded = measure_texts(chosen, encode, "features binary", F.col("text"), F.col("metadata"))
-        sample = _fetch(settle(encoded.groupBy("doc_id", "good").agg(F.max("features").alias("features"))), sample_bytes)
+        encoded = measure_texts(chosen, encode, "features binary", text_or_empty(), F.col("metadata"))
+        once = settle(encoded.groupBy("doc_id", "good").agg(F.max("features").alias("features")))
+        sample = _fetch(once, sample_bytes)
         if not len(sample):
             log.warning("No document has a quality label, so the classifier accepts all.")
             return cls(None, tuple(metadata))
@@ -86,7 +90,8 @@ def document_features(array: pa.Array, metadata: pa.Array) -> Ragged:
     hashes = words.hashes()
     origins = np.arange(len(texts)) * N_FEATURES
 
-    buckets, uses = np.unique(origins[hashes.rows()] + (hashes.values % WORD_BUCKETS).view(np.int64), return_counts=True)
+    bucket_of_word = (hashes.values % WORD_BUCKETS).view(np.int64)
+    buckets, uses = np.unique(origins[hashes.rows()] + bucket_of_word, return_counts=True)
     owners = pc.list_parent_indices(metadata).to_numpy()
     tags = np.unique(origins[owners] + WORD_BUCKETS + metadata.flatten().to_numpy() % METADATA_BUCKETS)
     statistics = np.column_stack([ratios(text_counts(texts, words, hashes)), hashes.lengths / 500])

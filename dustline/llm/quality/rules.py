@@ -28,7 +28,7 @@ def fails_base_rules() -> Column:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A document is anomalous if the forest over the marked ``statistics`` gives it a score of ``threshold`` or more."""
+    """A document is anomalous if the forest over the marked ``statistics`` scores it ``threshold`` or more."""
 
     statistics: np.ndarray
     forest: IsolationForest

@@ -4,13 +4,14 @@ import string
 from collections.abc import Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustline.llm.frames import measure_texts, text_or_empty
 from dustline.llm.hashing import gram_hashes, mix, span_hashes
 from dustline.llm.ragged import Ragged, changes, covered, runs
-from dustline.llm.words import NOT_SPACE, Words, byte_class, in_class
+from dustline.llm.words import Words, byte_class, in_class
 
 REPEAT_WINDOW = 5
 SHORT_WORD_BYTES = 3
@@ -43,9 +44,9 @@ RATIOS = {
 def with_text_counts(documents: DataFrame) -> DataFrame:
     """Add the ``COUNTS`` of each whole ``text``. All are 0 for a null or blank one."""
 
-    def measure(array) -> list[np.ndarray]:
+    def measure(array: pa.Array) -> list[np.ndarray]:
         texts = Ragged.from_binary(array)
-        words = Words.split(texts, NOT_SPACE)
+        words = Words.split(texts)
         counts = text_counts(texts, words, words.hashes())
         return [counts[name] for name in COUNTS]
 

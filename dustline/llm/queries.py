@@ -98,6 +98,20 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(_texts(spark, data_dir))
 
 
+REPORTS = (
+    substring_dedup,
+    suffix_array_dedup,
+    simhash_near_dedup,
+    benchmark_decontamination,
+    secret_scan,
+    personal_data_scan,
+    quality_rules,
+    quality_classifier,
+    html_extraction,
+    sequence_packing,
+)
+
+
 def packing_plan(documents: DataFrame) -> DataFrame:
     """One row per piece, with a checksum in place of its ids."""
     examples = tokenize_documents(documents.select("doc_id", "text"), tokenizer_file(VOCABULARY), END_ID)

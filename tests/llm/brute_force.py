@@ -39,7 +39,9 @@ def components(prints, radius):
         waiting = [first] if least[first] is None else []
         while waiting:
             reached = prints[waiting.pop()]
-            near = [at for at, each in enumerate(prints) if least[at] is None and (each ^ reached).bit_count() <= radius]
+            near = [
+                at for at, each in enumerate(prints) if least[at] is None and (each ^ reached).bit_count() <= radius
+            ]
             for at in near:
                 least[at] = first
             waiting += near

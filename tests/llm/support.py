@@ -27,7 +27,7 @@ def awkward_rows(long_words=120_000):
         (900, None),
         (901, ""),
         (902, " \t\r\n\x0b\x0c "),
-        (903, "\x00  \U0001f600 é É"),
+        (903, "\x00 \u00a0\U0001f600 é\u2003É"),
         (904, prose("long", long_words) + "\n" + passage),
         (905, passage + " " + prose("twice", 40)),
         (905, passage + " " + prose("twice", 40)),

@@ -6,7 +6,15 @@ import pytest
 
 from dustline.llm.decontamination import find_contamination
 from tests.llm.brute_force import contamination
-from tests.llm.support import assert_inner_names_survive, awkward_rows, in_any_order, plan_of, prose, texts_frame, words_of
+from tests.llm.support import (
+    assert_inner_names_survive,
+    awkward_rows,
+    in_any_order,
+    plan_of,
+    prose,
+    texts_frame,
+    words_of,
+)
 
 both_joins = pytest.mark.parametrize("broadcast_bytes", [2**23, -1], ids=["broadcast", "shuffled"])
 
@@ -21,14 +29,18 @@ def check(spark, rows, items, broadcast_bytes, *clashing):
     assert in_any_order(row[:2] for row in found) == in_any_order(rows)
     for row in found:
         n_words, n_hit, ids = contamination(row.text, items)
-        assert (row.n_words, row.n_hit, row.item_ids, row.contaminated) == (n_words, n_hit, ids, 0 < 20 * n_hit >= n_words)
+        assert (
+            row.n_words, row.n_hit, row.item_ids, row.contaminated
+        ) == (n_words, n_hit, ids, 0 < 20 * n_hit >= n_words)
     return found
 
 
 @both_joins
 def test_awkward_rows_and_items(spark, broadcast_bytes):
     question = words_of(prose("question", 40))
-    items = [(10, " ".join(question)), (9, " ".join(question[5:25])), (9, " ".join(question[5:25])), (2, "Short_item, É")]
+    items = [
+        (10, " ".join(question)), (9, " ".join(question[5:25])), (9, " ".join(question[5:25])), (2, "Short_item, É")
+    ]
     items += [(3, None), (4, "?!"), (None, prose("passage", 70)), (5, prose("one", 60)), (5, prose("other", 60))]
     rows = [(size, f"{prose(size, 30)} {' '.join(question[7 : 7 + size])} zzz") for size in range(10, 17)]
     rows += [(20, "-".join(question).title()), (21, "a SHORT item É"), (22, "short item é"), *awkward_rows()]

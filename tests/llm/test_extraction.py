@@ -13,28 +13,31 @@ from dustline.llm.trees import sum_of_trees
 
 # The pages and all they say are made up for the tests.
 TITLE = "River ferry returns after repairs"
-FIRST = "The ferry crossed the river again on Monday, after a winter in the yard, and the first passengers cheered. " * 3
-SECOND = "Its hull was patched in forty places, the engine was rebuilt, and the old brass bell hangs where it always did. " * 2
+FIRST = "The ferry crossed the river again on Monday, after a winter in the yard, and all aboard cheered. " * 3
+SECOND = "Its hull was patched in forty places, the engine was rebuilt, and the old brass bell hangs again. " * 2
 STORY = f"<h1>{TITLE}</h1>\n  <p>{FIRST}</p>\n  <p>{SECOND}</p>"
 STORY_TEXT = "\n".join([TITLE, FIRST.strip(), SECOND.strip()])
 LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "Sport", "Weather")) + "</ul>"
-OPINION = "<p>I have taken this ferry for thirty years, and I must say that the timetable has never been worse than now.</p>"
+OPINION = "<p>I have taken this ferry for thirty years, and the timetable has never been worse than now.</p>"
 
 PAGES = {
     "semantic": f"""<!DOCTYPE html><html><head><title>Site</title><script>var a = "</p><p>no";</script></head><body>
         <header><a href="/">The Daily Bank</a><nav>{LINKS}</nav></header><!-- <p>old</p> -->
         <main><article>{STORY}</article><section id="comments"><h2>Comments</h2>{OPINION * 9}</section></main>
         <aside><h3>About</h3>{OPINION}</aside><footer><p>&copy; The Daily Bank. All rights reserved.</p></footer>""",
-    "named": f"""<body class="single has-sidebar"><div id="cookie-notice">This site uses cookies, as all do. <button>OK</button></div>
+    "named": f"""<body class="single has-sidebar">
+        <div id="cookie-notice">This site uses cookies, as all do. <button>OK</button></div>
         <div id="topMenu">{LINKS}</div><div class="wrap"><div class="post-content">{STORY}</div>
         <div class="comment-list"><div class="comment"><div class="comment-body">{OPINION}</div></div></div>
-        <div class="sidebar">{OPINION}{LINKS}</div></div><div class="site-footer">Imprint and terms of use.</div></body>""",
+        <div class="sidebar">{OPINION}{LINKS}</div></div>
+        <div class="site-footer">Imprint and terms of use.</div></body>""",
     "unnamed": f"<body><div>{LINKS}</div><div>{STORY}</div><div>{LINKS}<div>Made by hand in 1999</div></div></body>",
     "table": f"<TABLE><TR><TD>{LINKS}<TD>{STORY}</TABLE><div><a href='/a'>Contact</a> | <a href='/b'>Jobs</a></div>",
     "interrupted": f"""<nav>{LINKS}</nav><article><header><h1>{TITLE}</h1></header><p>{FIRST}</p>
         <div class="ad-slot"><p>Buy boots now, and get a second pair for half the price.</p></div><style>p {{}}</style>
         <p hidden>Draft</p><p>{SECOND}<form><label>Your address</label><input><button>Send</button></form>
-        <div class="comments"><article class="comment">{OPINION}</article></div><footer>Filed under boats</footer></article>""",
+        <div class="comments"><article class="comment">{OPINION}</article></div>
+        <footer>Filed under boats</footer></article>""",
 }
 
 
@@ -49,7 +52,8 @@ def test_unseen_layouts(extractor, layout):
 
 
 def test_blocks_references_and_white_space(extractor):
-    body = """<h2>What  <i>next</i>?</h2><p title="a > b">Fish &amp;\tch<b>ip</b>s&#33;<br>1 < 2 &lt;p&gt; <a href=x>see</a> it all
+    body = """<h2>What  <i>next</i>?</h2>
+        <p title="a > b">Fish &amp;\tch<b>ip</b>s&#33;<br>1 < 2 &lt;p&gt; <a href=x>see</a> it all
         <ul><li>One<li> Two </ul><blockquote>Ahoy.</blockquote><svg><text>icon</text></svg><p><b>Left open<p>End."""
     lines = ["What next?", "Fish & chips! 1 < 2 <p> see it all", "One", "Two", "Ahoy.", "Left open", "End."]
     assert extractor.main_texts([f"<nav>{LINKS}</nav><article>{STORY}{body}"]) == ["\n".join([STORY_TEXT, *lines])]
@@ -60,7 +64,9 @@ def test_tables_code_and_links_inside_an_article_stay(extractor):
         <table><thead><tr><th>Day<th>Trips</thead><tbody><tr><td>Monday<td>12</table>"""
     page = f'<nav>{LINKS}</nav><div class="with-sidebar"><main>{STORY}{body}</main><aside>{OPINION}</aside></div>'
     lines = ["go() # now", "The full timetable", "Day", "Trips", "Monday", "12"]
-    assert extractor.main_texts([page, "<p>Hello</p>", "Just text"]) == ["\n".join([STORY_TEXT, *lines]), "Hello", "Just text"]
+    assert extractor.main_texts([page, "<p>Hello</p>", "Just text"]) == [
+        "\n".join([STORY_TEXT, *lines]), "Hello", "Just text"
+    ]
 
 
 def test_awkward_pages(spark):
@@ -72,7 +78,9 @@ def test_awkward_pages(spark):
         f"<article>{STORY}<script>never closed<p>text": STORY_TEXT,
         f"<article>{STORY}<a href='" + "<a " * 50_000: STORY_TEXT,
         "<div>" * 5000 + f"<article>{STORY}" + "</span>" * 5000: STORY_TEXT,
-        f"<article>{STORY}<p>&#{'9' * 5000};" + f"<p>{FIRST}" * 5000: "\n".join([STORY_TEXT, "�", *[FIRST.strip()] * 5000]),
+        f"<article>{STORY}<p>&#{'9' * 5000};" + f"<p>{FIRST}" * 5000: "\n".join(
+            [STORY_TEXT, "\ufffd", *[FIRST.strip()] * 5000]
+        ),
     }
     rows = [*enumerate(expected), (3, PAGES["semantic"]), (None, PAGES["semantic"])]
     pages = spark.createDataFrame(rows, "page_id long, html string").withColumns({"text": F.lit(1), "url": F.lit(None)})

@@ -43,9 +43,12 @@ def assert_within_limits(pieces, limits):
 def test_the_encoder_agrees_with_the_tokenizer(name, cache_bytes, monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_BYTES", cache_bytes)
     encoder = Encoder.from_file(tokenizer_file(name))
-    tricky = ["It's  ΟΔΟΣ é ́x İ\x1c1234", "a<|endoftext|>b <|startoftext|>", "   ", "x" * 3000, "", None]
+    tricky = [
+        "It's  ΟΔΟΣ e\u0301 \u0301x İ\x1c1234", "a<|endoftext|>b <|startoftext|>", "\u00a0 \u2003", "x" * 3000, "", None
+    ]
     for texts in (tricky, [prose(1, 3000), *tricky], [prose(2, 500), prose(1, 90)], [None]):
-        assert list(map(numbers, encoder.encode(pa.array(texts, pa.string())).to_binary().to_pylist())) == ids_of(texts, name)
+        encoded = encoder.encode(pa.array(texts, pa.string())).to_binary().to_pylist()
+        assert list(map(numbers, encoded)) == ids_of(texts, name)
 
 
 def test_round_trip_of_awkward_rows(spark):
@@ -53,9 +56,13 @@ def test_round_trip_of_awkward_rows(spark):
     examples = tokenize_documents(texts_frame(spark, rows, "ids", "offset", "length"), tokenizer_file(WORD_ENDS), END)
     placed = place_pieces(cut_examples(examples.drop("text"), limits), limits, pool_size=128)
     pieces = placed.collect()
-    sequences = {row.sequence_id: numbers(row.ids) for row in assemble_sequences(placed, limits, pad_id=70_000).collect()}
+    sequences = {
+        row.sequence_id: numbers(row.ids) for row in assemble_sequences(placed, limits, pad_id=70_000).collect()
+    }
 
-    read_back = [(each.doc_id, each.start, sequences[each.sequence_id][each.offset :][: each.length]) for each in pieces]
+    read_back = [
+        (each.doc_id, each.start, sequences[each.sequence_id][each.offset :][: each.length]) for each in pieces
+    ]
     whole = [(row[0], [*ids, END]) for row, ids in zip(rows, ids_of(text for _, text in rows))]
     expected = [(doc_id, at, ids[at : at + 512]) for doc_id, ids in whole for at in range(0, len(ids), 512)]
     assert in_any_order(read_back) == in_any_order(expected)
@@ -66,19 +73,26 @@ def test_round_trip_of_awkward_rows(spark):
     assert_inner_names_survive(pieces)
 
 
-@pytest.mark.parametrize("limits", [Limits(256, 64, 256), Limits(256, 3, 256), Limits(256, 64, 60), Limits(256, 5, 110)], ids=str)
+@pytest.mark.parametrize(
+    "limits", [Limits(256, 64, 256), Limits(256, 3, 256), Limits(256, 64, 60), Limits(256, 5, 110)], ids=str
+)
 def test_instructions_are_packed_close_to_the_tightest_limit(spark, limits):
     # Prompts and responses are made up for the test.
-    rows = [(at, prose(at, at % 23), prose(f"answer {at}", at % 17)) for at in range(500)] + [(500, None, None), (501, "ask", prose(0, 400))]
+    rows = [
+        (at, prose(at, at % 23), prose(f"answer {at}", at % 17)) for at in range(500)
+    ] + [(500, None, None), (501, "ask", prose(0, 400))]
     instructions = spark.createDataFrame(rows, "id long, prompt string, response string")
-    pieces = place_pieces(cut_examples(tokenize_instructions(instructions, tokenizer_file(WORD_ENDS), END), limits), limits).collect()
+    examples = tokenize_instructions(instructions, tokenizer_file(WORD_ENDS), END)
+    pieces = place_pieces(cut_examples(examples, limits), limits).collect()
 
     bearing = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         bearing[piece.id] += numbers(piece.ids)[piece.length - piece.loss_tokens :]
     assert [bearing[at] for at in range(502)] == [[*ids, END] for ids in ids_of(row[2] for row in rows)]
     demands = np.sum([(piece.length, 1, piece.loss_tokens) for piece in pieces], axis=0)
-    assert assert_within_limits(pieces, limits) <= 1.12 * max(demands / (limits.tokens, limits.segments, limits.loss_tokens))
+    assert assert_within_limits(pieces, limits) <= 1.12 * max(
+        demands / (limits.tokens, limits.segments, limits.loss_tokens)
+    )
 
 
 def test_the_dot_product_pairs_items_that_complement_each_other():

@@ -12,7 +12,13 @@ JUNK = {at: prose(at, 150).replace(" ", "$$$ ") for at in range(200, 240)}
 QUESTION = prose("question", 30)
 LONG = prose("long", 4000)
 # The password is made up for the test.
-PLANTED = {300: LONG, 301: f"{LONG} more", 302: CLEAN[7], 303: f"{prose(303, 200)} {QUESTION}", 304: f"{prose(304, 200)} password=made-up-one"}
+PLANTED = {
+    300: LONG,
+    301: f"{LONG} more",
+    302: CLEAN[7],
+    303: f"{prose(303, 200)} {QUESTION}",
+    304: f"{prose(304, 200)} password=made-up-one",
+}
 
 
 @pytest.fixture(scope="module")

@@ -24,7 +24,11 @@ def is_junk(doc_id):
 
 def corpus():
     """Prose, and every seventh text deliberately spoilt for the test."""
-    spoilers = [lambda text: text.replace(" ", "### "), lambda text: text.upper().replace(" ", "!! "), lambda text: text[:150] * 9]
+    spoilers = [
+        lambda text: text.replace(" ", "### "),
+        lambda text: text.upper().replace(" ", "!! "),
+        lambda text: text[:150] * 9,
+    ]
     texts = [prose(at, 60 + at % 11 * 30) for at in range(N_DOCUMENTS)]
     return [(at, spoilers[at % 3](text) if is_junk(at) else text) for at, text in enumerate(texts)]
 
@@ -45,7 +49,8 @@ def base_statistics(text):
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     uses = Counter(windows)
     repeated = len({at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)})
-    counts = len(words), sum(map(len, words)), sum(map((text or "").count, "#*$%&|<>")), len(lines) - len(set(lines)), repeated
+    symbols = sum(map((text or "").count, "#*$%&|<>"))
+    counts = len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated
     return *counts, len(words) < 10 or 100 * repeated > 20 * len(words)
 
 
@@ -54,7 +59,9 @@ def test_statistics_of_awkward_rows_without_labels(spark):
     parts = ["a ", "a ", "a ", "é# ", "\n", "\r\n", " \n", "<😀>\t", "a-rather-long-word-1 ", "a-rather-long-word-2 "]
     rows = [(at, "".join(chance.choices(parts, k=chance.randrange(120)))) for at in range(200)] + awkward_rows()
     judged = judge_by_rules(texts_frame(spark, rows, "kept", "n_words", "good"), labels_frame(spark, []))
-    found = judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    found = judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
     expected = [(doc_id, *(counts := base_statistics(text)), not counts[-1]) for doc_id, text in rows]
     assert in_any_order(found.collect()) == in_any_order(expected)
 
@@ -75,7 +82,9 @@ def test_outliers_have_short_paths():
 
 def test_the_classifier_on_unseen_and_awkward_rows(spark):
     rows = corpus() + awkward_rows()
-    documents = texts_frame(spark, rows, "score", "good", "features", "metadata").withColumn("n_chars", F.length("text"))
+    documents = texts_frame(
+        spark, rows, "score", "good", "features", "metadata"
+    ).withColumn("n_chars", F.length("text"))
     found = QualityClassifier.fit(documents, noisy_labels(spark), ["n_chars"]).score(documents).collect()
     assert in_any_order(row[:2] for row in found) == in_any_order(rows)
     assert all(0 <= row.score <= 1 for row in found)
@@ -87,7 +96,10 @@ def test_the_classifier_on_unseen_and_awkward_rows(spark):
 
 def test_the_classifier_learns_an_interaction_that_no_linear_model_can(spark):
     """A text is good just if its subject matches its section."""
-    rows = [(at, ["cooking ", "sailing "][at % 2] * 20 + prose(at, 20), ["kitchen", "harbour"][at // 2 % 2]) for at in range(400)]
+    rows = [
+        (at, ["cooking ", "sailing "][at % 2] * 20 + prose(at, 20), ["kitchen", "harbour"][at // 2 % 2])
+        for at in range(400)
+    ]
     documents = spark.createDataFrame(rows, "doc_id long, text string, section string")
     labels = labels_frame(spark, [(at, int(at % 4 in (0, 3))) for at in range(300)])
     unseen = QualityClassifier.fit(documents, labels, ["section"]).score(documents.where("doc_id >= 300")).collect()
@@ -109,7 +121,8 @@ def test_the_sum_of_squares_equals_the_sum_over_pairs():
 
 def test_without_labels_the_classifier_warns_and_accepts_all(spark, caplog):
     documents = texts_frame(spark, [(1, "a text"), (2, None)])
-    assert [row.score for row in QualityClassifier.fit(documents, labels_frame(spark, [])).score(documents).collect()] == [1, 1]
+    classifier = QualityClassifier.fit(documents, labels_frame(spark, []))
+    assert [row.score for row in classifier.score(documents).collect()] == [1, 1]
     assert "accepts all" in caplog.text
 
 

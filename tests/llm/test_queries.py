@@ -19,7 +19,9 @@ from tests.llm.support import in_any_order, sha256
 
 
 def table(data_dir, name, *columns):
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +31,9 @@ def texts(data_dir):
 
 @pytest.fixture(scope="module")
 def labels(data_dir):
-    return {doc_id: quality for doc_id, quality in table(data_dir, "labels", "doc_id", "quality") if quality is not None}
+    return {
+        doc_id: quality for doc_id, quality in table(data_dir, "labels", "doc_id", "quality") if quality is not None
+    }
 
 
 @pytest.mark.parametrize("query", [queries.substring_dedup, queries.benchmark_decontamination])
@@ -44,7 +48,8 @@ def test_reports_match_their_sql(spark, data_dir, query):
 
 def test_suffix_array_dedup(spark, data_dir, texts):
     expected = []
-    for (doc_id, _), (data, removed) in brute_force.without_repeats(texts, lambda text: (text or "").encode(), 100).items():
+    judged = brute_force.without_repeats(texts, lambda text: (text or "").encode(), 100)
+    for (doc_id, _), (data, removed) in judged.items():
         kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
         expected.append((doc_id, len(data), sum(removed), len(brute_force.marked_spans(removed)), sha256(kept)))
     assert in_any_order(queries.suffix_array_dedup(spark, data_dir).collect()) == in_any_order(expected)
@@ -84,8 +89,13 @@ def test_quality_rules(spark, data_dir, labels):
 def test_quality_classifier(spark, data_dir, texts, labels):
     rows = queries.quality_classifier(spark, data_dir).collect()
     assert len(rows) == len(texts)
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) and row.predicted == (row.score >= 0.7) for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.96
+    assert all(
+        row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) and row.predicted == (row.score >= 0.7)
+        for row in rows
+    )
+    assert np.mean(
+        [row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
+    ) > 0.96
 
 
 def test_html_extraction(spark, data_dir):
@@ -93,14 +103,19 @@ def test_html_extraction(spark, data_dir):
     expected = []
     for page_id, url, page in table(data_dir, "pages", "page_id", "url", "html"):
         blocks = re.split("</?(?:p|h1)>", (page or "").partition("<article>")[2].partition("</article>")[0])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<br?>", " ", block)).split()) for block in blocks)))
+        text = "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<br?>", " ", block)).split()) for block in blocks))
+        )
         expected.append((page_id, url, text, len(text)))
     assert in_any_order(queries.html_extraction(spark, data_dir).collect()) == in_any_order(expected)
 
 
 def test_sequence_packing(spark, data_dir, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    ids = {doc_id: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4") for doc_id, text in texts}
+    ids = {
+        doc_id: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        for doc_id, text in texts
+    }
     pieces = queries.sequence_packing(spark, data_dir).collect()
     placed, filled = Counter(), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):

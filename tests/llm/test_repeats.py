@@ -47,7 +47,9 @@ both_operators = pytest.mark.parametrize("check", [check_words, check_bytes])
 def test_awkward_rows_and_clashing_columns(spark, check):
     shared = prose("shared", 60)
     rows = [(at, f"{prose(at, 50)} {shared if at % 3 else ''}\n{prose(f'end {at}', at)}") for at in range(30)]
-    rows += [(40, "ab " * 300), (41, "a" * 1000), (42, shared.replace(" ", " \t")), (43, shared[:99]), (44, shared[:100])]
+    rows += [
+        (40, "ab " * 300), (41, "a" * 1000), (42, shared.replace(" ", " \t")), (43, shared[:99]), (44, shared[:100])
+    ]
     rows += [(45, " ".join(words_of(shared)[:19])), (46, " ".join(words_of(shared)[19:39])), *awkward_rows()]
     assert_inner_names_survive(check(spark, rows, "n_removed", "removed_spans", "spans", "units"))
 
@@ -61,19 +63,25 @@ def test_dense_repeats_in_tiny_shards(spark, check, window):
 
 
 @both_operators
-@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, prose(1, 200)), (2, prose(2, 200))]], ids=["empty", "null", "new"])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, None)], [(1, prose(1, 200)), (2, prose(2, 200))]], ids=["empty", "null", "new"]
+)
 def test_corpora_without_repeats(spark, check, rows):
     assert not any(row.n_removed for row in check(spark, rows))
 
 
 @pytest.mark.parametrize("broadcast_passages", [0, 8])
 def test_the_size_of_the_broadcast_changes_no_result(spark, broadcast_passages):
-    rows = [(at, f"{prose(at, 25)} {prose('all', 30)} {prose(-at - 1, 5)} {prose(f'few {at % 9}', 50)}") for at in range(45)]
+    rows = [
+        (at, f"{prose(at, 25)} {prose('all', 30)} {prose(-at - 1, 5)} {prose(f'few {at % 9}', 50)}") for at in range(45)
+    ]
     check_words(spark, rows, broadcast_passages=broadcast_passages)
 
 
 def test_a_phrase_in_ever_new_surroundings_is_spread_over_shards(spark):
-    documents = texts_frame(spark, [(at, f"{prose(at, 20)}{prose('common', 20)[:95]}{prose(f'{at}', 20)}") for at in range(900)])
+    documents = texts_frame(
+        spark, [(at, f"{prose(at, 20)}{prose('common', 20)[:95]}{prose(f'{at}', 20)}") for at in range(900)]
+    )
     windows = Windows(Ragged.from_binary, lambda texts: partial(cut, Ragged.from_binary(texts).values), 100, 32)
     passages = split_passages(cut_stretches(documents, find_suspects(documents, windows), windows), windows)
     shards = shard_passages(passages, windows, 100)
@@ -95,7 +103,9 @@ def test_induced_sorting_and_common_prefixes():
         data = np.frombuffer(text, np.uint8)
         order = suffix_array(data)
         assert order.tolist() == sorted(range(len(text)), key=lambda at: text[at:])
-        shared = [len(os.path.commonprefix([text[one:], text[other:]])) for one, other in zip([len(text), *order], order)]
+        shared = [
+            len(os.path.commonprefix([text[one:], text[other:]])) for one, other in zip([len(text), *order], order)
+        ]
         assert permuted_common_prefixes(data, order)[order].tolist() == shared
 
 

@@ -28,11 +28,15 @@ def test_bit_slices_find_exactly_the_near_pairs_of_each_bucket(radius):
     prints = clustered_fingerprints(150) * 2
     stops = np.repeat([1, 64, 65, 290, 300], [1, 63, 1, 225, 10])
     found = [pair for pairs in near_pairs(np.array(prints, np.uint64), stops, radius) for pair in zip(*pairs)]
-    near = [(i, j) for i, j in combinations(range(300), 2) if j < stops[i] and (prints[i] ^ prints[j]).bit_count() <= radius]
+    near = [
+        (i, j) for i, j in combinations(range(300), 2) if j < stops[i] and (prints[i] ^ prints[j]).bit_count() <= radius
+    ]
     assert near and sorted(found) == near
 
 
-@pytest.mark.parametrize(("radius", "bits", "bucket_size"), [(2, range(64), 1024), (2, range(20), 16), (3, range(64), 40)])
+@pytest.mark.parametrize(
+    ("radius", "bits", "bucket_size"), [(2, range(64), 1024), (2, range(20), 16), (3, range(64), 40)]
+)
 def test_no_link_is_lost_when_crowded_buckets_are_split(spark, radius, bits, bucket_size):
     prints = clustered_fingerprints(400, bits)
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
@@ -43,7 +47,9 @@ def test_no_link_is_lost_when_crowded_buckets_are_split(spark, radius, bits, buc
 
 def near_copies():
     original = prose("original", 3000)
-    return [(at, f"{original} {prose(at, at % 4)}") for at in range(20)] + [(20, original.upper()), (21, "One"), (22, "a B")]
+    return [
+        (at, f"{original} {prose(at, at % 4)}") for at in range(20)
+    ] + [(20, original.upper()), (21, "One"), (22, "a B")]
 
 
 def test_groups_of_awkward_rows(spark):
@@ -51,17 +57,31 @@ def test_groups_of_awkward_rows(spark):
     prints = [simhash(text) for _, text in rows]
     expected = [(row[0], bits, rows[first][0]) for row, bits, first in zip(rows, prints, components(prints, 2))]
     found = group_near_copies(texts_frame(spark, rows, "fingerprint", "component_id")).collect()
-    assert in_any_order((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == in_any_order(expected)
+    assert in_any_order(
+        (row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found
+    ) == in_any_order(expected)
     assert len({bits for _, bits, first in expected if first == 0}) > 1
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [(3, "a b c"), (1, "A  b c"), (1, "A  b c"), (None, "a b c"), (None, "alone"), (5, None), (4, ""), (6, "x"), (6, "y")]
+    rows = [
+        (3, "a b c"),
+        (1, "A  b c"),
+        (1, "A  b c"),
+        (None, "a b c"),
+        (None, "alone"),
+        (5, None),
+        (4, ""),
+        (6, "x"),
+        (6, "y"),
+    ]
     documents = texts_frame(spark, rows, "fingerprint", "is_first")
     kept = drop_near_copies(documents)
     assert kept.columns == documents.columns
     found = kept.collect()
-    assert in_any_order(row[:2] for row in found) == in_any_order([(1, "A  b c"), (None, "alone"), (4, ""), (6, "x"), (6, "y")])
+    assert in_any_order(row[:2] for row in found) == in_any_order(
+        [(1, "A  b c"), (None, "alone"), (4, ""), (6, "x"), (6, "y")]
+    )
     assert_inner_names_survive(found)
 
 
