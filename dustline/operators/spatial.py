@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dustline.functions.geo import AXES, chord, chord_limit, length, surface_metres
 from dustline.operators.components import connected_components
 from dustline.operators.groups import first_rows, join_summary
-from dustline.session import save
+from dustline.session import save, session_settings
 
 # Cubes are divided, each side in four, until none holds more positions than this.
 LEAF_POSITIONS = 32
@@ -88,6 +88,24 @@ class Neighbourhoods:
         """Rows of ``position`` and ``cube``; each neighbour, the position itself too, is in exactly one."""
         return self._descend(self._top_pairs())
 
+    def sums_away_from_home(self, items: DataFrame, when: Sequence[str], period: Column, **totals: Column) -> DataFrame:
+        """Per ``position`` and value of ``when``: additive ``totals`` of the items in its cover, less its home cube.
+
+        Nearby positions have much the same cover. So a task takes a small tile of them for one ``period``, a
+        coarser function of ``when``, and gets each cube's totals once for the tile and each cover once for the
+        period. The rows that pair the two are added up where they are made, and never shuffled.
+        """
+        tile = F.xxhash64(*self.by, _cube(self.sides[max(0, len(self.sides) - 3)])).alias("tile")
+        cube, task = [*self.by, "cube"], ["tile", "period"]
+        covers = save(self.cover().where(F.col("cube") != self.home()).select("*", tile))
+        cubes = self.with_cubes(items).groupBy(*cube, *when).agg(*(each.alias(name) for name, each in totals.items()))
+        offered = join_summary(cubes, covers.select("tile", *cube).distinct(), cube).withColumn("period", period)
+        asked = covers.join(items.select(tile, period.alias("period")).distinct(), "tile")
+        paired = asked.repartition(*task).join(offered.repartition(*task).hint("merge"), [*task, *cube])
+        sums = paired.groupBy(*task, *self.by, "position", *when).agg(*(F.sum(name).alias(name) for name in totals))
+        with session_settings(items.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+            return save(sums.drop(*task))
+
     def with_cluster(self, items: DataFrame) -> DataFrame:
         """Add ``cluster``, equal for positions that are linked by any chain of neighbours.
 

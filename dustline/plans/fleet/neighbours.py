@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dustline.domain import REPORT_KEY, REPORT_SLIDE, SERIES
 from dustline.functions.geo import MAP_CELL
-from dustline.functions.times import HOUR, micros, whole_periods
+from dustline.functions.times import DAY, HOUR, micros, whole_periods
 from dustline.operators.groups import join_summary, with_group_totals
 from dustline.operators.spatial import Neighbourhoods, nearest_neighbours
 from dustline.plans.history import located, read_levels, read_sites
@@ -68,18 +68,8 @@ def measure_bias(
     neighbourhoods = Neighbourhoods(places, radius_m)
     hours = save(_hours_side_by_side(levels).join(places, "sensor_id"))
     when = ["pollution_type", "hour"]
-    cubes = (
-        neighbourhoods.with_cubes(hours)
-        .groupBy("cube", *when)
-        .agg(*(F.expr(f"{total}({slot})").alias(f"{total}_{slot}") for slot in _SLOTS for total in ("sum", "count")))
-    )
-    away = neighbourhoods.cover().where(F.col("cube") != neighbourhoods.home())
-    asked = hours.select("position", *when).distinct().join(away, "position")
-    around = (
-        join_summary(asked, cubes, ["cube", *when])
-        .groupBy("position", *when)
-        .agg(*(F.sum(name).alias(name) for name in cubes.columns if name not in ("cube", *when)))
-    )
+    totals = {f"{total}_{slot}": F.expr(f"{total}({slot})") for slot in _SLOTS for total in ("sum", "count")}
+    around = neighbourhoods.sums_away_from_home(hours, when, whole_periods(F.col("hour"), 7 * DAY), **totals)
     at_home = hours.withColumn("home", neighbourhoods.home())
     at_home = join_summary(at_home, _sums_with_and_without_largest(at_home, ["home", *when]), ["home", *when])
 
