@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustline.functions.columns import all_present
+from dustline.functions.times import utc_hour
 from dustline.sources.files import Location
 from dustline.sources.messages import (
     FIRST_SCHEMA_VERSION,
@@ -17,7 +18,7 @@ from dustline.sources.messages import (
     with_version,
 )
 from dustline.sources.schemas import TABLES
-from dustline.sources.stores import append_once, day_folder, distinct_days, read_appended
+from dustline.sources.stores import VersionedTable, append_once, day_folder, distinct_days, read_appended
 from dustline.sources.tables import with_flat_ids
 from dustline.sources.topics import forward_records
 from dustline.streaming.replay import Replay
@@ -28,6 +29,8 @@ INGESTED_COLUMNS = (*MEASUREMENT_COLUMNS, *RECORD_KEY, "schema_version")
 INGESTED_SCHEMA = f"{TABLES['measurements']}, topic_partition int, topic_offset bigint, schema_version string"
 
 MEASUREMENT_KEY = ("measurement_id", "sensor_id", "event_ts")
+KEY_SCHEMA = "measurement_id string, sensor_id string, event_ts timestamp, record_id bigint"
+MAX_KEY_DELTAS = 30
 
 
 def start_raw_ingest(run: StreamRun, source: str, table: str, quarantine: str) -> None:
@@ -65,25 +68,30 @@ def start_version_router(
 def start_deduplication(run: StreamRun, source: str, table: str, set_aside: str) -> None:
     """Store each measurement once, however often and however much later it is delivered again.
 
-    The table itself is the memory: a batch is checked against the keys stored for its own event days.
-    No streaming state grows with time, and a lost checkpoint doubles nothing. Rows without an id, a sensor
-    or a time cannot be recognised again and go to ``set_aside``.
+    The memory is a hidden index of the table's keys, filed by hour, so a batch is checked only against its own
+    event hours. No streaming state grows with time, and a lost checkpoint doubles nothing. Rows without an id,
+    a sensor or a time cannot be recognised again and go to ``set_aside``.
     """
     day, key = day_folder("event_ts"), list(MEASUREMENT_KEY)
     identifiable = all_present(*key)
+    index = VersionedTable(run.spark, f"{table}/_keys", KEY_SCHEMA, F.concat_ws("T", day, utc_hour("event_ts")))
+
+    def add_to_index(label: str) -> None:
+        stored = with_flat_ids(read_appended(run.spark, f"{table}/{label}", TABLES["measurements"]))
+        index.upsert(stored.select(*key, "record_id"), label, key, max_deltas=MAX_KEY_DELTAS)
 
     def publish(batch: DataFrame, label: str) -> None:
         deliveries = batch.where(identifiable)
         earliest = F.min_by(F.struct(*MEASUREMENT_COLUMNS), F.struct("ingest_ts", "record_id"))
-        unseen = deliveries.groupBy(*key).agg(earliest.alias("delivery"))
-        if Location(batch.sparkSession, table).exists():
-            stored = read_appended(batch.sparkSession, table, TABLES["measurements"], distinct_days(deliveries, day))
-            # Narrowed first, so that a small batch does not have whole days of stored keys shuffled.
-            seen = with_flat_ids(stored).select(*key).join(deliveries, key, "left_semi")
-            unseen = unseen.join(seen, key, "left_anti")
+        # Narrowed first, so that a small batch does not have whole hours of stored keys shuffled.
+        seen = index.read(distinct_days(deliveries, index.day)).join(deliveries, key, "left_semi")
+        unseen = deliveries.groupBy(*key).agg(earliest.alias("delivery")).join(seen, key, "left_anti")
         append_once(unseen.select("delivery.*"), table, label, day)
+        add_to_index(label)
         append_once(batch.where(~identifiable).select(*MEASUREMENT_COLUMNS), set_aside, label)
 
+    for stored_before_a_crash in sorted(set(Location(run.spark, table).names()) - set(index.labels())):
+        add_to_index(stored_before_a_crash)
     run.start("deduplication", run.ordered(run.measurements(source), "ingest_ts"), publish)
 
 

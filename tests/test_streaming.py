@@ -15,7 +15,7 @@ from dustline.sources.schemas import TABLES
 from dustline.sources.stores import read_appended
 from dustline.streaming.forecast.scoring import INFERENCE_SCHEMA, start_inference
 from dustline.streaming.health.platform import DELAY_SCHEMA, start_processing_delay
-from dustline.streaming.ingest.measurements import INGESTED_SCHEMA, start_version_router
+from dustline.streaming.ingest.measurements import INGESTED_SCHEMA, start_deduplication, start_version_router
 from dustline.streaming.ingest.results import start_result_ingest
 from dustline.streaming.monitor.reports import standing_results, start_monitor
 from dustline.streaming.monitor.timing import REVISION_SCHEMA, start_closing_averages, start_revisions, with_best_time
@@ -105,6 +105,17 @@ def test_strict_monitor_feeds_the_history_store(spark, tmp_path, path, read, cat
     assert rows(HistoryStore(spark, path("store")).read(), "pollution_level", "origin") == [(110.0, "topic")] * 3
 
 
+def test_deduplication_survives_the_loss_of_its_checkpoint_and_index(spark, tmp_path, path, read):
+    for attempt in range(3):
+        source = deliver(tmp_path, "measurements", [measurement(0, "a", 1, P1=1), measurement(attempt, "b", 2, P1=1)])
+        if attempt == 2:
+            (tmp_path / "table" / "_keys").rename(tmp_path / "lost index")
+        with StreamRun(spark, path(f"checkpoint {attempt}"), Mode.CATCH_UP) as run:
+            start_deduplication(run, source, path("table"), path("set_aside"))
+    stored = rows(read("table", TABLES["measurements"]), "sensor.id", "measurement_id")
+    assert stored == [("a", "0"), ("b", "0"), ("b", "1"), ("b", "2")]
+
+
 def test_old_and_new_version_each_see_every_message(tmp_path, path, read, catch_up):
     records = topic_records([message(), message(schema_version=2, firmware="4.2"), b"made-up junk"])
     source = deliver(tmp_path, "measurement_topic", records)
