@@ -50,12 +50,12 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(offsets, split).select("file_name", line_no.alias("line_no"), "line_text")
 
 
-def spread_records(records: DataFrame) -> DataFrame:
-    """Deal topic records out to all cores before they are decoded, if the session sets ``SPREAD_RECORDS``.
+def spread_records(records: DataFrame, by: str = "topic_offset") -> DataFrame:
+    """Deal records out to all cores before they are decoded, if the session sets ``SPREAD_RECORDS``.
 
     That pays for input with fewer splits than there are cores, since decoding a payload costs more than moving it.
     """
     spark = records.sparkSession
     if spark.conf.get(SPREAD_RECORDS, "false").lower() != "true":
         return records
-    return records.repartition(spark.sparkContext.defaultParallelism, "topic_offset")
+    return records.repartition(spark.sparkContext.defaultParallelism, by)

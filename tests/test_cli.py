@@ -53,7 +53,9 @@ def test_streaming_job_takes_its_settings(spark, tmp_path):
     assert rows(read_appended(spark, str(tmp_path / "index"), "air_index double")) == [(5.0,)]
 
 
-def test_outputs_form_a_data_folder_for_the_next_job(spark, tmp_path, capsys):
+def test_outputs_form_a_data_folder_for_the_next_job(spark, tmp_path, capsys, monkeypatch):
+    # A day is compacted at its second batch here, so that there is something to supersede.
+    monkeypatch.setattr("dustline.plans.air.store.MAX_DELTAS", 0)
     """Made-up dumps go through the topic, the monitor and the history store into a batch analysis, twice."""
     topic, results = tmp_path / "measurement_topic.parquet", tmp_path / "result_topic.parquet"
     store, unusable = tmp_path / "report_history.parquet", tmp_path / "set_aside"
