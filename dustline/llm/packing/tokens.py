@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dustline.llm.frames import measure_texts, text_or_empty
-from dustline.llm.ragged import Ragged, cut
-from dustline.llm.words import Words
+from dustline.llm.ragged import Ragged
+from dustline.llm.words import NOT_SPACE, Words, in_class
 
 FIELDS = "ids binary, prompt_tokens long"
 ID = np.dtype("<u4")
@@ -89,11 +89,14 @@ class Encoder:
             ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in _decoded(texts)]
             return Ragged.of_lengths(np.fromiter(chain.from_iterable(ids), ID), np.fromiter(map(len, ids), np.int64))
         words = Words.split(Ragged.from_binary(texts))
-        distinct = cut(words.data, words.starts, words.stops).to_binary().dictionary_encode()
-        ids = self._ids_of(distinct.dictionary).take(distinct.indices.to_numpy())
+        letters = words.data[in_class(words.data, NOT_SPACE)]
+        distinct = Ragged.of_lengths(letters, words.stops - words.starts).to_binary().dictionary_encode()
+        ids = Ragged.from_binary(self._ids_of(distinct.dictionary).take(distinct.indices), ID)
+        # Arrow would otherwise hold on to the memory of every earlier size of the cache.
+        pa.default_memory_pool().release_unused()
         return Ragged(ids.values, ids.bounds[words.bounds])
 
-    def _ids_of(self, words: pa.Array) -> Ragged:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._forget()
         asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
@@ -107,7 +110,7 @@ class Encoder:
             pa.concat_arrays([self._words, *groups]),
             pa.concat_arrays([self._ids, *map(self._encode_words, groups)]),
         )
-        return Ragged.from_binary(self._ids.take(places), ID)
+        return self._ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         encoding = self.tokenizer.encode(_decoded(words), is_pretokenized=True, add_special_tokens=False)
