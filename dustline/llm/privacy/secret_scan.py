@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from dustline.llm.frames import look_up, settle, text_or_empty
 from dustline.llm.privacy.secret_rules import DEFAULT_RULES, SecretRule
-from dustline.operators.groups import broadcast_if_few
 from dustline.session import scratch_folder
 from dustline.sources.files import Location
 
@@ -51,9 +50,8 @@ class BlobLedger:
         n_pairs = unseen.agg(F.sum(F.size("rule_versions"))).first()[0] or 0
         if n_pairs:
             blobs = versions.select(blob_id().alias("blob_id"), text_or_empty().alias("text"))
-            # With few unseen blobs Spark filters before it shuffles; with many it first merges the copies.
-            ids = broadcast_if_few(unseen.select("blob_id"))
-            wanted = blobs.dropDuplicates(["blob_id"]).join(ids, "blob_id", "semi")
+            # If the saved ids are small enough to broadcast, Spark filters first; otherwise it first merges copies.
+            wanted = blobs.dropDuplicates(["blob_id"]).join(unseen, "blob_id", "semi")
             findings = F.concat(*(_findings(rule) for rule in rules)).alias("findings")
             scanned = wanted.join(unseen, "blob_id").select("blob_id", "rule_versions", findings)
             self.folder.add_once(f"scan-{uuid.uuid4().hex}", lambda draft: scanned.write.parquet(draft.path))
