@@ -69,4 +69,7 @@ def redact(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
         gaps = F.zip_with(after, until, lambda start, stop: F.when(start < stop, excerpt(points, start, stop)))
         return F.array_join(gaps, mask)
 
-    return F.when(F.size(spans) > 0, let(code_points(text), rebuild)).otherwise(text)
+    # Spark 4.1 fails on nested lambdas in the arguments of a Python function, into which it would inline this
+    # column. It inlines nothing that depends on the partition.
+    kept_apart = F.spark_partition_id() >= 0
+    return F.when((F.size(spans) > 0) & kept_apart, let(code_points(text), rebuild)).otherwise(text)
