@@ -41,8 +41,8 @@ def remove_repeated_words(
 
     The passages that could repeat are indexed in shards of about ``shard_size``, each by a suffix automaton.
     The shards of the ``broadcast_passages`` most used ones, under two windows long each, are broadcast, and all
-    documents are streamed through them, so boilerplate never enters a shuffle. Broadcasting every shard would
-    cost shards times documents; what is left is sent instead to the one automaton in which it can match.
+    documents are streamed through them, so boilerplate is settled before passages are dealt out. Broadcasting
+    every shard would cost shards times documents; the rest goes to the one automaton in which it can match.
 
     A null or empty text has no words, and one shorter than a window loses none. Texts of any length are read
     whole. Repeated rows are one document and get the same result. Different texts under one id are ordered by

@@ -14,6 +14,7 @@ from dustline.llm.dedup.substrings import remove_repeated_words
 from dustline.llm.dedup.suffix_arrays import remove_repeated_bytes
 from dustline.llm.dedup.suffix_automaton import SuffixAutomaton
 from dustline.llm.ragged import Ragged, cut
+from dustline.session import session_settings
 from tests.llm.brute_force import marked_spans, without_repeats
 from tests.llm.support import assert_inner_names_survive, awkward_rows, in_any_order, prose, texts_frame, words_of
 
@@ -78,6 +79,20 @@ def test_the_size_of_the_broadcast_changes_no_result(spark, broadcast_passages):
     check_words(spark, rows, broadcast_passages=broadcast_passages)
 
 
+def test_broadcast_automata_keep_boilerplate_out_of_the_shuffle(spark, monkeypatch):
+    shuffled = []
+
+    def watched(passages, *settings):
+        shuffled.append({row.rank for row in passages.collect()})
+        return shard_passages(passages, *settings)
+
+    monkeypatch.setattr("dustline.llm.dedup.substrings.shard_passages", watched)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for broadcast_passages in (0, 100):
+            check_words(spark, [(at, prose("licence", 80)) for at in range(30)], broadcast_passages=broadcast_passages)
+    assert len(shuffled[0]) > 1 and shuffled[1] == {0}
+
+
 def test_a_phrase_in_ever_new_surroundings_is_spread_over_shards(spark):
     documents = texts_frame(
         spark, [(at, f"{prose(at, 20)}{prose('common', 20)[:95]}{prose(f'{at}', 20)}") for at in range(900)]
