@@ -34,7 +34,7 @@ from dustline.llm.frames import (
     text_or_empty,
 )
 from dustline.llm.hashing import gram_hashes, mix, winnow
-from dustline.llm.ragged import Ragged, chunk_bounds, covered, list_array, runs, slabs
+from dustline.llm.ragged import CHUNK_BYTES, Ragged, chunk_bounds, covered, list_array, runs, slabs
 from dustline.operators.groups import broadcast_if_few
 
 PLACE = (*KEY, "start")
@@ -45,6 +45,7 @@ PASSAGE_SCHEMA = f"{STRETCH_SCHEMA}, anchor long"
 # Each time the passages of a crowded anchor are dealt again, a window has this many times fewer grams.
 NARROWING = 4
 UNITS_AT_ONCE = 2**18
+ROWS_AT_ONCE = 2**16
 
 Cutter = Callable[[np.ndarray, np.ndarray], Ragged]
 """Gives the bytes of runs of units, by their starts and stops among all units of some texts."""
@@ -88,15 +89,17 @@ def find_suspects(documents: DataFrame, windows: Windows) -> DataFrame:
     """
 
     def anchors(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        batch = in_corpus_order(batch, KEY)
-        parts = []
-        for first, last in chunk_bounds(batch["text"]):
-            units = windows.units_of(batch["text"][first:last])
+        keys, parts = [], []
+        for chunk in _chunks_in_order(batch, KEY):
+            units = windows.units_of(chunk["text"])
             anchor, starts, stops = windows.anchored(units)
             rows = units.row_of(starts)
-            parts.append(np.stack([anchor, first + rows, starts - units.starts[rows], stops - units.starts[rows]]))
+            origin = units.starts[rows]
+            parts.append(np.stack([anchor, sum(map(len, keys)) + rows, starts - origin, stops - origin]))
+            keys.append(chunk.select(KEY))
         if parts:
-            yield from _one_row_per_anchor(batch.select(KEY), *np.concatenate(parts, axis=1))
+            parts = np.concatenate(parts, axis=1)
+            yield from _one_row_per_anchor(pa.concat_batches(keys), *parts)
 
     spans = map_batches(keyed_texts(documents), anchors, f"{SPAN_SCHEMA}, anchor long, uses long")
     counted = spans.withColumn("all_uses", F.sum("uses").over(Window.partitionBy("anchor")))
@@ -114,7 +117,8 @@ def _one_row_per_anchor(
 
     distinct, speakers, uses = np.unique(anchor, return_index=True, return_counts=True)
     in_order = np.argsort(speakers)
-    yield spans(speakers[in_order], speakers[in_order], distinct[in_order], uses[in_order])
+    for some in np.array_split(in_order, len(in_order) // ROWS_AT_ONCE + 1):
+        yield spans(speakers[some], speakers[some], distinct[some], uses[some])
 
     others = np.ones(len(anchor), bool)
     others[speakers] = False
@@ -146,9 +150,8 @@ def split_passages(
     """The passages of the stretches that ``screen`` lets through, less later copies of nearby ones."""
 
     def passages(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        batch = in_corpus_order(batch)
-        for first, last in chunk_bounds(batch["text"]):
-            yield from map(screen, _split(batch[first:last], windows))
+        for chunk in _chunks_in_order(batch, PLACE):
+            yield from map(screen, _split(chunk, windows))
 
     return map_batches(stretches.select(*PLACE, "text"), passages, PASSAGE_SCHEMA)
 
@@ -233,8 +236,15 @@ def remove_repeats(
     return measure_texts(judged, remove, fields, text_or_empty(), F.col(name)).drop(name)
 
 
-def in_corpus_order(rows: pa.Table | pa.RecordBatch, by: tuple[str, ...] = PLACE) -> pa.Table | pa.RecordBatch:
-    return rows.sort_by([(name, "ascending") for name in by])
+def in_corpus_order(rows: pa.Table) -> pa.Table:
+    return rows.sort_by([(name, "ascending") for name in PLACE])
+
+
+def _chunks_in_order(batch: pa.RecordBatch, by: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    """The batch sorted, a few texts at a time, so that it is never copied whole."""
+    order = pc.sort_indices(batch, [(name, "ascending") for name in by]).to_numpy()
+    for first, last in slabs(pc.binary_length(batch["text"]).to_numpy()[order], CHUNK_BYTES):
+        yield batch.take(order[first:last])
 
 
 def _marked(units: Ragged, spans: pa.Array) -> np.ndarray:
