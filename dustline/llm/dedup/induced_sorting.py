@@ -5,10 +5,12 @@ Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array" (2009)
 *larger* (L) than the next one. A smaller suffix that follows a larger one is *leftmost smaller* (LMS).
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
 from dustline.llm.hashing import octets
-from dustline.llm.ragged import Ragged, changes, ranges
+from dustline.llm.ragged import changes, ranges, runs
 
 PENDING = -1
 NO_SYMBOL = -1
@@ -28,18 +30,23 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     leftmost = np.append(False, smaller[1:] > smaller[:-1])
     starts = np.flatnonzero(leftmost)
 
-    by_substring = _induce(symbols, smaller, starts[_stable_order(symbols[starts])[1]])
-    order = (np.cumsum(leftmost) - 1)[by_substring[leftmost[by_substring]]]
+    induce = _inducer(symbols, smaller)
+    by_substring = induce(starts[_stable_order(symbols[starts])[1]])
+    numbers = np.empty(len(symbols), np.int64)
+    numbers[starts] = np.arange(len(starts))
+    order = numbers[by_substring.compress(leftmost[by_substring])]
     names = _name_substrings(symbols, starts, order)
     if names.max() + 1 < len(starts):
         order = _sort_suffixes(names)
-    return _induce(symbols, smaller, starts[order])
+    return induce(starts[order])
 
 
 def _classify(symbols: np.ndarray) -> np.ndarray:
     """Marks the smaller suffixes. A run of one symbol is of the kind that the next symbol makes it."""
-    run_ends = np.flatnonzero(symbols[:-1] != symbols[1:])
-    return np.append(np.repeat(symbols[run_ends] < symbols[run_ends + 1], np.diff(run_ends, prepend=-1)), True)
+    smaller = np.append(symbols[:-1] < symbols[1:], True)
+    starts, stops = runs(symbols[:-1] == symbols[1:], np.zeros(1, np.int64))
+    smaller[ranges(starts, stops)] = np.repeat(smaller[stops], stops - starts)
+    return smaller
 
 
 def _name_substrings(symbols: np.ndarray, starts: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -47,30 +54,39 @@ def _name_substrings(symbols: np.ndarray, starts: np.ndarray, order: np.ndarray)
     lengths = (np.diff(starts, append=starts[-1]) + 1)[order]
     starts = starts[order]
     alike = 1 + np.flatnonzero(lengths[1:] == lengths[:-1])
-    own = Ragged.of_lengths(ranges(starts[alike], starts[alike] + lengths[alike]), lengths[alike])
-    previous = own.values + np.repeat(starts[alike - 1] - starts[alike], own.lengths)
     new = np.ones(len(order), bool)
-    new[alike] = np.logical_or.reduceat(symbols[own.values] != symbols[previous], own.starts)
+    new[alike] = False
+    offset = 0
+    while len(alike):
+        differ = symbols[starts[alike] + offset] != symbols[starts[alike - 1] + offset]
+        new[alike[differ]] = True
+        offset += 1
+        alike = alike.compress(~differ & (lengths[alike] > offset))
     names = np.empty(len(order), np.int32)
     names[order] = np.cumsum(new) - 1
     return names
 
 
-def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """From LMS suffixes in order, place the larger suffixes left to right and the smaller ones right to left."""
-    sizes = np.bincount(symbols)
-    tails = np.cumsum(sizes)
-    heads = tails - sizes
-    n_larger = np.bincount(symbols[~smaller], minlength=len(sizes))
-    for_larger = np.repeat(np.tile([True, False], len(sizes)), np.column_stack([n_larger, sizes - n_larger]).ravel())
-
-    # A slot that a sweep will not fill holds suffix 0, which induces nothing.
-    slots = np.where(for_larger, PENDING, 0)
-    slots[(heads + n_larger)[symbols[seeds]] + _place_in_run(symbols[seeds])] = seeds
-    _sweep(slots, heads, np.append(np.int32(NO_SYMBOL), np.where(smaller, NO_SYMBOL, symbols)))
-    slots[1:][~for_larger[1:]] = PENDING
-    _sweep(slots[::-1], len(slots) - tails, np.append(np.int32(NO_SYMBOL), np.where(smaller, symbols, NO_SYMBOL)))
-    return slots
+def _inducer(symbols: np.ndarray, smaller: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """From LMS suffixes in order, the result places the larger suffixes left to right, then the smaller ones back."""
+    of_kind = np.bincount(2 * symbols + smaller, minlength=2 * symbols.max() + 2)
+    ends = np.cumsum(of_kind)
+    heads, middles, tails = ends[::2] - of_kind[::2], ends[::2], ends[1::2]
+    for_smaller = np.repeat(np.arange(len(of_kind)) % 2 == 1, of_kind)
+    before_larger, before_smaller = (np.roll((symbols + 1) * kind - 1, 1) for kind in (~smaller, smaller))
+    before_smaller[0] = NO_SYMBOL
+
+    def induce(seeds: np.ndarray) -> np.ndarray:
+        # A slot that a sweep will not fill holds suffix 0, which induces nothing.
+        slots, buckets = np.where(for_smaller, 0, PENDING), symbols[seeds]
+        slots[middles[buckets] + _place_in_run(buckets)] = seeds
+        _sweep(slots, heads.copy(), before_larger)
+        slots[1:][for_smaller[1:]] = PENDING
+        backwards = slots[::-1].copy()
+        _sweep(backwards, len(slots) - tails, before_smaller)
+        return backwards[::-1].copy()
+
+    return induce
 
 
 def _sweep(slots: np.ndarray, free: np.ndarray, symbol_before: np.ndarray) -> None:
