@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ from dustline.llm.ragged import Ragged, covered, list_array, ranges, slabs
 from dustline.llm.words import LETTER_OR_DIGIT, Words, lower_ascii
 
 FIELDS = "n_words long, n_hit long, item_ids array<string>"
+WINDOW = np.dtype([(name, np.int64) for name in ("row", "start", "length", "print", "hash")])
+WINDOW_LISTS = "windows array<struct<start: long, length: long, print: long, hash: long>>"
+SAME_WORDS = ["length", "hash"]
 HITS_AT_ONCE = 2**18
 # What an item costs in an index beside its id and text, in bytes.
 ITEM_OVERHEAD = 16
@@ -63,29 +67,58 @@ def _match_broadcast(documents: DataFrame, items: DataFrame, window: int) -> Dat
 
 
 def _match_shuffled(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Bring each document the items that share a fingerprint with it, and index only those."""
-
-    def item_prints(texts: pa.Array) -> tuple:
+    """Pair a document only with the items that it has a whole window of, however many share a mere phrase with it."""
+
+    def count(texts: pa.Array, found: pa.Array) -> tuple:
+        words, (spans, ids) = _words(texts), found.flatten()
+        starts, lengths = (field.to_numpy() for field in spans.flatten().flatten())
+        starts = starts + words.starts[pc.list_parent_indices(spans).to_numpy()]
+        hit = covered(len(words.values), starts, starts + lengths)
+        return words.lengths, words.counts(hit), list_array(ids.value_lengths().fill_null(0), ids.flatten())
+
+    known = settle(_item_windows(items, window))
+    occurring = settle(_windows_around_hits(documents, known).join(known, SAME_WORDS, "semi"))
+    spans = occurring.select(*KEY, F.struct("start", "length").alias("span"))
+    owners = occurring.select(*KEY, *SAME_WORDS).distinct().join(known, SAME_WORDS).select(*KEY, "item_id")
+    name = spare_name(documents, "matches")
+    lists = F.struct(F.collect_set("span"), F.collect_set("item_id")).alias(name)
+    matches = spans.unionByName(owners, allowMissingColumns=True).groupBy(*KEY).agg(lists)
+    supplied = look_up(documents, document_key(), settle(matches))
+    return measure_texts(supplied, count, FIELDS, text_or_empty(), F.col(name)).drop(name)
+
+
+def _item_windows(items: DataFrame, window: int) -> DataFrame:
+    """Each item's distinct windows, with their fingerprints."""
+
+    def windows(texts: pa.Array) -> list[pa.Array]:
         words = _words(texts)
-        return np.minimum(words.lengths, window), _print_lists(words, list(_item_prints(words, window)))
+        lengths = np.minimum(words.lengths, window)
+        found = _windows(words, np.unique(lengths[lengths > 0]).tolist())
+        return [_window_lists(words, found[found["length"] == lengths[found["row"]]])]
+
+    listed = measure_texts(items.distinct(), windows, WINDOW_LISTS, F.col("text"))
+    return listed.select("item_id", F.inline("windows")).drop("start").distinct()
+
 
-    def document_prints(texts: pa.Array) -> tuple:
+def _windows_around_hits(documents: DataFrame, known: DataFrame) -> DataFrame:
+    """Join the documents' fingerprints with the ``known`` ones, and extend each hit to the windows that picked it."""
+    lengths = [row.length for row in known.select("length").distinct().collect()]
+
+    def prints(texts: pa.Array) -> list[pa.Array]:
         words = _words(texts)
-        return (_print_lists(words, [Fingerprints.of(words, length) for length in lengths]),)
+        return [_print_lists(words, [Fingerprints.of(words, length) for length in lengths])]
 
-    def match(texts: pa.Array, candidates: pa.Array) -> tuple:
-        return ItemIndex.build(pa.Table.from_struct_array(candidates.flatten()), window).match(texts)
+    def extend(texts: pa.Array, hits: pa.Array) -> list[pa.Array]:
+        words = _words(texts)
+        found = _windows(words, lengths)
+        return [_window_lists(words, found[np.isin(found["print"], hits.flatten().to_numpy())])]
 
-    items = items.distinct().withColumn("item", F.xxhash64("item_id", "text"))
-    items = settle(measure_texts(items, item_prints, "length long, prints array<long>", F.col("text")))
-    lengths = [row.length for row in items.where(F.col("length") > 0).select("length").distinct().collect()]
-    printed = measure_texts(keyed_texts(documents), document_prints, "prints array<long>", F.col("text"))
-    each = F.explode(F.array_distinct("prints")).alias("print")
-    pairs = printed.select(*KEY, each).join(items.select("item", each), "print").select(*KEY, "item").distinct()
-    name = spare_name(documents, "candidates")
-    candidates = pairs.join(items, "item").groupBy(*KEY).agg(F.collect_list(F.struct("item_id", "text")).alias(name))
-    supplied = look_up(documents, document_key(), candidates)
-    return measure_texts(supplied, match, FIELDS, text_or_empty(), F.col(name)).drop(name)
+    printed = measure_texts(keyed_texts(documents), prints, "prints array<long>", F.col("text"))
+    each = printed.select(*KEY, F.explode(F.array_distinct("prints")).alias("print"))
+    shared = each.join(settle(known.select("print").distinct()), "print", "semi")
+    hits = settle(shared.groupBy(*KEY).agg(F.collect_set("print").alias("hits")))
+    suspects = keyed_texts(documents).join(hits, list(KEY))
+    return measure_texts(suspects, extend, WINDOW_LISTS, F.col("text"), F.col("hits")).select(*KEY, F.inline("windows"))
 
 
 @dataclass(frozen=True)
@@ -99,8 +132,7 @@ class Fingerprints:
 
     @classmethod
     def of(cls, words: Ragged, length: int) -> "Fingerprints":
-        # Grams of under five words would match all over a corpus.
-        gram = max((length + 1) // 2, min(length, 5))
+        gram = _gram_length(length)
         grams = gram_hashes(words.values, gram)
         positions = winnow(words, grams, length - gram + 1, length)[0]
         return cls(length, gram, grams[positions], positions)
@@ -160,6 +192,32 @@ def _words(texts: pa.Array) -> Ragged:
     return Words.split(lower_ascii(Ragged.from_binary(texts)), LETTER_OR_DIGIT).hashes()
 
 
+def _gram_length(window: int) -> int:
+    """Half a window, but grams of under five words would match all over a corpus."""
+    return max((window + 1) // 2, min(window, 5))
+
+
+def _windows(words: Ragged, lengths: list[int]) -> np.ndarray:
+    """Every window of each of the lengths, with its fingerprint and the hash of all its words."""
+    found = [np.empty(0, WINDOW)]
+    for length in lengths:
+        gram = _gram_length(length)
+        grams = gram_hashes(words.values, gram)
+        picks, firsts, stops = winnow(words, grams, length - gram + 1, length)
+        at = ranges(firsts, stops)
+        rows = words.row_of(at)
+        places = rows, at - words.starts[rows], np.full_like(at, length)
+        prints, hashes = np.repeat(grams[picks], stops - firsts), gram_hashes(words.values, length)[at]
+        found.append(np.rec.fromarrays([*places, prints, hashes], WINDOW))
+    return np.concatenate(found)
+
+
+def _window_lists(words: Ragged, windows: np.ndarray) -> pa.Array:
+    windows, names = windows[np.argsort(windows["row"], kind="stable")], WINDOW.names[1:]
+    records = pa.StructArray.from_arrays([windows[name] for name in names], names=names)
+    return list_array(np.bincount(windows["row"], minlength=len(words)), records)
+
+
 def _item_prints(words: Ragged, window: int) -> Iterator[Fingerprints]:
     """An item shorter than the window is its own window, so items are fingerprinted by groups of length."""
     lengths = np.minimum(words.lengths, window)

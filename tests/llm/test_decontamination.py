@@ -58,6 +58,15 @@ def test_repetitive_texts_and_items_of_every_length(spark, broadcast_bytes):
     check(spark, rows, items, broadcast_bytes)
 
 
+@both_joins
+def test_a_phrase_in_all_items_and_documents_hits_only_within_a_whole_window(spark, broadcast_bytes):
+    phrase = "which one of the following statements about the passage above is true"
+    items = [(at, f"{phrase} answer{at // 2} {prose(at, 5)}") for at in range(200)]
+    rows = [(at, f"{prose(-at - 1, 9)} {phrase} {'answer7' if at < 3 else 'nothing'} end") for at in range(200)]
+    found = check(spark, rows, items, broadcast_bytes)
+    assert {row.doc_id: row.item_ids for row in found if row.n_hit} == dict.fromkeys(range(3), ["14", "15"])
+
+
 @both_joins
 def test_empty_tables(spark, broadcast_bytes):
     check(spark, [], [(1, "an item")], broadcast_bytes)
