@@ -12,7 +12,7 @@ from dustline.functions.documents import text_or_integer, with_document
 from dustline.session import save
 from dustline.sources.schemas import MEASUREMENT
 from dustline.sources.stores import append_once, new_label, read_appended
-from dustline.sources.topics import Broker, publish_messages
+from dustline.sources.topics import Broker, TopicWriter
 
 # Why an entry is set aside, and why all or the rest of a file is.
 NOT_OBJECT, NO_SENSOR = "not_object", "no_sensor"
@@ -75,7 +75,7 @@ def publish_dumps(spark: SparkSession, dumps: str, topic: str, set_aside: str, l
     )
     sound = entries.where(F.col("reason").isNull())
     append_once(entries.where(F.col("reason").isNotNull()).drop("message_key"), set_aside, label)
-    publish_messages(sound, topic, label)
+    TopicWriter(topic).publish_messages(sound, label)
 
     def written(folder: str) -> int:
         return read_appended(spark, f"{folder}/{label}", "payload binary").count()

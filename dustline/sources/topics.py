@@ -6,7 +6,7 @@ the same columns, so a job does not know which it is reading. Folders receive ea
 a broker receives it at least once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from urllib.parse import parse_qsl, urlsplit
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustline.sources.files import Location
-from dustline.sources.results import result_payload
+from dustline.sources.results import ALERT_TOPIC, REPORT_TOPIC, result_payload
 from dustline.sources.schemas import TABLES
 from dustline.sources.stores import append_once, load_parquet, read_appended
 from dustline.sources.tables import spread_records
@@ -38,6 +38,9 @@ BROKER_COLUMNS = {
 _ROW_IN_TASK = 2**33 - 1
 _MAX_OFFSET = 2**63 - 1
 
+# A hidden folder in a topic. Its empty files are named after the offset up to which a batch has taken them.
+_OFFSETS_TAKEN = "_offsets"
+
 
 @dataclass(frozen=True)
 class Broker:
@@ -105,61 +108,91 @@ def forward_records(records: DataFrame, address: str, label: str) -> None:
         append_once(records, address, label)
 
 
-def publish_messages(messages: DataFrame, address: str, label: str) -> None:
-    """Publish new sensor messages, given as ``message_key`` and ``payload``."""
-    if not Broker.at(address):
-        messages = messages.select(
-            _next_offsets(messages, address).alias("topic_offset"),
-            F.pmod(F.hash("message_key"), F.lit(FOLDER_TOPIC_PARTITIONS)).alias("topic_partition"),
-            "message_key",
-            "payload",
-            F.current_timestamp().alias("ingest_ts"),
-        )
-    forward_records(messages, address, label)
-
+class TopicWriter:
+    """Publishes new records to one address.
 
-def publish_results(results: DataFrame, address: str, topic: str, label: str, keep: Sequence[str] = ()) -> None:
-    """Publish reports or alerts as JSON. A folder also gets the columns in ``keep``, to be read as a table.
-
-    On a broker the sensor is the key, which keeps the revisions of a window in one partition and in order.
+    A folder's last offset is looked up only once, so a batch costs the same however many came before it. The
+    folder's one writer should therefore keep this object, and take a new one after any other has written.
     """
-    payload = result_payload().alias("payload")
-    if Broker.at(address):
-        records = results.select(F.col("sensor_id").cast("binary").alias("message_key"), payload)
-    else:
-        records = results.select(
-            _next_offsets(results, address).alias("topic_offset"),
-            F.lit(topic).alias("topic"),
-            payload,
-            F.current_timestamp().alias("publish_ts"),
-            *keep,
-        )
-    forward_records(records, address, label)
+
+    def __init__(self, address: str):
+        self.address, self._broker = address, Broker.at(address)
+        self._next_offset: int | None = None
+
+    def publish_messages(self, messages: DataFrame, label: str) -> None:
+        """Publish sensor messages, given as ``message_key`` and ``payload``."""
+        if self._broker:
+            self._broker.send(_keys_and_values(messages))
+        else:
+            partition = F.pmod(F.hash("message_key"), F.lit(FOLDER_TOPIC_PARTITIONS)).alias("topic_partition")
+            now = F.current_timestamp().alias("ingest_ts")
+            self._append(messages.select(partition, "message_key", "payload", now), label)
+
+    def publish_results(self, results: DataFrame, topic: str, label: str, keep: Sequence[str] = ()) -> None:
+        """Publish reports or alerts as JSON. A folder also gets the columns in ``keep``, to be read as a table.
+
+        On a broker the sensor is the key, which keeps the revisions of a window in one partition and in order.
+        """
+        payload = result_payload().alias("payload")
+        if self._broker:
+            key = F.col("sensor_id").cast("binary").alias("message_key")
+            self._broker.send(_keys_and_values(results.select(key, payload)))
+        else:
+            now = F.current_timestamp().alias("publish_ts")
+            self._append(results.select(F.lit(topic).alias("topic"), payload, now, *keep), label)
+
+    def _append(self, records: DataFrame, label: str) -> None:
+        """Add the records under consecutive offsets, unless the folder has this label already.
+
+        Each task numbers its own rows from the count of the tasks before it, so the rows must be saved or cached.
+        """
+        folder, task = Location(records.sparkSession, self.address), F.spark_partition_id()
+
+        def write(draft: Location) -> None:
+            counts = dict(records.groupBy(task).count().collect())
+            sizes = [counts.get(each, 0) for each in range(max(counts, default=0) + 1)]
+            firsts = accumulate(sizes, initial=self._take_offsets(folder, sum(sizes)))
+            bounds = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")
+            offset = F.get(bounds, task) + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+            changed = F.raise_error("The rows changed after counting.")
+            checked = F.when(offset < F.get(bounds, task + 1), offset).otherwise(changed)
+            records.select(checked.alias("topic_offset"), "*").write.parquet(draft.path)
+
+        folder.add_once(label, write)
+
+    def _take_offsets(self, folder: Location, count: int) -> int:
+        """Reserve that many offsets and return the first. If their write then fails, they stay unused."""
+        first = _first_free_offset(folder) if self._next_offset is None else self._next_offset
+        if first + count > _MAX_OFFSET:
+            raise OverflowError(f"{folder.path} has no offsets left.")
+        (folder / _OFFSETS_TAKEN).add_file(str(first + count))
+        self._next_offset = first + count
+        return first
+
+
+def report_publisher(
+    reports: str, alerts: str, is_alert: Column, as_tables: bool = False
+) -> Callable[[DataFrame, str], None]:
+    """Publishes each labelled batch as reports, and some of it as alerts. ``as_tables`` keeps its columns too."""
+    report_writer, alert_writer = TopicWriter(reports), TopicWriter(alerts)
+
+    def publish(batch: DataFrame, label: str) -> None:
+        keep = batch.columns if as_tables else ()
+        report_writer.publish_results(batch, REPORT_TOPIC, label, keep)
+        alert_writer.publish_results(batch.where(is_alert), ALERT_TOPIC, label, keep)
+
+    return publish
 
 
 def _keys_and_values(records: DataFrame) -> DataFrame:
     return records.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
 
 
-def _next_offsets(rows: DataFrame, path: str) -> Column:
-    """Consecutive offsets for the rows, after the last that the folder holds.
-
-    Each task numbers its own rows from the count of the tasks before it, so the rows must be saved or cached.
-    """
-    counts = dict(rows.groupBy(F.spark_partition_id()).count().collect())
-    sizes = [counts.get(task, 0) for task in range(max(counts, default=0) + 1)]
-    firsts = list(accumulate(sizes, initial=_last_offset(rows.sparkSession, path) + 1))
-    if firsts[-1] > _MAX_OFFSET:
-        raise OverflowError(f"{path} has no offsets left.")
-    bounds, task = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>"), F.spark_partition_id()
-    offset = F.get(bounds, task) + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-    return F.when(offset < F.get(bounds, task + 1), offset).otherwise(F.raise_error("The rows changed after counting."))
-
-
-def _last_offset(spark: SparkSession, path: str) -> int:
-    """The greatest offset in the newest batch that has any, or -1. Labels rise with time."""
-    for label in reversed(Location(spark, path).names()):
-        last = read_appended(spark, f"{path}/{label}", "topic_offset bigint").agg(F.max("topic_offset")).first()[0]
-        if last is not None:
-            return last
-    return -1
+def _first_free_offset(folder: Location) -> int:
+    """The offset after all that were reserved. A folder that was filled in another way is read for it instead."""
+    if taken := (folder / _OFFSETS_TAKEN).names():
+        return max(map(int, taken))
+    if not folder.names():
+        return 0
+    last = read_appended(folder.spark, folder.path, "topic_offset bigint").agg(F.max("topic_offset")).first()[0]
+    return 0 if last is None else last + 1

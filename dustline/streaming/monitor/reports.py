@@ -13,7 +13,7 @@ from dustline.sources.results import ALERT_TOPIC, REPORT_TOPIC, decode_results
 from dustline.sources.schemas import READING_FIELDS, TABLES
 from dustline.sources.stores import append_once
 from dustline.sources.tables import read_table
-from dustline.sources.topics import publish_results
+from dustline.sources.topics import report_publisher
 from dustline.streaming.replay import Replay
 from dustline.streaming.runner import StreamRun
 
@@ -40,11 +40,7 @@ def start_monitor(
     default no reading is too late, so no window is ever forgotten: give a long-lived monitor a ``lateness``.
     Both outputs come from one read of the topic and one aggregate, and fail together.
     """
-
-    def publish(batch: DataFrame, label: str) -> None:
-        publish_results(batch, reports, REPORT_TOPIC, label)
-        publish_results(batch.where(F.col("pollution_level") > threshold), alerts, ALERT_TOPIC, label)
-
+    publish = report_publisher(reports, alerts, F.col("pollution_level") > threshold)
     readings = run.in_event_time(lenient_readings(run.messages(source)), None if complete else lateness)
     run.start_windows("monitor", sliding_averages(readings), publish, "complete" if complete else "update")
 

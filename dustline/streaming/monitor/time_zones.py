@@ -13,11 +13,10 @@ from dustline.plans.fleet.clocks import clock_offsets
 from dustline.plans.reports import flatten_window
 from dustline.sources.files import Location
 from dustline.sources.messages import READING_COLUMNS, RECORD_KEY, decode_messages, pollution_readings
-from dustline.sources.results import ALERT_TOPIC, REPORT_TOPIC
 from dustline.sources.schemas import READING_FIELDS
 from dustline.sources.stores import append_once, read_appended
 from dustline.sources.tables import read_measurements
-from dustline.sources.topics import publish_results
+from dustline.sources.topics import report_publisher
 from dustline.streaming.feeding import Slicing
 from dustline.streaming.replay import Replay
 from dustline.streaming.runner import AHEAD_OF_ARRIVAL, StreamRun
@@ -65,10 +64,6 @@ def start_time_zone_monitor(
         open_at = F.greatest("event_ts", shifted("ingest_ts", -lateness)).alias("open_at")
         return readings.where(F.col("reason").isNull()).select(*READING_COLUMNS, "offset_hours", open_at)
 
-    def publish(batch: DataFrame, label: str) -> None:
-        publish_results(batch, reports, REPORT_TOPIC, label, keep=batch.columns)
-        publish_results(batch.where("is_alert"), alerts, ALERT_TOPIC, label, keep=batch.columns)
-
     readings = correct_clocks(run.messages(source), _learned_offsets(run, data_dir), lateness)
     passed_on = run.relay("clocks", readings, "ingest_ts", counted, account)
     # A test that fails on null would be pushed below the watermark, and remove a drained run's end mark.
@@ -81,6 +76,7 @@ def start_time_zone_monitor(
         .agg(F.count("*").alias("readings"), F.avg("reading").alias("pollution_level"))
         .withColumn("is_alert", F.col("pollution_level") > threshold)
     )
+    publish = report_publisher(reports, alerts, F.col("is_alert"), as_tables=True)
     run.start_windows("windows", flatten_window(windows), publish)
 
 

@@ -9,10 +9,9 @@ from dustline.domain import ALERT_THRESHOLD, DEFAULT_LATENESS, REPORT_LENGTH, RE
 from dustline.functions.times import time_window
 from dustline.plans.reports import REPORT_SCHEMA, flatten_window
 from dustline.sources.messages import RECORD_COLUMNS, classify_messages, pollution_readings
-from dustline.sources.results import ALERT_TOPIC, REPORT_TOPIC
 from dustline.sources.schemas import REQUIRED_FIELDS
 from dustline.sources.stores import append_once
-from dustline.sources.topics import publish_results
+from dustline.sources.topics import report_publisher
 from dustline.streaming.replay import Replay
 from dustline.streaming.runner import Mode, StreamRun
 
@@ -38,10 +37,6 @@ def start_validated_monitor(
     quality, ahead = F.col("quality_class"), run.is_ahead()
     rejected = ~quality.isin("valid", "irrelevant")
 
-    def publish(batch: DataFrame, label: str) -> None:
-        publish_results(batch, reports, REPORT_TOPIC, label, keep=batch.columns)
-        publish_results(batch.where("is_alert"), alerts, ALERT_TOPIC, label, keep=batch.columns)
-
     def valid_readings(messages: DataFrame) -> DataFrame:
         return pollution_readings(messages.where(quality == "valid")).select(*identity, "event_ts", "ingest_ts")
 
@@ -64,6 +59,7 @@ def start_validated_monitor(
         .agg(F.count("*").alias("readings"), F.avg("reading").alias("pollution_level"))
         .withColumn("is_alert", F.col("pollution_level") > threshold)
     )
+    publish = report_publisher(reports, alerts, F.col("is_alert"), as_tables=True)
     run.start_windows("windows", flatten_window(windows), publish)
 
 

@@ -10,11 +10,12 @@ from dustline.plans.performance.benchmarks import benchmark_csv_load, import_ben
 from dustline.plans.performance.load_tests import load_test_summary
 from dustline.plans.topics.dumps import publish_dumps
 from dustline.session import session_settings
+from dustline.sources.files import Location
 from dustline.sources.messages import classify_messages
 from dustline.sources.schemas import TABLES
 from dustline.sources.stores import read_appended
 from dustline.sources.tables import SPREAD_RECORDS, read_numbered_lines, read_table, read_topic_table
-from dustline.sources.topics import Broker
+from dustline.sources.topics import Broker, TopicWriter
 from dustline.streaming.ingest.results import current_levels_stream
 from dustline.streaming.monitor.reports import start_monitor
 from dustline.streaming.runner import Mode, StreamRun
@@ -68,6 +69,32 @@ def test_no_entry_of_a_dump_harms_another(spark, tmp_path):
     ]
 
 
+def two_messages(spark):
+    return frame(spark, message_key=[b"5", b"6"], payload=[message(5), message(6)])
+
+
+def offsets_in(spark, topic):
+    return [offset for (offset,) in rows(read_appended(spark, str(topic), "topic_offset bigint"))]
+
+
+def test_offsets_stay_unique_whatever_the_order_of_labels(spark, tmp_path):
+    for label in ("thursday", "friday", "friday", "saturday"):
+        TopicWriter(str(tmp_path)).publish_messages(two_messages(spark), label)
+    assert offsets_in(spark, tmp_path) == list(range(6))
+    assert offsets_in(spark, tmp_path / "saturday") == [4, 5]
+
+
+def test_a_writer_goes_on_after_foreign_records_and_lists_its_folder_only_at_first(spark, tmp_path, monkeypatch):
+    table(spark, "measurement_topic", topic_records([message()], 3)).write.parquet(str(tmp_path / "copied"))
+    writer = TopicWriter(str(tmp_path))
+    writer.publish_messages(two_messages(spark), "first")
+    with monkeypatch.context() as patched:
+        patched.setattr(Location, "names", lambda folder: pytest.fail(f"{folder.path} was listed"))
+        writer.publish_messages(two_messages(spark).where(F.lit(False)), "empty")
+        writer.publish_messages(two_messages(spark), "second")
+    assert offsets_in(spark, tmp_path) == [3, 4, 5, 6, 7]
+
+
 def test_an_offset_that_does_not_fit_a_record_id_is_refused(spark):
     records = table(spark, "measurement_topic", topic_records([message()], 0)).withColumn("topic_offset", F.lit(2**47))
     with pytest.raises(Exception, match="do not fit into a record id"):
