@@ -3,6 +3,7 @@
 import json
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,43 +16,62 @@ from dustline.sources.stores import append_once, new_label, read_appended
 from dustline.sources.topics import Broker, TopicWriter
 
 # Why an entry is set aside, and why all or the rest of a file is.
-NOT_OBJECT, NO_SENSOR = "not_object", "no_sensor"
+NOT_JSON, NOT_OBJECT, NO_SENSOR = "not_json", "not_object", "no_sensor"
 UNREADABLE_FILE, CUT_OFF_FILE = "unreadable_file", "cut_off_file"
 
+ENTRIES_AT_ONCE = 4096
+
+_OPENING = re.compile(r"\ufeff?[ \t\r\n]*\[[ \t\r\n]*(\]?)[ \t\r\n]*")
+_SEPARATOR = re.compile(r"[ \t\r\n]*([\],]?)[ \t\r\n]*")
+_STRING_OR_PUNCTUATION = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{},]', re.DOTALL)
+_NESTING = {"[": 1, "{": 1, "]": -1, "}": -1}
+
 
 def read_dumps(spark: SparkSession, path: str) -> DataFrame:
     """The entries of files that each hold one JSON array: ``dump_file``, ``payload`` byte for byte, null ``damage``.
 
-    What follows the last complete entry of a broken file is one more row, with its ``damage``. Spark's own reader
-    would lose the whole file over one bad entry. An array cannot be split, so each file is read by one task: dump
-    into many files of moderate size.
+    An entry that is not JSON has a ``damage``, and the entries after it are still read if its quotes and brackets
+    pair up. What follows the last entry found in a broken file is one more such row. Spark's own reader would lose
+    the whole file over one bad entry. An array cannot be split, so each file is read by one task: dump into many
+    files of moderate size.
     """
 
+    def end_of_bad_entry(text: str, start: int) -> int | None:
+        depth = 0
+        for token in _STRING_OR_PUNCTUATION.finditer(text, start):
+            if depth == 0 and token[0] in (",", "]"):
+                return token.start()
+            depth = max(0, depth + _NESTING.get(token[0], 0))
+        return None
+
     def split(text: str) -> Iterator[tuple[str, str | None]]:
-        decoder, between = json.JSONDecoder(parse_int=str, strict=False), re.compile(r"[ \t\r\n]*([\[\],]?)[ \t\r\n]*")
-        mark = between.match(text, text.startswith("\ufeff"))
-        if mark[1] != "[":
+        decoder, mark = json.JSONDecoder(parse_int=str, strict=False), _OPENING.match(text)
+        if not mark:
             yield text, UNREADABLE_FILE
             return
-        if text.startswith("]", mark.end()):
-            mark = between.match(text, mark.end())
-        while mark[1] in ("[", ","):
+        while mark[1] != "]":
+            start = mark.end()
             try:
-                end = decoder.raw_decode(text, mark.end())[1]
+                end, damage = decoder.raw_decode(text, start)[1], None
             except (ValueError, RecursionError):
-                break
-            yield text[mark.end() : end], None
-            mark = between.match(text, end)
-        if mark[1] != "]" or mark.end() < len(text):
-            yield text[mark.end() :], UNREADABLE_FILE if mark[1] == "]" else CUT_OFF_FILE
+                end, damage = end_of_bad_entry(text, start), NOT_JSON
+            if end is None:
+                yield text[start:], CUT_OFF_FILE
+                return
+            if end > start:
+                yield text[start:end], damage
+            mark = _SEPARATOR.match(text, end)
+        if mark.end() < len(text):
+            yield text[mark.end() :], UNREADABLE_FILE
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"dump_file": pa.string(), "payload": pa.binary(), "damage": pa.string()})
-        for file in (row for batch in batches for row in batch.to_pylist()):
-            parts = list(split(file["content"].decode(errors="surrogateescape")))
-            payloads = [text.encode(errors="surrogateescape") for text, _ in parts]
-            damages = [damage for _, damage in parts]
-            yield pa.record_batch([[file["path"]] * len(parts), payloads, damages], schema=schema)
+        for file, content in (row for batch in batches for row in zip(*batch.columns)):
+            found = split(content.as_py().decode(errors="surrogateescape"))
+            while parts := list(islice(found, ENTRIES_AT_ONCE)):
+                payloads = [text.encode(errors="surrogateescape") for text, _ in parts]
+                damages = [damage for _, damage in parts]
+                yield pa.record_batch([[file.as_py()] * len(parts), payloads, damages], schema=schema)
 
     files = spark.read.load(path, "binaryFile").select("path", "content")
     return files.mapInArrow(entries, "dump_file string, payload binary, damage string")

@@ -1,6 +1,7 @@
 """Getting data in and out: JSON dumps, benchmark CSV files and topic addresses."""
 
 import json
+from collections import Counter
 from unittest.mock import MagicMock
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dustline.plans.performance.benchmarks import benchmark_csv_load, import_benchmark_files
 from dustline.plans.performance.load_tests import load_test_summary
-from dustline.plans.topics.dumps import publish_dumps
+from dustline.plans.topics.dumps import ENTRIES_AT_ONCE, publish_dumps, read_dumps
 from dustline.session import session_settings
 from dustline.sources.files import Location
 from dustline.sources.messages import classify_messages
@@ -69,6 +70,20 @@ def test_no_entry_of_a_dump_harms_another(spark, tmp_path):
     ]
 
 
+def test_the_entries_after_one_that_is_not_json_are_still_read(spark, tmp_path):
+    # All damage is made up for the test.
+    bad = [b'{"id": 1,, "x": [2, 3]}', b'{"note": "\\"},]", oops}', b"{'id': 1}", b"undefined", b"}", b"[1 2]"]
+    sound = [b'{"id": %d}' % number for number in range(len(bad) + ENTRIES_AT_ONCE)]
+    mixed = [entry for pair in zip(bad, sound) for entry in pair] + sound[len(bad) :]
+    (tmp_path / "mixed").write_bytes(b"\xef\xbb\xbf[%s]\n" % b",\n".join(mixed))
+    (tmp_path / "commas").write_bytes(b"[,1,,{} [2],]")
+    (tmp_path / "open").write_bytes(b"[3,")
+    (tmp_path / "trailing").write_bytes(b"[ ] more")
+    expected = [(entry, None) for entry in (*sound, b"1", b"{}", b"[2]", b"3")] + [(entry, "not_json") for entry in bad]
+    expected += [(b"", "cut_off_file"), (b"more", "unreadable_file")]
+    assert Counter(rows(read_dumps(spark, str(tmp_path)), "payload", "damage")) == Counter(expected)
+
+
 def two_messages(spark):
     return frame(spark, message_key=[b"5", b"6"], payload=[message(5), message(6)])
 
