@@ -6,6 +6,7 @@ from dustline.plans.forecast import examples, linear, preparation, risk, tempera
 from dustline.plans.performance import benchmarks, latency, load_tests, runs, sizing
 from dustline.plans.topics import audits, consumers, delivery, dumps, evolution, quality
 from dustline.sources import stores
+from dustline.streaming import listener
 from dustline.streaming.air import alerts, levels
 from dustline.streaming.forecast import retraining, scoring
 from dustline.streaming.health import platform, schema, sensors
@@ -147,6 +148,7 @@ BATCH_JOBS = (
 TOOLS = (
     benchmarks.import_benchmark_files,
     dumps.publish_dumps,
+    listener.archive_metrics,
     scoring.train_live_model,
     stores.list_superseded,
 )

@@ -68,6 +68,7 @@ _OPTION_HELP = {
     "max_clock_lead": "set aside measurements stamped this far after their arrival",
     "fast_clocks": "where those go, if not to the folder fast_clocks in the checkpoint",
     "metrics": "folder of the table that gets progress and idle events",
+    "archive": "folder of the table that gets the closed days of the metrics",
     "app_id": "this deployment's number in the metrics",
 }
 

@@ -4,10 +4,13 @@ import hashlib
 import logging
 import threading
 import time
+from datetime import UTC, datetime, timedelta
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming.listener import (
     QueryIdleEvent,
     QueryProgressEvent,
@@ -16,8 +19,10 @@ from pyspark.sql.streaming.listener import (
     StreamingQueryListener,
 )
 
+from dustline.functions.times import HOUR
 from dustline.plans.performance.runs import IDLE
 from dustline.sources.files import Location
+from dustline.sources.stores import append_once
 from dustline.streaming.event_time import late_rows, watermark_ms
 
 logger = logging.getLogger(__name__)
@@ -131,11 +136,32 @@ class ProgressRecorder(StreamingQueryListener):
         if not self._unwritten:
             return
         documents, self._unwritten, self._next_write = self._unwritten, [], time.monotonic() + WRITE_EVERY_S
-        content = pa.BufferOutputStream()
-        pq.write_table(pa.Table.from_pylist(documents, DOCUMENT_SCHEMA), content)
-        day, name = documents[0]["logged_at"].partition("T")[0], f"{documents[0]['metric_id']}.parquet"
-        try:
-            (self._table / day).add_file(name, content.getvalue().to_pybytes())
-        except Exception as failure:
-            logger.exception("Could not store metric documents")
-            self._failure = failure
+        for day, of_day in groupby(documents, lambda document: document["logged_at"].partition("T")[0]):
+            rows, content = pa.Table.from_pylist(list(of_day), DOCUMENT_SCHEMA), pa.BufferOutputStream()
+            pq.write_table(rows, content)
+            try:
+                (self._table / day).add_file(f"{rows['metric_id'][0]}.parquet", content.getvalue().to_pybytes())
+            except Exception as failure:
+                logger.exception("Could not store metric documents")
+                self._failure = failure
+
+
+def archive_metrics(spark: SparkSession, metrics: str, archive: str, lateness: timedelta = HOUR) -> list[str]:
+    """Compact the closed days of a metrics table into an archive, and list the folders that retention may remove.
+
+    A day closes ``lateness`` after its end, and is archived once, in a few large files. The archive is a
+    ``query_metrics`` table too. A day that has gained documents since it was archived is logged and not listed.
+    """
+
+    def read(table: str, day: str) -> DataFrame:
+        return spark.read.schema(from_arrow_schema(DOCUMENT_SCHEMA)).parquet(f"{table}/{day}")
+
+    live, first_open = Location(spark, metrics), f"{datetime.now(UTC) - lateness:%Y-%m-%d}"
+    replaced = []
+    for day in (day for day in live.glob("[0-9]???-??-??") if day < first_open):
+        append_once(read(metrics, day).hint("rebalance"), archive, day)
+        if read(metrics, day).join(read(archive, day), "metric_id", "anti").isEmpty():
+            replaced.append((live / day).path)
+        else:
+            logger.warning("%s has documents that came after it was archived.", (live / day).path)
+    return replaced
