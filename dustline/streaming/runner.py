@@ -100,8 +100,9 @@ class StreamRun:
         self._watermarks = itertools.count()
 
         # Batch numbers start at 0 for every checkpoint. The writer's name keeps their labels apart.
-        writers = root / "writer"
+        writers, self._head_start = root / "writer", root / "head_start"
         if not writers.names():
+            self._head_start.add_file(str(HEAD_START.days))
             writers.add_file(new_label())
         self._writer = writers.names()[0]
         self._recorder = ProgressRecorder(self.spark, self._writer, self.metrics, self.app_id)
@@ -194,6 +195,8 @@ class StreamRun:
         Windows end every ``step``, which the count of late rows needs to know. A drained run's end mark moves the
         watermark past everything. All times get a ``HEAD_START`` here, which ``start_windows`` takes off again.
         """
+        if self._head_start.names() != [str(HEAD_START.days)]:
+            raise ValueError(f"{self.checkpoint} has another head start, so its times would be wrong. Use a new one.")
         stream = moved(self.ordered(stream, time), HEAD_START)
         if lateness is None:
             return stream

@@ -189,6 +189,14 @@ def test_a_drained_checkpoint_cannot_be_continued(spark, path, catch_up):
         pass
 
 
+def test_windows_kept_without_the_head_start_cannot_be_continued(tmp_path, path, catch_up):
+    (tmp_path / "checkpoint" / "writer").mkdir(parents=True)
+    (tmp_path / "checkpoint" / "writer" / "older").touch()
+    source = deliver(tmp_path, "measurement_topic", topic_records([message()]))
+    with pytest.raises(ValueError, match="another head start"), catch_up() as run:
+        start_monitor(run, source, path("report"), path("alert"))
+
+
 def test_time_falls_back_to_arrival_and_then_to_processing(spark):
     timed = with_best_time(frame(spark, event_ts=[at(0), None, None], ingest_ts=[at(1), at(2), None]))
     event, ingestion, processing = rows(timed, "time_source", "event_ts")
