@@ -191,19 +191,25 @@ def find_originals(shards: DataFrame, windows: Windows, seen_before: Callable[[R
     """Runs of windows that occur for the first time.
 
     ``seen_before`` gets a shard's passages in corpus order and the window length. It marks the positions
-    at which a window starts that an earlier passage holds too.
+    at which a window starts that an earlier passage holds too. A passage that is left alone with its anchor,
+    once its copies have collapsed, shares no window with any other, and so is not indexed.
     """
 
     def originals(shard: pa.Table) -> pa.Table:
         shard = in_corpus_order(shard)
         units = windows.units_of(shard["text"])
-        starts, stops = runs(units.window_starts(windows.length) & ~seen_before(units, windows.length), units.bounds)
+        new = units.window_starts(windows.length)
+        _, anchor, n_passages = np.unique(shard["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+        if (rivals := n_passages[anchor] > 1).any():
+            indexed = np.repeat(rivals, units.lengths)
+            new[indexed] &= ~seen_before(units.take(np.flatnonzero(rivals)), windows.length)
+        starts, stops = runs(new, units.bounds)
         rows = units.row_of(starts)
         rank, version, origin = shard.select(PLACE).take(rows).columns
         shift = origin.to_numpy() - units.starts[rows]
         return pa.table([rank, version, starts + shift, stops + shift], names=[*PLACE, "stop"])
 
-    return settle(shards.drop("anchor").groupBy("gram", "shard").applyInArrow(originals, SPAN_SCHEMA))
+    return settle(shards.groupBy("gram", "shard").applyInArrow(originals, SPAN_SCHEMA))
 
 
 def remove_repeats(

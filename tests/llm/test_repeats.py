@@ -71,6 +71,14 @@ def test_corpora_without_repeats(spark, check, rows):
     assert not any(row.n_removed for row in check(spark, rows))
 
 
+@both_operators
+@pytest.mark.parametrize("shard_size", [3, 4096])
+def test_exact_copies_beside_edited_ones(spark, check, shard_size):
+    copied, edited = prose("copied", 150), prose("edited", 150)
+    rows = [(at, copied) for at in range(3)] + [(at, f"{edited[:at]}#{edited[at:]}") for at in (300, 350, 700)]
+    assert {row.doc_id for row in check(spark, rows, shard_size=shard_size) if row.n_removed} == {1, 2, 350, 700}
+
+
 @pytest.mark.parametrize("broadcast_passages", [0, 8])
 def test_the_size_of_the_broadcast_changes_no_result(spark, broadcast_passages):
     rows = [
