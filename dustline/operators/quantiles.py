@@ -3,6 +3,7 @@
 Spark's ``percentile`` keeps every distinct value of a group in one task's memory. Moving values onto
 the ends of a range that holds the quantile does not change the quantile, but leaves few distinct
 values. So large groups first get such a range, narrowed pass by pass with mergeable sketches.
+If no group is large, each is sorted instead, which is cheaper than counting its values once per quantile.
 """
 
 import math
@@ -39,22 +40,32 @@ def exact_quantiles(
         raise ValueError(f"max_values must be at least {4 * _STEPS}.")
     sizes = rows.groupBy(*keys).agg(F.count(value).alias("_size"))
     largest = sizes.agg(F.max("_size")).first()[0] or 0
-    inputs = {name: F.col(value) for name in fractions}
-    joined = rows
-    if largest > max_values:
-        large = broadcast_if_few(save(sizes.where(F.col("_size") > max_values)))
-        passes = math.ceil(math.log(largest / max_values, _STEPS / 4))
-        for name, fraction in fractions.items():
-            ranges = large.withColumns({"_low": F.lit(-math.inf), "_high": F.lit(math.inf)})
-            for _ in range(passes):
-                ranges = broadcast_if_few(save(_narrow(rows, ranges, keys, F.col(value), fraction, max_values)))
-            low, high = f"_low_{name}", f"_high_{name}"
-            joined = join_summary(joined, ranges.drop("_size").toDF(*keys, low, high), keys, "left")
-            inputs[name] = clamp(F.col(value), F.col(low), F.col(high))
-    quantiles = (F.percentile(inputs[name], fraction).alias(name) for name, fraction in fractions.items())
+    if largest <= max_values:
+        ordered = F.sort_array(F.collect_list(F.col(value).cast("double")))
+        groups = rows.groupBy(*keys).agg(*(ordered.alias(name) for name in fractions), *aggregates)
+        return groups.withColumns({name: _interpolate(F.col(name), fraction) for name, fraction in fractions.items()})
+
+    large = broadcast_if_few(save(sizes.where(F.col("_size") > max_values)))
+    passes = math.ceil(math.log(largest / max_values, _STEPS / 4))
+    joined, quantiles = rows, []
+    for name, fraction in fractions.items():
+        ranges = large.withColumns({"_low": F.lit(-math.inf), "_high": F.lit(math.inf)})
+        for _ in range(passes):
+            ranges = broadcast_if_few(save(_narrow(rows, ranges, keys, F.col(value), fraction, max_values)))
+        low, high = f"_low_{name}", f"_high_{name}"
+        joined = join_summary(joined, ranges.drop("_size").toDF(*keys, low, high), keys, "left")
+        quantiles.append(F.percentile(clamp(F.col(value), F.col(low), F.col(high)), fraction).alias(name))
     return joined.groupBy(*keys).agg(*quantiles, *aggregates)
 
 
+def _interpolate(ordered: Column, fraction: float) -> Column:
+    """The quantile of a sorted array, rounded just as by ``percentile``; null if the array is empty."""
+    position = (F.size(ordered) - 1) * float(fraction)
+    below, above = F.floor(position), F.ceil(position)
+    low, high = F.get(ordered, below.cast("int")), F.get(ordered, above.cast("int"))
+    return F.when(low == high, low).otherwise((above - position) * low + (position - below) * high)
+
+
 def _narrow(
     rows: DataFrame, ranges: DataFrame, keys: Sequence[str], value: Column, fraction: float, max_values: int
 ) -> DataFrame:

@@ -38,6 +38,8 @@ logger = logging.getLogger(__name__)
 # A forecast stays within about a factor of twenty of the current level.
 MAX_CHANGE = 3.0
 
+DATA_SETS = ("train", "test")
+
 
 @dataclass(frozen=True)
 class LevelForecast:
@@ -68,14 +70,19 @@ class LevelForecast:
 
 @scratch_scope()
 def train_forecast(
-    levels: DataFrame, sites: DataFrame | None, folder: str, lags: Mapping[str, timedelta] = LAGS
+    levels: DataFrame,
+    sites: DataFrame | None,
+    folder: str,
+    lags: Mapping[str, timedelta] = LAGS,
+    has_lags: bool = False,
 ) -> DataFrame:
     """Run the whole workflow into ``folder`` and return the predictions for the test set.
 
     Fences, scales and the model are learned from levels up to the cut only. Outliers are removed from
     the training set but stay in the test set, as they will in production. Null levels are skipped.
+    With ``has_lags``, the levels are already a saved result of ``with_target``.
     """
-    history = save(with_target(levels, lags))
+    history = levels if has_lags else save(with_target(levels, lags))
     lagged = history.where(F.col("pollution_level").isNotNull())
     examples = lagged.where(has_target())
     cut = time_cut(examples)
@@ -84,14 +91,15 @@ def train_forecast(
     features = ["typical_offset", *(f"{name}_offset" for name in lags), "is_indoor", *DAILY_CYCLE]
     usual = within_bounds("pollution_level") & within_bounds("target_level") & ~F.col("stuck")
     prepared = save_split(
-        _prepare(examples, profiles, list(lags))
+        _prepare(examples, broadcast_if_few(profiles), list(lags))
         .withColumns({"data_set": data_set(cut), "label": _offset(F.col("target_level"))})
         .where((F.col("data_set") == "test") | ((F.col("data_set") == "train") & usual))
         .select(*REPORT_KEY, "pollution_level", "target_level", "scale", "stuck", *features, "label", "data_set"),
         "data_set",
         f"{folder}/prepared",
+        DATA_SETS,
     )
-    training, test = (prepared.where(F.col("data_set") == name) for name in ("train", "test"))
+    training, test = (prepared.where(F.col("data_set") == name) for name in DATA_SETS)
     forecast = LevelForecast(train_and_save(ridge_regression(), training, features, f"{folder}/model"), profiles)
 
     scored = forecast.score(test).withColumnRenamed("target_level", "actual")

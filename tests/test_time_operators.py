@@ -142,3 +142,15 @@ def test_quantiles_of_groups_too_large_for_a_task_are_exact(spark):
         group = [value for its_key, value in known if its_key == key]
         assert count == len(group)
         assert quantiles == pytest.approx(np.quantile(group, list(fractions.values())), rel=1e-9)
+
+
+def test_small_groups_are_sorted_and_give_the_very_numbers_of_percentile(spark):
+    number = F.col("id")
+    odd = F.get(F.lit([None, float("nan"), float("inf"), float("-inf"), 0.1, 0.1]), (number % 50).cast("int"))
+    value = F.when(number % 50 < 6, odd).otherwise(F.xxhash64(number) / 2.0**63)
+    values = spark.range(900).select(F.nullif(F.floor(F.sqrt(number)), F.lit(3)).alias("key"), value.alias("value"))
+    fractions = {"least": 0.0, "quarter": 0.25, "median": 0.5, "high": 0.93, "most": 1.0}
+    found = exact_quantiles(values, ["key"], "value", fractions, F.count("*"))
+    expected = values.groupBy("key").agg(*(F.percentile("value", each) for each in fractions.values()), F.count("*"))
+    assert repr(rows(found)) == repr(rows(expected))
+    assert "percentile" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -4,9 +4,14 @@ import math
 
 import pytest
 
+from dustline.domain import REPORT_KEY
+from dustline.plans.forecast import examples, snapshots
 from dustline.plans.forecast.workflow import LevelForecast, train_forecast
-from dustline.plans.history import stored_levels
+from dustline.plans.history import newest_versions, stored_levels
+from dustline.session import save_split
 from dustline.sources.stores import read_appended
+from dustline.streaming import runner
+from dustline.streaming.forecast import retraining
 from dustline.streaming.forecast.retraining import NOTICE_SCHEMA, start_retraining
 from dustline.streaming.runner import Mode, StreamRun
 from tests.support import assert_same_rows, at, report, result, rows, table, write_tables
@@ -58,3 +63,54 @@ def test_each_critical_hour_is_trained_and_announced_once(spark, tmp_path):
     assert trained[5] == spark.read.parquet(f"{trained[6]}/evaluation").first().rmse
     assert sorted(path.parent.name for path in results.glob("*/model")) == ["2025-03-09T00", "2025-03-09T12"]
     assert not list(results.glob("*/levels"))
+
+
+def test_later_hours_are_trained_on_all_history_but_shuffle_only_its_end(spark, tmp_path, monkeypatch):
+    shuffled, with_values_at = [], examples.with_values_at
+
+    def counted(levels, *arguments):
+        shuffled.append((levels.count(), levels.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return with_values_at(levels, *arguments)
+
+    monkeypatch.setattr(runner, "ROWS_PER_PARTITION", 30)
+    monkeypatch.setattr(examples, "with_values_at", counted)
+    topic = [result(hour, "a", hour * 60, 150, "alert") for hour in (12, 14)]
+    data = write_tables(tmp_path, result_topic=topic, report_history=wavy_history(300), sensors=[], locations=[])
+    notices = rows(retraining.alert_triggered_retraining(spark, data))
+    assert [notice[:5] for notice in notices] == [(at(12 * 60), 1, 0, 153, 28), (at(14 * 60), 1, 0, 177, 33)]
+    assert shuffled == [(153, "10"), (57, "10")]
+
+
+def second(hour: int) -> int:
+    return int(at(hour * 60).timestamp())
+
+
+@pytest.mark.parametrize("most_listed", [0, 100])
+def test_an_advanced_snapshot_equals_the_history_worked_out_anew(spark, monkeypatch, most_listed):
+    monkeypatch.setattr(snapshots, "MAX_BROADCAST_ROWS", most_listed)
+    steady = [report(1000 + step, "b", 5 * step, step) for step in range(300)]
+    changes = [("a", 200, 7), ("a", 400, None), ("b", 720, 9), ("new", 30, 1), ("new", 90, 2), (None, 10, 3)]
+    late = [report(2000 + number, *change, published=13 * 60) for number, change in enumerate(changes)]
+    too_late = [report(3000, "b", 100, 5, published=15 * 60)]
+    history = table(spark, "report_history", wavy_history(300) + steady + late * 2 + too_late)
+    windows = newest_versions(history.where(history.publish_ts < at(15 * 60))).select(*REPORT_KEY, "pollution_level")
+    advanced = snapshots.HistorySnapshot(history, second(13)).advanced(history, second(15))
+    assert rows(advanced) == rows(examples.with_target(windows, examples.LAGS))
+
+
+def test_a_snapshot_serves_neither_a_changed_past_nor_a_distant_hour(spark):
+    def history(*more):
+        return table(spark, "report_history", [*wavy_history(30), *more])
+
+    snapshot = snapshots.HistorySnapshot(history(), second(2))
+    assert snapshot.serves(history(report(99, "a", 0, 1, published=120)), second(3))
+    assert not snapshot.serves(history(report(99, "a", 0, 1, published=119)), second(3))
+    assert not snapshot.serves(history(), second(1))
+    assert not snapshot.serves(history(), second(27))
+
+
+def test_named_data_sets_are_saved_whole_in_folders_of_their_own(spark, tmp_path):
+    split = spark.range(10).selectExpr("if(id < 8, 'train', 'test') AS data_set", "id")
+    saved = save_split(split, "data_set", str(tmp_path), ["train", "test", "gap"])
+    assert rows(saved) == rows(split)
+    assert rows(spark.read.parquet(f"{tmp_path}/data_set=test")) == [(8,), (9,)]
